@@ -1,7 +1,7 @@
 """Casts that turn bad values into null instead of failing the job.
 
-Every text cast first checks the shape of the text with a pattern. That fixes what is accepted whatever the
-session's ANSI and time parser settings are, and it spares Spark an exception for each unreadable value.
+Every text cast first checks the shape of the text. That fixes what is accepted whatever the session's ANSI and
+time parser settings are, and it spares Spark an exception for most unreadable values.
 """
 
 from __future__ import annotations
@@ -26,6 +26,11 @@ def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def _between_digits(text: Column, lowest_first: str) -> Column:
+    """Whether the text starts and ends with a digit, which is several times cheaper to test than a pattern."""
+    return (text >= lowest_first) & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+
+
 def trimmed(text: Column) -> Column:
     """The text without surrounding ASCII white space."""
     return F.btrim(text, F.lit(ASCII_SPACE))
@@ -38,8 +43,9 @@ def is_blank(text: Column) -> Column:
 
 def integer_from_text(text: Column, data_type: DataType | str = "int") -> Column:
     """A whole number. A fraction is dropped (``3.7`` is 3); exponents and overflow give null."""
+    ordinary = _between_digits(text, "0") & ~text.contains(".")
     whole_part = F.substring_index(text, ".", 1)
-    return F.when(_matches(text, rf"\s*+{_INTEGER}\s*+"), whole_part.try_cast(data_type))
+    return F.when(ordinary | _matches(text, rf"\s*+{_INTEGER}\s*+"), whole_part.try_cast(data_type))
 
 
 def has_fraction(text: Column) -> Column:
@@ -49,7 +55,9 @@ def has_fraction(text: Column) -> Column:
 
 def double_from_text(text: Column) -> Column:
     """A number in decimal or exponent notation, NaN or an infinity; no separators, units or type suffixes."""
-    return F.when(_matches(text, rf"\s*+(?:{_DOUBLE})\s*+"), text.try_cast("double"))
+    # What Java would read beyond that is hexadecimal, which starts with a zero, or has a letter at one end.
+    ordinary = _between_digits(text, "1")
+    return F.when(ordinary | _matches(text, rf"\s*+(?:{_DOUBLE})\s*+"), text.try_cast("double"))
 
 
 def strict_date(text: Column) -> Column:

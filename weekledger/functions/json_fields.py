@@ -1,45 +1,41 @@
-"""Reading JSON objects strictly: ``"7"`` is no number, and text after the closing brace is an error."""
+"""Reading JSON objects strictly: ``"7"`` is no number, ``1.0`` no integer, and trailing text is an error."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType
 
 from weekledger.functions.values import with_columns_once
+from weekledger.spec import schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def with_json_object(rows: DataFrame, text: Column, fields: Sequence[str], name: str) -> DataFrame:
-    """Add the struct ``name`` with the given top-level fields as variants; null unless the text is an object.
+def _parse_sealed(text: Column, fields: Mapping[str, DataType]) -> Column:
+    """Parse the text as the first item of an array whose second item carries the text's hash.
 
-    Spark's parser stops at the end of the first value and ignores the rest. The text is therefore parsed as
-    the first element of an array whose second element carries the text's hash: the hash is only found in its
-    place if the text was exactly one value.
+    Spark's parser stops at the end of the first value and ignores the rest. The hash is only found in its place if
+    the text was exactly one value.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    members = ", ".join(f"`{field}` variant" for field in (*fields, "_seal"))
-    parsed = F.from_json(wrapped, f"items array<struct<{members}>>, error string", _STRICT)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]}"))
+    item = schema_of(**fields, _seal=LongType())
+    return F.from_json(sealed, schema_of(items=ArrayType(item), error=StringType()), _STRICT)
 
-    items = F.col(name)["items"]
-    whole = F.col(name)["error"].isNull() & (F.get(items, 1)["_seal"].try_cast("bigint") == seal)
-    return with_columns_once(rows, {name: parsed}).withColumn(name, F.when(whole, F.get(items, 0)))
 
+def _is_intact(parsed: Column, text: Column) -> Column:
+    return parsed["error"].isNull() & (F.get(parsed["items"], 1)["_seal"] == F.xxhash64(text))
 
-def json_string(value: Column) -> Column:
-    """The value if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
+def with_json_object(rows: DataFrame, text: Column, fields: Mapping[str, DataType], name: str) -> DataFrame:
+    """Add the struct ``name`` with the given top-level fields; it is null unless the text is one JSON object.
 
-def json_number(value: Column) -> Column:
-    """The value as a double if it is a JSON number."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
-
-
-def json_int(value: Column) -> Column:
-    """The value if it is a JSON number written without fraction or exponent that fits 32 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    A numeric field that holds anything else is null, and a string field that does holds the value's JSON text.
+    Spark reports a mistyped field like broken syntax, so only such texts are parsed again, without any fields.
+    """
+    parsed = F.col(name)
+    is_object = _is_intact(parsed, text) | _is_intact(_parse_sealed(text, {}), text)
+    with_parsed = with_columns_once(rows, {name: _parse_sealed(text, fields)})
+    return with_columns_once(with_parsed, {name: F.when(is_object, F.get(parsed["items"], 0))})

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from weekledger.functions.casts import strict_date
-from weekledger.functions.json_fields import json_int, json_number, json_string, with_json_object
+from weekledger.functions.json_fields import with_json_object
 from weekledger.functions.values import month_of, with_columns_once
 from weekledger.spec import DELETE, OP, UPSERT
-from weekledger.store_weeks import MEASURES
+from weekledger.store_weeks import MEASURES, STORE_WEEKS
 
 
 def is_ok() -> Column:
@@ -23,23 +24,19 @@ def decode_messages(messages: DataFrame, measures: tuple[str, ...] = MEASURES) -
     The other columns are null unless it is 'ok'. A measure that is absent or not a number is null.
     """
     body = F.col("_body")
-    parsed = with_json_object(messages, F.col("payload"), [OP, "sale_date", *measures], "_body")
-    keyed = with_columns_once(
-        parsed, {OP: json_string(body[OP]), "sale_date": strict_date(json_string(body["sale_date"]))}
-    )
+    fields = {OP: StringType(), "sale_date": StringType(), **{name: STORE_WEEKS.types[name] for name in measures}}
+    parsed = with_json_object(messages, F.col("payload"), fields, "_body")
     status = (
         F.when(body.isNull(), "bad_json")
-        .when(F.col(OP).isNull() | ~F.col(OP).isin(UPSERT, DELETE), "bad_op")
-        .when(F.col("sale_date").isNull(), "bad_date")
+        .when(body[OP].isNull() | ~body[OP].isin(UPSERT, DELETE), "bad_op")
+        .when(F.col("_day").isNull(), "bad_date")
         .when(F.col("store").isNull(), "no_store")
         .when(F.col("sent_at").isNull(), "no_time")
         .otherwise("ok")
     )
-    has_values = is_ok() & (F.col(OP) == UPSERT)
-    values = {
-        name: F.when(has_values, json_int(body[name]) if name == "holiday_flag" else json_number(body[name]))
-        for name in measures
-    }
-    day = F.when(is_ok(), F.col("sale_date"))
-    decoded = {OP: F.when(is_ok(), F.col(OP)), "sale_date": day, **values, "sale_month": month_of(day)}
-    return keyed.withColumn("status", status).withColumns(decoded).drop("_body")
+    judged = with_columns_once(parsed.withColumn("_day", strict_date(body["sale_date"])), {"status": status})
+
+    day = F.when(is_ok(), F.col("_day"))
+    values = {name: F.when(is_ok() & (body[OP] == UPSERT), body[name]) for name in measures}
+    decoded = {OP: F.when(is_ok(), body[OP]), "sale_date": day, **values, "sale_month": month_of(day)}
+    return judged.withColumns(decoded).drop("_body", "_day")
