@@ -50,7 +50,8 @@ class SalesModel:
         Only ``store``, ``sale_date`` and ``holiday_flag`` are used. A trend is carried at most a year beyond the
         store's last training week. Predictions are in whole cents, which hides the order of floating-point sums.
         """
-        known = _with_calendar(weeks).join(self.store_terms, "store").join(self.week_effects, ["week", "holiday"], "left")
+        of_known_stores = _with_calendar(weeks).join(self.store_terms, "store")
+        known = of_known_stores.join(self.week_effects, ["week", "holiday"], "left")
         deviation = (
             F.coalesce("week_effect", F.lit(0.0))
             + F.coalesce(F.try_element_at("month_effects", F.col("month")), "mean_month_effect", F.lit(0.0))
@@ -109,7 +110,8 @@ def forecast_errors(tested: DataFrame) -> tuple[float | None, float | None]:
 
 def backtest(sales: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Train on all but the last days, predict those, and log how the model compares with each store's mean."""
-    rows = materialize(sales.where("sales_amount > 0").select("store", "sale_date", "sales_amount", "holiday_flag"), "sales")
+    positive = sales.where("sales_amount > 0").select("store", "sale_date", "sales_amount", "holiday_flag")
+    rows = materialize(positive, "sales")
     last_day = rows.agg(F.max(F.unix_date("sale_date"))).first()[0] or 0
     held_out = F.col("sale_date") > F.date_from_unix_date(F.lit(last_day - holdout_days))
 

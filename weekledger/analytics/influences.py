@@ -25,9 +25,8 @@ def _correlation(name: str) -> Column:
     y = F.when(x.isNotNull(), F.col("sales_amount"))
     defined = (F.count(x) >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.struct(
-        F.lit(name).alias("driver"), F.count(x).alias("pair_count"), F.when(defined, finite(pearson)).alias("correlation")
-    )
+    correlation = F.when(defined, finite(pearson))
+    return F.struct(F.lit(name).alias("driver"), F.count(x).alias("pair_count"), correlation.alias("correlation"))
 
 
 def store_correlations(sales: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def _weighted_sample(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return np.ones((1, len(MONTHS))), np.ones(1)
     importance = 1 + squared_distance(F.col("profile"), vector_literal(centre)) / max(spread, _SAME_PROFILE)
     uniform = (F.shiftrightunsigned(F.xxhash64("store"), 11) + 1) / 2.0**53
-    ranked = profiles.select("store", "profile", importance.alias("importance"), (importance / uniform).alias("priority"))
+    ranked = profiles.withColumn("importance", importance).withColumn("priority", F.col("importance") / uniform)
     drawn = ranked.orderBy(F.desc("priority"), "store").limit(_SAMPLE_SIZE + 1).collect()
     cutoff = drawn.pop().priority if len(drawn) > _SAMPLE_SIZE else 0.0
     drawn.sort()
@@ -120,5 +120,5 @@ def seasonal_segments(sales: DataFrame, count: int = 4) -> DataFrame:
     profiles = materialize(seasonal_profiles(sales), "profiles")
     start = _starting_centres(*_weighted_sample(profiles), count)
     assigning, means = _refine(profiles, start.tolist(), count)
-    distance = F.sqrt(_distances(means)[F.col("segment")])
-    return _with_nearest(profiles, assigning, "segment").select("store", "profile", "segment", distance.alias("distance"))
+    distance = F.sqrt(_distances(means)[F.col("segment")]).alias("distance")
+    return _with_nearest(profiles, assigning, "segment").select("store", "profile", "segment", distance)

@@ -43,9 +43,8 @@ def outliers(sales: DataFrame, factor: float = 2.0, min_neighbours: int = 5) ->
     nearby = F.collect_list("sales_amount").over(_by_day().rangeBetween(-DAYS_IN_4_WEEKS, DAYS_IN_4_WEEKS))
     amounts, count = F.col("amounts"), F.size("amounts")
     middle = amounts[F.shiftright(count - 1, 1)] / 2 + amounts[F.shiftright(count, 1)] / 2
-    rows = _series(sales).withColumn("amounts", F.sort_array(nearby)).select(
-        "store", "sale_date", "sales_amount", count.cast("bigint").alias("neighbour_count"), middle.alias("local_median")
-    )
+    figures = {"neighbour_count": count.cast("bigint"), "local_median": middle}
+    rows = _series(sales).withColumn("amounts", F.sort_array(nearby)).withColumns(figures).drop("amounts", "day")
     amount, median = F.col("sales_amount"), F.col("local_median")
     far_off = (amount > median * factor) | (amount < median / factor)
     flagged = rows.where((F.col("neighbour_count") >= min_neighbours) & (median > 0) & far_off)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from weekledger.functions.values import with_columns_once
 from weekledger.spec import schema_of
@@ -14,19 +14,23 @@ from weekledger.spec import schema_of
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _parse_sealed(text: Column, fields: Mapping[str, DataType]) -> Column:
     """Parse the text as the first item of an array whose second item carries the text's hash.
 
     Spark's parser stops at the end of the first value and ignores the rest. The hash is only found in its place if
     the text was exactly one value.
     """
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]}"))
-    item = schema_of(**fields, _seal=LongType())
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    item = schema_of(**fields, _seal=StringType())
     return F.from_json(sealed, schema_of(items=ArrayType(item), error=StringType()), _STRICT)
 
 
 def _is_intact(parsed: Column, text: Column) -> Column:
-    return parsed["error"].isNull() & (F.get(parsed["items"], 1)["_seal"] == F.xxhash64(text))
+    return parsed["error"].isNull() & (F.get(parsed["items"], 1)["_seal"] == _seal(text))
 
 
 def with_json_object(rows: DataFrame, text: Column, fields: Mapping[str, DataType], name: str) -> DataFrame:

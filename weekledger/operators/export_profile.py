@@ -48,16 +48,18 @@ def lateness_by_file(rows: DataFrame) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame) -> DataFrame:
-    """The keys with several rows: in how many versions and files they come, and how far their sales differ."""
-    sales = finite(F.col("sales_amount"))
-    per_key = rows.groupBy("store", "sale_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(F.struct(*MEASURES)).alias("version_count"),
-        F.count_distinct("file_name").alias("file_count"),
-        F.min(sales).alias("min_sales"),
-        F.max(sales).alias("max_sales"),
+    """The keys with several rows: in how many versions and files they come, and how far their sales differ.
+
+    Files and versions are counted apart, because two distinct counts in one aggregation would shuffle every row
+    three times. Both results end up partitioned by key, so joining them moves nothing.
+    """
+    key, sales = ["store", "sale_date"], finite(F.col("sales_amount"))
+    files = rows.groupBy(*key).agg(F.count("*").alias("row_count"), F.count_distinct("file_name").alias("file_count"))
+    versions = rows.select(*key, *MEASURES).distinct().groupBy(*key).agg(
+        F.count("*").alias("version_count"), F.min(sales).alias("min_sales"), F.max(sales).alias("max_sales")
     )
-    return per_key.where("row_count > 1")
+    repeated = files.where("row_count > 1").join(versions, key)
+    return repeated.select(*key, "row_count", "version_count", "file_count", "min_sales", "max_sales")
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:

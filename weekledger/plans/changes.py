@@ -16,6 +16,8 @@ from weekledger.table.keyed_table import KeyedTable
 from weekledger.table.manifest import Mark
 from weekledger.table.writes import delete_batch, upsert_batch
 
+BACKLOG = "backlog"
+
 
 class ChangeCommits(NamedTuple):
     """The commit times of a change job."""
@@ -25,18 +27,21 @@ class ChangeCommits(NamedTuple):
 
 
 def run_changes(
-    table: KeyedTable, upserts: DataFrame, deletes: DataFrame, quarantine: Quarantine, run_id: str
+    table_location: str, upserts: DataFrame, deletes: DataFrame, quarantine_location: str, run_id: str
 ) -> ChangeCommits:
     """Make an upsert commit and, once it has succeeded, a delete commit. A failed stage is retried once.
 
     Started again with the same ``run_id``, the job does not repeat a commit that it has finished.
     """
+    table, quarantine = KeyedTable(upserts.sparkSession, table_location), Quarantine(quarantine_location)
+    upserted = with_retry("upsert", lambda: upsert_batch(table, upserts, quarantine, Mark(f"{run_id}/upsert")))
+    deleted = with_retry("delete", lambda: delete_batch(table, deletes, quarantine, Mark(f"{run_id}/delete")))
+    return ChangeCommits(upserted, deleted)
 
-    def run_stage(name: str, write, batch: DataFrame) -> str:
-        rejects = quarantine.below(run_id).below(name)
-        return with_retry(name, lambda: write(table, batch, rejects, Mark(f"{run_id}/{name}")))
 
-    return ChangeCommits(run_stage("upsert", upsert_batch, upserts), run_stage("delete", delete_batch, deletes))
+def applied_batches(table: KeyedTable, name: str = BACKLOG) -> dict[int, str]:
+    """The commit time of each batch that the table has on record, back to its last compaction."""
+    return {commit.position: commit.commit_time for commit in table.manifest().commits_by(name)}
 
 
 def apply_backlog(
@@ -44,26 +49,27 @@ def apply_backlog(
     upserts: DataFrame,
     deletes: DataFrame,
     quarantine: Quarantine,
-    name: str = "backlog",
+    name: str = BACKLOG,
     max_batches: int | None = None,
 ) -> dict[int, str]:
     """Apply the pending batches by rising ``batch_id``, one commit each; return the commit time of each.
 
     A commit stores its batch id under ``name`` in the same step that makes it visible, so the table alone knows
-    where to resume. ``max_batches`` ends the run early. One Spark job writes the rows of all batches, however many
-    there are; publishing them in order then moves no data.
+    where to resume. ``max_batches`` ends the run after that many commits. One Spark job writes the rows of all
+    batches, however many there are; publishing them in order then moves no data.
     """
-    batch_id = F.col("batch_id")
-    applied = table.position(name)
+    spec, rejects, batch_id = table.spec, quarantine.below(name), F.col("batch_id")
     due = F.lit(True)
-    if applied is not None:
+    if (applied := table.position(name)) is not None:
         table.resume(Mark(name, applied))
         due = batch_id > applied
     if max_batches is not None:
-        pending = upserts.select(batch_id).union(deletes.select(batch_id)).where(due).distinct()
-        due = batch_id.isin([row[0] for row in pending.orderBy(batch_id).limit(max_batches).collect()])
+        valid = screen_upserts(upserts, spec).valid, screen_deletes(deletes, spec).valid
+        pending = DataFrame.union(*(rows.select(batch_id) for rows in valid)).where(due).distinct()
+        first_left_out = pending.orderBy(batch_id).offset(max_batches).first()
+        if first_left_out is not None:
+            due &= batch_id < first_left_out.batch_id
 
-    spec, rejects = table.spec, quarantine.below(name)
     rows, keys = screen_upserts(upserts.where(due), spec), screen_deletes(deletes.where(due), spec)
     staged, *_ = run_together(
         table.spark,

@@ -76,7 +76,8 @@ SELECT s.store, s.sale_date, s.sales_amount, count(*) AS neighbour_count, median
        s.sales_amount / nullif(local_median, 0) AS median_ratio
 FROM sales s JOIN sales n ON n.store = s.store AND abs(n.sale_date - s.sale_date) <= 28
 GROUP BY s.store, s.sale_date, s.sales_amount
-HAVING count(*) >= 5 AND local_median > 0 AND (s.sales_amount > 2 * local_median OR s.sales_amount < local_median / 2)"""
+HAVING count(*) >= 5 AND local_median > 0
+   AND (s.sales_amount > 2 * local_median OR s.sales_amount < local_median / 2)"""
 
 SMOOTHED_LEVELS = f"""{_SALES},
 steps AS MATERIALIZED (SELECT *, row_number() OVER (PARTITION BY store ORDER BY sale_date) AS n FROM sales),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weekledger.functions.values import month_of
 from weekledger.operators.history import rows_with_outcome
-from weekledger.plans.changes import apply_backlog, run_changes
+from weekledger.plans.changes import applied_batches, apply_backlog, run_changes
 from weekledger.plans.ingest import load_batches, sync_with_export
 from weekledger.queries.workspace import DEFAULT_INSTANT, Workspace
 from weekledger.session import run_together
@@ -30,30 +30,25 @@ def _label_of_commit(labels: dict[str, object]) -> Column:
 def upsert_weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the pending rows as one commit; return the table's rows with what the commit did to each."""
     work = Workspace(spark, data_dir)
-    table = work.stored_table()
-    table.register(work.catalog_name)
-    commit_time = upsert_batch(table, work.source("upsert_rows"), work.quarantine)
-    rows = rows_with_outcome(spark.table(f"{work.catalog_name}_history"), STORE_WEEKS, commit_time)
+    commit_time = upsert_batch(work.served_table(), work.source("upsert_rows"), work.quarantine)
+    rows = rows_with_outcome(spark.table(f"{work.locations.catalog_name}_history"), STORE_WEEKS, commit_time)
     return rows.drop(COMMIT_TIME).replace(["changed", "rewritten"], "updated", "outcome")
 
 
 def delete_weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the pending keys as one commit and return the rows that remain."""
     work = Workspace(spark, data_dir)
-    table = work.stored_table()
-    table.register(work.catalog_name)
-    delete_batch(table, work.source("delete_keys"), work.quarantine)
-    return spark.table(work.catalog_name)
+    delete_batch(work.served_table(), work.source("delete_keys"), work.quarantine)
+    return spark.table(work.locations.catalog_name)
 
 
 def upsert_then_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the change job, an upsert commit and then a delete commit, and return the rows through the catalog."""
     work = Workspace(spark, data_dir)
-    table = work.stored_table()
-    table.register(work.catalog_name)
-    commits = run_changes(table, work.source("upsert_rows"), work.source("delete_keys"), work.quarantine, "changes")
+    pending = work.source("upsert_rows"), work.source("delete_keys")
+    commits = run_changes(work.served_table().location, *pending, work.locations.quarantine, "changes")
     upserted = F.col(COMMIT_TIME) == commits.upsert
-    return spark.table(work.catalog_name).select(
+    return spark.table(work.locations.catalog_name).select(
         *_COLUMNS, upserted.alias("upserted"), F.when(~upserted, F.col(COMMIT_TIME)).alias("kept_commit_time")
     )
 
@@ -63,19 +58,19 @@ def replay_batches_with_restart(spark: SparkSession, data_dir: str, stop_after:
     work = Workspace(spark, data_dir)
     backlog = work.source("upsert_rows"), work.source("delete_keys"), work.quarantine
     table = work.stored_table()
-    commits = apply_backlog(table, *backlog, max_batches=stop_after)
+    apply_backlog(table, *backlog, max_batches=stop_after)
 
     reopened = KeyedTable(spark, table.location)
-    commits |= apply_backlog(reopened, *backlog)
-    batch_id = _label_of_commit({commit_time: batch for batch, commit_time in commits.items()})
+    apply_backlog(reopened, *backlog)
+    batch_id = _label_of_commit({commit_time: batch for batch, commit_time in applied_batches(reopened).items()})
     return reopened.snapshot().select(*_COLUMNS, batch_id.cast("bigint").alias("batch_id"))
 
 
 def load_into_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all typed batches on top of the stored history and show which rows the load overwrote."""
     work = Workspace(spark, data_dir)
-    table, batches = run_together(spark, work.stored_table, work.staged_batches)
-    commit_time = load_batches(table, batches, work.quarantine)
+    table, _ = run_together(spark, work.stored_table, work.lay_out_staged)
+    commit_time = load_batches(table, work.locations.typed, work.quarantine)
     return rows_with_outcome(table.history(), STORE_WEEKS, commit_time).select(*_COLUMNS, "outcome")
 
 
@@ -130,11 +125,11 @@ def concurrent_load_and_change(spark: SparkSession, data_dir: str) -> DataFrame:
     ``written_by`` is 'load' or 'upsert' for the rows that one of them wrote, and null for untouched rows.
     """
     work = Workspace(spark, data_dir)
-    table, batches = run_together(spark, work.stored_table, work.staged_batches)
+    table, _ = run_together(spark, work.stored_table, work.lay_out_staged)
     pending = work.source("upsert_rows"), work.source("delete_keys")
     loaded, changed = run_together(
         spark,
-        lambda: load_batches(KeyedTable(spark, table.location), batches, work.quarantine.below("load")),
-        lambda: run_changes(KeyedTable(spark, table.location), *pending, work.quarantine, "changes"),
+        lambda: load_batches(KeyedTable(spark, table.location), work.locations.typed, work.quarantine),
+        lambda: run_changes(table.location, *pending, work.locations.quarantine, "changes"),
     )
     return table.snapshot().withColumn("written_by", _label_of_commit({loaded: "load", changed.upsert: "upsert"}))

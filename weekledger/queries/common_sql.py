@@ -70,7 +70,8 @@ def same_measures(left: str, right: str) -> str:
 
 
 def _message_measure(name: str) -> str:
-    kinds, data_type = ("'BIGINT', 'UBIGINT'", "INTEGER") if name == "holiday_flag" else ("'BIGINT', 'UBIGINT', 'DOUBLE'", "DOUBLE")
+    data_type = "INTEGER" if name == "holiday_flag" else "DOUBLE"
+    kinds = "'BIGINT', 'UBIGINT'" if name == "holiday_flag" else "'BIGINT', 'UBIGINT', 'DOUBLE'"
     return (
         f"CASE WHEN status = 'ok' AND sent_op = 'U' AND json_type(body, '$.{name}') IN ({kinds}) "
         f"THEN TRY_CAST(json_extract_string(body, '$.{name}') AS {data_type}) END AS {name}"

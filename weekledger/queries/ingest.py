@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from weekledger.functions.values import all_present
 from weekledger.operators import conversion, deliveries, export_profile
 from weekledger.operators.keyed import precombine_and_count
-from weekledger.plans.changes import run_changes
+from weekledger.plans.full_flow import run_full_flow
 from weekledger.plans.ingest import convert_csv, load_batches, run_ingest, split_keyless
 from weekledger.plans.redelivery import reload_months
 from weekledger.queries.workspace import Workspace
@@ -21,48 +20,35 @@ from weekledger.store_weeks import CSV_WEEKS, STORE_WEEKS, record_key_text
 def convert_monthly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the monthly CSV files to typed Parquet batches and return all their rows, bad ones included."""
     work = Workspace(spark, data_dir)
-    convert_csv(spark, work.csv_batches(), work.typed_location, multiline=True)
-    return read_typed_batches(spark, work.typed_location, CSV_WEEKS)
+    work.lay_out_csv()
+    convert_csv(spark, work.locations.csv, work.locations.typed, multiline=True)
+    return read_typed_batches(spark, work.locations.typed, CSV_WEEKS)
 
 
 def load_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all typed batches into a new, registered table and return its rows with their record keys."""
     work = Workspace(spark, data_dir)
+    work.lay_out_staged()
     table = work.empty_table()
-    load_batches(table, work.staged_batches(), work.quarantine)
-    table.register(work.catalog_name)
+    load_batches(table, work.locations.typed, work.quarantine)
+    table.register(work.locations.catalog_name)
     return table.snapshot().select(*STORE_WEEKS.columns, record_key_text().alias("record_key"))
 
 
 def convert_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the monthly CSV files all the way into a new, registered table and return its rows."""
     work = Workspace(spark, data_dir)
-    table = work.empty_table(CSV_WEEKS)
-    run_ingest(table, work.csv_batches(), work.typed_location, work.quarantine, "first-load", multiline=True)
-    table.register(work.catalog_name)
-    return table.snapshot().select(*CSV_WEEKS.columns)
+    work.lay_out_csv()
+    run_ingest(spark, work.locations, "first-load", CSV_WEEKS, multiline=True)
+    return spark.table(work.locations.catalog_name).select(*CSV_WEEKS.columns)
 
 
 def csv_to_served_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert, load, upsert and delete; then total the past, current and changed rows by month, in SQL."""
     work = Workspace(spark, data_dir)
-    table, name = work.empty_table(), work.catalog_name
-    loaded = run_ingest(table, work.csv_batches(), work.typed_location, work.quarantine, "first-load", multiline=True)
-    changed = run_changes(table, work.source("upsert_rows"), work.source("delete_keys"), work.quarantine, "changes")
-    table.register(name)
-    return spark.sql(
-        f"""
-        SELECT reading, sale_month, count(*) AS row_count, count(DISTINCT store) AS store_count,
-               sum(if(abs(sales_amount) < double('inf'), sales_amount, NULL)) AS sales_total
-        FROM (
-            SELECT 'as_of_load' AS reading, * FROM {name}_as_of('{loaded}')
-            UNION ALL SELECT 'as_of_upsert', * FROM {name}_as_of('{changed.upsert}')
-            UNION ALL SELECT 'current', * FROM {name}
-            UNION ALL SELECT 'since_load', * FROM {name}_since('{loaded}')
-        )
-        GROUP BY reading, sale_month
-        """
-    )
+    work.lay_out_csv()
+    pending = work.source("upsert_rows"), work.source("delete_keys")
+    return run_full_flow(spark, work.locations, *pending, "first-load", multiline=True)
 
 
 def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +66,10 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the typed batches whose files were delivered again and return the rows of all batches."""
     work = Workspace(spark, data_dir)
-    reload_months(work.source("drop_files"), work.source("drop_lines"), work.staged_batches())
+    work.lay_out_staged()
+    reload_months(work.source("drop_files"), work.source("drop_lines"), work.locations.typed)
     # Folders cannot tell a null batch name from an empty one, and staged batches always have a name.
-    return read_typed_batches(spark, work.typed_location, STORE_WEEKS).fillna({"src_month": ""})
+    return read_typed_batches(spark, work.locations.typed, STORE_WEEKS).fillna({"src_month": ""})
 
 
 def conversion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

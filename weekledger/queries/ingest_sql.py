@@ -68,8 +68,8 @@ LOADED_EXPORT_ROWS = f"{BASE} SELECT {COLUMNS} FROM export_winners"
 
 SERVED_READINGS = f"""{BASE},
 after_upsert AS (
-    SELECT {KEY}, sales_amount, false AS upserted FROM export_winners ANTI JOIN upsert_winners USING ({KEY})
-    UNION ALL SELECT {KEY}, sales_amount, true FROM upsert_winners),
+    SELECT {KEY}, sales_amount, true AS upserted FROM upsert_winners
+    UNION ALL SELECT {KEY}, sales_amount, false FROM export_winners ANTI JOIN upsert_winners USING ({KEY})),
 after_delete AS (SELECT * FROM after_upsert ANTI JOIN valid_deletes USING ({KEY}))
 SELECT reading, sale_month, count(*) AS row_count, count(DISTINCT store) AS store_count,
        sum({FINITE_SALES}) AS sales_total

@@ -27,6 +27,11 @@ def _as_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def snapshot_read(spark: SparkSession, data_dir: str, view: str = "store_weeks_current") -> DataFrame:
+    """The table's current rows, also readable in SQL under the name ``view``."""
+    return _as_view(history.current_rows(_history(spark, data_dir), STORE_WEEKS), view)
+
+
 def time_travel_read(
     spark: SparkSession, data_dir: str, instant: str = DEFAULT_INSTANT, view: str = "store_weeks_past"
 ) -> DataFrame:
@@ -53,9 +58,10 @@ def catalog_month_query(
 ) -> DataFrame:
     """The holiday weeks of a range of months, asked of the live table in SQL. Only those months' files are read."""
     work = Workspace(spark, data_dir)
-    work.stored_table().register(work.catalog_name)
+    work.served_table()
+    name = work.locations.catalog_name
     return spark.sql(
-        f"SELECT * FROM {work.catalog_name} WHERE sale_month BETWEEN :first AND :last AND holiday_flag = 1",
+        f"SELECT * FROM {name} WHERE sale_month BETWEEN :first AND :last AND holiday_flag = 1",
         {"first": first_month, "last": last_month},
     )
 

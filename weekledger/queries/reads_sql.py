@@ -23,6 +23,8 @@ versions AS (
 
 _CHANGED_NAMES = ", ".join(f"CASE WHEN o.{name} IS DISTINCT FROM n.{name} THEN '{name}' END" for name in MEASURE_NAMES)
 
+CURRENT_ROWS = f"{BASE} SELECT {COLUMNS}, commit_time FROM current_rows"
+
 PAST_ROWS = f"SELECT {COLUMNS}, commit_time FROM {state_at(INSTANT)}"
 
 ROWS_WRITTEN_SINCE = f"{BASE} SELECT {COLUMNS}, commit_time FROM current_rows WHERE commit_time > {INSTANT}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from weekledger.operators.history import current_rows
 from weekledger.queries.workspace import Workspace
 from weekledger.spec import COMMIT_TIME, OP
-from weekledger.store_weeks import STORE_WEEKS
+from weekledger.store_weeks import CSV_WEEKS, STORE_WEEKS
 from weekledger.streaming import ingest, monitors
 from weekledger.streaming.replay import StreamJob, replay_csv, replay_rows
 
@@ -35,7 +35,7 @@ def stream_land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the live feed to the stored table; return its rows with the message that decided each."""
     work = Workspace(spark, data_dir)
-    table = work.stored_table(ingest.FED_WEEKS)
+    table = work.stored_table()
     _replay_feed(work, lambda messages, options: ingest.apply_feed(messages, table, work.quarantine, options))
     return table.snapshot().select(*STORE_WEEKS.columns, "message_id")
 
@@ -43,15 +43,15 @@ def stream_apply_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the monthly CSV files as they arrive in a folder; return the table's rows with their files."""
     work = Workspace(spark, data_dir)
-    table = work.empty_table(ingest.FILED_WEEKS)
-    replay_csv(work.source("export_rows"), lambda rows, options: ingest.load_arrivals(rows, table, work.quarantine, options))
+    table, files = work.empty_table(CSV_WEEKS), work.source("export_rows")
+    replay_csv(files, lambda rows, options: ingest.load_arrivals(rows, table, work.quarantine, options))
     return table.snapshot().drop(COMMIT_TIME)
 
 
 def stream_follow_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the table's commits into a replica; return its rows with the source's commit times."""
     work = Workspace(spark, data_dir)
-    replica = work.empty_table(ingest.replica_spec(STORE_WEEKS), "replica")
+    replica = work.empty_table(STORE_WEEKS, "replica")
     replay_rows(
         work.source("week_history"),
         F.col(COMMIT_TIME).cast("bigint"),

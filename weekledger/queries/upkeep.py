@@ -21,8 +21,8 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current rows as a plain catalog table partitioned by month, and read them by its name."""
     work = Workspace(spark, data_dir)
     rows = current_rows(work.source("week_history"), STORE_WEEKS).withColumn("record_key", record_key_text())
-    publish_rows(rows, STORE_WEEKS, work.catalog_name, f"{work.root}/published")
-    return spark.table(work.catalog_name).select(*STORE_WEEKS.columns, "record_key", COMMIT_TIME)
+    publish_rows(rows, STORE_WEEKS, work.locations.catalog_name, f"{work.root}/published")
+    return spark.table(work.locations.catalog_name).select(*STORE_WEEKS.columns, "record_key", COMMIT_TIME)
 
 
 def retain_latest_commits(spark: SparkSession, data_dir: str, count: int = RETAINED_COMMITS) -> DataFrame:

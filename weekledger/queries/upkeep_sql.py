@@ -8,7 +8,8 @@ RETAINED_HISTORY = f"""
 WITH latest AS (SELECT DISTINCT commit_time FROM week_history ORDER BY commit_time DESC LIMIT 10),
 floored AS (SELECT {COLUMNS}, commit_time, op, (SELECT min(commit_time) FROM latest) AS floor_commit FROM week_history)
 SELECT * FROM floored WHERE commit_time > floor_commit
-UNION ALL SELECT * FROM {winners("floored WHERE commit_time <= floor_commit", order="commit_time DESC")} WHERE op = 'U'"""
+UNION ALL
+SELECT * FROM {winners("floored WHERE commit_time <= floor_commit", order="commit_time DESC")} WHERE op = 'U'"""
 
 COMPACTED_ROWS = f"{BASE} SELECT {COLUMNS}, commit_time, commit_time <= {INSTANT} AS from_base FROM current_rows"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weekledger.plans.locations import Locations
 from weekledger.session import new_workspace, unique_name
 from weekledger.sources.csv_batches import write_csv_batches
 from weekledger.sources.datasets import read_dataset
@@ -25,29 +26,32 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.root = new_workspace(spark, "weekledger")
-        self.catalog_name = unique_name("store_weeks")
-        self.typed_location = f"{self.root}/typed"
-        self.quarantine = Quarantine(f"{self.root}/quarantine")
+        self.locations = Locations.below(self.root, unique_name("store_weeks"))
+        self.quarantine = Quarantine(self.locations.quarantine)
 
     def source(self, name: str) -> DataFrame:
         return read_dataset(self.spark, self.data_dir, name)
 
-    def empty_table(self, spec: TableSpec = STORE_WEEKS, name: str = "store_weeks") -> KeyedTable:
-        return KeyedTable.create(self.spark, f"{self.root}/{name}", spec)
+    def empty_table(self, spec: TableSpec = STORE_WEEKS, name: str | None = None) -> KeyedTable:
+        """The run's main table or, given a name, a further one."""
+        return KeyedTable.create(self.spark, f"{self.root}/{name}" if name else self.locations.table, spec)
 
-    def stored_table(self, spec: TableSpec = STORE_WEEKS, packed: bool = True) -> KeyedTable:
-        """A table that holds all of ``week_history``."""
-        table = self.empty_table(spec)
+    def stored_table(self, packed: bool = True) -> KeyedTable:
+        """The main table, holding all of ``week_history``."""
+        table = self.empty_table()
         import_history(table, self.source("week_history"), packed)
         return table
 
-    def csv_batches(self) -> str:
-        """Lay ``export_rows`` out as monthly CSV batches and return their location."""
-        location = f"{self.root}/csv"
-        write_csv_batches(self.source("export_rows"), location)
-        return location
+    def served_table(self) -> KeyedTable:
+        """The stored table, registered in the catalog."""
+        table = self.stored_table()
+        table.register(self.locations.catalog_name)
+        return table
+
+    def lay_out_csv(self) -> None:
+        """Write ``export_rows`` as monthly CSV batches. Their fields may hold line breaks."""
+        write_csv_batches(self.source("export_rows"), self.locations.csv)
 
-    def staged_batches(self) -> str:
-        """Lay ``staged_weeks`` out as typed batches and return their location."""
-        write_typed_batches(self.source("staged_weeks"), self.typed_location)
-        return self.typed_location
+    def lay_out_staged(self) -> None:
+        """Write ``staged_weeks`` as typed batches."""
+        write_typed_batches(self.source("staged_weeks"), self.locations.typed)

@@ -1,10 +1,10 @@
-"""Sessions, shared scratch space, and running independent Spark jobs side by side."""
+"""Shared scratch space, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -16,11 +16,6 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "weekledger", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one. Master, catalog and storage access come from Spark's settings."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -63,9 +58,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).where(F.lit(False)).select(
-        *[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    )
+    return spark.range(0).where("false").select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

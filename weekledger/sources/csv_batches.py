@@ -9,20 +9,20 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from weekledger.session import no_rows
-from weekledger.sources.paths import folder_value, own_file_name
+from weekledger.sources.paths import own_file_name, with_folder_value
 from weekledger.sources.storage import Folder, literal_path
-from weekledger.spec import schema_of
+from weekledger.spec import text_schema
 from weekledger.store_weeks import CSV_HEADER, FILE_MONTH_PATTERN, STORE_WEEKS
 
-_DIALECT = {
+CSV_DIALECT = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -47,12 +47,8 @@ class CsvBatch:
         return match.group() if match else None
 
 
-def _text_schema(names: Sequence[str]) -> StructType:
-    return schema_of(**dict.fromkeys(names, StringType()))
-
-
-def _batch_name() -> Column:
-    return F.coalesce(folder_value("file_name"), own_file_name()).alias("file_name")
+def _named_rows(scan: DataFrame, names: Iterable[str]) -> DataFrame:
+    return with_folder_value(scan, "file_name", otherwise=own_file_name()).toDF("file_name", *names)
 
 
 def column_names(header: Sequence[str]) -> list[str]:
@@ -75,25 +71,24 @@ def column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
+def _describe_batch(folder: Folder, name: str) -> CsvBatch:
+    lines: list[str] = []
+    for part in folder.find(f"{literal_path(name)}/*") if name.startswith("file_name=") else [name]:
+        lines = folder.first_lines(part, 2) or lines
+        if len(lines) == 2:
+            break
+    header = next(csv.reader([lines[0].removeprefix("\ufeff")])) if lines else []
+    file_name = unquote(name.removeprefix("file_name=")) if name.startswith("file_name=") else name
+    return CsvBatch(file_name, f"{folder.uri}/{name}", tuple(header), has_rows=len(lines) == 2)
+
+
 def list_csv_batches(spark: SparkSession, location: str) -> list[CsvBatch]:
     """Find the batches in a folder. This reads two lines of each batch, however large it is."""
     folder = Folder(spark, location)
     if not folder.exists():
         raise FileNotFoundError(f"no CSV folder at {location}")
-    parts = defaultdict(list)
-    for part in folder.find("*/*"):
-        parts[part.partition("/")[0]].append(part)
-
-    batches = []
-    for name in folder.find("{*.csv,*.csv.*,*.CSV,file_name=*}"):
-        lines: list[str] = []
-        for part in parts[name] if name.startswith("file_name=") else [name]:
-            lines = folder.first_lines(part, 2) or lines
-            if len(lines) == 2:
-                break
-        header = next(csv.reader([lines[0].removeprefix("\ufeff")])) if lines else []
-        batches.append(CsvBatch(name, f"{folder.uri}/{name}", tuple(header), has_rows=len(lines) == 2))
-    return batches
+    names = dict.fromkeys(folder.find("{*.csv,*.csv.*,*.CSV,file_name=*}"))
+    return [_describe_batch(folder, name) for name in names]
 
 
 def read_csv_batches(spark: SparkSession, batches: Sequence[CsvBatch], multiline: bool = False) -> DataFrame:
@@ -108,7 +103,7 @@ def read_csv_batches(spark: SparkSession, batches: Sequence[CsvBatch], multiline
         if batch.has_rows:
             by_header[batch.header].append(batch.location)
 
-    rows = no_rows(spark, _text_schema(["file_name", *CSV_HEADER]))
+    rows = no_rows(spark, text_schema(["file_name", *CSV_HEADER]))
     for header, locations in by_header.items():
         names = column_names(header)
         missing = [title for column, title in CSV_HEADER.items() if column not in names]
@@ -116,14 +111,13 @@ def read_csv_batches(spark: SparkSession, batches: Sequence[CsvBatch], multiline
             raise ValueError(f"{locations[0]} lacks the columns {', '.join(missing)}")
         # Spark checks the header of every part against the schema, if the titles can serve as one.
         checkable = len({title.lower() for title in header if title}) == len(header)
-        reader = spark.read.options(**_DIALECT, multiLine=multiline, recursiveFileLookup=True)
+        reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, recursiveFileLookup=True)
         scan = reader.csv(
             [literal_path(location) for location in locations],
-            schema=_text_schema(header if checkable else names),
+            schema=text_schema(header if checkable else names),
             enforceSchema=not checkable,
         )
-        named = scan.select(_batch_name(), "*").toDF("file_name", *names)
-        rows = rows.unionByName(named, allowMissingColumns=True)
+        rows = rows.unionByName(_named_rows(scan, names), allowMissingColumns=True)
     return rows
 
 
@@ -131,15 +125,15 @@ def stream_csv_batches(
     spark: SparkSession, location: str, multiline: bool = False, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Watch a folder tree for new batches. A file with another header fails the stream instead of being misread."""
-    reader = spark.readStream.options(**_DIALECT, multiLine=multiline, recursiveFileLookup=True)
+    reader = spark.readStream.options(**CSV_DIALECT, multiLine=multiline, recursiveFileLookup=True)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    scan = reader.csv(literal_path(location), schema=_text_schema(CSV_HEADER.values()), enforceSchema=False)
-    return scan.select(_batch_name(), "*").toDF("file_name", *CSV_HEADER)
+    scan = reader.csv(literal_path(location), schema=text_schema(CSV_HEADER.values()), enforceSchema=False)
+    return _named_rows(scan, CSV_HEADER)
 
 
 def write_csv_batches(rows: DataFrame, location: str, group_by: Sequence[str] = ()) -> None:
     """Write text rows unchanged to a new location, one batch per ``file_name``, below any ``group_by`` folders."""
     folders = [*group_by, "file_name"]
     titled = rows.select(*folders, *[F.col(column).alias(title) for column, title in CSV_HEADER.items()])
-    titled.hint("rebalance", *folders).write.partitionBy(*folders).options(**_DIALECT).csv(location)
+    titled.hint("rebalance", *folders).write.partitionBy(*folders).options(**CSV_DIALECT).csv(location)

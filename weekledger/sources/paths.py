@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The folder name that Spark gives to a null or empty partition value.
-_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _unescape(text: Column, times: int) -> Column:
@@ -21,11 +21,14 @@ def own_file_name() -> Column:
     return _unescape(F.col("_metadata.file_name"), times=1)
 
 
-def folder_value(name: str) -> Column:
-    """The value of the ``name=value`` folder that holds the row's file; null if it lies in no such folder.
+def with_folder_value(scan: DataFrame, name: str, otherwise: Column | None = None) -> DataFrame:
+    """Put in front the value of the ``name=value`` folder that holds the row's file, if it lies in such a folder.
 
     The value is escaped twice in the path: once as a folder name and once as part of a URI.
     """
-    folder = F.substring_index(F.substring_index(F.col("_metadata.file_path"), "/", -2), "/", 1)
-    value = _unescape(F.substring_index(folder, "=", -1), times=2)
-    return F.when(folder == f"{name}={_UNNAMED}", "").when(folder.startswith(f"{name}="), value)
+    folder, value = F.col("_folder"), F.col("_folder_value")
+    located = scan.withColumn(
+        "_folder", F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    ).withColumn("_folder_value", F.when(folder.startswith(f"{name}="), F.substring_index(folder, "=", -1)))
+    plain = F.when(value.isNull(), otherwise).when(value == UNNAMED_FOLDER, "").otherwise(_unescape(value, times=2))
+    return located.select(plain.alias(name), "*").drop("_folder", "_folder_value")

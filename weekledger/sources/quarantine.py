@@ -11,7 +11,15 @@ from pyspark.sql.types import StructType
 from weekledger.session import no_rows
 from weekledger.sources.storage import Folder, literal_path
 
-_FOLDER_NAME = re.compile(r"[A-Za-z0-9][\w.+-]*")
+_FOLDER_NAME = r"[A-Za-z0-9-][\w.+-]*"
+_STEP_NAME = re.compile(rf"{_FOLDER_NAME}(/{_FOLDER_NAME})*")
+
+
+def checked_step_name(name: str) -> str:
+    """Return the name of a run or a step, or refuse one that could lead out of the folder it is used in."""
+    if not _STEP_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} cannot be used as a folder name")
+    return name
 
 
 @dataclass(frozen=True)
@@ -27,10 +35,8 @@ class Quarantine:
     def _rows_location(self) -> str:
         return f"{self.location}/rejected"
 
-    def below(self, name: str) -> Quarantine:
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} cannot be used as a folder name")
-        return Quarantine(f"{self.location}/{name}")
+    def below(self, step: str) -> Quarantine:
+        return Quarantine(f"{self.location}/{checked_step_name(step)}")
 
     def write(self, rows: DataFrame, by: str | None = None, keep_other_groups: bool = False) -> None:
         """Store the step's rejects, in one folder for each value of the column ``by`` if that is given.

@@ -9,12 +9,15 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
 from itertools import islice
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+_HIDDEN = re.compile(r"(^|/)[._]")
 
 
 def literal_path(path: str) -> str:
@@ -27,36 +30,46 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop
-        self._new_path = self._hadoop.fs.Path
+        self._new_path = self._java_class("org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         root = self._new_path(location)
         self._files = root.getFileSystem(self._settings)
         self.uri = self._files.makeQualified(root).toString().rstrip("/")
 
+    def _java_class(self, name: str):
+        return getattr(self._jvm, name)
+
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
+    @cached_property
+    def _codecs(self):
+        return self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._new_path(f"{literal_path(self.uri)}/{pattern}")) or ()
+
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._path(name))
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted matches of a glob pattern, without hidden entries such as ``_SUCCESS``."""
-        matches = self._files.globStatus(self._new_path(f"{literal_path(self.uri)}/{pattern}"))
-        names = (match.getPath().toString()[len(self.uri) + 1 :] for match in matches or ())
-        return sorted(name for name in names if not re.search(r"(^|/)[._]", name))
+    def find(self, pattern: str) -> Iterator[str]:
+        """The matches of a glob pattern in order, without hidden entries such as ``_SUCCESS``, fetched as needed."""
+        names = (match.getPath().toString()[len(self.uri) + 1 :] for match in self._matches(pattern))
+        return (name for name in names if not _HIDDEN.search(name))
+
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
 
     def first_lines(self, name: str, count: int) -> list[str]:
         """The first lines of a text file, compressed or not, that hold more than white space."""
         path = self._path(name)
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(path)
-        stream = self._files.open(path)
-        java_io = self._jvm.java.io
-        text = java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        with closing(java_io.BufferedReader(text)) as reader:
+        codec, stream = self._codecs.getCodec(path), self._files.open(path)
+        content = codec.createInputStream(stream) if codec else stream
+        text = self._java_class("java.io.InputStreamReader")(content, "UTF-8")
+        with closing(self._java_class("java.io.BufferedReader")(text)) as reader:
             return list(islice(filter(str.strip, iter(reader.readLine, None)), count))
 
     def write_once(self, name: str, line: str) -> bool:
@@ -70,15 +83,23 @@ class Folder:
         with closing(self._files.create(draft, False)) as stream:
             stream.write(f"{line}\n".encode())
         try:
-            if not self.uri.startswith("file:"):
-                return self._files.rename(draft, target)
+            return self._claim(draft, target)
+        finally:
+            self._files.delete(draft, False)
+
+    def _claim(self, draft, target) -> bool:
+        if self.uri.startswith("file:"):
             # A local rename would replace the target, whereas a link refuses to.
-            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            try:
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            except FileExistsError:
+                return False
+            return True
+        if not self._files.exists(target) and self._files.rename(draft, target):
             return True
-        except FileExistsError:
+        if self._files.exists(target):
             return False
-        finally:
-            self._files.delete(draft, False)
+        raise OSError(f"cannot create {target.toString()}")
 
     def move(self, source: str, target: str) -> None:
         if not self._files.rename(self._path(source), self._path(target)):

@@ -5,15 +5,17 @@ The folder is named after the file's month, not the row's, so a stray row can ne
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.session import no_rows
-from weekledger.sources.paths import folder_value
+from weekledger.sources.paths import with_folder_value
 from weekledger.sources.storage import literal_path
 from weekledger.spec import TableSpec
+from weekledger.store_weeks import FILE_MONTH_PATTERN
 
 
 def write_typed_batches(rows: DataFrame, location: str, regroup: bool = True) -> None:
@@ -30,10 +32,12 @@ def write_typed_batches(rows: DataFrame, location: str, regroup: bool = True) ->
 def write_empty_batches(spark: SparkSession, location: str, months: Iterable[str], spec: TableSpec) -> None:
     """Replace batches by empty ones, which a write that is steered by its rows cannot do."""
     for month in months:
+        if not re.fullmatch(FILE_MONTH_PATTERN, month):
+            raise ValueError(f"{month!r} is not the name of a monthly batch")
         no_rows(spark, spec.schema).write.mode("overwrite").parquet(f"{location}/src_month={month}")
 
 
 def read_typed_batches(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     """``src_month`` and the spec's columns from every Parquet file below a folder, however deep it lies."""
     scan = spark.read.schema(spec.schema).option("recursiveFileLookup", True).parquet(literal_path(location))
-    return scan.select(F.nullif(folder_value("src_month"), F.lit("")).alias("src_month"), "*")
+    return with_folder_value(scan, "src_month").withColumn("src_month", F.nullif("src_month", F.lit("")))

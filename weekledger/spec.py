@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType
@@ -24,6 +25,10 @@ def schema_of(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def text_schema(names: Iterable[str]) -> StructType:
+    return schema_of(**dict.fromkeys(names, StringType()))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The shape of a keyed, partitioned table.
@@ -89,7 +94,11 @@ class TableSpec:
 
     def ordered_by(self, **types: DataType) -> TableSpec:
         """This spec with further columns that say which of two rows of a key is the newer one."""
-        return replace(self.with_columns(**types), ordering=tuple(types))
+        return replace(self.with_columns(**types), ordering=tuple(dict.fromkeys([*self.ordering, *types])))
+
+    def extends(self, other: TableSpec) -> bool:
+        """Whether this spec has the key and all the columns of another, so that it can read that one's rows."""
+        return self.key == other.key and self.schema.fields[: len(other.schema)] == other.schema.fields
 
     def to_dict(self) -> dict:
         return {

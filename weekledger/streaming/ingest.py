@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from weekledger.operators.conversion import keyed_rows, keyless_rows
+from weekledger.operators.conversion import type_rows_keeping_keyless
 from weekledger.operators.feed import decode_messages, is_ok
+from weekledger.operators.history import newest_versions
 from weekledger.operators.keyed import as_upserts
 from weekledger.session import cached
 from weekledger.sources.quarantine import Quarantine
+from weekledger.sources.storage import literal_path
 from weekledger.spec import COMMIT_TIME, OP, TableSpec, schema_of
-from weekledger.store_weeks import CSV_WEEKS, STORE_WEEKS
+from weekledger.store_weeks import STORE_WEEKS
 from weekledger.streaming.runner import StreamOptions, start_stream
 from weekledger.streaming.sinks import commit_batch, newer_than_stored
 from weekledger.table.keyed_table import KeyedTable
-from weekledger.table.manifest import Mark
+from weekledger.table.manifest import MANIFESTS, Mark
+from weekledger.table.writes import commit_with_rejects
 
 SOURCE_COMMIT_TIME = "source_commit_time"
 
-# Store weeks that remember which message, or which file, they were last written from.
-FED_WEEKS = STORE_WEEKS.ordered_by(sent_at=TimestampNTZType(), message_id=LongType())
-FILED_WEEKS = CSV_WEEKS.ordered_by(file_name=StringType())
-
 LANDED_MESSAGES = TableSpec(
     schema=schema_of(message_id=LongType(), sent_at=TimestampNTZType(), message_op=StringType(), **STORE_WEEKS.types),
     record_key=("message_id",),
@@ -54,54 +53,80 @@ def land_feed(
     """
 
     def land(batch: DataFrame, mark: Mark) -> None:
-        with cached(_decode_for_caching(batch)) as decoded:
-            rows = as_upserts(decoded.where(is_ok()).withColumnRenamed(OP, "message_op"), LANDED_MESSAGES)
-            commit_batch(landing, rows, mark, _bad_messages(decoded), quarantine)
+        with cached(batch):
+            rows = as_upserts(batch.where(is_ok()).withColumnRenamed(OP, "message_op"), LANDED_MESSAGES)
+            commit_with_rejects(landing, rows, _bad_messages(batch), quarantine, mark)
 
-    return start_stream(messages.dropDuplicates(["message_id"]), land, options)
+    return start_stream(_decode_for_caching(messages.dropDuplicates(["message_id"])), land, options)
 
 
 def apply_feed(
     messages: DataFrame, table: KeyedTable, quarantine: Quarantine, options: StreamOptions
 ) -> StreamingQuery:
-    """Apply live upserts and deletes to a ``FED_WEEKS`` table, one commit per batch.
+    """Apply live upserts and deletes to a table of store weeks, one commit per batch.
 
-    For each key the message sent last decides, whenever it arrives: a delete keeps its sending time in the table,
-    so an older upsert cannot bring the row back.
+    For each key the message sent last decides, whenever it arrives. To that end the table gains the columns
+    ``sent_at`` and ``message_id``, which a delete fills too, so that an older upsert cannot bring the row back.
     """
+    table.add_version_columns(sent_at=TimestampNTZType(), message_id=LongType())
 
     def apply(batch: DataFrame, mark: Mark) -> None:
-        with cached(_decode_for_caching(batch)) as decoded:
-            changes = newer_than_stored(decoded.where(is_ok()), table)
-            commit_batch(table, changes, mark, _bad_messages(decoded), quarantine)
+        with cached(batch):
+            changes = newer_than_stored(batch.where(is_ok()), table)
+            commit_with_rejects(table, changes, _bad_messages(batch), quarantine, mark)
 
-    return start_stream(messages, apply, options)
+    return start_stream(_decode_for_caching(messages), apply, options)
 
 
 def load_arrivals(
     text_rows: DataFrame, table: KeyedTable, quarantine: Quarantine, options: StreamOptions
 ) -> StreamingQuery:
-    """Type and upsert a stream of CSV rows into a ``FILED_WEEKS`` table, one commit per batch.
+    """Type and upsert a stream of CSV rows into a table of store weeks, one commit per batch.
 
-    The row from the file with the greatest name wins, so a month that is delivered late cannot undo a later one.
+    The table gains the column ``file_name``, and the row from the file with the greatest name wins, so a month that
+    is delivered late cannot undo a later one.
     """
+    table.add_version_columns(file_name=StringType())
 
     def load(batch: DataFrame, mark: Mark) -> None:
-        with cached(as_upserts(keyed_rows(batch), table.spec)) as rows:
-            commit_batch(table, newer_than_stored(rows, table), mark, keyless_rows(batch), quarantine)
+        with cached(batch):
+            rows = as_upserts(batch.where("keyless IS NULL"), STORE_WEEKS, keep=["file_name"])
+            rejected = batch.where("keyless IS NOT NULL").select("keyless.*")
+            commit_with_rejects(table, newer_than_stored(rows, table), rejected, quarantine, mark)
 
-    return start_stream(text_rows, load, options)
+    return start_stream(type_rows_keeping_keyless(text_rows), load, options)
 
 
-def replica_spec(source: TableSpec) -> TableSpec:
-    """The spec of a table that follows another and remembers the source's commit time of each row."""
-    return source.ordered_by(**{SOURCE_COMMIT_TIME: StringType()})
+def _remember_source_commits(replica: KeyedTable) -> None:
+    replica.add_version_columns(**{SOURCE_COMMIT_TIME: StringType()})
 
 
 def replicate(history: DataFrame, replica: KeyedTable, options: StreamOptions) -> StreamingQuery:
-    """Keep a replica current from a stream of history rows, even if commits come split up or out of order."""
+    """Keep a replica current from a stream of history rows, even if commits come split up or out of order.
+
+    The replica gains the column ``source_commit_time``.
+    """
+    _remember_source_commits(replica)
 
     def apply(batch: DataFrame, mark: Mark) -> None:
         commit_batch(replica, newer_than_stored(batch, replica), mark)
 
     return start_stream(history.withColumnRenamed(COMMIT_TIME, SOURCE_COMMIT_TIME), apply, options)
+
+
+def follow_table(source: KeyedTable, replica: KeyedTable, options: StreamOptions) -> StreamingQuery:
+    """Like :func:`replicate`, but straight from a stored table, whose commits come whole and in order.
+
+    Each new manifest of the source triggers a batch that copies the net changes since the replica's last one, so
+    only the folders of those commits are read. A replica that retention has left behind fails with
+    ``HistoryExpired`` instead of missing deletes.
+    """
+    _remember_source_commits(replica)
+
+    def catch_up(*_batch) -> None:
+        since, until = replica.position(SOURCE_COMMIT_TIME), source.last_commit()
+        changes = newest_versions(source.history(since, until), source.spec)
+        replica.commit(changes.withColumn(SOURCE_COMMIT_TIME, F.col(COMMIT_TIME)), Mark(SOURCE_COMMIT_TIME, until))
+
+    manifests = source.spark.readStream.text(literal_path(f"{source.location}/{MANIFESTS}"))
+    return start_stream(manifests, catch_up, options)

@@ -13,9 +13,10 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from weekledger.functions.instants import seconds_in
 from weekledger.functions.values import finite, is_finite, month_of
+from weekledger.functions.vectors import vector_sum
 from weekledger.operators.feed import decode_messages, is_ok
 from weekledger.operators.history import is_upsert
-from weekledger.operators.keyed import as_upserts, in_partitions_of
+from weekledger.operators.keyed import as_upserts, touched_partitions
 from weekledger.session import cached, materialize
 from weekledger.spec import DELETE, OP, UPSERT, TableSpec, schema_of
 from weekledger.store_weeks import STORE_WEEKS
@@ -87,17 +88,18 @@ def track_totals(messages: DataFrame, totals: KeyedTable, options: StreamOptions
     The state of a store's month has one slot for each day, holding the message that decides that day. That turns
     "newest per day, then sum per month" into a single aggregation.
     """
-    version = F.struct("sent_at", "message_id", is_upsert().alias("counts"), finite(F.col("sales_amount")).alias("sales"))
-    versions = _sales_messages(messages).select(*LIVE_TOTALS.key, F.day("sale_date").alias("day"), version.alias("version"))
+    sales = finite(F.col("sales_amount")).alias("sales")
+    version = F.struct("sent_at", "message_id", is_upsert().alias("counts"), sales).alias("version")
+    versions = _sales_messages(messages).select(*LIVE_TOTALS.key, F.day("sale_date").alias("day"), version)
     slots = [F.max(F.when(F.col("day") == day, F.col("version"))) for day in range(1, 32)]
     counted = F.filter(F.array(*slots), lambda decider: decider["counts"])
     months = versions.groupBy(*LIVE_TOTALS.key).agg(counted["sales"].alias("amounts"))
 
-    nothing = F.lit(None).cast("double")
+    known = F.array_compact("amounts")
     changes = months.select(
         *LIVE_TOTALS.key,
         F.size("amounts").alias("day_count"),
-        F.aggregate("amounts", nothing, lambda total, sales: F.coalesce(total + sales, total, sales)).alias("sales_total"),
+        F.when(F.size(known) > 0, vector_sum(known)).alias("sales_total"),
         F.when(F.size("amounts") > 0, UPSERT).otherwise(DELETE).alias(OP),
     )
     return _store_updates(changes, totals, options)
@@ -182,9 +184,11 @@ def alert_on_revisions(
     """
 
     def raise_alerts(batch: DataFrame, mark: Mark) -> None:
-        with cached(_sales_messages(batch)) as decoded:
-            found = large_revisions(decoded, in_partitions_of(baseline, decoded, STORE_WEEKS), tolerance)
-            fresh = found.distinct().join(alerts.history(), REVISION_ALERTS.key, "left_anti")
+        with cached(batch):
+            months = touched_partitions(batch, STORE_WEEKS)
+            stored = baseline if months is None else baseline.where(F.col("sale_month").isin(months))
+            found = large_revisions(batch, stored, tolerance).distinct()
+            fresh = found.join(alerts.history(partitions=months), REVISION_ALERTS.key, "left_anti")
             commit_batch(alerts, as_upserts(fresh, REVISION_ALERTS), mark)
 
-    return start_stream(messages, raise_alerts, options)
+    return start_stream(_sales_messages(messages), raise_alerts, options)

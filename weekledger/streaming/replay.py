@@ -27,10 +27,11 @@ def _in_waves(rows: DataFrame, arrival: Column, waves: int) -> DataFrame:
     return rows.withColumn("wave", sum(passed, F.lit(0)))
 
 
-def _deliver(folder: Folder, inbox: DataFrame, job: StreamJob) -> None:
+def _deliver(folder: Folder, inbox: DataFrame, job: StreamJob, waves: int) -> None:
     """Move one wave at a time into the inbox; the job resumes from its checkpoint, catches up and stops."""
-    for wave in folder.find("waiting/wave=*"):
-        folder.move(wave, f"inbox/{wave.partition('=')[2]}")
+    for wave in range(waves):
+        if folder.exists(f"waiting/wave={wave}"):
+            folder.move(f"waiting/wave={wave}", f"inbox/{wave}")
         job(inbox, StreamOptions(f"{folder.uri}/checkpoint")).awaitTermination()
 
 
@@ -41,7 +42,7 @@ def replay_rows(rows: DataFrame, arrival: Column, job: StreamJob, waves: int = W
     folder.create("inbox")
     _in_waves(rows, arrival, waves).write.partitionBy("wave").parquet(f"{folder.uri}/waiting")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    _deliver(folder, reader.parquet(f"{folder.uri}/inbox"), job)
+    _deliver(folder, reader.parquet(f"{folder.uri}/inbox"), job, waves)
 
 
 def replay_csv(text_rows: DataFrame, job: StreamJob, waves: int = WAVES) -> None:
@@ -51,4 +52,4 @@ def replay_csv(text_rows: DataFrame, job: StreamJob, waves: int = WAVES) -> None
     folder.create("inbox")
     month_number = F.replace(file_month(F.col("file_name")), F.lit("-")).cast("int")
     write_csv_batches(_in_waves(text_rows, month_number, waves), f"{folder.uri}/waiting", group_by=["wave"])
-    _deliver(folder, stream_csv_batches(spark, f"{folder.uri}/inbox", multiline=True), job)
+    _deliver(folder, stream_csv_batches(spark, f"{folder.uri}/inbox", multiline=True), job, waves)

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from weekledger.sources.quarantine import Quarantine
 from weekledger.sources.storage import Folder
 from weekledger.table.manifest import Mark
 
@@ -67,8 +66,3 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_batch)
     with _default_settings(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", options.checkpoint).start()
-
-
-def batch_quarantine(quarantine: Quarantine, mark: Mark) -> Quarantine:
-    """The quarantine of one batch; a replay writes to the same place."""
-    return quarantine.below(mark.writer).below(f"batch-{mark.position}")

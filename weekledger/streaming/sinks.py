@@ -5,48 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.operators.keyed import precombine
-from weekledger.session import run_together
-from weekledger.sources.quarantine import Quarantine
-from weekledger.streaming.runner import batch_quarantine
+from weekledger.operators.keyed import greatest_per_key
 from weekledger.table.keyed_table import KeyedTable
 from weekledger.table.manifest import Mark
 
 
-def commit_batch(
-    table: KeyedTable,
-    changes: DataFrame,
-    mark: Mark,
-    rejected: DataFrame | None = None,
-    quarantine: Quarantine | None = None,
-) -> None:
-    """Store a batch's rejects and commit its changes, unless the batch was committed before.
+def commit_batch(table: KeyedTable, changes: DataFrame, mark: Mark) -> None:
+    """Commit a batch's changes, unless the batch was committed before.
 
     A replayed batch is still computed and only left unpublished, because the stream's stateful operators save
     their state as their rows are consumed.
     """
-    writes = [lambda: table.stage(changes)]
-    if rejected is not None:
-        writes.append(lambda: batch_quarantine(quarantine, mark).write(rejected))
-    staged, *_ = run_together(table.spark, *writes)
-    table.publish(staged, mark)
+    table.publish(table.stage(changes), mark)
 
 
 def newer_than_stored(changes: DataFrame, table: KeyedTable) -> DataFrame:
     """The winner of each key, unless the table has seen a row or a delete that ranks at least as high.
 
-    This makes the order of arrival irrelevant, with the table itself as the only state. Only stored rows in the
-    batch's partitions, and no older than its oldest row, can outrank anything; both bounds reach the scan, so the
-    cost follows how late the batch is, not how large the table is. ``changes`` is read twice and should be cached.
+    This makes the order of arrival irrelevant, with the table itself as the only state. Rows are ranked by those
+    of the table's version columns that ``changes`` has, so a row from another source never stands in the way.
+
+    Only stored rows in the batch's partitions, and no older than its oldest row, can outrank anything. Both bounds
+    reach the scan, so the cost follows how late the batch is, not how large the table is. ``changes`` is read twice
+    and should be cached if it is costly.
     """
     spec = table.spec
-    if not spec.version_columns:
-        raise ValueError(f"the table at {table.location} has no column that tells newer rows from older ones")
-    version = spec.version_columns[0]
+    ranked_by = [name for name in spec.precedence if name in changes.columns]
+    version = ranked_by[0]
+    if version not in spec.version_columns:
+        raise ValueError(f"the changes have none of the version columns of the table at {table.location}")
     partitions, oldest = changes.agg(F.collect_set(spec.partition), F.min(version).cast("string")).first()
     recent = table.history(partitions=partitions).where(F.col(version) >= F.lit(oldest).cast(spec.types[version]))
 
-    rank = F.struct(*spec.precedence)
+    rank = F.struct(*ranked_by)
     stored = recent.select(*[F.col(name).alias(f"_stored_{name}") for name in spec.key], rank.alias("_stored_rank"))
     same_key = [F.col(name) == F.col(f"_stored_{name}") for name in spec.key]
-    return precombine(changes, spec).join(stored, [*same_key, F.col("_stored_rank") >= rank], "left_anti")
+    winners = greatest_per_key(changes, spec.key, ranked_by)
+    return winners.join(stored, [*same_key, F.col("_stored_rank") >= rank], "left_anti")

@@ -8,23 +8,23 @@ A table registered as ``weeks`` can be read as::
     SELECT * FROM weeks_history                        -- all change rows
 
 These are views and SQL functions over the external table ``weeks_files``. They are permanent objects, so with a
-shared metastore every other session sees them. A commit becomes visible in one step, when ``weeks_history`` is
-altered to include its folders.
+shared metastore every other session sees them. All of them read through the view ``weeks_layers``, which lists the
+table's folders, so a commit becomes visible in one step when that view is altered.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from weekledger.functions.instants import BEFORE_ALL_COMMITS, INSTANT_PATTERN
 from weekledger.sources.storage import Folder
 from weekledger.spec import COMMIT_TIME, OP, UPSERT, WRITE_ID, WRITE_PART, TableSpec
-from weekledger.table.manifest import Kind, Manifest
+from weekledger.table.manifest import Kind, Layers, Manifest, Segment
 from weekledger.table.segments import commit_time_sql, file_schema
 
 _CATALOG_NAME = re.compile(r"([A-Za-z_]\w*\.){0,2}[A-Za-z_]\w*", re.ASCII)
@@ -53,8 +53,8 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 def check_name_is_free(spark: SparkSession, name: str, data_location: str) -> None:
     """Refuse a name that belongs to anything but the keyed table with the given files."""
     owner = table_location(spark, f"{checked_name(name)}_files")
-    in_use = owner or any(spark.catalog.tableExists(taken) for taken in (name, f"{name}_history"))
-    if in_use and owner != data_location:
+    names = (name, f"{name}_history", f"{name}_layers", f"{name}_files")
+    if owner != data_location and any(spark.catalog.tableExists(taken) for taken in names):
         raise ValueError(f"the name {name} belongs to another table")
 
 
@@ -62,9 +62,8 @@ def create_external_table(
     spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str], location: str
 ) -> None:
     """Create a Parquet table if it is missing. It is external, so dropping it or a partition removes no file."""
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({_declared(schema)}) USING parquet "
         f"PARTITIONED BY ({_listed(partition_by)}) LOCATION {sql_text(location)}"
     )
 
@@ -78,56 +77,92 @@ def registered_partitions(spark: SparkSession, name: str) -> set[tuple[str, ...]
 def sync(spark: SparkSession, manifest: Manifest, data_location: str) -> None:
     """Bring the catalog in line with a manifest, creating whatever is missing."""
     name, spec = checked_name(manifest.catalog_name), manifest.spec
-    folder_columns = [WRITE_ID, WRITE_PART, spec.partition]
-    is_new = not spark.catalog.tableExists(name)
-    if is_new:
-        create_external_table(spark, f"{name}_files", file_schema(spec), folder_columns, data_location)
-
-    live = {(segment.write_id, str(segment.part), segment.partition) for segment in manifest.segments}
-    additions = [
-        f"PARTITION ({WRITE_ID} = '{write_id}', {WRITE_PART} = '{part}', `{spec.partition}` = '{partition}')"
-        for write_id, part, partition in sorted(live - registered_partitions(spark, f"{name}_files"))
-    ]
-    if additions:
-        spark.sql(f"ALTER TABLE {name}_files ADD IF NOT EXISTS {' '.join(additions)}")
-    spark.sql(f"{'CREATE OR REPLACE' if is_new else 'ALTER'} VIEW {name}_history AS {_history_sql(manifest)}")
-
-    if is_new or manifest.floor != BEFORE_ALL_COMMITS:
+    # The main view is defined last, so it shows the table's columns only if everything else does.
+    is_defined = spark.catalog.tableExists(name) and _column_names(spark, name) == [*spec.columns, COMMIT_TIME]
+    if not is_defined:
+        _define_files(spark, name, spec, data_location)
+    _add_folders(spark, manifest)
+    spark.sql(f"{'ALTER' if is_defined else 'CREATE OR REPLACE'} VIEW {name}_layers AS {_layers_sql(manifest)}")
+
+    if not is_defined or manifest.floor != BEFORE_ALL_COMMITS:
         for suffix, comparison in (("as_of", "<="), ("since", ">")):
             rows = _live_rows_sql(name, spec, f"{COMMIT_TIME} {comparison} {_checked_instant_sql(manifest)}")
             spark.sql(f"CREATE OR REPLACE FUNCTION {name}_{suffix}(_instant STRING) RETURNS TABLE RETURN {rows}")
-    if is_new:
+    if not is_defined:
+        history_columns = _listed(spec.history_schema.fieldNames())
+        spark.sql(f"CREATE OR REPLACE VIEW {name}_history AS SELECT {history_columns} FROM {name}_layers")
         spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_live_rows_sql(name, spec, 'true')}")
 
 
-def _listed(columns: Sequence[str]) -> str:
+def _listed(columns: Iterable[str]) -> str:
     return ", ".join(f"`{column}`" for column in columns)
 
 
-def _history_sql(manifest: Manifest) -> str:
+def _declared(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
+
+
+def _column_names(spark: SparkSession, name: str) -> list[str]:
+    return [row[0] for row in spark.sql(f"SHOW COLUMNS IN {name}").collect()]
+
+
+def _define_files(spark: SparkSession, name: str, spec: TableSpec, data_location: str) -> None:
+    files = f"{name}_files"
+    create_external_table(spark, files, file_schema(spec), [WRITE_ID, WRITE_PART, spec.partition], data_location)
+    known = _column_names(spark, files)
+    if added := [field for field in spec.schema if field.name not in known]:
+        spark.sql(f"ALTER TABLE {files} ADD COLUMNS ({_declared(added)})")
+
+
+def _add_folders(spark: SparkSession, manifest: Manifest) -> None:
+    files, column = f"{manifest.catalog_name}_files", manifest.spec.partition
+    live = {(segment.write_id, str(segment.part), segment.partition) for segment in manifest.segments}
+    additions = [
+        f"PARTITION ({WRITE_ID} = '{write_id}', {WRITE_PART} = '{part}', `{column}` = '{partition}')"
+        for write_id, part, partition in sorted(live - registered_partitions(spark, files))
+    ]
+    if additions:
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(additions)}")
+
+
+def _layers_sql(manifest: Manifest) -> str:
+    """All change rows, each with the ``_layer`` of its folder. The conditions are on folder names only."""
     spec = manifest.spec
 
-    def rows_of(segments, commit_time: str) -> str:
-        folders = ", ".join(f"'{each.write_id}/{each.part}/{each.partition}'" for each in segments) or "''"
-        return (
-            f"SELECT {_listed(spec.columns)}, {commit_time} AS {COMMIT_TIME}, {OP} FROM {manifest.catalog_name}_files "
-            f"WHERE concat({WRITE_ID}, '/', {WRITE_PART}, '/', `{spec.partition}`) IN ({folders})"
-        )
+    def rows_of(segments: Sequence[Segment], commit_time: str, layer: str) -> str:
+        folders = ", ".join(f"'{each.write_id}/{each.part}/{each.partition}'" for each in segments) or "NULL"
+        return f"""
+            SELECT {_listed(spec.columns)}, {commit_time} AS {COMMIT_TIME}, {OP}, '{layer}' AS _layer
+            FROM {manifest.catalog_name}_files
+            WHERE concat({WRITE_ID}, '/', {WRITE_PART}, '/', `{spec.partition}`) IN ({folders})"""
 
-    stamped = rows_of([segment for segment in manifest.segments if segment.kind is not Kind.COMMIT], COMMIT_TIME)
-    commits = [segment for segment in manifest.segments if segment.kind is Kind.COMMIT]
-    return f"{stamped} UNION ALL {rows_of(commits, commit_time_sql(commits))}" if commits else stamped
+    branches = []
+    for layer, segments in Layers.of(manifest.segments)._asdict().items():
+        if stamped := [segment for segment in segments if segment.kind is not Kind.COMMIT]:
+            branches.append(rows_of(stamped, COMMIT_TIME, layer))
+        if commits := [segment for segment in segments if segment.kind is Kind.COMMIT]:
+            branches.append(rows_of(commits, commit_time_sql(commits), layer))
+    return " UNION ALL ".join(branches) or rows_of([], COMMIT_TIME, "alone")
 
 
 def _live_rows_sql(name: str, spec: TableSpec, condition: str) -> str:
+    """The same plan as that of ``KeyedTable.snapshot``."""
+
+    def layer(which: str) -> str:
+        return f"(SELECT * FROM {name}_layers WHERE _layer = '{which}' AND {condition}) AS {which}"
+
+    columns, key = _listed([*spec.columns, COMMIT_TIME]), _listed(spec.key)
     return f"""
-        SELECT {_listed(spec.columns)}, {COMMIT_TIME}
-        FROM (
-            SELECT *, row_number() OVER (PARTITION BY {_listed(spec.key)} ORDER BY {COMMIT_TIME} DESC) AS _rank
-            FROM {name}_history
-            WHERE {condition}
-        )
-        WHERE _rank = 1 AND {OP} = '{UPSERT}'"""
+        SELECT {columns} FROM (
+            SELECT {columns}, {OP} FROM {layer("alone")}
+            UNION ALL
+            SELECT {columns}, {OP} FROM {layer("bottom")} LEFT ANTI JOIN {layer("upper")} USING ({key})
+            UNION ALL
+            SELECT {columns}, {OP} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {COMMIT_TIME} DESC) AS _rank
+                FROM {layer("upper")}
+            ) WHERE _rank = 1
+        ) WHERE {OP} = '{UPSERT}'"""
 
 
 def _checked_instant_sql(manifest: Manifest) -> str:

@@ -26,6 +26,7 @@ from weekledger.operators.screening import screen_deletes, screen_upserts
 from weekledger.session import materialize, run_together
 from weekledger.sources.quarantine import Quarantine
 from weekledger.table.keyed_table import KeyedTable
+from weekledger.table.writes import quarantine_of_write
 
 
 class Correction(NamedTuple):
@@ -36,7 +37,8 @@ class Correction(NamedTuple):
 
 
 def _store_plan(plan: DataFrame, rejected: DataFrame, quarantine: Quarantine) -> DataFrame:
-    stored, _ = run_together(plan.sparkSession, lambda: materialize(plan, "plan"), lambda: quarantine.write(rejected))
+    rejects = quarantine_of_write(quarantine)
+    stored, _ = run_together(plan.sparkSession, lambda: materialize(plan, "plan"), lambda: rejects.write(rejected))
     return stored
 
 

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from weekledger.functions.instants import check_range, checked_instant, next_commit_time
 from weekledger.operators.history import committed_between, is_upsert, newest_versions
 from weekledger.sources.storage import Folder
 from weekledger.spec import OP, TableSpec
 from weekledger.table import catalog
-from weekledger.table.manifest import Kind, Manifest, ManifestLog, Mark, Progress, Segment
-from weekledger.table.segments import DATA, scan_segments, write_segments
+from weekledger.table.manifest import Commit, Kind, Layers, Manifest, ManifestLog, Mark, Segment
+from weekledger.table.segments import DATA, scan_segments, segment_folder, write_segments
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +43,9 @@ class KeyedTable:
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, spec: TableSpec) -> KeyedTable:
-        """Create an empty table, or open the one at that location if it has the same spec."""
+        """Create an empty table, or open the one at that location if it has this spec or an extension of it."""
         table = cls(spark, location)
-        if not table._log.add(Manifest(spec)) and table.spec != spec:
+        if not table._log.add(Manifest(spec)) and not table.spec.extends(spec):
             raise ValueError(f"the table at {location} has another spec: {table.spec}")
         return table
 
@@ -66,8 +66,8 @@ class KeyedTable:
 
     def position(self, writer: str) -> int | str | None:
         """The position that a writer stored with its latest commit."""
-        progress = self.manifest().progress.get(writer)
-        return progress.position if progress else None
+        commits = self.manifest().commits_by(writer)
+        return commits[-1].position if commits else None
 
     def history(
         self, after: str | None = None, up_to: str | None = None, partitions: Iterable | None = None
@@ -90,6 +90,10 @@ class KeyedTable:
     def scan(self, segments: Sequence[Segment]) -> DataFrame:
         return scan_segments(self.spark, self._folder, self.spec, segments)
 
+    def file_count(self, segments: Iterable[Segment]) -> int:
+        spec = self.spec
+        return sum(self._folder.count(f"{segment_folder(segment, spec)}/*.parquet") for segment in segments)
+
     def _readable(self, after: str | None, up_to: str | None, partitions: Iterable | None) -> list[Segment]:
         check_range(after, up_to)
         manifest = self.manifest()
@@ -99,15 +103,23 @@ class KeyedTable:
         return manifest.select(after, up_to, partitions)
 
     def _live_rows(self, after: str | None, up_to: str | None, partitions: Iterable | None) -> DataFrame:
-        """A partition that lies in a single folder of unique keys is passed through without a shuffle."""
-        segments = self._readable(after, up_to, partitions)
-        folder_counts = Counter(segment.partition for segment in segments)
-        settled, layered = [], []
-        for segment in segments:
-            alone = folder_counts[segment.partition] == 1 and segment.kind is not Kind.HISTORY
-            (settled if alone else layered).append(segment)
-        merged = newest_versions(committed_between(self.scan(layered), after, up_to), self.spec)
-        return merged.unionByName(committed_between(self.scan(settled), after, up_to)).where(is_upsert()).drop(OP)
+        """Only the changes on top of a load or a compaction are ranked.
+
+        The rows beneath them meet the changed keys in an anti-join, so they are not shuffled while those keys are
+        few enough for Spark to broadcast. Partitions without changes are a plain scan.
+        """
+        spec, layers = self.spec, Layers.of(self._readable(after, up_to, partitions))
+
+        def rows_of(segments: Sequence[Segment]) -> DataFrame:
+            return committed_between(self.scan(segments), after, up_to)
+
+        rows = rows_of(layers.alone)
+        if layers.upper:
+            upper = rows_of(layers.upper)
+            rows = rows.unionByName(newest_versions(upper, spec))
+            if layers.bottom:
+                rows = rows.unionByName(rows_of(layers.bottom).join(upper, spec.key, "left_anti"))
+        return rows.where(is_upsert()).drop(OP)
 
     def commit(self, changes: DataFrame, mark: Mark | None = None, based_on: str | None = None) -> str:
         """Apply change rows, at most one for each key, all or nothing, and return the commit time.
@@ -144,12 +156,11 @@ class KeyedTable:
             if based_on is not None and manifest.last_commit != based_on:
                 raise ConflictingCommit(f"commit {manifest.last_commit} came after {based_on}")
             stamp = next_commit_time(manifest.last_commit)
-            reached = {mark.writer: Progress(mark.position, stamp)} if mark else {}
             return replace(
                 manifest,
                 segments=(*manifest.segments, *(segment.spanning(stamp, stamp) for segment in staged)),
+                commits=(*manifest.commits, Commit(stamp, *(mark or ()))),
                 last_commit=stamp,
-                progress={**manifest.progress, **reached},
             )
 
         manifest = self.update_manifest(add_commit)
@@ -163,13 +174,33 @@ class KeyedTable:
         self._sync_catalog()
         return manifest
 
+    def add_version_columns(self, **types: DataType) -> None:
+        """Add, unless they exist, columns that say which of two rows of a key is newer at its source.
+
+        No file is rewritten. Stored rows, and later batches that lack the columns, have null in them.
+        """
+
+        def extended(manifest: Manifest) -> Manifest:
+            spec = manifest.spec.ordered_by(**types)
+            if not spec.extends(manifest.spec):
+                raise ValueError(f"the table at {self.location} has other types for {', '.join(types)}")
+            return replace(manifest, spec=spec)
+
+        self.update_manifest(extended)
+
     def register(self, name: str) -> None:
         """Make the table readable in SQL under a name; see :mod:`weekledger.table.catalog`.
 
         The name is stored with the table, so every later commit reaches the catalog, whoever makes it.
         """
+
+        def named(manifest: Manifest) -> Manifest:
+            if manifest.catalog_name not in (None, name):
+                raise ValueError(f"the table at {self.location} is registered as {manifest.catalog_name}")
+            return replace(manifest, catalog_name=name)
+
         catalog.check_name_is_free(self.spark, name, f"{self.location}/{DATA}")
-        self.update_manifest(lambda manifest: replace(manifest, catalog_name=name))
+        self.update_manifest(named)
 
     def _sync_catalog(self) -> None:
         """Repeat until the catalog has the latest manifest, since a slow writer may overwrite a faster one."""

@@ -7,7 +7,6 @@ They remove no files, because a running query may still need them; :func:`unused
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -19,7 +18,7 @@ from weekledger.operators.history import committed_between, is_upsert, latest_co
 from weekledger.session import run_together
 from weekledger.sources.storage import Folder
 from weekledger.table.keyed_table import ConflictingCommit, KeyedTable
-from weekledger.table.manifest import Kind, Manifest, Segment
+from weekledger.table.manifest import Commit, Kind, Layers, Manifest, Segment
 from weekledger.table.segments import DATA, segment_folder
 
 log = logging.getLogger(__name__)
@@ -36,10 +35,6 @@ class Compaction(NamedTuple):
     files_after: int
 
 
-def _file_count(manifest: Manifest) -> int:
-    return sum(segment.file_count for segment in manifest.segments)
-
-
 def compact(table: KeyedTable, up_to: str | None = None, max_rows_per_file: int = ROWS_PER_FILE) -> Compaction:
     """Fold the history up to an instant, by default all of it, into one base row per key.
 
@@ -48,12 +43,13 @@ def compact(table: KeyedTable, up_to: str | None = None, max_rows_per_file: int
     """
     before = table.manifest()
     floor = min(checked_instant(up_to), before.last_commit) if up_to is not None else before.last_commit
+    files_before = table.file_count(before.segments)
     if floor <= before.floor:
-        return Compaction(before.floor, _file_count(before), _file_count(before))
+        return Compaction(before.floor, files_before, files_before)
 
     old = before.select(up_to=floor)
-    folder_counts = Counter(segment.partition for segment in old)
-    folded = [segment for segment in old if segment.kind is not Kind.BASE or folder_counts[segment.partition] > 1]
+    unchanged = {segment for segment in Layers.of(old).alone if segment.kind is Kind.BASE}
+    folded = [segment for segment in old if segment not in unchanged]
     base, rest = run_together(
         table.spark,
         lambda: _write_base(table, folded, floor, max_rows_per_file),
@@ -65,13 +61,20 @@ def compact(table: KeyedTable, up_to: str | None = None, max_rows_per_file: int
             raise ConflictingCommit(f"the table at {table.location} was compacted by another job")
         gone = set(folded)
         kept = [segment for segment in manifest.segments if segment not in gone]
-        return replace(manifest, segments=(*base, *rest, *kept), floor=floor)
+        commits = _commits_to_remember(manifest.commits, floor)
+        return replace(manifest, segments=(*base, *rest, *kept), commits=commits, floor=floor)
 
-    result = Compaction(floor, _file_count(before), _file_count(table.update_manifest(switch)))
+    result = Compaction(floor, files_before, table.file_count(table.update_manifest(switch).segments))
     log.info("folded %s up to %s: %d files before, %d after", table.location, *result)
     return result
 
 
+def _commits_to_remember(commits: Sequence[Commit], floor: str) -> tuple[Commit, ...]:
+    """The readable commits, and the last one of each writer, which it needs in order to resume."""
+    last_of_writer = {commit.writer: commit for commit in commits if commit.writer}
+    return tuple(each for each in commits if each.commit_time >= floor or each == last_of_writer.get(each.writer))
+
+
 def _write_base(table: KeyedTable, folded: Sequence[Segment], floor: str, max_rows_per_file: int) -> list[Segment]:
     """A delete that carries a version is kept, because it is what stops a late, older row from coming back."""
     spec = table.spec
@@ -95,16 +98,15 @@ def _write_rest(table: KeyedTable, folded: Sequence[Segment], floor: str, max_ro
 
 
 def retain_commits(table: KeyedTable, count: int = RETAINED_COMMITS) -> Compaction:
-    """Keep only the states of the latest ``count`` commits that wrote rows readable."""
+    """Keep only the states of the latest ``count`` commits readable."""
     if count < 1:
         raise ValueError("at least one commit must be kept")
     manifest = table.manifest()
-    commit_times = {segment.last_commit for segment in manifest.segments if segment.kind is Kind.COMMIT}
-    packed = [segment for segment in manifest.segments if segment.kind is Kind.HISTORY]
-    if packed:
+    commit_times = {commit.commit_time for commit in manifest.commits}
+    # Imported commits are known only from their folders and rows, and a base stands for the commits it folded.
+    commit_times.update(segment.last_commit for segment in manifest.segments)
+    if packed := [segment for segment in manifest.segments if segment.kind is Kind.HISTORY]:
         commit_times.update(latest_commits(table.scan(packed), count))
-    if any(segment.kind is Kind.BASE for segment in manifest.segments):
-        commit_times.add(manifest.floor)
     return compact(table, min(sorted(commit_times)[-count:], default=manifest.floor))
 
 
@@ -113,7 +115,7 @@ def unused_folders(table: KeyedTable) -> list[str]:
 
     A write that is still running shows up here too, so whoever removes folders should spare recent ones.
     """
-    stored = Folder(table.spark, table.location).find(f"{DATA}/*/*/*=*")
+    stored = list(Folder(table.spark, table.location).find(f"{DATA}/*/*/*=*"))
     manifest = table.manifest()
     used = {segment_folder(segment, manifest.spec) for segment in manifest.segments}
     return [f"{table.location}/{name}" for name in stored if name not in used]

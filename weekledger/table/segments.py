@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -70,9 +69,9 @@ def write_segments(
     target = f"{root}/{WRITE_PART}=0" if part is None else root
     writer.partitionBy(*folders).parquet(f"{folder.uri}/{target}")
 
-    files = folder.find(f"{root}/*/*/*.parquet")
-    counts = Counter(tuple(level.partition("=")[2] for level in name.split("/")[-3:-1]) for name in files)
-    return [Segment(write_id, int(number), value, kind, count) for (number, value), count in counts.items()]
+    written = (name.split("/")[-2:] for name in folder.find(f"{root}/*=*/*=*"))
+    values = ([level.partition("=")[2] for level in levels] for levels in written)
+    return [Segment(write_id, int(number), partition, kind) for number, partition in values]
 
 
 def scan_segments(spark: SparkSession, folder: Folder, spec: TableSpec, segments: Sequence[Segment]) -> DataFrame:
@@ -89,4 +88,4 @@ def scan_segments(spark: SparkSession, folder: Folder, spec: TableSpec, segments
         scans.append(scan(unstamped).withColumn(COMMIT_TIME, F.expr(commit_time_sql(unstamped))))
     if not scans:
         return no_rows(spark, spec.history_schema)
-    return reduce(lambda left, right: left.unionByName(right), scans).select(*spec.history_schema.fieldNames())
+    return reduce(DataFrame.unionByName, scans).select(*spec.history_schema.fieldNames())

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from weekledger.functions.instants import BEFORE_ALL_COMMITS, checked_instant
 from weekledger.operators.keyed import as_deletes, as_upserts, precombine
 from weekledger.operators.screening import screen_deletes, screen_upserts
-from weekledger.session import run_together
+from weekledger.session import run_together, unique_name
 from weekledger.sources.quarantine import Quarantine
 from weekledger.spec import COMMIT_TIME
 from weekledger.table.keyed_table import ConflictingCommit, KeyedTable
-from weekledger.table.manifest import Kind, Manifest, Mark
+from weekledger.table.manifest import Kind, Manifest, Mark, Segment
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +27,10 @@ def upsert_batch(table: KeyedTable, batch: DataFrame, quarantine: Quarantine, ma
     for a key always replaces the stored row, even with equal, smaller or null values.
     """
     spec = table.spec
-    log.info("upserting into %s with schema %s", table.location, spec.schema.simpleString())
+    log.info("upserting a batch of %s into a table of %s", batch.schema.simpleString(), spec.schema.simpleString())
     screened = screen_upserts(batch, spec)
-    return _commit_screened(table, as_upserts(precombine(screened.valid, spec), spec), screened.rejected, quarantine, mark)
+    changes = as_upserts(precombine(screened.valid, spec), spec)
+    return table.resume(mark) or commit_with_rejects(table, changes, screened.rejected, quarantine, mark)
 
 
 def delete_batch(table: KeyedTable, keys: DataFrame, quarantine: Quarantine, mark: Mark | None = None) -> str:
@@ -37,16 +38,20 @@ def delete_batch(table: KeyedTable, keys: DataFrame, quarantine: Quarantine, mar
     spec = table.spec
     screened = screen_deletes(keys, spec)
     changes = as_deletes(screened.valid.select(*spec.key).distinct(), spec)
-    return _commit_screened(table, changes, screened.rejected, quarantine, mark)
+    return table.resume(mark) or commit_with_rejects(table, changes, screened.rejected, quarantine, mark)
 
 
-def _commit_screened(
+def quarantine_of_write(quarantine: Quarantine, mark: Mark | None = None) -> Quarantine:
+    """A place of its own for the rejects of one write. Only a repeat with the same mark gets the same place."""
+    return quarantine.below(f"{mark.writer}/{mark.position}" if mark else unique_name("write"))
+
+
+def commit_with_rejects(
     table: KeyedTable, changes: DataFrame, rejected: DataFrame, quarantine: Quarantine, mark: Mark | None
 ) -> str:
-    """The commit is published last, so a finished commit implies that its rejects are stored."""
-    if commit_time := table.resume(mark):
-        return commit_time
-    staged, _ = run_together(table.spark, lambda: table.stage(changes), lambda: quarantine.write(rejected))
+    """Write changes and rejects side by side. The commit is published last, so it implies that both are stored."""
+    rejects = quarantine_of_write(quarantine, mark)
+    staged, _ = run_together(table.spark, lambda: table.stage(changes), lambda: rejects.write(rejected))
     return table.publish(staged, mark)
 
 
@@ -56,16 +61,7 @@ def import_history(table: KeyedTable, history: DataFrame, packed: bool = True) -
     ``packed`` puts all versions of a partition together, in few files. Otherwise each commit gets its own folders,
     exactly as if it had been made on this table, which suits commits that are large by themselves.
     """
-    partition = table.spec.partition
-    if packed:
-        per_partition = history.groupBy(partition).agg(F.min(COMMIT_TIME), F.max(COMMIT_TIME))
-        staged, found = run_together(table.spark, lambda: table.stage(history, Kind.HISTORY), per_partition.collect)
-        spans = {str(value): (checked_instant(first), checked_instant(last)) for value, first, last in found}
-        segments = [segment.spanning(*spans[segment.partition]) for segment in staged]
-    else:
-        staged = table.stage(history, part=F.col(COMMIT_TIME))
-        stamps = {segment.part: checked_instant(str(segment.part)) for segment in staged}
-        segments = [segment.spanning(stamps[segment.part], stamps[segment.part]) for segment in staged]
+    segments = _stage_by_partition(table, history) if packed else _stage_by_commit(table, history)
 
     def fill(manifest: Manifest) -> Manifest:
         if manifest.last_commit != BEFORE_ALL_COMMITS:
@@ -74,3 +70,18 @@ def import_history(table: KeyedTable, history: DataFrame, packed: bool = True) -
         return replace(manifest, segments=tuple(segments), last_commit=last_commit)
 
     table.update_manifest(fill)
+
+
+def _stage_by_partition(table: KeyedTable, history: DataFrame) -> list[Segment]:
+    partition = table.spec.partition
+    commits = history.select(partition, COMMIT_TIME).distinct()
+    bounds = commits.groupBy(partition).agg(F.min(COMMIT_TIME), F.max(COMMIT_TIME))
+    staged, found = run_together(table.spark, lambda: table.stage(history, Kind.HISTORY), bounds.collect)
+    spans = {str(value): (checked_instant(first), checked_instant(last)) for value, first, last in found}
+    return [segment.spanning(*spans[segment.partition]) for segment in staged]
+
+
+def _stage_by_commit(table: KeyedTable, history: DataFrame) -> list[Segment]:
+    staged = sorted(table.stage(history, part=F.col(COMMIT_TIME)))
+    stamps = {segment.part: checked_instant(str(segment.part)) for segment in staged}
+    return [segment.spanning(stamps[segment.part], stamps[segment.part]) for segment in staged]
