@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests.source_tables import awkward_tables, write_tables
 from weekledger import STORE_WEEKS, KeyedTable, Quarantine
 from weekledger.session import unique_name
+from weekledger.table import manifest
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +61,12 @@ def table(spark, tmp_path) -> KeyedTable:
     return KeyedTable.create(spark, str(tmp_path / "table"), STORE_WEEKS)
 
 
+@pytest.fixture
+def large_loads(monkeypatch) -> None:
+    """Have tables read the tests' tiny loads the way they read large ones."""
+    monkeypatch.setattr(manifest, "JOIN_ADVANTAGE", -math.inf)
+
+
 @pytest.fixture
 def quarantine(tmp_path) -> Quarantine:
     return Quarantine(str(tmp_path / "quarantine"))

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tests.weeks import FEBRUARY, JANUARY, MARCH, failing, sales_in, weeks
+from tests.weeks import FEBRUARY, JANUARY, MARCH, failing, history, sales_in, weeks
 from weekledger import STORE_WEEKS, KeyedTable, Mark, compact, delete_batch, upsert_batch
 from weekledger.table import catalog
-from weekledger.table.publishing import publish_rows
+from weekledger.table.publishing import publish_current_rows
 
 
 def test_other_sessions_see_new_and_emptied_months(spark, table, quarantine, name):
@@ -55,15 +55,17 @@ def test_a_name_is_never_taken_from_another_table(spark, table, tmp_path, name):
     with pytest.raises(ValueError, match="belongs to another table"):
         KeyedTable.create(spark, str(tmp_path / "other"), STORE_WEEKS).register(name)
     with pytest.raises(ValueError, match="belongs to another table"):
-        publish_rows(table.snapshot(), STORE_WEEKS, name, str(tmp_path / "published"))
+        publish_current_rows(table.history(), STORE_WEEKS, name, str(tmp_path / "published"))
     with pytest.raises(ValueError, match="not a plain table name"):
         table.register("weeks; SELECT 1")
 
 
 def test_publishing_again_replaces_rows_and_partitions(spark, tmp_path, name):
     location = str(tmp_path / "for readers")
-    publish_rows(weeks(spark, (1, JANUARY, 10), (1, FEBRUARY, 20)), STORE_WEEKS, name, location)
+    loaded = history(spark, (1, "U", 1, JANUARY, 10), (1, "U", 1, FEBRUARY, 20))
+    changes = history(spark, (2, "D", 1, JANUARY), (2, "U", 1, FEBRUARY, 21), (2, "U", 1, MARCH, 30))
+    publish_current_rows(loaded, STORE_WEEKS, name, location)
     assert spark.table(name).count() == 2
-    publish_rows(weeks(spark, (1, FEBRUARY, 21), (1, MARCH, 30)), STORE_WEEKS, name, location)
+    publish_current_rows(loaded.union(changes), STORE_WEEKS, name, location)
     assert sales_in(spark.table(name)) == [(1, FEBRUARY, 21), (1, MARCH, 30)]
     assert catalog.registered_partitions(spark, name) == {("202502",), ("202503",)}

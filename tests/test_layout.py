@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 
 from tests.compare import assert_matches_sql
 from weekledger import STORE_WEEKS
-from weekledger.queries import reads, upkeep
+from weekledger.queries import upkeep
 from weekledger.queries.reads_sql import CURRENT_ROWS
+from weekledger.sources.datasets import read_dataset
 from weekledger.table.layout import write_sorted_by_key
 
 
@@ -17,7 +18,8 @@ def test_both_layouts_keep_exactly_the_current_rows(spark, data_dir):
 
 
 def test_the_files_of_a_month_are_sorted_bounded_and_disjoint(spark, awkward_dir, tmp_path):
-    write_sorted_by_key(reads.snapshot_read(spark, awkward_dir), STORE_WEEKS, str(tmp_path / "new"), rows_per_file=5)
+    history = read_dataset(spark, awkward_dir, "week_history")
+    write_sorted_by_key(history, STORE_WEEKS, str(tmp_path / "new"), rows_per_file=5)
     months = list((tmp_path / "new").glob("sale_month=*"))
     assert len(list(tmp_path.rglob("*.parquet"))) > len(months)
     for month in months:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.weeks import FEBRUARY, JANUARY, failing, parquet_files, sales_in, weeks, write_csv
 from weekledger import STORE_WEEKS, KeyedTable
 from weekledger.plans import changes, ingest
+from weekledger.plans.full_flow import run_full_flow
 from weekledger.plans.locations import Locations
 from weekledger.plans.redelivery import reload_months
 from weekledger.sources.datasets import read_dataset
@@ -39,6 +40,15 @@ def test_converting_a_month_again_replaces_only_its_folder(spark, locations, tmp
         ingest.convert_csv(spark, locations.csv, locations.typed, months=["2025-03"])
 
 
+def test_the_whole_flow_runs_on_another_hadoop_file_system(spark, locations, tmp_path):
+    session, mount_table = spark.newSession(), locations.catalog_name.replace("_", "-")
+    session.conf.set(f"fs.viewfs.mounttable.{mount_table}.link./lake", tmp_path.as_uri())
+    mounted = Locations.below(f"viewfs://{mount_table}/lake", locations.catalog_name)
+    pending = weeks(session, (2, JANUARY, 5)), weeks(session, (1, FEBRUARY))
+    readings = run_full_flow(session, mounted, *pending, "monday").groupBy("reading").sum("sales_total")
+    assert dict(readings.collect()) == {"as_of_load": 35, "as_of_upsert": 40, "current": 20, "since_load": 5}
+
+
 def test_each_ingest_stage_gets_a_second_chance(spark, locations, quarantine, monkeypatch):
     monkeypatch.setattr(ingest, "convert_csv", failing(ingest.convert_csv, times=1))
     monkeypatch.setattr(KeyedTable, "publish", failing(KeyedTable.publish, times=1))
@@ -112,12 +122,13 @@ def test_splitting_off_keyless_rows_twice_loses_and_doubles_nothing(spark, awkwa
     assert accepted.count() + quarantine.read(spark).count() == text_rows.count()
 
 
-def test_reloading_reports_refusals_and_keeps_extra_columns(spark, awkward_dir, tmp_path):
+def test_reloading_reports_refusals_and_keeps_extra_columns(spark, awkward_dir, tmp_path, quarantine):
     files, lines = (read_dataset(spark, awkward_dir, name) for name in ("drop_files", "drop_lines"))
-    reload_months(files, lines, str(tmp_path))
-    deliveries = reload_months(files, lines, str(tmp_path))
-
-    assert [delivery.file_id for delivery in deliveries if delivery.status == "refused"] == [3, 6, 7, 9]
-    accepted_lines = sum(delivery.line_count for delivery in deliveries if delivery.status == "accepted")
-    assert read_typed_batches(spark, str(tmp_path), STORE_WEEKS).count() == accepted_lines
-    assert ("Note__long", "string") in spark.read.parquet(str(tmp_path / "src_month=2025-01")).dtypes
+    typed = str(tmp_path / "typed")
+    reload_months(files, lines, typed, quarantine)
+    deliveries = reload_months(files, lines, typed, quarantine)
+
+    assert sorted(row.file_id for row in quarantine.read(spark).collect()) == [3, 6, 7, 9]
+    accepted_lines = sum(delivery.line_count for delivery in deliveries)
+    assert read_typed_batches(spark, typed, STORE_WEEKS).count() == accepted_lines
+    assert ("Note__long", "string") in spark.read.parquet(f"{typed}/src_month=2025-01").dtypes

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs rely on for large tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.weeks import FEBRUARY, JANUARY, MARCH, parquet_files, plan_of, sales_in, weeks
 from weekledger import STORE_WEEKS, compact, upsert_batch
@@ -24,7 +25,11 @@ def test_a_repeated_key_is_reduced_before_the_shuffle(spark, sample_dir):
     assert "WindowGroupLimit" in below_shuffle
 
 
-def test_only_the_changes_on_top_of_a_load_are_shuffled(spark, table, name, changed):
+def test_only_the_changes_on_top_of_a_large_load_are_shuffled(spark, table, name, quarantine):
+    table.register(name)
+    stores = weeks(spark, (1, JANUARY)).withColumn("store", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    upsert_batch(table, stores.withColumn("sales_amount", F.sqrt("store")), quarantine)
+    upsert_batch(table, weeks(spark, (1, JANUARY, 21)), quarantine)
     for rows in (table.snapshot(), spark.table(name)):
         assert plan_of(rows).count("Exchange hashpartitioning") == 1
         assert "BroadcastHashJoin" in plan_of(rows)

@@ -42,8 +42,8 @@ def test_neither_arrival_order_nor_a_crash_changes_the_result(spark, awkward_dir
 
         deliver(folder, inbox, restarted_on_failure, waves)
 
-    def in_random_waves(rows, _arrival, waves):
-        return rows.withColumn("wave", (F.rand(5) * waves).cast("int"))
+    def in_random_waves(rows, *_order):
+        return rows.withColumn("wave", (F.rand(5) * replay.WAVES).cast("int"))
 
     monkeypatch.setattr(KeyedTable, "publish", publish_and_crash_once)
     monkeypatch.setattr(replay, "_deliver", deliver_with_restart)

@@ -49,7 +49,10 @@ def test_load_upsert_and_delete_leave_every_state_readable(spark, table, quarant
         table.changes_since(deleted, up_to=loaded)
 
 
-def test_random_commits_and_compactions_agree_with_a_dictionary(spark, table, quarantine, name):
+@pytest.mark.parametrize("large", [False, True])
+def test_random_commits_and_compactions_agree_with_a_dictionary(spark, table, quarantine, name, large, request):
+    if large:
+        request.getfixturevalue("large_loads")
     random, state, states = Random(3), {}, {}
     table.register(name)
     for step in range(8):
@@ -175,6 +178,15 @@ def test_a_record_sent_with_another_month_doubles_unless_keys_are_table_wide(spa
     assert sales_in(keyed.upsert(current, batch, STORE_WEEKS, table_wide=True)) == [(1, JANUARY, 20)]
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(None, 2), ("MAX_BROADCAST_KEYS", 3), ("MAX_LISTED_PARTITIONS", 4)])
+def test_narrowing_keeps_the_wanted_rows_whatever_limit_they_exceed(spark, monkeypatch, limit, kept):
+    if limit:
+        monkeypatch.setattr(keyed, limit, 1)
+    wanted = weeks(spark, (1, JANUARY), (1, MARCH))
+    rows = sales_in(keyed.narrowed_to(wanted.union(weeks(spark, (2, JANUARY), (2, FEBRUARY))), wanted, STORE_WEEKS))
+    assert (rows[:2], len(rows)) == (sales_in(wanted), kept)
+
+
 def test_a_batch_with_too_many_partitions_to_list_is_joined(spark, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_LISTED_PARTITIONS", 1)
     rows, batch = weeks(spark, (1, JANUARY), (1, FEBRUARY), (1, MARCH)), weeks(spark, (2, JANUARY), (2, MARCH))

@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.functions.values import finite
-from weekledger.operators.history import is_upsert
-from weekledger.spec import COMMIT_TIME
+from weekledger.operators.history import is_upsert, stamp_number
 from weekledger.store_weeks import STORE_WEEKS
 
 
-def _with_numeric_stamp(history: DataFrame) -> DataFrame:
-    """Spark aggregates numbers in a hash table, but has to sort in order to aggregate text."""
-    return history.withColumn("stamp", F.col(COMMIT_TIME).cast("bigint"))
-
-
 def week_gaps(history: DataFrame) -> DataFrame:
     """Each run of weeks without a current row between two covered weeks of a store.
 
@@ -23,7 +17,8 @@ def week_gaps(history: DataFrame) -> DataFrame:
     once had a row. Gaps are found between neighbouring weeks, so missing weeks are never generated as rows.
     """
     last_written = F.max(F.when(is_upsert(), F.col("stamp")))
-    keys = _with_numeric_stamp(history).groupBy(*STORE_WEEKS.key).agg((last_written == F.max("stamp")).alias("live"))
+    versions = history.withColumn("stamp", stamp_number())
+    keys = versions.groupBy(*STORE_WEEKS.key).agg((last_written == F.max("stamp")).alias("live"))
     friday = F.next_day(F.date_sub("sale_date", 1), "Fri").alias("week")
     weeks = keys.where(F.col("live").isNotNull()).groupBy("store", friday).agg(F.bool_or("live").alias("covered"))
 
@@ -42,7 +37,7 @@ def week_gaps(history: DataFrame) -> DataFrame:
 
 def lateness_and_revisions(history: DataFrame) -> DataFrame:
     """Per store: the median days until a week is first written, and how many weeks were revised, by how much."""
-    keys = _with_numeric_stamp(history).where(is_upsert()).groupBy(*STORE_WEEKS.key).agg(
+    keys = history.withColumn("stamp", stamp_number()).where(is_upsert()).groupBy(*STORE_WEEKS.key).agg(
         F.min("stamp").alias("first_stamp"),
         F.min_by("sales_amount", "stamp").alias("first_sales"),
         F.max_by("sales_amount", "stamp").alias("last_sales"),

@@ -24,7 +24,7 @@ from weekledger.streaming import ingest as streams
 from weekledger.streaming.runner import StreamOptions
 from weekledger.table import corrections, layout, maintenance
 from weekledger.table.keyed_table import KeyedTable
-from weekledger.table.publishing import publish_rows
+from weekledger.table.publishing import publish_current_rows
 from weekledger.table.writes import delete_batch, upsert_batch
 
 # A command's options are its parameters; those without a default are required.
@@ -179,13 +179,13 @@ def cluster(
     if columns:
         layout.write_tiled(source.snapshot(), source.spec, columns, output, rows_per_file)
     else:
-        layout.write_sorted_by_key(source.snapshot(), source.spec, output, rows_per_file)
+        layout.write_sorted_by_key(source.history(), source.spec, output, rows_per_file)
 
 
 def publish(spark: SparkSession, table: str, name: str, output: str):
     """Publish the current rows as a plain partitioned catalog table, for other engines."""
     source = KeyedTable(spark, table)
-    publish_rows(source.snapshot(), source.spec, name, output)
+    publish_current_rows(source.history(), source.spec, name, output)
 
 
 def watch(spark: SparkSession, csv: str, table: str, quarantine: str, checkpoint: str, interval: str | None = None):

@@ -22,6 +22,10 @@ def checked_instant(instant: str) -> str:
     return instant
 
 
+def instant_of_number(number: int) -> str:
+    return checked_instant(str(number).zfill(17))
+
+
 def check_range(after: str | None, up_to: str | None) -> None:
     """Refuse malformed ends and an end before the start. ``None`` leaves that side open."""
     ends = [checked_instant(end) for end in (after, up_to) if end is not None]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.operators.history import current_rows
-from weekledger.operators.keyed import matching, precombine
+from weekledger.operators.keyed import matching, narrowed_to, precombine
 from weekledger.spec import COMMIT_TIME, TableSpec
 
 
@@ -49,5 +49,6 @@ def plan_refiling(history: DataFrame, spec: TableSpec, right_partition: Column)
     misfiled = F.col(spec.partition) != right_partition
     best_first = Window.partitionBy(*spec.record_key).orderBy(misfiled, F.desc(COMMIT_TIME), F.desc(spec.partition))
     action = F.when(F.row_number().over(best_first) == 1, "moved").otherwise("dropped")
-    rows = _current_rows_of(history.where(misfiled), history, spec)
+    versions = narrowed_to(history, history.where(misfiled), spec, table_wide=True)
+    rows = current_rows(versions, spec)
     return rows.withColumns({"right_partition": right_partition, "action": action}).where(misfiled)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weekledger.functions.instants import check_range, checked_instant
-from weekledger.operators.keyed import greatest_per_key, with_difference
+from weekledger.operators.keyed import greatest_per_key, narrowed_to, with_difference
 from weekledger.spec import COMMIT_TIME, OP, UPSERT, TableSpec
 
 
@@ -20,6 +20,11 @@ def is_upsert() -> Column:
     return F.col(OP) == UPSERT
 
 
+def stamp_number() -> Column:
+    """The commit time as a number. Spark aggregates numbers in a hash table, but has to sort to aggregate text."""
+    return F.col(COMMIT_TIME).cast("bigint")
+
+
 def versions_of_key(spec: TableSpec) -> WindowSpec:
     """The rows of one key, oldest first."""
     return Window.partitionBy(*spec.key).orderBy(COMMIT_TIME)
@@ -40,6 +45,15 @@ def newest_versions(history: DataFrame, spec: TableSpec) -> DataFrame:
     return greatest_per_key(history, spec.key, [COMMIT_TIME])
 
 
+def newest_in_key_order(history: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like :func:`newest_versions`, with the rows in sorted, disjoint ranges of partition and key.
+
+    One shuffle serves both to pick the versions and to lay them out for writing. A large partition spans many tasks.
+    """
+    order = [spec.partition, *spec.record_key]
+    return greatest_per_key(history.repartitionByRange(*order), order, [COMMIT_TIME]).sortWithinPartitions(*order)
+
+
 def current_rows(history: DataFrame, spec: TableSpec) -> DataFrame:
     """The table as it is now. Each row carries the time of the commit that last wrote it."""
     return newest_versions(history, spec).where(is_upsert()).drop(OP)
@@ -67,13 +81,10 @@ def latest_commits(history: DataFrame, count: int) -> list[str]:
 def rows_of_last_commit(history: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that the latest commit wrote; ``inserted`` is true where the key was not live before."""
     in_last_commit = F.col(COMMIT_TIME).isin(latest_commits(history, 1))
-    written = history.where(in_last_commit & is_upsert())
-    earlier = history.where(~in_last_commit).select(
-        *spec.key, F.col(COMMIT_TIME).alias("_earlier_time"), is_upsert().alias("_was_live")
-    )
-    with_predecessor = greatest_per_key(written.join(earlier, spec.key, "left"), spec.key, ["_earlier_time"])
-    inserted = ~F.coalesce("_was_live", F.lit(False))
-    return with_predecessor.select(*spec.columns, COMMIT_TIME, inserted.alias("inserted"))
+    written = in_last_commit & is_upsert()
+    inserted = ~F.lag(is_upsert(), 1, False).over(versions_of_key(spec))
+    versions = narrowed_to(history, history.where(written), spec).withColumn("inserted", inserted)
+    return versions.where(written).select(*spec.columns, COMMIT_TIME, "inserted")
 
 
 def with_replaced_row(history: DataFrame, spec: TableSpec) -> DataFrame:
@@ -109,7 +120,8 @@ def change_feed(history: DataFrame, spec: TableSpec, after: str) -> DataFrame:
 
     Deletes of keys that were not live changed nothing and are left out.
     """
-    changes = committed_between(with_replaced_row(history, spec), checked_instant(after))
+    versions = narrowed_to(history, committed_between(history, checked_instant(after)), spec)
+    changes = committed_between(with_replaced_row(versions, spec), after)
     replaced = F.col("replaced")
     kind = F.when(~is_upsert(), "delete").when(replaced.isNull(), "insert").otherwise("update")
     return changes.where(is_upsert() | replaced.isNotNull()).select(
@@ -140,7 +152,7 @@ def validity_intervals(history: DataFrame, spec: TableSpec) -> DataFrame:
 def compare_instants(history: DataFrame, spec: TableSpec, old: str, new: str) -> DataFrame:
     """The keys whose rows differ between two instants, in either order, as ``old``, ``new`` and ``difference``.
 
-    Both states come out of one aggregation, so the history is read and shuffled once and never joined.
+    Only keys with a commit between the instants can differ. Both their states come out of one aggregation.
     """
     version = F.struct(COMMIT_TIME, F.when(is_upsert(), F.struct(*spec.values)).alias("row"))
 
@@ -148,7 +160,9 @@ def compare_instants(history: DataFrame, spec: TableSpec, old: str, new: str) ->
         return F.max(F.when(F.col(COMMIT_TIME) <= checked_instant(instant), version))["row"]
 
     sides = row_at(old).alias("old"), row_at(new).alias("new")
-    pairs = committed_between(history, up_to=max(old, new)).groupBy(*spec.key).agg(*sides)
+    earlier, later = sorted([old, new])
+    versions = committed_between(history, up_to=later)
+    pairs = narrowed_to(versions, committed_between(versions, earlier), spec).groupBy(*spec.key).agg(*sides)
     return with_difference(pairs).where("difference != 'equal'")
 
 

@@ -11,6 +11,8 @@ from weekledger.spec import DELETE, OP, UPSERT, TableSpec
 
 # Up to this many partitions are listed in a filter; a batch that touches more is joined instead.
 MAX_LISTED_PARTITIONS = 10_000
+# Up to this many keys, some tens of megabytes, are sent to every executor.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -72,18 +74,35 @@ def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
     return rows.join(wanted.select(*on).distinct(), list(on), "left_semi").select(*rows.columns)
 
 
-def touched_partitions(batch: DataFrame, spec: TableSpec) -> list | None:
-    """The partition values in a batch, or None if there are too many to list."""
-    found = batch.select(spec.partition).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-    return [row[0] for row in found] if len(found) <= MAX_LISTED_PARTITIONS else None
+def rows_per_partition(batch: DataFrame, spec: TableSpec) -> dict[object, int] | None:
+    """How many rows a batch has in each partition, or None if there are too many partitions to list."""
+    found = batch.groupBy(spec.partition).count().limit(MAX_LISTED_PARTITIONS + 1).collect()
+    return dict(found) if len(found) <= MAX_LISTED_PARTITIONS else None
 
 
 def in_partitions_of(rows: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows in partitions that the batch touches. Unlike a join, a list of values reaches the scan."""
-    partitions = touched_partitions(batch, spec)
-    if partitions is None:
+    counts = rows_per_partition(batch, spec)
+    if counts is None:
         return matching(rows, batch, [spec.partition])
-    return rows.where(F.col(spec.partition).isin(partitions))
+    return rows.where(F.col(spec.partition).isin(list(counts)))
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, spec: TableSpec, table_wide: bool = False) -> DataFrame:
+    """At least the rows of the wanted keys, with as many others left out as can be without a shuffle.
+
+    The wanted keys are counted first. If they are few they are broadcast, and otherwise only their partitions
+    narrow the rows. With ``table_wide`` a wanted record is kept in all partitions.
+    """
+    counts = rows_per_partition(wanted, spec)
+    if counts is None:
+        return rows
+    if not table_wide:
+        rows = rows.where(F.col(spec.partition).isin(list(counts)))
+    if sum(counts.values()) > MAX_BROADCAST_KEYS:
+        return rows
+    on = list(spec.record_key) if table_wide else spec.key
+    return rows.join(F.broadcast(wanted.select(*on)), on, "left_semi").select(*rows.columns)
 
 
 def side_by_side(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:

@@ -10,18 +10,22 @@ from weekledger.sources.datasets import read_dataset
 from weekledger.store_weeks import STORE_WEEKS
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "week_history")
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.usable_sales(current_rows(read_dataset(spark, data_dir, "week_history"), STORE_WEEKS))
+    return sales.usable_sales(current_rows(_history(spark, data_dir), STORE_WEEKS))
 
 
 def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of weeks for which a store has no row, and how many of them were deleted."""
-    return coverage.week_gaps(read_dataset(spark, data_dir, "week_history"))
+    return coverage.week_gaps(_history(spark, data_dir))
 
 
 def store_lateness_and_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, how late its weeks first reach the table and how far they are revised afterwards."""
-    return coverage.lateness_and_revisions(read_dataset(spark, data_dir, "week_history"))
+    return coverage.lateness_and_revisions(_history(spark, data_dir))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def reload_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the typed batches whose files were delivered again and return the rows of all batches."""
     work = Workspace(spark, data_dir)
     work.lay_out_staged()
-    reload_months(work.source("drop_files"), work.source("drop_lines"), work.locations.typed)
+    reload_months(work.source("drop_files"), work.source("drop_lines"), work.locations.typed, work.quarantine)
     # Folders cannot tell a null batch name from an empty one, and staged batches always have a name.
     return read_typed_batches(spark, work.locations.typed, STORE_WEEKS).fillna({"src_month": ""})
 

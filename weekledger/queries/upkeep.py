@@ -10,19 +10,19 @@ from weekledger.operators.timeline import partition_health
 from weekledger.plans.summaries import STORE_MONTH_TOTALS, refresh_totals
 from weekledger.queries.workspace import DEFAULT_INSTANT, Workspace
 from weekledger.sources.datasets import read_dataset
-from weekledger.spec import COMMIT_TIME
+from weekledger.spec import COMMIT_TIME, OP
 from weekledger.store_weeks import STORE_WEEKS, record_key_text
 from weekledger.table import layout
 from weekledger.table.maintenance import RETAINED_COMMITS, ROWS_PER_FILE, compact, retain_commits
-from weekledger.table.publishing import publish_rows
+from weekledger.table.publishing import publish_current_rows
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current rows as a plain catalog table partitioned by month, and read them by its name."""
     work = Workspace(spark, data_dir)
-    rows = current_rows(work.source("week_history"), STORE_WEEKS).withColumn("record_key", record_key_text())
-    publish_rows(rows, STORE_WEEKS, work.locations.catalog_name, f"{work.root}/published")
-    return spark.table(work.locations.catalog_name).select(*STORE_WEEKS.columns, "record_key", COMMIT_TIME)
+    name, location = work.locations.catalog_name, f"{work.root}/published"
+    publish_current_rows(work.source("week_history"), STORE_WEEKS, name, location, record_key=record_key_text())
+    return spark.table(name).select(*STORE_WEEKS.columns, "record_key", COMMIT_TIME)
 
 
 def retain_latest_commits(spark: SparkSession, data_dir: str, count: int = RETAINED_COMMITS) -> DataFrame:
@@ -42,9 +42,9 @@ def compact_history(spark: SparkSession, data_dir: str, up_to: str = DEFAULT_INS
 def cluster_by_key(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the current rows sorted by store and day within each month; return them with their files."""
     work = Workspace(spark, data_dir)
-    rows, location = current_rows(work.source("week_history"), STORE_WEEKS), f"{work.root}/by_key"
-    layout.write_sorted_by_key(rows, STORE_WEEKS, location, rows_per_file)
-    return layout.read_with_file_numbers(spark, location, rows.schema)
+    history, location = work.source("week_history"), f"{work.root}/by_key"
+    layout.write_sorted_by_key(history, STORE_WEEKS, location, rows_per_file)
+    return layout.read_with_file_numbers(spark, location, history.drop(OP).schema)
 
 
 def cluster_by_several_columns(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

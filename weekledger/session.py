@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MAX_JOBS_AT_ONCE = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,6 +64,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at the same time and return their results; wait for all, even if one fails."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

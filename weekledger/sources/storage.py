@@ -46,9 +46,6 @@ class Folder:
     def _codecs(self):
         return self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._new_path(f"{literal_path(self.uri)}/{pattern}")) or ()
-
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._path(name))
 
@@ -57,11 +54,14 @@ class Folder:
 
     def find(self, pattern: str) -> Iterator[str]:
         """The matches of a glob pattern in order, without hidden entries such as ``_SUCCESS``, fetched as needed."""
-        names = (match.getPath().toString()[len(self.uri) + 1 :] for match in self._matches(pattern))
+        matches = self._files.globStatus(self._new_path(f"{literal_path(self.uri)}/{pattern}")) or ()
+        names = (match.getPath().toString()[len(self.uri) + 1 :] for match in matches)
         return (name for name in names if not _HIDDEN.search(name))
 
-    def count(self, pattern: str) -> int:
-        return len(self._matches(pattern))
+    def measure(self, name: str) -> tuple[int, int]:
+        """The number of files below a folder, and their size in bytes."""
+        summary = self._files.getContentSummary(self._path(name))
+        return summary.getFileCount(), summary.getLength()
 
     def first_lines(self, name: str, count: int) -> list[str]:
         """The first lines of a text file, compressed or not, that hold more than white space."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from weekledger.operators.conversion import type_rows_keeping_keyless
+from weekledger.operators.conversion import keyless_rows, type_rows_keeping_keyless
 from weekledger.operators.feed import decode_messages, is_ok
 from weekledger.operators.history import newest_versions
 from weekledger.operators.keyed import as_upserts
@@ -91,7 +91,7 @@ def load_arrivals(
     def load(batch: DataFrame, mark: Mark) -> None:
         with cached(batch):
             rows = as_upserts(batch.where("keyless IS NULL"), STORE_WEEKS, keep=["file_name"])
-            rejected = batch.where("keyless IS NOT NULL").select("keyless.*")
+            rejected = keyless_rows(batch.where("keyless IS NOT NULL").select("keyless.*"))
             commit_with_rejects(table, newer_than_stored(rows, table), rejected, quarantine, mark)
 
     return start_stream(type_rows_keeping_keyless(text_rows), load, options)

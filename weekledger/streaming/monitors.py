@@ -16,7 +16,7 @@ from weekledger.functions.values import finite, is_finite, month_of
 from weekledger.functions.vectors import vector_sum
 from weekledger.operators.feed import decode_messages, is_ok
 from weekledger.operators.history import is_upsert
-from weekledger.operators.keyed import as_upserts, touched_partitions
+from weekledger.operators.keyed import as_upserts, rows_per_partition
 from weekledger.session import cached, materialize
 from weekledger.spec import DELETE, OP, UPSERT, TableSpec, schema_of
 from weekledger.store_weeks import STORE_WEEKS
@@ -185,8 +185,8 @@ def alert_on_revisions(
 
     def raise_alerts(batch: DataFrame, mark: Mark) -> None:
         with cached(batch):
-            months = touched_partitions(batch, STORE_WEEKS)
-            stored = baseline if months is None else baseline.where(F.col("sale_month").isin(months))
+            months = rows_per_partition(batch, STORE_WEEKS)
+            stored = baseline if months is None else baseline.where(F.col("sale_month").isin(list(months)))
             found = large_revisions(batch, stored, tolerance).distinct()
             fresh = found.join(alerts.history(partitions=months), REVISION_ALERTS.key, "left_anti")
             commit_batch(alerts, as_upserts(fresh, REVISION_ALERTS), mark)

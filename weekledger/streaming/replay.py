@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weekledger.session import new_workspace
 from weekledger.sources.csv_batches import stream_csv_batches, write_csv_batches
 from weekledger.sources.storage import Folder
-from weekledger.store_weeks import file_month
 from weekledger.streaming.runner import StreamOptions
 
 StreamJob = Callable[[DataFrame, StreamOptions], StreamingQuery]
@@ -19,11 +18,9 @@ StreamJob = Callable[[DataFrame, StreamOptions], StreamingQuery]
 WAVES = 3
 
 
-def _in_waves(rows: DataFrame, arrival: Column, waves: int) -> DataFrame:
-    """Add ``wave``, which cuts the rows into about equal shares in the order of the number ``arrival``."""
-    shares = [number / waves for number in range(1, waves + 1)]
-    borders = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    passed = [F.when(arrival > border, 1).otherwise(0) for border in borders[:-1]]
+def _in_waves(rows: DataFrame, arrival: Column, ends: Sequence) -> DataFrame:
+    """Add ``wave``, the number of waves that end before the row's ``arrival``."""
+    passed = [F.when(arrival > end, 1).otherwise(0) for end in ends[:-1]]
     return rows.withColumn("wave", sum(passed, F.lit(0)))
 
 
@@ -40,16 +37,20 @@ def replay_rows(rows: DataFrame, arrival: Column, job: StreamJob, waves: int = W
     spark = rows.sparkSession
     folder = Folder(spark, new_workspace(spark, "replay"))
     folder.create("inbox")
-    _in_waves(rows, arrival, waves).write.partitionBy("wave").parquet(f"{folder.uri}/waiting")
+    shares = [number / waves for number in range(1, waves + 1)]
+    ends = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    _in_waves(rows, arrival, ends).write.partitionBy("wave").parquet(f"{folder.uri}/waiting")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
     _deliver(folder, reader.parquet(f"{folder.uri}/inbox"), job, waves)
 
 
 def replay_csv(text_rows: DataFrame, job: StreamJob, waves: int = WAVES) -> None:
-    """Run a job over all text rows, as a stream of CSV batches that come in the order of their months."""
+    """Run a job over all text rows, as a stream of CSV batches that come in the order of their names."""
     spark = text_rows.sparkSession
     folder = Folder(spark, new_workspace(spark, "replay"))
     folder.create("inbox")
-    month_number = F.replace(file_month(F.col("file_name")), F.lit("-")).cast("int")
-    write_csv_batches(_in_waves(text_rows, month_number, waves), f"{folder.uri}/waiting", group_by=["wave"])
+    name = F.col("file_name")
+    files = text_rows.select(name).distinct().withColumn("wave", F.ntile(waves).over(Window.orderBy(name)))
+    ends = sorted(last_name for _, last_name in files.groupBy("wave").agg(F.max(name)).collect())
+    write_csv_batches(_in_waves(text_rows, name, ends), f"{folder.uri}/waiting", group_by=["wave"])
     _deliver(folder, stream_csv_batches(spark, f"{folder.uri}/inbox", multiline=True), job, waves)

@@ -14,12 +14,13 @@ from weekledger.sources.storage import Folder
 from weekledger.table.manifest import Mark
 
 # No message is ever too late, so state is never evicted. It has to live on disk, not on the heap, and each batch
-# should upload only what it changed.
+# should upload only what it changed. Counting the entries for a metric would cost a lookup with every write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

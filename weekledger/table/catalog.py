@@ -148,19 +148,19 @@ def _layers_sql(manifest: Manifest) -> str:
 def _live_rows_sql(name: str, spec: TableSpec, condition: str) -> str:
     """The same plan as that of ``KeyedTable.snapshot``."""
 
-    def layer(which: str) -> str:
-        return f"(SELECT * FROM {name}_layers WHERE _layer = '{which}' AND {condition}) AS {which}"
+    def layer(*names: str) -> str:
+        return f"(SELECT * FROM {name}_layers WHERE _layer IN ({', '.join(map(sql_text, names))}) AND {condition})"
 
     columns, key = _listed([*spec.columns, COMMIT_TIME]), _listed(spec.key)
     return f"""
         SELECT {columns} FROM (
             SELECT {columns}, {OP} FROM {layer("alone")}
             UNION ALL
-            SELECT {columns}, {OP} FROM {layer("bottom")} LEFT ANTI JOIN {layer("upper")} USING ({key})
+            SELECT {columns}, {OP} FROM {layer("bottom")} LEFT ANTI JOIN {layer("top")} USING ({key})
             UNION ALL
             SELECT {columns}, {OP} FROM (
                 SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {COMMIT_TIME} DESC) AS _rank
-                FROM {layer("upper")}
+                FROM {layer("top", "mixed")}
             ) WHERE _rank = 1
         ) WHERE {OP} = '{UPSERT}'"""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType
@@ -15,7 +16,7 @@ from weekledger.sources.storage import Folder
 from weekledger.spec import OP, TableSpec
 from weekledger.table import catalog
 from weekledger.table.manifest import Commit, Kind, Layers, Manifest, ManifestLog, Mark, Segment
-from weekledger.table.segments import DATA, scan_segments, segment_folder, write_segments
+from weekledger.table.segments import DATA, scan_segments, write_segments
 
 log = logging.getLogger(__name__)
 
@@ -90,10 +91,6 @@ class KeyedTable:
     def scan(self, segments: Sequence[Segment]) -> DataFrame:
         return scan_segments(self.spark, self._folder, self.spec, segments)
 
-    def file_count(self, segments: Iterable[Segment]) -> int:
-        spec = self.spec
-        return sum(self._folder.count(f"{segment_folder(segment, spec)}/*.parquet") for segment in segments)
-
     def _readable(self, after: str | None, up_to: str | None, partitions: Iterable | None) -> list[Segment]:
         check_range(after, up_to)
         manifest = self.manifest()
@@ -113,13 +110,12 @@ class KeyedTable:
         def rows_of(segments: Sequence[Segment]) -> DataFrame:
             return committed_between(self.scan(segments), after, up_to)
 
-        rows = rows_of(layers.alone)
-        if layers.upper:
-            upper = rows_of(layers.upper)
-            rows = rows.unionByName(newest_versions(upper, spec))
-            if layers.bottom:
-                rows = rows.unionByName(rows_of(layers.bottom).join(upper, spec.key, "left_anti"))
-        return rows.where(is_upsert()).drop(OP)
+        parts = [rows_of(layers.alone)]
+        if ranked := layers.top + layers.mixed:
+            parts.append(newest_versions(rows_of(ranked), spec))
+        if layers.bottom:
+            parts.append(rows_of(layers.bottom).join(rows_of(layers.top), spec.key, "left_anti"))
+        return reduce(DataFrame.unionByName, parts).where(is_upsert()).drop(OP)
 
     def commit(self, changes: DataFrame, mark: Mark | None = None, based_on: str | None = None) -> str:
         """Apply change rows, at most one for each key, all or nothing, and return the commit time.

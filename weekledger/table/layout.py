@@ -12,25 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weekledger.operators.history import is_upsert, newest_in_key_order
 from weekledger.session import cached
 from weekledger.sources.storage import literal_path
-from weekledger.spec import TableSpec
+from weekledger.spec import OP, TableSpec
 
 # With fewer slices of a column, a filter on it could not skip most of them.
 _MIN_SLICES = 4
 
 
-def _write_ranges(
-    rows: DataFrame, location: str, folders: Sequence[str], order: Sequence[str], rows_per_file: int
-) -> None:
-    writer = rows.sortWithinPartitions(*folders, *order).write.option("maxRecordsPerFile", rows_per_file)
-    writer.partitionBy(*folders).parquet(location)
-
-
-def write_sorted_by_key(rows: DataFrame, spec: TableSpec, location: str, rows_per_file: int) -> None:
-    """Write each partition as files with sorted, disjoint key ranges. A large partition spans many tasks."""
-    ranges = rows.repartitionByRange(spec.partition, *spec.record_key)
-    _write_ranges(ranges, location, [spec.partition], spec.record_key, rows_per_file)
+def write_sorted_by_key(history: DataFrame, spec: TableSpec, location: str, rows_per_file: int) -> None:
+    """Write a history's current rows, each partition as files with sorted, disjoint key ranges."""
+    rows = newest_in_key_order(history, spec).where(is_upsert()).drop(OP)
+    rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(spec.partition).parquet(location)
 
 
 def _slice_number(value: Column, borders: Sequence, first: int = 0) -> Column:
@@ -60,9 +54,10 @@ def write_tiled(rows: DataFrame, spec: TableSpec, columns: Sequence[str], locati
         tile = F.lit(0)
         for name, borders in zip(grid, quantiles):
             tile = tile * slices + _slice_number(F.col(name), borders or [])
-        order = list(dict.fromkeys([last, *spec.key]))
-        ranges = rows.withColumn("tile", tile).repartitionByRange("tile", *order)
-        _write_ranges(ranges, location, ["tile"], order, math.ceil(max(row_count, 1) / slices ** len(columns)))
+        order = list(dict.fromkeys(["tile", last, *spec.key]))
+        writer = rows.withColumn("tile", tile).repartitionByRange(*order).sortWithinPartitions(*order).write
+        writer.option("maxRecordsPerFile", math.ceil(max(row_count, 1) / slices ** len(columns)))
+        writer.partitionBy("tile").parquet(location)
 
 
 def read_with_file_numbers(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

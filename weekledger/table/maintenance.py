@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from weekledger.functions.instants import checked_instant
-from weekledger.operators.history import committed_between, is_upsert, latest_commits, newest_versions
+from weekledger.operators.history import committed_between, is_upsert, latest_commits, newest_in_key_order
 from weekledger.session import run_together
 from weekledger.sources.storage import Folder
 from weekledger.table.keyed_table import ConflictingCommit, KeyedTable
@@ -35,6 +35,10 @@ class Compaction(NamedTuple):
     files_after: int
 
 
+def _file_count(manifest: Manifest) -> int:
+    return sum(segment.file_count for segment in manifest.segments)
+
+
 def compact(table: KeyedTable, up_to: str | None = None, max_rows_per_file: int = ROWS_PER_FILE) -> Compaction:
     """Fold the history up to an instant, by default all of it, into one base row per key.
 
@@ -43,7 +47,7 @@ def compact(table: KeyedTable, up_to: str | None = None, max_rows_per_file: int
     """
     before = table.manifest()
     floor = min(checked_instant(up_to), before.last_commit) if up_to is not None else before.last_commit
-    files_before = table.file_count(before.segments)
+    files_before = _file_count(before)
     if floor <= before.floor:
         return Compaction(before.floor, files_before, files_before)
 
@@ -64,7 +68,7 @@ def compact(table: KeyedTable, up_to: str | None = None, max_rows_per_file: int
         commits = _commits_to_remember(manifest.commits, floor)
         return replace(manifest, segments=(*base, *rest, *kept), commits=commits, floor=floor)
 
-    result = Compaction(floor, files_before, table.file_count(table.update_manifest(switch).segments))
+    result = Compaction(floor, files_before, _file_count(table.update_manifest(switch)))
     log.info("folded %s up to %s: %d files before, %d after", table.location, *result)
     return result
 
@@ -81,7 +85,7 @@ def _write_base(table: KeyedTable, folded: Sequence[Segment], floor: str, max_ro
     needed = is_upsert()
     for name in spec.version_columns:
         needed |= F.col(name).isNotNull()
-    rows = newest_versions(committed_between(table.scan(folded), up_to=floor), spec).where(needed)
+    rows = newest_in_key_order(committed_between(table.scan(folded), up_to=floor), spec).where(needed)
     staged = table.stage(rows, Kind.BASE, max_rows_per_file=max_rows_per_file)
     return [segment._replace(last_commit=floor) for segment in staged]
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from weekledger.operators.history import is_upsert, newest_in_key_order
 from weekledger.session import unique_name
 from weekledger.sources.storage import Folder
-from weekledger.spec import TableSpec
+from weekledger.spec import OP, TableSpec
 from weekledger.table.catalog import (
     checked_name,
     create_external_table,
@@ -16,20 +17,20 @@ from weekledger.table.catalog import (
 )
 
 
-def publish_rows(rows: DataFrame, spec: TableSpec, name: str, location: str) -> None:
-    """Make the catalog table ``name`` hold exactly these rows, creating it if it is missing.
+def publish_current_rows(history: DataFrame, spec: TableSpec, name: str, location: str, **derived: Column) -> None:
+    """Make the catalog table ``name`` hold a history's current rows and any derived columns; create it if need be.
 
     Every edition is written in full to a folder of its own below ``location`` before any partition is pointed
     at it, so readers never meet a half-written partition and running queries keep their files.
     """
-    spark = rows.sparkSession
+    spark = history.sparkSession
     folder = Folder(spark, location)
     if spark.catalog.tableExists(checked_name(name)) and table_location(spark, name) != folder.uri:
         raise ValueError(f"the name {name} belongs to another table")
 
     edition = unique_name("edition")
-    arranged = rows.hint("rebalance", spec.partition).sortWithinPartitions(spec.partition, *spec.record_key)
-    arranged.write.partitionBy(spec.partition).parquet(f"{folder.uri}/{edition}")
+    rows = newest_in_key_order(history, spec).where(is_upsert()).drop(OP).withColumns(derived)
+    rows.write.partitionBy(spec.partition).parquet(f"{folder.uri}/{edition}")
     written = {path.partition("=")[2]: sql_text(f"{folder.uri}/{path}") for path in folder.find(f"{edition}/*=*")}
 
     create_external_table(spark, name, rows.schema, [spec.partition], folder.uri)

@@ -46,12 +46,13 @@ def write_segments(
     """Write change rows to fresh folders, one for each partition and each value of the number ``part``.
 
     Rebalancing merges small partitions into one task and splits large ones over many, so files are evenly sized
-    whatever the skew. Sorting gives each row group narrow ranges of commit times and keys, for scans to skip by.
+    whatever the skew; the rows of a base come in key ranges already and keep them. Sorting gives each row group a
+    narrow range of keys or, in a history, of commit times, for scans to skip by.
     """
     write_id = unique_name("w")
     root = f"{DATA}/{WRITE_ID}={write_id}"
     folders = [spec.partition] if part is None else [WRITE_PART, spec.partition]
-    order = [COMMIT_TIME, *spec.record_key] if kind is Kind.HISTORY else spec.record_key
+    order = [COMMIT_TIME] if kind is Kind.HISTORY else spec.record_key
 
     well_formed = all_present(spec.key) & F.col(OP).isin(UPSERT, DELETE)
     refusal = F.raise_error(f"a change row needs a whole key and the op '{UPSERT}' or '{DELETE}'")
@@ -63,15 +64,19 @@ def write_segments(
     if part is not None:
         columns.append(part.cast("bigint").alias(WRITE_PART))
 
-    writer = rows.select(*columns).hint("rebalance", *folders).sortWithinPartitions(*folders, *order).write
+    rows = rows.select(*columns)
+    grouped = rows if kind is Kind.BASE else rows.hint("rebalance", *folders)
+    writer = grouped.sortWithinPartitions(*folders, *order).write
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     target = f"{root}/{WRITE_PART}=0" if part is None else root
     writer.partitionBy(*folders).parquet(f"{folder.uri}/{target}")
 
-    written = (name.split("/")[-2:] for name in folder.find(f"{root}/*=*/*=*"))
-    values = ([level.partition("=")[2] for level in levels] for levels in written)
-    return [Segment(write_id, int(number), partition, kind) for number, partition in values]
+    segments = []
+    for name in folder.find(f"{root}/*=*/*=*"):
+        number, partition = (level.partition("=")[2] for level in name.split("/")[-2:])
+        segments.append(Segment(write_id, int(number), partition, kind, *folder.measure(name)))
+    return segments
 
 
 def scan_segments(spark: SparkSession, folder: Folder, spec: TableSpec, segments: Sequence[Segment]) -> DataFrame:

@@ -8,12 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.functions.instants import BEFORE_ALL_COMMITS, checked_instant
+from weekledger.functions.instants import BEFORE_ALL_COMMITS, instant_of_number
+from weekledger.operators.history import stamp_number
 from weekledger.operators.keyed import as_deletes, as_upserts, precombine
 from weekledger.operators.screening import screen_deletes, screen_upserts
 from weekledger.session import run_together, unique_name
 from weekledger.sources.quarantine import Quarantine
-from weekledger.spec import COMMIT_TIME
 from weekledger.table.keyed_table import ConflictingCommit, KeyedTable
 from weekledger.table.manifest import Kind, Manifest, Mark, Segment
 
@@ -73,15 +73,14 @@ def import_history(table: KeyedTable, history: DataFrame, packed: bool = True) -
 
 
 def _stage_by_partition(table: KeyedTable, history: DataFrame) -> list[Segment]:
-    partition = table.spec.partition
-    commits = history.select(partition, COMMIT_TIME).distinct()
-    bounds = commits.groupBy(partition).agg(F.min(COMMIT_TIME), F.max(COMMIT_TIME))
+    stamp = stamp_number()
+    bounds = history.groupBy(table.spec.partition).agg(F.min(stamp), F.max(stamp))
     staged, found = run_together(table.spark, lambda: table.stage(history, Kind.HISTORY), bounds.collect)
-    spans = {str(value): (checked_instant(first), checked_instant(last)) for value, first, last in found}
+    spans = {str(partition): [instant_of_number(end) for end in ends] for partition, *ends in found}
     return [segment.spanning(*spans[segment.partition]) for segment in staged]
 
 
 def _stage_by_commit(table: KeyedTable, history: DataFrame) -> list[Segment]:
-    staged = sorted(table.stage(history, part=F.col(COMMIT_TIME)))
-    stamps = {segment.part: checked_instant(str(segment.part)) for segment in staged}
+    staged = sorted(table.stage(history, part=stamp_number()))
+    stamps = {segment.part: instant_of_number(segment.part) for segment in staged}
     return [segment.spanning(stamps[segment.part], stamps[segment.part]) for segment in staged]
