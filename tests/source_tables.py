@@ -31,6 +31,7 @@ _DAYS = [
     date(2024, 12, 31),
     date(2025, 1, 4),
     date(1969, 12, 31),
+    date(1582, 10, 10),
 ]
 _COMMITS = [
     *(f"2024120{day}000000000" for day in range(1, 7)),
@@ -41,10 +42,12 @@ _STORE_TEXTS = [None, "", " ", " 7 ", "007", "+7", "7.7", "7.", "-0.5", ".5", "7
 _DATE_TEXTS = [
     *(None, "", "\t", " 2025-01-03", "2025-01-03\n", "2025-1-3", "2025-01", "2025", "2025-02-30", "03-01-2025"),
     *("2025-01-03 10:00:00", "2025-01-03T7:5", "2025-01-03 25:00", "2025-01-03 noon", "2025/01/03", "20250103"),
+    *("2025-01-03\r", "0001-01-01", "1582-10-10", "9999-12-31"),
 ]
 _NUMBER_TEXTS = [
     *(None, "", " 1 ", "1.0", ".5", "5.", "-0", "1e3", "1d", "0x1p3", "1,234", "$5", "1 ", "\r2\r\n", "\x001"),
-    *("NaN", "nan", "-NaN", "+Inf", "-infinity", "TRUE", 'error: "bad", twice\nover', '"', "\\", '\\"', "x" * 5000),
+    *("NaN", "nan", "-NaN", "+Inf", "-infinity", "TRUE", "3\r"),
+    *('error: "bad", twice\nover', '"', "\\", '\\"', "x" * 5000),
 ]
 _FILE_NAMES = ["w_2024-12.csv", "w_2025-01.csv", "w_2025-01 (copy)+%41.csv", "a/b=[é]*_2025-13.csv", "_notes", "007"]
 _BAD_PAYLOADS = [

@@ -71,7 +71,9 @@ def test_a_ready_made_query_is_run_by_its_name(spark, run, tmp_path, sample_dir)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "report")), TOP_STORES, sample_dir)
 
 
-@pytest.mark.parametrize("line", ["read", "run --query nothing --data ~", "upsert --table ~/t --quarantine ~/q"])
-def test_incomplete_commands_are_refused(run, line):
+@pytest.mark.parametrize(
+    "line", ["read", "read --table ~/none", "run --query none --data ~", "upsert --table ~/t --quarantine ~/q"]
+)
+def test_faulty_commands_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)

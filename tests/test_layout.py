@@ -5,11 +5,12 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 
 from tests.compare import assert_matches_sql
+from tests.weeks import history, sales_in
 from weekledger import STORE_WEEKS
 from weekledger.queries import upkeep
 from weekledger.queries.reads_sql import CURRENT_ROWS
 from weekledger.sources.datasets import read_dataset
-from weekledger.table.layout import write_sorted_by_key
+from weekledger.table.layout import write_sorted_by_key, write_tiled
 
 
 def test_both_layouts_keep_exactly_the_current_rows(spark, data_dir):
@@ -18,8 +19,8 @@ def test_both_layouts_keep_exactly_the_current_rows(spark, data_dir):
 
 
 def test_the_files_of_a_month_are_sorted_bounded_and_disjoint(spark, awkward_dir, tmp_path):
-    history = read_dataset(spark, awkward_dir, "week_history")
-    write_sorted_by_key(history, STORE_WEEKS, str(tmp_path / "new"), rows_per_file=5)
+    versions = read_dataset(spark, awkward_dir, "week_history")
+    write_sorted_by_key(versions, STORE_WEEKS, str(tmp_path / "new"), rows_per_file=5)
     months = list((tmp_path / "new").glob("sale_month=*"))
     assert len(list(tmp_path.rglob("*.parquet"))) > len(months)
     for month in months:
@@ -29,6 +30,12 @@ def test_the_files_of_a_month_are_sorted_bounded_and_disjoint(spark, awkward_dir
         assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
 
 
+def test_tiles_can_be_cut_from_ancient_dates_and_an_empty_column(spark, tmp_path):
+    versions, location = history(spark, (1, "U", 1, "0025-01-03", 10)), str(tmp_path / "new")
+    write_tiled(versions, STORE_WEEKS, ["sale_date", "cpi", "store"], location, rows_per_file=5)
+    assert sales_in(spark.read.parquet(location)) == [(1, "0025-01-03", 10)]
+
+
 def test_a_narrow_filter_on_any_clustered_column_skips_most_files(spark, larger_sample_dir):
     rows = upkeep.cluster_by_several_columns(spark, larger_sample_dir).toArrow().to_pandas()
     for column in ("store", "sale_date", "sales_amount"):

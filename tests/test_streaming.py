@@ -1,7 +1,7 @@
 """Streams under late data, replayed batches and restarts."""
 
+from collections import defaultdict
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +14,7 @@ from tests.weeks import FEBRUARY, JANUARY, sales_in, weeks
 from weekledger import STORE_WEEKS, KeyedTable, compact, delete_batch, upsert_batch
 from weekledger.queries import streams
 from weekledger.sources.datasets import read_dataset
-from weekledger.streaming import ingest, replay
+from weekledger.streaming import ingest, monitors, replay
 from weekledger.streaming.runner import StreamOptions
 
 STREAM_QUERIES = [query for query in STATEMENTS if query.__module__ == streams.__name__]
@@ -23,10 +23,11 @@ STREAM_QUERIES = [query for query in STATEMENTS if query.__module__ == streams._
 @pytest.mark.parametrize("query", STREAM_QUERIES, ids=lambda query: query.__name__)
 def test_neither_arrival_order_nor_a_crash_changes_the_result(spark, awkward_dir, query, monkeypatch):
     """Rows come in random waves, and the second batch dies after its commit but before its checkpoint."""
-    publish, deliver, marks = KeyedTable.publish, replay._deliver, []
+    publish, deliver, marks_by_table = KeyedTable.publish, replay._deliver, defaultdict(list)
 
     def publish_and_crash_once(table, staged, mark):
         publish(table, staged, mark)
+        marks = marks_by_table[table.location]
         marks.append(mark.position)
         assert len(table.manifest().commits) == len(set(marks))
         if marks == [0, 1]:
@@ -49,7 +50,7 @@ def test_neither_arrival_order_nor_a_crash_changes_the_result(spark, awkward_dir
     monkeypatch.setattr(replay, "_deliver", deliver_with_restart)
     monkeypatch.setattr(replay, "_in_waves", in_random_waves)
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
-    assert marks == [0, 1, 1, 2]
+    assert {tuple(marks) for marks in marks_by_table.values()} == {(0, 1, 1, 2)}
 
 
 def test_a_late_message_cannot_undo_a_delete_even_after_compaction(spark, table, quarantine, tmp_path):
@@ -67,7 +68,14 @@ def test_a_late_message_cannot_undo_a_delete_even_after_compaction(spark, table,
     assert table.snapshot().isEmpty()
 
 
-def test_a_replica_follows_a_stored_table(spark, table, quarantine, tmp_path: Path):
+def test_a_small_batch_of_a_stateful_stream_becomes_one_file_per_month(spark, sample_dir, tmp_path):
+    totals = KeyedTable.create(spark, str(tmp_path), monitors.LIVE_TOTALS)
+    messages = read_dataset(spark, sample_dir, "feed_messages")
+    replay.replay_rows(messages, F.lit(0), lambda rows, options: monitors.track_totals(rows, totals, options), waves=1)
+    assert {segment.file_count for segment in totals.manifest().segments} == {1}
+
+
+def test_a_replica_follows_a_stored_table(spark, table, quarantine, tmp_path):
     replica = KeyedTable.create(spark, str(tmp_path / "replica"), STORE_WEEKS)
 
     def follow() -> None:

@@ -23,7 +23,7 @@ from weekledger.store_weeks import STORE_WEEKS
 from weekledger.streaming import ingest as streams
 from weekledger.streaming.runner import StreamOptions
 from weekledger.table import corrections, layout, maintenance
-from weekledger.table.keyed_table import KeyedTable
+from weekledger.table.keyed_table import ConflictingCommit, HistoryExpired, KeyedTable
 from weekledger.table.publishing import publish_current_rows
 from weekledger.table.writes import delete_batch, upsert_batch
 
@@ -177,7 +177,7 @@ def cluster(
     """Write the current rows in a layout that lets filters skip most files."""
     source = KeyedTable(spark, table)
     if columns:
-        layout.write_tiled(source.snapshot(), source.spec, columns, output, rows_per_file)
+        layout.write_tiled(source.history(), source.spec, columns, output, rows_per_file)
     else:
         layout.write_sorted_by_key(source.history(), source.spec, output, rows_per_file)
 
@@ -231,6 +231,7 @@ _COMMANDS: tuple[Callable[..., None], ...] = (
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weekledger", description=__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the command runs")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in _COMMANDS:
         subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -243,7 +244,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
+    command, with_ui = options.pop("command"), options.pop("ui")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("weekledger").setLevel(logging.INFO)
-    command(SparkSession.builder.appName(f"weekledger {command.__name__}").getOrCreate(), **options)
+    builder = SparkSession.builder.appName(f"weekledger {command.__name__}").config("spark.ui.enabled", with_ui)
+    try:
+        command(builder.getOrCreate(), **options)
+    except (ValueError, FileNotFoundError, HistoryExpired, ConflictingCommit) as refusal:
+        raise SystemExit(f"weekledger {command.__name__}: {refusal}") from refusal

@@ -24,11 +24,12 @@ def stream_land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the live feed, once per message; return the landed rows and the quarantined messages together."""
     work = Workspace(spark, data_dir)
     landing = work.empty_table(ingest.LANDED_MESSAGES, "landing")
-    _replay_feed(work, lambda messages, options: ingest.land_feed(messages, landing, work.quarantine, options))
+    quarantine = work.empty_table(ingest.BAD_MESSAGES, "message_quarantine")
+    _replay_feed(work, lambda messages, options: ingest.land_feed(messages, landing, quarantine, options))
     landed = landing.history().select(
         "message_id", F.lit("ok").alias("status"), "sent_at", F.col("message_op").alias(OP), *STORE_WEEKS.columns
     )
-    set_aside = work.quarantine.read_all(spark, ingest.BAD_MESSAGE_SCHEMA).drop("payload")
+    set_aside = quarantine.history().select("message_id", "status", "sent_at", "store")
     return landed.unionByName(set_aside, allowMissingColumns=True)
 
 

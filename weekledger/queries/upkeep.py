@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekledger.operators.history import current_rows
 from weekledger.operators.timeline import partition_health
 from weekledger.plans.summaries import STORE_MONTH_TOTALS, refresh_totals
 from weekledger.queries.workspace import DEFAULT_INSTANT, Workspace
@@ -50,9 +49,9 @@ def cluster_by_key(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS
 def cluster_by_several_columns(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the current rows so that filters on date, store or sales each skip most files; return them."""
     work = Workspace(spark, data_dir)
-    rows, location = current_rows(work.source("week_history"), STORE_WEEKS), f"{work.root}/tiled"
-    layout.write_tiled(rows, STORE_WEEKS, ["sale_date", "store", "sales_amount"], location, rows_per_file)
-    return layout.read_with_file_numbers(spark, location, rows.schema)
+    history, location = work.source("week_history"), f"{work.root}/tiled"
+    layout.write_tiled(history, STORE_WEEKS, ["sale_date", "store", "sales_amount"], location, rows_per_file)
+    return layout.read_with_file_numbers(spark, location, history.drop(OP).schema)
 
 
 def partition_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
 
+from weekledger.functions.values import month_of
 from weekledger.operators.conversion import keyless_rows, type_rows_keeping_keyless
 from weekledger.operators.feed import decode_messages, is_ok
 from weekledger.operators.history import newest_versions
 from weekledger.operators.keyed import as_upserts
-from weekledger.session import cached
+from weekledger.session import cached, run_together
 from weekledger.sources.quarantine import Quarantine
 from weekledger.sources.storage import literal_path
 from weekledger.spec import COMMIT_TIME, OP, TableSpec, schema_of
 from weekledger.store_weeks import STORE_WEEKS
 from weekledger.streaming.runner import StreamOptions, start_stream
-from weekledger.streaming.sinks import commit_batch, newer_than_stored
+from weekledger.streaming.sinks import append_unseen, commit_batch, newer_than_stored
 from weekledger.table.keyed_table import KeyedTable
 from weekledger.table.manifest import MANIFESTS, Mark
 from weekledger.table.writes import commit_with_rejects
@@ -30,13 +31,24 @@ LANDED_MESSAGES = TableSpec(
     partition="sale_month",
 )
 
-BAD_MESSAGE_SCHEMA = schema_of(
-    message_id=LongType(), status=StringType(), store=LongType(), sent_at=TimestampNTZType(), payload=StringType()
+BAD_MESSAGES = TableSpec(
+    schema=schema_of(
+        message_id=LongType(),
+        status=StringType(),
+        store=LongType(),
+        sent_at=TimestampNTZType(),
+        payload=StringType(),
+        sent_month=IntegerType(),
+    ),
+    record_key=("message_id",),
+    partition="sent_month",
 )
 
 
 def _bad_messages(decoded: DataFrame) -> DataFrame:
-    return decoded.where(~is_ok()).select(*BAD_MESSAGE_SCHEMA.fieldNames())
+    """Messages without a sending time are filed under month 0."""
+    bad = decoded.where(~is_ok()).withColumn("sent_month", F.coalesce(month_of(F.col("sent_at")), F.lit(0)))
+    return bad.select(*BAD_MESSAGES.columns)
 
 
 def _decode_for_caching(messages: DataFrame) -> DataFrame:
@@ -45,19 +57,19 @@ def _decode_for_caching(messages: DataFrame) -> DataFrame:
 
 
 def land_feed(
-    messages: DataFrame, landing: KeyedTable, quarantine: Quarantine, options: StreamOptions
+    messages: DataFrame, landing: KeyedTable, quarantine: KeyedTable, options: StreamOptions
 ) -> StreamingQuery:
-    """Append each good message once, typed, to a ``LANDED_MESSAGES`` table, and quarantine each bad one once.
-
-    The state is the set of message ids seen, so a copy is recognised however late it comes.
-    """
+    """Append each message once: typed to a ``LANDED_MESSAGES`` table, or with its payload to a ``BAD_MESSAGES`` one."""
 
     def land(batch: DataFrame, mark: Mark) -> None:
         with cached(batch):
-            rows = as_upserts(batch.where(is_ok()).withColumnRenamed(OP, "message_op"), LANDED_MESSAGES)
-            commit_with_rejects(landing, rows, _bad_messages(batch), quarantine, mark)
+            run_together(
+                batch.sparkSession,
+                lambda: append_unseen(landing, batch.where(is_ok()).withColumnRenamed(OP, "message_op"), mark),
+                lambda: append_unseen(quarantine, _bad_messages(batch), mark),
+            )
 
-    return start_stream(_decode_for_caching(messages.dropDuplicates(["message_id"])), land, options)
+    return start_stream(_decode_for_caching(messages), land, options)
 
 
 def apply_feed(

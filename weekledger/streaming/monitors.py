@@ -16,12 +16,12 @@ from weekledger.functions.values import finite, is_finite, month_of
 from weekledger.functions.vectors import vector_sum
 from weekledger.operators.feed import decode_messages, is_ok
 from weekledger.operators.history import is_upsert
-from weekledger.operators.keyed import as_upserts, rows_per_partition
+from weekledger.operators.keyed import as_upserts, in_partitions_of, rows_per_partition
 from weekledger.session import cached, materialize
 from weekledger.spec import DELETE, OP, UPSERT, TableSpec, schema_of
 from weekledger.store_weeks import STORE_WEEKS
 from weekledger.streaming.runner import StreamOptions, start_stream
-from weekledger.streaming.sinks import commit_batch
+from weekledger.streaming.sinks import append_unseen, commit_batch
 from weekledger.table.keyed_table import KeyedTable
 from weekledger.table.manifest import Mark
 
@@ -109,30 +109,54 @@ def _start_of_hour(moment: Column) -> Column:
     return F.make_timestamp_ntz(F.year(moment), F.month(moment), F.day(moment), F.hour(moment), F.lit(0), F.lit(0))
 
 
-def track_health(messages: DataFrame, health: KeyedTable, options: StreamOptions) -> StreamingQuery:
-    """Keep an ``HOURLY_HEALTH`` table: deliveries, messages, senders and lateness per hour of sending.
+def _sightings(messages: DataFrame) -> DataFrame:
+    """A running account of each hour, and of each message and each sender within it.
 
-    Distinct counts are exact: each message and each sender of an hour is counted at its first sighting.
+    ``is_new`` holds in the batch that first brings the subject. Unlike ``dropDuplicates`` on a stream, an aggregation
+    merges copies before the shuffle, so a flood from one sender, or of one message, does not end up in one task.
     """
-    timed = messages.where(F.col("sent_at").isNotNull()).select(
-        "message_id",
-        "store",
+    subjects = "stack(3, 'hour', 0L, 'message', message_id, 'sender', store) AS (subject, subject_id)"
+    seen = messages.where(F.col("sent_at").isNotNull()).select(
         _start_of_hour(F.col("sent_at")).alias("hour_start"),
         (F.col("arrived_at") - F.col("sent_at")).alias("delay"),
+        F.current_timestamp().alias("batch_time"),
+        F.expr(subjects),
     )
-    deliveries = timed.select("hour_start", F.lit(True).alias("delivery"))
-    new_messages = timed.dropDuplicates(["message_id"]).select("hour_start", "delay")
-    new_senders = timed.select("hour_start", "store").dropna().dropDuplicates()
-    events = deliveries.unionByName(new_messages, True).unionByName(new_senders, True)
-    hours = events.groupBy("hour_start").agg(
-        F.count("delivery").alias("delivery_count"),
-        F.count("delay").alias("message_count"),
-        F.count("store").alias("store_count"),
-        F.count_if(F.col("delay") > F.expr(LATE_AFTER)).alias("late_count"),
+    return seen.dropna(subset="subject_id").groupBy("hour_start", "subject", "subject_id").agg(
+        F.count("*").alias("deliveries"),
+        F.max("delay").alias("delay"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
+
+
+def _health_gains(sightings: DataFrame) -> DataFrame:
+    """Per hour of a batch: its deliveries and greatest delay so far, and its messages and senders that are new."""
+    new_message = F.col("is_new") & (F.col("subject") == "message")
+    return sightings.groupBy("hour_start", month_of(F.col("hour_start")).alias("sent_month")).agg(
+        F.max("deliveries").alias("delivery_count"),
+        F.count_if(new_message).alias("message_count"),
+        F.count_if(F.col("is_new") & (F.col("subject") == "sender")).alias("store_count"),
+        F.count_if(new_message & (F.col("delay") > F.expr(LATE_AFTER))).alias("late_count"),
         seconds_in(F.max("delay")).alias("max_delay_seconds"),
     )
-    rows = hours.withColumn("sent_month", month_of(F.col("hour_start")))
-    return _store_updates(as_upserts(rows, HOURLY_HEALTH), health, options)
+
+
+def track_health(messages: DataFrame, health: KeyedTable, options: StreamOptions) -> StreamingQuery:
+    """Keep an ``HOURLY_HEALTH`` table: deliveries, messages, senders and lateness per hour of sending.
+
+    Distinct counts are exact: each message and each sender of an hour is added at its first sighting. The table
+    therefore belongs to the stream's checkpoint, and a new checkpoint needs a new table.
+    """
+    key, counts = HOURLY_HEALTH.key, ("message_count", "store_count", "late_count")
+    added_up = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in counts}
+
+    def update_hours(batch: DataFrame, mark: Mark) -> None:
+        with cached(_health_gains(batch)) as gains:
+            stored = health.snapshot(partitions=rows_per_partition(gains, HOURLY_HEALTH))
+            hours = gains.join(stored.select(*key, F.struct(*counts).alias("stored")), key, "left")
+            commit_batch(health, as_upserts(hours.withColumns(added_up), HOURLY_HEALTH), mark)
+
+    return start_stream(_sightings(messages), update_hours, options, output_mode="update")
 
 
 def track_reporting(messages: DataFrame, spans: KeyedTable, options: StreamOptions) -> StreamingQuery:
@@ -185,10 +209,8 @@ def alert_on_revisions(
 
     def raise_alerts(batch: DataFrame, mark: Mark) -> None:
         with cached(batch):
-            months = rows_per_partition(batch, STORE_WEEKS)
-            stored = baseline if months is None else baseline.where(F.col("sale_month").isin(list(months)))
-            found = large_revisions(batch, stored, tolerance).distinct()
-            fresh = found.join(alerts.history(partitions=months), REVISION_ALERTS.key, "left_anti")
-            commit_batch(alerts, as_upserts(fresh, REVISION_ALERTS), mark)
+            found = large_revisions(batch, in_partitions_of(baseline, batch, STORE_WEEKS), tolerance)
+            with cached(found):
+                append_unseen(alerts, found, mark)
 
     return start_stream(_sales_messages(messages), raise_alerts, options)

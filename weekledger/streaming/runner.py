@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from weekledger.session import unique_name
 from weekledger.sources.storage import Folder
 from weekledger.table.manifest import Mark
 
@@ -22,6 +24,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,21 @@ def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
+@contextmanager
+def _in_session(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """The batch as a DataFrame of the user's session.
+
+    A stateful stream runs in a session without adaptive execution, where every task would write its own tiny files
+    and no skewed join would be split.
+    """
+    view = unique_name("batch")
+    batch.createGlobalTempView(view)
+    try:
+        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def start_stream(
     rows: DataFrame, handle: Callable[[DataFrame, Mark], object], options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -61,9 +79,10 @@ def start_stream(
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(checkpoint.first_lines("metadata", 1)[0])["id"]
-        handle(batch, Mark(f"stream-{stream_id}", batch_id))
+        with _in_session(batch, spark) as batch_rows:
+            handle(batch_rows, Mark(f"stream-{stream_id}", batch_id))
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle_batch)
-    with _default_settings(spark, _STATE_ON_DISK):
+    with _SETTINGS_LOCK, _default_settings(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", options.checkpoint).start()

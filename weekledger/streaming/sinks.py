@@ -1,11 +1,15 @@
-"""Committing the batches of a stream to keyed tables."""
+"""Committing the batches of a stream to keyed tables.
+
+A table can serve as the memory of the stream that fills it: what it holds tells which rows of a batch are repeats or
+out of date, however late they come. Each batch is reduced to one row per key before it is shuffled.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.operators.keyed import greatest_per_key
+from weekledger.operators.keyed import MAX_BROADCAST_KEYS, as_upserts, greatest_per_key
 from weekledger.table.keyed_table import KeyedTable
 from weekledger.table.manifest import Mark
 
@@ -19,26 +23,42 @@ def commit_batch(table: KeyedTable, changes: DataFrame, mark: Mark) -> None:
     table.publish(table.stage(changes), mark)
 
 
+def _stored_rivals(batch: DataFrame, table: KeyedTable, rising: str) -> DataFrame:
+    """The stored rows that may share a key with the batch, and are not below all of it in the column ``rising``.
+
+    The batch's partitions and its lowest value reach the scan, so the cost follows how late the batch is, not how
+    large the table is. The keys of a small batch are broadcast, so that only rows with those keys go on.
+    """
+    spec = table.spec
+    extent = F.collect_set(spec.partition), F.min(rising).cast("string"), F.count("*")
+    partitions, lowest, row_count = batch.agg(*extent).first()
+    recent = table.history(partitions=partitions).where(F.col(rising) >= F.lit(lowest).cast(spec.types[rising]))
+    if row_count > MAX_BROADCAST_KEYS:
+        return recent
+    return recent.join(F.broadcast(batch.select(*spec.key)), spec.key, "left_semi")
+
+
+def append_unseen(table: KeyedTable, rows: DataFrame, mark: Mark) -> None:
+    """Commit one copy of each row whose key the table lacks. ``rows`` is read several times and should be cached."""
+    spec = table.spec
+    seen = _stored_rivals(rows, table, spec.record_key[0])
+    commit_batch(table, as_upserts(rows.dropDuplicates(spec.key).join(seen, spec.key, "left_anti"), spec), mark)
+
+
 def newer_than_stored(changes: DataFrame, table: KeyedTable) -> DataFrame:
     """The winner of each key, unless the table has seen a row or a delete that ranks at least as high.
 
-    This makes the order of arrival irrelevant, with the table itself as the only state. Rows are ranked by those
-    of the table's version columns that ``changes`` has, so a row from another source never stands in the way.
-
-    Only stored rows in the batch's partitions, and no older than its oldest row, can outrank anything. Both bounds
-    reach the scan, so the cost follows how late the batch is, not how large the table is. ``changes`` is read twice
-    and should be cached if it is costly.
+    Rows are ranked by those of the table's version columns that ``changes`` has, so a row from another source never
+    stands in the way. ``changes`` is read several times and should be cached if it is costly.
     """
     spec = table.spec
     ranked_by = [name for name in spec.precedence if name in changes.columns]
-    version = ranked_by[0]
-    if version not in spec.version_columns:
+    if ranked_by[0] not in spec.version_columns:
         raise ValueError(f"the changes have none of the version columns of the table at {table.location}")
-    partitions, oldest = changes.agg(F.collect_set(spec.partition), F.min(version).cast("string")).first()
-    recent = table.history(partitions=partitions).where(F.col(version) >= F.lit(oldest).cast(spec.types[version]))
 
     rank = F.struct(*ranked_by)
-    stored = recent.select(*[F.col(name).alias(f"_stored_{name}") for name in spec.key], rank.alias("_stored_rank"))
+    stored_key = [F.col(name).alias(f"_stored_{name}") for name in spec.key]
+    stored = _stored_rivals(changes, table, ranked_by[0]).select(*stored_key, rank.alias("_stored_rank"))
     same_key = [F.col(name) == F.col(f"_stored_{name}") for name in spec.key]
     winners = greatest_per_key(changes, spec.key, ranked_by)
     return winners.join(stored, [*same_key, F.col("_stored_rank") >= rank], "left_anti")

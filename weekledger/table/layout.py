@@ -10,15 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from weekledger.operators.history import is_upsert, newest_in_key_order
-from weekledger.session import cached
+from weekledger.functions.vectors import vector_literal
+from weekledger.operators.history import current_rows, is_upsert, newest_in_key_order
 from weekledger.sources.storage import literal_path
 from weekledger.spec import OP, TableSpec
 
 # With fewer slices of a column, a filter on it could not skip most of them.
 _MIN_SLICES = 4
+_MAX_SLICES = 500
 
 
 def write_sorted_by_key(history: DataFrame, spec: TableSpec, location: str, rows_per_file: int) -> None:
@@ -36,28 +37,33 @@ def _slice_number(value: Column, borders: Sequence, first: int = 0) -> Column:
     return F.when(value > borders[middle], above).otherwise(_slice_number(value, borders[:middle], first))
 
 
-def write_tiled(rows: DataFrame, spec: TableSpec, columns: Sequence[str], location: str, rows_per_file: int) -> None:
-    """Write files that each cover a narrow range of several numeric or date columns at once.
+def _as_number(name: str, spec: TableSpec) -> Column:
+    return (F.unix_date(name) if spec.types[name] == DateType() else F.col(name)).cast("double")
+
+
+def write_tiled(history: DataFrame, spec: TableSpec, columns: Sequence[str], location: str, rows_per_file: int) -> None:
+    """Write a history's current rows as files that each cover a narrow range of several numeric or date columns.
 
     This is sort-tile-recursive packing. All columns but the last are cut at their quantiles into a grid of tiles,
     and each tile is sorted by the last column and cut into files. With k slices per column, a filter on any one
     of them reads about 1/k of the files. Unlike ranges of a space-filling curve, no file crosses a tile's border.
     The key breaks ties in the sort, so a frequent value still spreads over many tasks.
     """
-    *grid, last = columns
-    with cached(rows):
-        row_count = rows.count()
-        slices = max(_MIN_SLICES, math.ceil((row_count / rows_per_file) ** (1 / len(columns))))
-        shares = [number / slices for number in range(1, slices)]
-        quantiles = rows.select(*[F.percentile_approx(name, shares, 100 * slices) for name in grid]).first()
-
-        tile = F.lit(0)
-        for name, borders in zip(grid, quantiles):
-            tile = tile * slices + _slice_number(F.col(name), borders or [])
-        order = list(dict.fromkeys(["tile", last, *spec.key]))
-        writer = rows.withColumn("tile", tile).repartitionByRange(*order).sortWithinPartitions(*order).write
-        writer.option("maxRecordsPerFile", math.ceil(max(row_count, 1) / slices ** len(columns)))
-        writer.partitionBy("tile").parquet(location)
+    rows = current_rows(history, spec)
+    grid = [_as_number(name, spec) for name in columns[:-1]]
+    shares = vector_literal(number / _MAX_SLICES for number in range(_MAX_SLICES))
+    sketches = [F.percentile_approx(value, shares, 4 * _MAX_SLICES) for value in grid]
+    row_count, *quantiles = rows.select(F.count("*"), *sketches).first()
+    slices = min(max(math.ceil((row_count / rows_per_file) ** (1 / len(columns))), _MIN_SLICES), _MAX_SLICES)
+
+    tile = F.lit(0)
+    for value, points in zip(grid, quantiles):
+        borders = [points[number * _MAX_SLICES // slices] for number in range(1, slices) if points]
+        tile = tile * slices + _slice_number(value, borders)
+    order = list(dict.fromkeys(["tile", columns[-1], *spec.key]))
+    ranges = rows.withColumn("tile", tile).repartitionByRange(*order).sortWithinPartitions(*order)
+    file_rows = min(rows_per_file, row_count // slices ** len(columns) + 1)
+    ranges.write.option("maxRecordsPerFile", file_rows).partitionBy("tile").parquet(location)
 
 
 def read_with_file_numbers(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
