@@ -66,6 +66,20 @@ def test_streams_feed_one_table_and_its_replica(spark, run, tmp_path, awkward_di
     assert {row.store for row in KeyedTable(spark, str(tmp_path / "replica")).snapshot().collect()} == {1, 2, 7}
 
 
+def test_corrections_work_on_a_table_that_a_stream_has_filled(spark, run, tmp_path):
+    target, table = "--table ~/table --quarantine ~/quarantine", KeyedTable(spark, str(tmp_path / "table"))
+    run(f"watch --csv ~/csv {target} --checkpoint ~/watching")
+    run(f"upsert {target} --table-wide --rows 1,{JANUARY},11,0,,,,,202412")
+    run(f"delete {target} --table-wide --rows 2,{JANUARY}")
+    assert "moved" in run("repair --table ~/table")
+    assert sales_in(table.snapshot(partitions=[202501])) == [(1, JANUARY, 11)]
+
+    run(f"sync --csv ~/csv {target}")
+    run("totals --table ~/table --summary ~/totals")
+    totals = KeyedTable(spark, str(tmp_path / "totals")).snapshot()
+    assert dict(totals.select("store", "sales_total").collect()) == {1: 10, 2: 20}
+
+
 def test_a_ready_made_query_is_run_by_its_name(spark, run, tmp_path, sample_dir):
     run(f"run --query top_stores_per_month --data {shlex.quote(sample_dir)} --output ~/report")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "report")), TOP_STORES, sample_dir)

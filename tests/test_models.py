@@ -50,14 +50,14 @@ def test_effects_are_fitted_for_stores_that_barely_overlap_or_not_at_all(spark):
     assert_effects_are_least_squares(effects.fit_store_and_date_effects(rows).toArrow().to_pandas())
 
 
-def test_regression_equals_dense_least_squares(spark, sample_dir):
-    rows = positive_sales(sample_dir)
+def test_regression_equals_dense_least_squares(spark, data_dir):
+    rows = positive_sales(data_dir)
     rows = rows[rows.holiday_flag.isin([0, 1]) & np.isfinite(rows[list(influences.CONDITIONS)]).all(axis=1)]
     design = pd.concat([rows[list(influences.INFLUENCES)], pd.get_dummies(rows.store)], axis=1)
     slopes, fitted = least_squares(design, np.log(rows.sales_amount))
     rmse = np.sqrt(np.mean((np.log(rows.sales_amount) - fitted) ** 2))
 
-    result = {row[0]: row[1:] for row in analysis.sales_driver_regression(spark, sample_dir).collect()}
+    result = {row[0]: row[1:] for row in analysis.sales_driver_regression(spark, data_dir).collect()}
     for influence, slope in zip(influences.INFLUENCES, slopes):
         assert result[influence] == pytest.approx((slope, len(rows), rmse), rel=1e-7)
 
@@ -125,6 +125,20 @@ def test_a_few_unusual_stores_among_thousands_get_their_own_segments_repeatably(
     assert_same_rows(segments.seasonal_segments(sales.repartition(3)), result)
 
 
+@pytest.mark.parametrize("shapes", [1, 3, 4])
+def test_stores_of_one_shape_share_a_segment_whatever_their_size(spark, shapes):
+    rows = [
+        (10 * shape + size, f"2024-{month:02d}-01", size * (0.7 if month == shape + 1 else 0.1))
+        for shape in range(shapes)
+        for size in (1, 3, 7)
+        for month in range(1, 13)
+    ]
+    stores = segments.seasonal_segments(weeks(spark, *rows)).collect()
+    assert {row.segment for row in stores} == set(range(shapes))
+    assert len({(row.store // 10, row.segment) for row in stores}) == shapes
+    assert max(row.distance for row in stores) < 1e-12
+
+
 def test_stores_without_a_full_year_get_no_segment(spark, awkward_dir):
     assert analysis.seasonal_store_segments(spark, awkward_dir).isEmpty()
 

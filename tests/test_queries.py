@@ -4,7 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
+from weekledger import STORE_WEEKS
+from weekledger.operators import keyed
+from weekledger.operators.screening import screen_deletes, screen_upserts
 from weekledger.queries import (
     analysis,
     analysis_sql,
@@ -22,6 +25,7 @@ from weekledger.queries import (
     upkeep_sql,
 )
 from weekledger.queries.listing import ready_made_queries
+from weekledger.sources.datasets import read_dataset
 
 STATEMENTS = {
     ingest.convert_monthly_csv: ingest_sql.CONVERTED_ROWS,
@@ -92,9 +96,38 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries run side by side, because on small tables each spends most of its time waiting."""
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            query: pool.submit(lambda query=query: query(spark, data_dir).toArrow())
+            for query in dict.fromkeys(parameters["query"] for parameters in selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_returns_what_its_statement_says(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_returns_what_its_statement_says(results, data_dir, query):
+    assert_same_table(results[query].result(), run_sql(STATEMENTS[query], data_dir))
+
+
+def test_concurrent_jobs_end_like_one_of_their_serial_orders(spark, data_dir):
+    def step(apply, screen, source: str):
+        return lambda rows: apply(rows, screen(read_dataset(spark, data_dir, source), STORE_WEEKS).valid, STORE_WEEKS)
+
+    load = step(keyed.upsert, screen_upserts, "staged_weeks")
+    upsert = step(keyed.upsert, screen_upserts, "upsert_rows")
+    delete = step(keyed.delete, screen_deletes, "delete_keys")
+    stored = reads.snapshot_read(spark, data_dir)
+    serial = delete(upsert(load(stored))), delete(load(upsert(stored))), load(delete(upsert(stored)))
+
+    result = changes.concurrent_load_and_change(spark, data_dir)
+    stamps = result.dropna(subset="written_by").select("written_by", "commit_time").distinct().collect()
+    assert len(stamps) == len({row.commit_time for row in stamps}) == 2
+    rows = result.select(*STORE_WEEKS.columns)
+    assert any(rows.exceptAll(order).union(order.exceptAll(rows)).isEmpty() for order in serial)
 
 
 def test_queries_cope_with_empty_tables_and_with_each_other(spark, empty_dir):

@@ -91,7 +91,11 @@ def _with_nearest(profiles: DataFrame, centres: list, name: str) -> DataFrame:
 
 
 def _refine(profiles: DataFrame, centres: list, count: int) -> tuple[list, list]:
-    """Lloyd's algorithm over all stores. Returns the centres to assign by, and the means of the groups they make."""
+    """Lloyd's algorithm over all stores. Returns the centres to assign by, and the means of the groups they make.
+
+    ``previous`` is set while the centres are the exact means of its groups. Only then is a missing segment started
+    from the store that lies farthest out, since a distance from a rough starting centre says nothing.
+    """
     previous = None
     for _ in range(_MAX_PASSES):
         assigned = _with_nearest(_with_nearest(profiles, previous or centres, "before"), centres, "segment")
@@ -106,7 +110,7 @@ def _refine(profiles: DataFrame, centres: list, count: int) -> tuple[list, list]
             return centres, centres
         means = [group.mean for group in groups]
         gap, outsider = max(group.farthest for group in groups)
-        if len(groups) < count and gap > _SAME_PROFILE:
+        if previous and len(groups) < count and gap > _SAME_PROFILE:
             previous, centres = None, [*means, outsider]
         elif previous and sum(g.newcomers for g in groups) <= _UNSETTLED_SHARE * sum(g.size for g in groups):
             return previous, centres

@@ -8,15 +8,18 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weekledger.functions.values import month_of
 from weekledger.operators.history import first_rows
 from weekledger.operators.timeline import commit_statistics
 from weekledger.plans.changes import apply_backlog, run_changes
-from weekledger.plans.ingest import convert_csv, load_batches, run_ingest
+from weekledger.plans.ingest import convert_csv, load_batches, run_ingest, sync_with_export
 from weekledger.plans.locations import Locations
+from weekledger.plans.summaries import STORE_MONTH_TOTALS, refresh_totals
 from weekledger.queries.listing import ready_made_queries
 from weekledger.sources.change_rows import literal_rows, read_change_rows
-from weekledger.sources.csv_batches import stream_csv_batches
+from weekledger.sources.csv_batches import list_csv_batches, read_csv_batches, stream_csv_batches
 from weekledger.sources.feed import stream_feed_files, stream_feed_topic
 from weekledger.sources.quarantine import Quarantine
 from weekledger.store_weeks import STORE_WEEKS
@@ -39,6 +42,7 @@ _OPTIONS = {
     "multiline": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
     "batch": {"help": "Parquet or CSV location of the batch"},
     "rows": {"nargs": "+", "metavar": "VALUE,VALUE,...", "help": "the batch typed out, instead of --batch"},
+    "table_wide": {"action": "store_true", "help": "match on store and date alone, in whatever month"},
     "upserts": {"help": "Parquet or CSV location of the rows to upsert"},
     "deletes": {"help": "Parquet or CSV location of the keys to delete"},
     "as_of": {"metavar": "INSTANT", "help": "a past instant, as yyyyMMddHHmmssSSS in UTC"},
@@ -51,6 +55,7 @@ _OPTIONS = {
     "feed": {"help": "folder of message files or, with --brokers, a topic"},
     "brokers": {"metavar": "HOST:PORT,...", "help": "Kafka bootstrap servers"},
     "replica": {"help": "location of the table that follows"},
+    "summary": {"help": "location of the table of totals"},
     "checkpoint": {"help": "shared folder in which the stream keeps its progress"},
     "interval": {"help": "keep running with this trigger, such as '1 minute'; without it, stop when caught up"},
     "query": {"choices": list(ready_made_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
@@ -100,16 +105,31 @@ def ingest(
     print(run_ingest(spark, Locations(csv, typed, table, quarantine, name), run_id, multiline=multiline))
 
 
-def upsert(spark: SparkSession, table: str, quarantine: str, batch: str | None = None, rows: list[str] | None = None):
+def upsert(
+    spark: SparkSession,
+    table: str,
+    quarantine: str,
+    batch: str | None = None,
+    rows: list[str] | None = None,
+    table_wide: bool = False,
+):
     """Insert or replace whole rows. Typed-out rows hold store, date, the six measures and month."""
-    changes = _batch(spark, batch, rows, STORE_WEEKS.columns)
-    print(upsert_batch(KeyedTable(spark, table), changes, Quarantine(quarantine)))
+    write = KeyedTable(spark, table), _batch(spark, batch, rows, STORE_WEEKS.columns), Quarantine(quarantine)
+    print(corrections.upsert_table_wide(*write).commit_time if table_wide else upsert_batch(*write))
 
 
-def delete(spark: SparkSession, table: str, quarantine: str, batch: str | None = None, rows: list[str] | None = None):
-    """Delete rows by key. Typed-out keys hold store, date and month."""
-    keys = _batch(spark, batch, rows, STORE_WEEKS.key)
-    print(delete_batch(KeyedTable(spark, table), keys, Quarantine(quarantine)))
+def delete(
+    spark: SparkSession,
+    table: str,
+    quarantine: str,
+    batch: str | None = None,
+    rows: list[str] | None = None,
+    table_wide: bool = False,
+):
+    """Delete rows by key. Typed-out keys hold store, date and, unless the delete is table-wide, month."""
+    keys = _batch(spark, batch, rows, STORE_WEEKS.record_key if table_wide else STORE_WEEKS.key)
+    write = KeyedTable(spark, table), keys, Quarantine(quarantine)
+    print(corrections.delete_table_wide(*write).commit_time if table_wide else delete_batch(*write))
 
 
 def change(spark: SparkSession, table: str, upserts: str, deletes: str, quarantine: str, run_id: str):
@@ -124,6 +144,17 @@ def backlog(spark: SparkSession, table: str, upserts: str, deletes: str, quarant
         print(batch_id, commit_time)
 
 
+def sync(spark: SparkSession, csv: str, table: str, quarantine: str, multiline: bool = False):
+    """Make the months of a full CSV export equal to it, deleting the rows that it lacks."""
+    export = read_csv_batches(spark, list_csv_batches(spark, csv), multiline)
+    print(sync_with_export(KeyedTable(spark, table), export, Quarantine(quarantine)).commit_time)
+
+
+def repair(spark: SparkSession, table: str, output: str | None = None):
+    """Move or drop the rows that are filed under another month than that of their date, and report them."""
+    _deliver(corrections.refile(KeyedTable(spark, table), month_of(F.col("sale_date"))).report, output)
+
+
 def read(
     spark: SparkSession, table: str, as_of: str | None = None, since: str | None = None, output: str | None = None
 ):
@@ -188,6 +219,11 @@ def publish(spark: SparkSession, table: str, name: str, output: str):
     publish_current_rows(source.history(), source.spec, name, output)
 
 
+def totals(spark: SparkSession, table: str, summary: str):
+    """Bring a table of sales totals per store and month up to date."""
+    print(refresh_totals(KeyedTable(spark, table), KeyedTable.create(spark, summary, STORE_MONTH_TOTALS)))
+
+
 def watch(spark: SparkSession, csv: str, table: str, quarantine: str, checkpoint: str, interval: str | None = None):
     """Load CSV files into the table as they arrive."""
     target, options = KeyedTable.create(spark, table, STORE_WEEKS), StreamOptions(checkpoint, interval)
@@ -222,9 +258,9 @@ def run(spark: SparkSession, query: str, data: str, output: str | None = None):
 
 
 _COMMANDS: tuple[Callable[..., None], ...] = (
-    *(convert, load, ingest, upsert, delete, change, backlog),
+    *(convert, load, ingest, upsert, delete, change, backlog, sync, repair),
     *(read, sql, commits),
-    *(restore, retain, compact, unused, cluster, publish),
+    *(restore, retain, compact, unused, cluster, publish, totals),
     *(watch, live, follow, run),
 )
 

@@ -78,7 +78,7 @@ def sync_to(table: KeyedTable, wanted: DataFrame) -> Correction:
     ``difference`` for each key that was changed.
     """
     spec, seen = table.spec, table.last_commit()
-    wanted = wanted.select(*[F.col(name).cast(data_type) for name, data_type in spec.types.items()])
+    wanted = screen_upserts(wanted, spec).valid.select(*spec.columns)
     pairs = side_by_side(in_partitions_of(table.snapshot(seen), wanted, spec), precombine(wanted, spec), spec)
     differences = materialize(pairs.where("difference != 'equal'"), "plan")
     return Correction(table.commit(changes_from_differences(differences, spec), based_on=seen), differences)
