@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 from pyspark.sql import functions as F
 
 from tests.compare import run_sql
+from tests.weeks import instant
 from weekledger import STORE_WEEKS
 from weekledger.operators.export_profile import heavy_senders
 from weekledger.operators.key_filter import build_key_filters, probe_key_filters
@@ -64,7 +65,8 @@ def test_key_filters_never_miss_a_stored_key(spark, data_dir):
 
 def test_key_filters_are_small_and_rarely_wrong(spark):
     keys = spark.range(200_000).selectExpr("id AS store", "DATE '2025-01-03' AS sale_date", "202501 AS sale_month")
-    filters = build_key_filters(keys.where("store < 100000"), STORE_WEEKS)
+    history = keys.where("store < 100000").withColumns({"commit_time": F.lit(instant(1)), "op": F.lit("U")})
+    filters = build_key_filters(history, STORE_WEEKS)
     answers = probe_key_filters(keys, filters, STORE_WEEKS)
     positives = dict(answers.groupBy(F.col("store") < 100_000).agg(F.count_if("maybe_stored")).collect())
     assert filters.count() <= 25_000

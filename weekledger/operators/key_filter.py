@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekledger.operators.history import current_rows
+from weekledger.operators.keyed import rows_per_partition
 from weekledger.spec import TableSpec
 
 _WORD_BITS = 64
@@ -31,12 +33,18 @@ def _bit_pattern(spec: TableSpec) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), bits)
 
 
-def build_key_filters(rows: DataFrame, spec: TableSpec, bits_per_key: int = 16) -> DataFrame:
-    """Filters sized to each partition. At 16 bits per key about 0.4% of absent keys are taken for stored."""
-    keys = rows.select(*spec.key)
+def _with_sizes(keys: DataFrame, sizes: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
+    """Join one row per partition of ``source``. While those are few, a large partition is never shuffled for it."""
+    few = rows_per_partition(source, spec) is not None
+    return keys.join(F.broadcast(sizes) if few else sizes, spec.partition, "left")
+
+
+def build_key_filters(history: DataFrame, spec: TableSpec, bits_per_key: int = 16) -> DataFrame:
+    """Filters sized to each partition's current keys. At 16 bits per key about 0.4% of absent keys seem stored."""
+    keys = current_rows(history, spec).select(*spec.key)
     sizes = keys.groupBy(spec.partition).agg(F.ceil(F.count("*") * bits_per_key / _WORD_BITS).alias("word_count"))
     return (
-        keys.join(sizes, spec.partition)
+        _with_sizes(keys, sizes, history, spec)
         .groupBy(spec.partition, "word_count", _word_no(spec).alias("word_no"))
         .agg(F.bit_or(_bit_pattern(spec)).alias("word"))
     )
@@ -45,7 +53,7 @@ def build_key_filters(rows: DataFrame, spec: TableSpec, bits_per_key: int = 16)
 def probe_key_filters(keys: DataFrame, filters: DataFrame, spec: TableSpec) -> DataFrame:
     """Each distinct key with ``maybe_stored``, which is false only if the key is certainly absent."""
     sizes = filters.select(spec.partition, "word_count").distinct()
-    probes = keys.select(*spec.key).distinct().join(sizes, spec.partition, "left")
+    probes = _with_sizes(keys.select(*spec.key).distinct(), sizes, filters, spec)
     # Keys of a partition without a filter get scattered word numbers, so that they do not crowd one task.
     placed = probes.withColumn("word_no", F.coalesce(_word_no(spec), F.xxhash64(*spec.record_key)))
     words = placed.join(filters.drop("word_count"), [spec.partition, "word_no"], "left")

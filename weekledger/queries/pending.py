@@ -78,6 +78,6 @@ def reconcile_staged_with_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_key_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a key filter for each month, and tell from those alone which pending upserts are sure inserts."""
-    filters = build_key_filters(current_rows(_history(spark, data_dir), STORE_WEEKS), STORE_WEEKS)
+    filters = build_key_filters(_history(spark, data_dir), STORE_WEEKS)
     stored = materialize(filters, "key_filters", partition_by=STORE_WEEKS.partition)
     return probe_key_filters(_upserts(spark, data_dir).valid, stored, STORE_WEEKS)
