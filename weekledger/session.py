@@ -6,13 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weekledger.sources.storage import Folder, literal_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _MAX_JOBS_AT_ONCE = 8
 
@@ -39,12 +41,22 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
-def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where the result outlives any executor."""
-    location = new_workspace(rows.sparkSession, purpose)
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared scratch folder, for what is needed only within a block."""
+    return Folder(spark, shared_folder(spark)).temporary(purpose)
+
+
+def store(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` to an unused location and read them back, which cuts their lineage."""
     writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
     writer.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(location))
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where the result outlives any executor."""
+    return store(rows, new_workspace(rows.sparkSession, purpose), partition_by)
 
 
 @contextmanager

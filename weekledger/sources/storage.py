@@ -10,7 +10,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import cached_property
 from itertools import islice
 
@@ -49,6 +49,16 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._path(name))
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a folder under a new random name, yield its URI, and remove that folder after the block."""
+        name = f"{prefix}_{uuid.uuid4().hex}"
+        self.create(name)
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._files.delete(self._path(name), True)
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
