@@ -41,5 +41,6 @@ def test_a_narrow_filter_on_any_clustered_column_skips_most_files(spark, larger_
     for column in ("store", "sale_date", "sales_amount"):
         values = sorted(rows[column].dropna())
         ranges = rows.groupby("file_no")[column].agg(["min", "max"])
-        for low, high in pairwise(values[:: len(values) // 20]):
-            assert ((ranges["min"] <= high) & (ranges["max"] >= low)).mean() <= 0.5
+        steps = values[:: len(values) // 200]
+        for low, high in zip(steps, steps[10:]):
+            assert ((ranges["min"] <= high) & (ranges["max"] >= low)).mean() < 0.5

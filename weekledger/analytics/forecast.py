@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weekledger.session import materialize
+from weekledger.session import materialize, scratch_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -111,11 +111,11 @@ def forecast_errors(tested: DataFrame) -> tuple[float | None, float | None]:
 def backtest(sales: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Train on all but the last days, predict those, and log how the model compares with each store's mean."""
     positive = sales.where("sales_amount > 0").select("store", "sale_date", "sales_amount", "holiday_flag")
-    rows = materialize(positive, "sales")
-    last_day = rows.agg(F.max(F.unix_date("sale_date"))).first()[0] or 0
-    held_out = F.col("sale_date") > F.date_from_unix_date(F.lit(last_day - holdout_days))
-
-    model = fit_sales_model(rows.where(~held_out))
-    tested = materialize(model.predict(rows.where(held_out)).drop("holiday_flag"), "forecast")
+    with scratch_folder(sales.sparkSession, "backtest") as folder:
+        rows = store(positive, f"{folder}/sales")
+        last_day = rows.agg(F.max(F.unix_date("sale_date"))).first()[0] or 0
+        held_out = F.col("sale_date") > F.date_from_unix_date(F.lit(last_day - holdout_days))
+        model = fit_sales_model(rows.where(~held_out))
+        tested = materialize(model.predict(rows.where(held_out)).drop("holiday_flag"), "forecast")
     log.info("mean test error: model %s, baseline %s", *forecast_errors(tested))
     return tested

@@ -50,16 +50,18 @@ def lateness_by_file(rows: DataFrame) -> DataFrame:
 def repeated_keys(rows: DataFrame) -> DataFrame:
     """The keys with several rows: in how many versions and files they come, and how far their sales differ.
 
-    Files and versions are counted apart, because two distinct counts in one aggregation would shuffle every row
-    three times. Both results end up partitioned by key, so joining them moves nothing.
+    The rows are read once and reduced to their versions, each with the set of its files. Both figures come from that.
     """
-    key, sales = ["store", "sale_date"], finite(F.col("sales_amount"))
-    files = rows.groupBy(*key).agg(F.count("*").alias("row_count"), F.count_distinct("file_name").alias("file_count"))
-    versions = rows.select(*key, *MEASURES).distinct().groupBy(*key).agg(
-        F.count("*").alias("version_count"), F.min(sales).alias("min_sales"), F.max(sales).alias("max_sales")
+    key, sales, first = ["store", "sale_date"], finite(F.col("sales_amount")), F.col("position") == 0
+    versions = rows.groupBy(*key, *MEASURES).agg(F.count("*").alias("copies"), F.collect_set("file_name").alias("files"))
+    per_key = versions.select("*", F.posexplode_outer("files").alias("position", "file_name")).groupBy(*key).agg(
+        F.sum(F.when(first, F.col("copies"))).alias("row_count"),
+        F.count_if(first).alias("version_count"),
+        F.size(F.collect_set("file_name")).cast("bigint").alias("file_count"),
+        F.min(sales).alias("min_sales"),
+        F.max(sales).alias("max_sales"),
     )
-    repeated = files.where("row_count > 1").join(versions, key)
-    return repeated.select(*key, "row_count", "version_count", "file_count", "min_sales", "max_sales")
+    return per_key.where("row_count > 1")
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.operators.history import is_upsert
-from weekledger.operators.keyed import greatest_per_key, matching
+from weekledger.operators.keyed import in_partitions_of, matching
+from weekledger.operators.skew import join_spread
+from weekledger.session import materialize
 from weekledger.spec import COMMIT_TIME, OP, TableSpec
 
 
@@ -14,15 +16,15 @@ def lookup_as_of(probes: DataFrame, history: DataFrame, spec: TableSpec, probe_i
     """Give each probe the history row that held for its key at the instant in its column ``instant``.
 
     The history's columns outside the key are added, and are null where the key had no row yet. Probes with the
-    same ``probe_id`` are copies and come out once. The probes of a busy key meet only in a plain equi-join, which
-    adaptive execution splits; the version is then picked per probe, not per key.
+    same ``probe_id`` are copies and come out once. Only the partitions that the probes name are read. A key's
+    versions travel as one list, so no probe is multiplied, and the probes of a busy key are spread over many tasks.
     """
-    stored_key = {name: f"_stored_{name}" for name in spec.key}
-    same_key = [F.col(name) == F.col(stored) for name, stored in stored_key.items()]
-    candidates = probes.join(
-        history.withColumnsRenamed(stored_key), [*same_key, F.col(COMMIT_TIME) <= F.col(instant)], "left"
-    )
-    return greatest_per_key(candidates.drop(*stored_key.values()), [probe_id], [COMMIT_TIME])
+    probes = materialize(probes.dropDuplicates([probe_id]), "probes")
+    version = F.struct(COMMIT_TIME, *(name for name in history.columns if name not in (*spec.key, COMMIT_TIME)))
+    versions = in_partitions_of(history, probes, spec).groupBy(*spec.key).agg(F.collect_list(version).alias("_versions"))
+    held = F.array_max(F.filter("_versions", lambda each: each[COMMIT_TIME] <= F.col(instant)))
+    paired = join_spread(probes, versions, spec.key, spread_by=probe_id, how="left")
+    return paired.withColumn("_held", held).select(*probes.columns, "_held.*")
 
 
 def locate_keys(keys: DataFrame, history: DataFrame, spec: TableSpec) -> DataFrame:

@@ -112,7 +112,8 @@ def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = decode_messages(read_dataset(spark, data_dir, "feed_messages"), measures=()).where(is_ok())
     probes = messages.select("message_id", *STORE_WEEKS.key, to_instant(F.col("sent_at")).alias("sent"))
     status = F.when(F.col(OP).isNull(), "absent").when(history.is_upsert(), "live").otherwise("deleted")
-    return lookup_as_of(probes, _history(spark, data_dir), STORE_WEEKS, "message_id", "sent").select(
+    sales = _history(spark, data_dir).select(*STORE_WEEKS.key, "sales_amount", COMMIT_TIME, OP)
+    return lookup_as_of(probes, sales, STORE_WEEKS, "message_id", "sent").select(
         "message_id",
         "sale_month",
         "store",

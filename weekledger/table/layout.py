@@ -14,11 +14,12 @@ from pyspark.sql.types import DateType, StructType
 
 from weekledger.functions.vectors import vector_literal
 from weekledger.operators.history import current_rows, is_upsert, newest_in_key_order
+from weekledger.session import scratch_folder, store
 from weekledger.sources.storage import literal_path
 from weekledger.spec import OP, TableSpec
 
-# With fewer slices of a column, a filter on it could not skip most of them.
-_MIN_SLICES = 4
+# With fewer slices of a column, a filter that crosses the border between two could not skip most files.
+_MIN_SLICES = 6
 _MAX_SLICES = 500
 
 
@@ -49,7 +50,11 @@ def write_tiled(history: DataFrame, spec: TableSpec, columns: Sequence[str], loc
     of them reads about 1/k of the files. Unlike ranges of a space-filling curve, no file crosses a tile's border.
     The key breaks ties in the sort, so a frequent value still spreads over many tasks.
     """
-    rows = current_rows(history, spec)
+    with scratch_folder(history.sparkSession, "layout") as folder:
+        _write_tiles(store(current_rows(history, spec), f"{folder}/current"), spec, columns, location, rows_per_file)
+
+
+def _write_tiles(rows: DataFrame, spec: TableSpec, columns: Sequence[str], location: str, rows_per_file: int) -> None:
     grid = [_as_number(name, spec) for name in columns[:-1]]
     shares = vector_literal(number / _MAX_SLICES for number in range(_MAX_SLICES))
     sketches = [F.percentile_approx(value, shares, 4 * _MAX_SLICES) for value in grid]
