@@ -1,14 +1,14 @@
 """Grouping stores by the shape of their sales year, with k-means.
 
-A single k-means run can settle on a poor grouping, and many runs over all stores are costly. Starting points are
-therefore tried on a weighted sample of fixed size (a lightweight coreset; Bachem, Lucic and Krause, 2018), and the
-best is refined over all stores in Spark. The sample is drawn by hashing store numbers, so the result does not
-depend on how the rows are partitioned.
+A single k-means run can settle on a poor grouping, so a dozen runs are seeded, advanced and scored side by side, each
+pass being one Spark job over all stores. The best is then refined. Only centres and sums are collected. Random draws
+hash the store numbers, so the result does not depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +16,8 @@ from weekledger.functions.vectors import squared_distance, vector_literal, vecto
 from weekledger.session import materialize
 
 MONTHS = range(1, 13)
-_SAMPLE_SIZE = 1000
 _STARTS = 12
+_TRIAL_PASSES = 4
 _MAX_PASSES = 100
 # Refining ends when no more than this share of the stores would still change segment.
 _UNSETTLED_SHARE = 0.002
@@ -38,58 +38,49 @@ def _mean_profile() -> Column:
     return F.array(*[F.avg(F.col("profile")[number - 1]) for number in MONTHS])
 
 
-def _weighted_sample(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Priority sampling that favours unusual stores; the weights undo that preference."""
-    variance = sum(F.var_pop(F.col("profile")[number - 1]) for number in MONTHS)
-    centre, spread = profiles.agg(_mean_profile(), variance).first()
-    if spread is None:
-        return np.ones((1, len(MONTHS))), np.ones(1)
-    importance = 1 + squared_distance(F.col("profile"), vector_literal(centre)) / max(spread, _SAME_PROFILE)
-    uniform = (F.shiftrightunsigned(F.xxhash64("store"), 11) + 1) / 2.0**53
-    ranked = profiles.withColumn("importance", importance).withColumn("priority", F.col("importance") / uniform)
-    drawn = ranked.orderBy(F.desc("priority"), "store").limit(_SAMPLE_SIZE + 1).collect()
-    cutoff = drawn.pop().priority if len(drawn) > _SAMPLE_SIZE else 0.0
-    drawn.sort()
-    points = np.array([row.profile for row in drawn])
-    weights = np.array([max(1.0, cutoff / row.importance) for row in drawn])
-    return points.round(9), weights.round(6)
-
-
-def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample; fewer centres if it has too few distinct points."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        centres, pull = np.empty((0, points.shape[1])), weights
-        while len(centres) < count and pull.sum() > 0:
-            centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-            pull = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            groups = [nearest == number for number in np.unique(nearest)]
-            previous, centres = centres, np.array([np.average(points[g], axis=0, weights=weights[g]) for g in groups])
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    best = min((one_run() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-    return np.array(sorted(best.tolist()))
-
-
-def _distances(centres: list) -> Column:
-    literals = F.array(*[vector_literal(centre) for centre in centres])
-    return F.transform(literals, lambda centre: squared_distance(F.col("profile"), centre))
-
-
-def _with_nearest(profiles: DataFrame, centres: list, name: str) -> DataFrame:
+def _literal(centres: list, levels: int = 2) -> Column:
+    """Nested lists of numbers as a constant, sent as one text."""
+    return F.from_json(F.lit(json.dumps(centres)), "array<" * levels + "double" + ">" * levels)
+
+
+def _distances(centres: Column) -> Column:
+    return F.transform(centres, lambda centre: squared_distance(F.col("profile"), centre))
+
+
+def _with_nearest(profiles: DataFrame, centres: Column, name: str) -> DataFrame:
     """Add the number of the nearest centre as ``name`` and the squared distance to it as ``gap``."""
     measured = profiles.withColumn("distances", _distances(centres)).withColumn("gap", F.array_min("distances"))
     return measured.withColumn(name, (F.array_position("distances", F.col("gap")) - 1).cast("int"))
 
 
+def _starting_centres(profiles: DataFrame, count: int) -> list:
+    """The centres of the best of several k-means++ runs; fewer if there are too few distinct profiles."""
+    trials = profiles.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))))
+    runs = [[] for _ in range(_STARTS)]
+
+    def assigned() -> DataFrame:
+        return _with_nearest(trials, _literal(runs, levels=3)[F.col("run")], "segment")
+
+    # The least of exponential draws, each divided by a store's gap, picks a store in proportion to that gap.
+    draw = -F.log((F.shiftrightunsigned(F.xxhash64("store", "run", F.size("distances")), 11) + 1) / 2.0**53)
+    gap = F.coalesce("gap", F.lit(1.0))
+    for _ in range(count):
+        seed = F.min_by("profile", F.when(gap > _SAME_PROFILE, draw / gap))
+        for run, profile in assigned().groupBy("run").agg(seed).collect():
+            runs[run] += [profile] if profile else []
+    if not runs[0]:
+        return [[1.0] * len(MONTHS)]
+
+    for _ in range(_TRIAL_PASSES):
+        groups = assigned().groupBy("run", "segment").agg(_mean_profile(), F.sum("gap")).collect()
+        runs, costs = [[] for _ in runs], [0.0] * _STARTS
+        for run, _, mean, cost in sorted(groups):
+            # Rounding hides the order in which Spark happened to add things up.
+            runs[run].append([round(value, 9) for value in mean])
+            costs[run] += cost
+    return sorted(next(centres for centres, cost in zip(runs, costs) if cost <= min(costs) * (1 + 1e-9)))
+
+
 def _refine(profiles: DataFrame, centres: list, count: int) -> tuple[list, list]:
     """Lloyd's algorithm over all stores. Returns the centres to assign by, and the means of the groups they make.
 
@@ -98,7 +89,8 @@ def _refine(profiles: DataFrame, centres: list, count: int) -> tuple[list, list]
     """
     previous = None
     for _ in range(_MAX_PASSES):
-        assigned = _with_nearest(_with_nearest(profiles, previous or centres, "before"), centres, "segment")
+        placed = _with_nearest(profiles, _literal(previous or centres), "before")
+        assigned = _with_nearest(placed, _literal(centres), "segment")
         groups = assigned.groupBy("segment").agg(
             _mean_profile().alias("mean"),
             F.count("*").alias("size"),
@@ -122,7 +114,6 @@ def _refine(profiles: DataFrame, centres: list, count: int) -> tuple[list, list]
 def seasonal_segments(sales: DataFrame, count: int = 4) -> DataFrame:
     """Each store's ``profile``, its ``segment``, and its ``distance`` from the mean profile of that segment."""
     profiles = materialize(seasonal_profiles(sales), "profiles")
-    start = _starting_centres(*_weighted_sample(profiles), count)
-    assigning, means = _refine(profiles, start.tolist(), count)
-    distance = F.sqrt(_distances(means)[F.col("segment")]).alias("distance")
+    assigning, means = _refine(profiles, _starting_centres(profiles, count), count)
+    distance = F.sqrt(_distances(_literal(means))[F.col("segment")]).alias("distance")
     return _with_nearest(profiles, assigning, "segment").select("store", "profile", "segment", distance)
