@@ -89,3 +89,9 @@ def test_a_mistyped_measure_does_not_spoil_the_fields_around_it(spark):
     (row,) = decode(spark, f'{{{fields},"op":"U","sale_date":"2024-02-03"}}')
     assert (row.status, row.op, row.sale_date, row.sale_month) == ("ok", "U", THIRD_OF_FEBRUARY, 202402)
     assert (row.sales_amount, row.holiday_flag, row.temperature, row.fuel_price, row.cpi) == (200.0, *[None] * 4)
+
+
+def test_unknown_fields_may_hold_very_long_numbers_and_very_deep_arrays(spark):
+    fields = ("9" * 1200, "[" * 1200 + "]" * 1200, "[" * 100_000 + "]" * 100_000)
+    rows = decode(spark, *(f'{{"other":{value},"op":"D","sale_date":"2024-02-03"}}' for value in fields))
+    assert [row.status for row in rows] == ["ok"] * 3

@@ -12,6 +12,8 @@ from weekledger.functions.values import with_columns_once
 from weekledger.spec import schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# By default the parser takes deep nesting, long numbers and long strings for broken syntax.
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 
 
 def _seal(text: Column) -> Column:
@@ -26,7 +28,7 @@ def _parse_sealed(text: Column, fields: Mapping[str, DataType]) -> Column:
     """
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
     item = schema_of(**fields, _seal=StringType())
-    return F.from_json(sealed, schema_of(items=ArrayType(item), error=StringType()), _STRICT)
+    return F.from_json(sealed, schema_of(items=ArrayType(item), error=StringType()), _STRICT | _UNLIMITED)
 
 
 def _is_intact(parsed: Column, text: Column) -> Column:
