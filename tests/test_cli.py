@@ -28,7 +28,7 @@ def test_from_csv_files_to_past_and_incremental_reads(spark, run, tmp_path, name
     target = "--table ~/table --quarantine ~/quarantine"
     loaded = run(f"ingest --csv ~/csv --typed ~/typed {target} --name {name} --run-id first")
     run(f"upsert {target} --rows 1,{JANUARY},11.5,0,,,,,202501 3,{FEBRUARY},30,1,,,,,202502")
-    deleted = run(f"delete {target} --rows 2,{JANUARY},202501")
+    deleted = run(f"delete {target} --rows 2,{JANUARY},202501").split()[0]
 
     assert "20.0" in run(f"read --table ~/table --as-of {loaded}")
     assert deleted in run("commits --table ~/table")
@@ -46,6 +46,15 @@ def test_from_csv_files_to_past_and_incremental_reads(spark, run, tmp_path, name
         assert sales_in(rows) == [(1, JANUARY, 10), (2, JANUARY, 20)]
 
 
+def test_a_change_reports_its_counts_and_can_show_the_batch_and_the_result(run, table):
+    target = "--table ~/table --quarantine ~/quarantine"
+    printed = run(f"upsert {target} --preview --rows 1,{JANUARY},11.5,0,,,,,202501 2,someday,7,0,,,,,202501")
+    batch, result = printed.split("the table after the upsert")
+    assert "someday" in batch and "11.5" in result
+    assert printed.endswith(f"{table.last_commit()} written=1 rejected=1")
+    assert run(f"delete {target} --rows 2,someday,202501") == "unchanged written=0 rejected=1"
+
+
 @pytest.mark.parametrize("command", ["change --run-id first", "backlog"])
 def test_separate_stages_and_change_files(spark, run, tmp_path, name, command):
     write_csv(tmp_path / "rows.csv", f"1,{JANUARY},11,,,,,,202501,9", header=f"{HEADER},month,batch_id")

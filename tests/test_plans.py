@@ -131,4 +131,4 @@ def test_reloading_reports_refusals_and_keeps_extra_columns(spark, awkward_dir,
     assert sorted(row.file_id for row in quarantine.read(spark).collect()) == [3, 6, 7, 9]
     accepted_lines = sum(delivery.line_count for delivery in deliveries)
     assert read_typed_batches(spark, typed, STORE_WEEKS).count() == accepted_lines
-    assert ("Note__long", "string") in spark.read.parquet(f"{typed}/src_month=2025-01").dtypes
+    assert ("Note, long", "string") in spark.read.parquet(f"{typed}/src_month=2025-01").dtypes

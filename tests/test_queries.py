@@ -15,6 +15,8 @@ from weekledger.queries import (
     changes_sql,
     ingest,
     ingest_sql,
+    operations,
+    operations_sql,
     pending,
     pending_sql,
     reads,
@@ -83,6 +85,10 @@ STATEMENTS = {
     streams.stream_hourly_feed_health: streams_sql.HOURLY_HEALTH,
     streams.stream_silent_stores: streams_sql.SILENCES,
     streams.stream_large_revisions: streams_sql.REVISION_ALERTS,
+    operations.load_with_extra_columns: operations_sql.ROWS_WITH_EXTRA_COLUMNS,
+    operations.report_applied_changes: operations_sql.CHANGE_OUTCOMES,
+    operations.stream_feed_with_corrections: operations_sql.ROWS_AFTER_FEED_AND_BATCHES,
+    operations.follow_stored_table: operations_sql.ROWS_OF_BOTH_REPLICAS,
     analysis.missing_weeks: analysis_sql.WEEK_GAPS,
     analysis.store_lateness_and_revisions: analysis_sql.LATENESS_AND_REVISIONS,
     analysis.sales_rollup: analysis_sql.SALES_ROLLUP,

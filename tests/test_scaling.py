@@ -1,13 +1,20 @@
 """Properties of the physical plans that the jobs rely on for large tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.weeks import FEBRUARY, JANUARY, MARCH, parquet_files, plan_of, sales_in, weeks
+from tests.weeks import FEBRUARY, JANUARY, MARCH, history, instant, parquet_files, plan_of, sales_in, weeks
 from weekledger import STORE_WEEKS, compact, upsert_batch
 from weekledger.operators.keyed import precombine
-from weekledger.queries import analysis, reads
+from weekledger.operators.lookups import lookup_as_of
+from weekledger.plans.ingest import sync_with_export
+from weekledger.queries import analysis, ingest, reads
 from weekledger.sources.datasets import read_dataset
+from weekledger.streaming.monitors import large_revisions
+from weekledger.table.manifest import Kind, Segment
+from weekledger.table.segments import commit_time_sql
 
 
 @pytest.fixture
@@ -57,3 +64,59 @@ def test_reads_open_no_file_of_other_months_or_older_commits(spark, table, name,
 def test_instants_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "GreaterThan(commit_time," in plan_of(reads.incremental_read(spark, sample_dir))
     assert "temperature" not in plan_of(analysis.sales_rollup(spark, sample_dir))
+
+
+def test_a_lookup_reads_only_the_months_of_its_probes(spark, sample_dir):
+    assert "In(sale_month" in plan_of(reads.point_in_time_lookup(spark, sample_dir))
+
+
+def test_the_export_is_read_once(spark, sample_dir, table, quarantine):
+    assert plan_of(ingest.duplicate_key_conflicts(spark, sample_dir)).count("FileScan") == 1
+    export, rows_read = read_dataset(spark, sample_dir, "export_rows"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    sync_with_export(table, export.mapInArrow(counted, export.schema), quarantine)
+    assert rows_read.value == export.count()
+
+
+def test_a_store_with_a_third_of_the_messages_is_spread_without_broadcasts_or_adaptive_plans(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = history(session, *((1, "U", store, JANUARY, 10) for store in range(500)))
+    messages = session.range(30_000).selectExpr(
+        "id AS message_id",
+        "if(id % 3 = 0, 0, id % 500) AS store",
+        f"date('{JANUARY}') AS sale_date",
+        "202501 AS sale_month",
+        f"'{instant(2)}' AS sent",
+    )
+    revisions = messages.withColumns({"op": F.lit("U"), "sales_amount": F.lit(99.0)})
+    for rows in (
+        lookup_as_of(messages, stored, STORE_WEEKS, "message_id", "sent"),
+        large_revisions(revisions, stored.selectExpr(*STORE_WEEKS.key, "sales_amount AS stored_sales_amount"), 0.2),
+    ):
+        loads = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(loads) == 30_000
+        assert max(loads) < 1.7 * 30_000 / 8
+
+
+def test_finding_a_commit_time_takes_a_few_comparisons_however_many_commits_there_are(spark):
+    segments = [Segment(f"w_{number}", 0, "202501", Kind.COMMIT, 1, 1, "", str(number)) for number in range(1440)]
+    lookup = commit_time_sql(segments)
+    assert max(entries.count(":") for entries in re.findall("str_to_map[(](.*?)[)]", lookup)) <= 16
+    rows = spark.range(1440).selectExpr("id", "concat('w_', id) AS write_id", "0 AS write_part")
+    assert rows.where(f"{lookup} = string(id)").count() == 1440
+
+
+def test_compaction_takes_folded_folders_out_of_the_catalog(spark, table, name, changed, tmp_path):
+    files = parquet_files(tmp_path)
+    assert spark.sql(f"SHOW PARTITIONS {name}_files").count() == 4
+    compact(table)
+    assert spark.sql(f"SHOW PARTITIONS {name}_files").count() == 3
+    assert sales_in(spark.table(name)) == [(1, JANUARY, 10), (1, FEBRUARY, 21), (1, MARCH, 30)]
+    assert files < parquet_files(tmp_path)

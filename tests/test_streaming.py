@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.source_tables import write_tables
 from tests.test_queries import STATEMENTS
 from tests.weeks import FEBRUARY, JANUARY, sales_in, weeks
-from weekledger import STORE_WEEKS, KeyedTable, compact, delete_batch, upsert_batch
+from weekledger import STORE_WEEKS, HistoryExpired, KeyedTable, compact, delete_batch, upsert_batch
 from weekledger.queries import streams
 from weekledger.sources.datasets import read_dataset
 from weekledger.streaming import ingest, monitors, replay
@@ -93,7 +93,7 @@ def test_a_replica_follows_a_stored_table(spark, table, quarantine, tmp_path):
 
     delete_batch(table, weeks(spark, (2, FEBRUARY)), quarantine)
     compact(table)
-    with pytest.raises(StreamingQueryException, match="HistoryExpired"):
+    with pytest.raises(HistoryExpired):
         follow()
 
 

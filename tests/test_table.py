@@ -191,3 +191,11 @@ def test_a_batch_with_too_many_partitions_to_list_is_joined(spark, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_LISTED_PARTITIONS", 1)
     rows, batch = weeks(spark, (1, JANUARY), (1, FEBRUARY), (1, MARCH)), weeks(spark, (2, JANUARY), (2, MARCH))
     assert sales_in(keyed.in_partitions_of(rows, batch, STORE_WEEKS)) == [(1, JANUARY, None), (1, MARCH, None)]
+
+
+def test_a_commit_warns_where_two_writers_could_both_win(spark, table, monkeypatch, caplog):
+    table.commit(upserts(spark, (1, JANUARY)))
+    assert "atomic" not in caplog.text
+    monkeypatch.setattr("weekledger.sources.storage._EXCLUSIVE_SCHEMES", ())
+    table.commit(upserts(spark, (1, JANUARY)))
+    assert "no atomic rename" in caplog.text

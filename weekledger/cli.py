@@ -16,11 +16,12 @@ from weekledger.operators.timeline import commit_statistics
 from weekledger.plans.changes import apply_backlog, run_changes
 from weekledger.plans.ingest import convert_csv, load_batches, run_ingest, sync_with_export
 from weekledger.plans.locations import Locations
+from weekledger.plans.receipts import Receipt, apply_change
 from weekledger.plans.summaries import STORE_MONTH_TOTALS, refresh_totals
 from weekledger.queries.listing import ready_made_queries
 from weekledger.sources.change_rows import literal_rows, read_change_rows
-from weekledger.sources.csv_batches import list_csv_batches, read_csv_batches, stream_csv_batches
-from weekledger.sources.feed import stream_feed_files, stream_feed_topic
+from weekledger.sources.csv_batches import list_csv_batches, read_csv_batches
+from weekledger.sources.feed import MAX_BATCH_BYTES, stream_feed_files, stream_feed_topic
 from weekledger.sources.quarantine import Quarantine
 from weekledger.store_weeks import STORE_WEEKS
 from weekledger.streaming import ingest as streams
@@ -28,7 +29,8 @@ from weekledger.streaming.runner import StreamOptions
 from weekledger.table import corrections, layout, maintenance
 from weekledger.table.keyed_table import ConflictingCommit, HistoryExpired, KeyedTable
 from weekledger.table.publishing import publish_current_rows
-from weekledger.table.writes import delete_batch, upsert_batch
+
+_NO_COMMIT = "unchanged"
 
 # A command's options are its parameters; those without a default are required.
 _OPTIONS = {
@@ -43,6 +45,7 @@ _OPTIONS = {
     "batch": {"help": "Parquet or CSV location of the batch"},
     "rows": {"nargs": "+", "metavar": "VALUE,VALUE,...", "help": "the batch typed out, instead of --batch"},
     "table_wide": {"action": "store_true", "help": "match on store and date alone, in whatever month"},
+    "preview": {"action": "store_true", "help": "show the batch before the change and the table after it"},
     "upserts": {"help": "Parquet or CSV location of the rows to upsert"},
     "deletes": {"help": "Parquet or CSV location of the keys to delete"},
     "as_of": {"metavar": "INSTANT", "help": "a past instant, as yyyyMMddHHmmssSSS in UTC"},
@@ -58,6 +61,7 @@ _OPTIONS = {
     "summary": {"help": "location of the table of totals"},
     "checkpoint": {"help": "shared folder in which the stream keeps its progress"},
     "interval": {"help": "keep running with this trigger, such as '1 minute'; without it, stop when caught up"},
+    "batch_bytes": {"type": int, "help": "the most input that one batch takes; the rest waits for the next"},
     "query": {"choices": list(ready_made_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "data": {"help": "folder of the source tables"},
 }
@@ -79,6 +83,15 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=False)
 
 
+def _preview(title: str, rows: DataFrame) -> None:
+    print(title)
+    rows.show(truncate=False)
+
+
+def _report(receipt: Receipt) -> None:
+    print(receipt.commit_time or _NO_COMMIT, f"written={receipt.written} rejected={receipt.rejected}")
+
+
 def convert(spark: SparkSession, csv: str, typed: str, months: list[str] | None = None, multiline: bool = False):
     """Convert monthly CSV files to typed Parquet batches."""
     print(convert_csv(spark, csv, typed, months, multiline).treeString())
@@ -87,8 +100,9 @@ def convert(spark: SparkSession, csv: str, typed: str, months: list[str] | None
 def load(spark: SparkSession, typed: str, table: str, quarantine: str, name: str = "store_weeks"):
     """Load all typed batches into the table as one commit, creating and registering it if need be."""
     target = KeyedTable.create(spark, table, STORE_WEEKS)
-    print(load_batches(target, typed, Quarantine(quarantine)))
+    loaded = load_batches(target, typed, Quarantine(quarantine))
     target.register(name)
+    print(loaded.commit_time or _NO_COMMIT, loaded.schema.treeString(), sep="\n")
 
 
 def ingest(
@@ -112,10 +126,11 @@ def upsert(
     batch: str | None = None,
     rows: list[str] | None = None,
     table_wide: bool = False,
+    preview: bool = False,
 ):
     """Insert or replace whole rows. Typed-out rows hold store, date, the six measures and month."""
     write = KeyedTable(spark, table), _batch(spark, batch, rows, STORE_WEEKS.columns), Quarantine(quarantine)
-    print(corrections.upsert_table_wide(*write).commit_time if table_wide else upsert_batch(*write))
+    _report(apply_change("upsert", *write, table_wide, _preview if preview else None))
 
 
 def delete(
@@ -125,11 +140,12 @@ def delete(
     batch: str | None = None,
     rows: list[str] | None = None,
     table_wide: bool = False,
+    preview: bool = False,
 ):
     """Delete rows by key. Typed-out keys hold store, date and, unless the delete is table-wide, month."""
     keys = _batch(spark, batch, rows, STORE_WEEKS.record_key if table_wide else STORE_WEEKS.key)
     write = KeyedTable(spark, table), keys, Quarantine(quarantine)
-    print(corrections.delete_table_wide(*write).commit_time if table_wide else delete_batch(*write))
+    _report(apply_change("delete", *write, table_wide, _preview if preview else None))
 
 
 def change(spark: SparkSession, table: str, upserts: str, deletes: str, quarantine: str, run_id: str):
@@ -147,7 +163,7 @@ def backlog(spark: SparkSession, table: str, upserts: str, deletes: str, quarant
 def sync(spark: SparkSession, csv: str, table: str, quarantine: str, multiline: bool = False):
     """Make the months of a full CSV export equal to it, deleting the rows that it lacks."""
     export = read_csv_batches(spark, list_csv_batches(spark, csv), multiline)
-    print(sync_with_export(KeyedTable(spark, table), export, Quarantine(quarantine)).commit_time)
+    print(sync_with_export(KeyedTable(spark, table), export, Quarantine(quarantine)).commit_time or _NO_COMMIT)
 
 
 def repair(spark: SparkSession, table: str, output: str | None = None):
@@ -179,7 +195,7 @@ def commits(spark: SparkSession, table: str, output: str | None = None):
 
 def restore(spark: SparkSession, table: str, as_of: str):
     """Bring back the state at a past instant with one new commit."""
-    print(corrections.restore(KeyedTable(spark, table), as_of))
+    print(corrections.restore(KeyedTable(spark, table), as_of) or _NO_COMMIT)
 
 
 def retain(spark: SparkSession, table: str, keep: int = maintenance.RETAINED_COMMITS):
@@ -224,10 +240,19 @@ def totals(spark: SparkSession, table: str, summary: str):
     print(refresh_totals(KeyedTable(spark, table), KeyedTable.create(spark, summary, STORE_MONTH_TOTALS)))
 
 
-def watch(spark: SparkSession, csv: str, table: str, quarantine: str, checkpoint: str, interval: str | None = None):
+def watch(
+    spark: SparkSession,
+    csv: str,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    multiline: bool = False,
+    interval: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
+):
     """Load CSV files into the table as they arrive."""
-    target, options = KeyedTable.create(spark, table, STORE_WEEKS), StreamOptions(checkpoint, interval)
-    streams.load_arrivals(stream_csv_batches(spark, csv), target, Quarantine(quarantine), options).awaitTermination()
+    target, options = KeyedTable.create(spark, table, STORE_WEEKS), StreamOptions(checkpoint, interval, batch_bytes)
+    streams.load_arrivals(csv, target, Quarantine(quarantine), options, multiline).awaitTermination()
 
 
 def live(
@@ -238,17 +263,21 @@ def live(
     checkpoint: str,
     brokers: str | None = None,
     interval: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ):
     """Apply the stores' live upserts and deletes to the table."""
-    messages = stream_feed_topic(spark, brokers, feed) if brokers else stream_feed_files(spark, feed)
-    target, options = KeyedTable.create(spark, table, STORE_WEEKS), StreamOptions(checkpoint, interval)
+    target, options = KeyedTable.create(spark, table, STORE_WEEKS), StreamOptions(checkpoint, interval, batch_bytes)
+    if brokers:
+        messages = stream_feed_topic(spark, brokers, feed, options.max_batch_bytes)
+    else:
+        messages = stream_feed_files(spark, feed, options.max_batch_bytes)
     streams.apply_feed(messages, target, Quarantine(quarantine), options).awaitTermination()
 
 
 def follow(spark: SparkSession, table: str, replica: str, checkpoint: str, interval: str | None = None):
     """Keep a replica current with the table's commits."""
     source = KeyedTable(spark, table)
-    target = KeyedTable.create(spark, replica, source.spec)
+    target = KeyedTable.create(spark, replica, source.spec.limited_to(source.spec.version_columns))
     streams.follow_table(source, target, StreamOptions(checkpoint, interval)).awaitTermination()
 
 

@@ -59,3 +59,8 @@ def from_instant(instant: Column) -> Column:
 def seconds_in(duration: Column) -> Column:
     """The difference of two timestamps in seconds, with its fraction."""
     return duration.cast("decimal(20,6)").cast("double")
+
+
+def epoch_microseconds(name: str) -> Column:
+    """A column of timestamps without a zone as numbers, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(name))

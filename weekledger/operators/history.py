@@ -8,6 +8,8 @@ scan; filters on values apply only after the newest version has been picked.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def stamp_number() -> Column:
     return F.col(COMMIT_TIME).cast("bigint")
 
 
+def label_of_commit(labels: Mapping[str | None, object]) -> Column:
+    """What ``labels`` holds for the row's commit time, or null."""
+    entries = [F.lit(item) for commit_time, label in labels.items() if commit_time for item in (commit_time, label)]
+    return F.try_element_at(F.create_map(*entries), F.col(COMMIT_TIME)) if entries else F.lit(None)
+
+
 def versions_of_key(spec: TableSpec) -> WindowSpec:
     """The rows of one key, oldest first."""
     return Window.partitionBy(*spec.key).orderBy(COMMIT_TIME)
@@ -93,16 +101,17 @@ def with_replaced_row(history: DataFrame, spec: TableSpec) -> DataFrame:
     return history.withColumn("replaced", F.lag(live_row).over(versions_of_key(spec)))
 
 
-def rows_with_outcome(history: DataFrame, spec: TableSpec, commit_time: str) -> DataFrame:
-    """The state after a commit, with what that commit did to each row.
+def rows_with_outcome(history: DataFrame, spec: TableSpec, commit_time: str | None) -> DataFrame:
+    """The state after a commit, with what that commit did to each row. Without a commit all rows are untouched.
 
     ``outcome`` is 'inserted', 'changed', 'rewritten' (written again with equal values) or 'untouched'.
     ``old_commit_time`` is the stamp that the key's row had before the commit, null for inserts.
     """
+    spec = spec.content
     versions = with_replaced_row(committed_between(history, up_to=commit_time), spec)
     state = versions.withColumn("_newest", F.lead(OP).over(versions_of_key(spec)).isNull())
 
-    untouched, replaced = F.col(COMMIT_TIME) != commit_time, F.col("replaced")
+    untouched, replaced = ~F.col(COMMIT_TIME).eqNullSafe(commit_time), F.col("replaced")
     outcome = (
         F.when(untouched, "untouched")
         .when(replaced.isNull(), "inserted")
@@ -152,9 +161,10 @@ def validity_intervals(history: DataFrame, spec: TableSpec) -> DataFrame:
 def compare_instants(history: DataFrame, spec: TableSpec, old: str, new: str) -> DataFrame:
     """The keys whose rows differ between two instants, in either order, as ``old``, ``new`` and ``difference``.
 
-    Only keys with a commit between the instants can differ. Both their states come out of one aggregation.
+    Only keys with a commit between the instants can differ. Both their states come out of one aggregation. Version
+    columns are not compared.
     """
-    version = F.struct(COMMIT_TIME, F.when(is_upsert(), F.struct(*spec.values)).alias("row"))
+    version = F.struct(COMMIT_TIME, F.when(is_upsert(), F.struct(*spec.content.values)).alias("row"))
 
     def row_at(instant: str) -> Column:
         return F.max(F.when(F.col(COMMIT_TIME) <= checked_instant(instant), version))["row"]

@@ -37,7 +37,7 @@ def _casts(
     batch: DataFrame, spec: TableSpec, names: Sequence[str], read_date: Callable[[Column], Column]
 ) -> dict[str, Column]:
     sent = {field.name.lower(): field.dataType for field in batch.schema}
-    missing = [name for name in names if name.lower() not in sent and name not in spec.version_columns]
+    missing = [name for name in names if name.lower() not in sent and name not in spec.optional]
     if missing:
         raise ValueError(f"the batch lacks the columns {', '.join(missing)}")
     return {
@@ -48,6 +48,12 @@ def _casts(
     }
 
 
+def name_extras(batch: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Give the columns that the spec does not require, and that are not to be kept as they are, their names as extras."""
+    known = {name.lower() for name in (*spec.limited_to(()).columns, *keep)}
+    return batch.toDF(*(name if name.lower() in known else spec.extra_name(name) for name in batch.columns))
+
+
 def screen_upserts(batch: DataFrame, spec: TableSpec) -> Screened:
     """Cast whole rows. A date given as text must be exactly yyyy-MM-dd; a bad measure only becomes null."""
     return Screened(batch, _casts(batch, spec, spec.columns, strict_date), spec.key)

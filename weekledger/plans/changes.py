@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weekledger.functions.values import all_present
 from weekledger.operators.change_batches import net_changes
-from weekledger.operators.screening import screen_deletes, screen_upserts
+from weekledger.operators.screening import Screened, screen_deletes, screen_upserts
 from weekledger.plans.retry import with_retry
 from weekledger.session import run_together
 from weekledger.sources.quarantine import Quarantine
@@ -16,6 +18,8 @@ from weekledger.table.keyed_table import KeyedTable
 from weekledger.table.manifest import Mark
 from weekledger.table.writes import delete_batch, upsert_batch
 
+log = logging.getLogger(__name__)
+
 BACKLOG = "backlog"
 
 
@@ -40,7 +44,7 @@ def run_changes(
 
 
 def applied_batches(table: KeyedTable, name: str = BACKLOG) -> dict[int, str]:
-    """The commit time of each batch that the table has on record, back to its last compaction."""
+    """The commit time of each batch that was applied. Compaction does not forget them."""
     return {commit.position: commit.commit_time for commit in table.manifest().commits_by(name)}
 
 
@@ -57,12 +61,18 @@ def apply_backlog(
     A commit stores its batch id under ``name`` in the same step that makes it visible, so the table alone knows
     where to resume. ``max_batches`` ends the run after that many commits. One Spark job writes the rows of all
     batches, however many there are; publishing them in order then moves no data.
+
+    A batch that turns up after a later one was applied could undo that one. It is not applied: a warning names it,
+    and its rows go to the quarantine's ``out_of_order`` step, to be sent again under a new id.
     """
-    spec, rejects, batch_id = table.spec, quarantine.below(name), F.col("batch_id")
+    spec, rejects, batch_id = table.spec.limited_to(upserts.columns), quarantine.below(name), F.col("batch_id")
     due = F.lit(True)
-    if (applied := table.position(name)) is not None:
-        table.resume(Mark(name, applied))
-        due = batch_id > applied
+    if applied := applied_batches(table, name):
+        table.resume(Mark(name, max(applied)))
+        due = batch_id > max(applied)
+        passed_over = ~due & ~batch_id.isin(list(applied))
+        late = screen_upserts(upserts.where(passed_over), spec), screen_deletes(deletes.where(passed_over), spec)
+        _set_aside(*late, rejects)
     if max_batches is not None:
         valid = screen_upserts(upserts, spec).valid, screen_deletes(deletes, spec).valid
         pending = DataFrame.union(*(rows.select(batch_id) for rows in valid)).where(due).distinct()
@@ -78,6 +88,19 @@ def apply_backlog(
         lambda: rejects.below("delete").write(keys.rejected, by="batch_id", keep_other_groups=True),
     )
     return {
-        batch: table.publish([segment for segment in staged if segment.part == batch], Mark(name, batch))
+        batch: table.publish([segment for segment in staged if segment.part == batch], Mark(name, batch, lasting=True))
         for batch in sorted({segment.part for segment in staged})
     }
+
+
+def _set_aside(rows: Screened, keys: Screened, rejects: Quarantine) -> None:
+    """Quarantine the batches that were passed over. One without a valid row had no commit coming, and is not late."""
+    for kind, screened in (("upsert", rows), ("delete", keys)):
+        is_valid = all_present(screened.required)
+        batches = dict(screened.batch.withColumns(dict(screened.casts)).groupBy("batch_id").agg(F.max(is_valid)).collect())
+        if not all(batches.values()):
+            rejects.below(kind).write(screened.rejected, by="batch_id", keep_other_groups=True)
+        if late := sorted(batch for batch, has_valid_rows in batches.items() if has_valid_rows):
+            aside = rejects.below(f"out_of_order/{kind}")
+            aside.write(screened.batch.where(F.col("batch_id").isin(late)), by="batch_id", keep_other_groups=True)
+            log.warning("batches %s came out of order and were not applied; see %s", late, aside.location)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.functions.values import month_of
-from weekledger.operators.history import rows_with_outcome
+from weekledger.operators.history import label_of_commit, rows_with_outcome
 from weekledger.plans.changes import applied_batches, apply_backlog, run_changes
 from weekledger.plans.ingest import load_batches, sync_with_export
 from weekledger.queries.workspace import DEFAULT_INSTANT, Workspace
@@ -20,13 +20,6 @@ from weekledger.table.writes import delete_batch, upsert_batch
 _COLUMNS = STORE_WEEKS.columns
 
 
-def _label_of_commit(labels: dict[str, object]) -> Column:
-    """What ``labels`` holds for the row's commit time, or null."""
-    if not labels:
-        return F.lit(None)
-    return F.try_element_at(F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values()))), F.col(COMMIT_TIME))
-
-
 def upsert_weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the pending rows as one commit; return the table's rows with what the commit did to each."""
     work = Workspace(spark, data_dir)
@@ -62,7 +55,7 @@ def replay_batches_with_restart(spark: SparkSession, data_dir: str, stop_after:
 
     reopened = KeyedTable(spark, table.location)
     apply_backlog(reopened, *backlog)
-    batch_id = _label_of_commit({commit_time: batch for batch, commit_time in applied_batches(reopened).items()})
+    batch_id = label_of_commit({commit_time: batch for batch, commit_time in applied_batches(reopened).items()})
     return reopened.snapshot().select(*_COLUMNS, batch_id.cast("bigint").alias("batch_id"))
 
 
@@ -70,7 +63,7 @@ def load_into_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all typed batches on top of the stored history and show which rows the load overwrote."""
     work = Workspace(spark, data_dir)
     table, _ = run_together(spark, work.stored_table, work.lay_out_staged)
-    commit_time = load_batches(table, work.locations.typed, work.quarantine)
+    commit_time = load_batches(table, work.locations.typed, work.quarantine).commit_time
     return rows_with_outcome(table.history(), STORE_WEEKS, commit_time).select(*_COLUMNS, "outcome")
 
 
@@ -132,4 +125,5 @@ def concurrent_load_and_change(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: load_batches(KeyedTable(spark, table.location), work.locations.typed, work.quarantine),
         lambda: run_changes(table.location, *pending, work.locations.quarantine, "changes"),
     )
-    return table.snapshot().withColumn("written_by", _label_of_commit({loaded: "load", changed.upsert: "upsert"}))
+    writers = {loaded.commit_time: "load", changed.upsert: "upsert"}
+    return table.snapshot().withColumn("written_by", label_of_commit(writers))

@@ -97,9 +97,11 @@ SELECT file_id, file_name, missing_columns, [header[n] FOR n IN extras] AS extra
             ELSE 'accepted' END AS status
 FROM findings f"""
 
-RELOADED_BATCHES = f"""{_DELIVERIES},
+ACCEPTED_DELIVERIES = f"""{_DELIVERIES},
 acceptable AS (SELECT *, {file_month("file_name")} AS src_month FROM headers WHERE list_count(positions) = 8),
-accepted AS {winners("acceptable WHERE src_month IS NOT NULL", "src_month", "delivered_at DESC, file_id DESC")}
+accepted AS {winners("acceptable WHERE src_month IS NOT NULL", "src_month", "delivered_at DESC, file_id DESC")}"""
+
+RELOADED_BATCHES = f"""{ACCEPTED_DELIVERIES}
 SELECT src_month, {COLUMNS} FROM staged_weeks ANTI JOIN accepted USING (src_month)
 UNION ALL SELECT src_month, {TYPED_COLUMNS} FROM delivered_rows t JOIN accepted USING (file_id)"""
 

@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weekledger.queries import analysis, changes, ingest, pending, reads, streams, upkeep
+from weekledger.queries import analysis, changes, ingest, operations, pending, reads, streams, upkeep
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (ingest, changes, pending, reads, upkeep, streams, analysis)
+        for module in (ingest, changes, pending, reads, upkeep, streams, operations, analysis)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from weekledger.session import no_rows
 from weekledger.sources.paths import own_file_name, with_folder_value
 from weekledger.sources.storage import Folder, literal_path
-from weekledger.spec import text_schema
+from weekledger.spec import text_schema, usable_name
 from weekledger.store_weeks import CSV_HEADER, FILE_MONTH_PATTERN, STORE_WEEKS
 
 CSV_DIALECT = {
@@ -29,6 +29,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _COLUMN_BY_TITLE = {title.lower(): column for column, title in CSV_HEADER.items()}
+# CSV files, plain or compressed. Anything else beside them, such as a ".csv.bak", is no data.
+_CSV_FILE = re.compile(r".*\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?", re.IGNORECASE | re.DOTALL)
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _OWN_COLUMNS = frozenset({"file_name", "src_month", *STORE_WEEKS.columns})
 
 
@@ -46,6 +49,11 @@ class CsvBatch:
         match = re.search(FILE_MONTH_PATTERN, self.name)
         return match.group() if match else None
 
+    @property
+    def missing_titles(self) -> list[str]:
+        names = column_names(self.header)
+        return [title for column, title in CSV_HEADER.items() if column not in names]
+
 
 def _named_rows(scan: DataFrame, names: Iterable[str]) -> DataFrame:
     return with_folder_value(scan, "file_name", otherwise=own_file_name()).toDF("file_name", *names)
@@ -63,7 +71,7 @@ def column_names(header: Sequence[str]) -> list[str]:
     for position, title in enumerate(header, start=1):
         name = unclaimed.pop(title.lower(), None)
         if name is None:
-            name = re.sub(r"\W", "_", title).strip("_") or "column"
+            name = usable_name(title)
             while name.lower() in taken:
                 name = f"{name}_{position}"
             taken.add(name.lower())
@@ -77,9 +85,13 @@ def _describe_batch(folder: Folder, name: str) -> CsvBatch:
         lines = folder.first_lines(part, 2) or lines
         if len(lines) == 2:
             break
-    header = next(csv.reader([lines[0].removeprefix("\ufeff")])) if lines else []
+    return _batch_from(name, f"{folder.uri}/{name}", lines)
+
+
+def _batch_from(name: str, location: str, first_lines: list[str]) -> CsvBatch:
+    header = next(csv.reader([first_lines[0].removeprefix("\ufeff")])) if first_lines else []
     file_name = unquote(name.removeprefix("file_name=")) if name.startswith("file_name=") else name
-    return CsvBatch(file_name, f"{folder.uri}/{name}", tuple(header), has_rows=len(lines) == 2)
+    return CsvBatch(file_name, location, tuple(header), has_rows=len(first_lines) == 2)
 
 
 def list_csv_batches(spark: SparkSession, location: str) -> list[CsvBatch]:
@@ -87,7 +99,7 @@ def list_csv_batches(spark: SparkSession, location: str) -> list[CsvBatch]:
     folder = Folder(spark, location)
     if not folder.exists():
         raise FileNotFoundError(f"no CSV folder at {location}")
-    names = dict.fromkeys(folder.find("{*.csv,*.csv.*,*.CSV,file_name=*}"))
+    names = (name for name in folder.find("*") if name.startswith("file_name=") or _CSV_FILE.fullmatch(name))
     return [_describe_batch(folder, name) for name in names]
 
 
@@ -101,14 +113,13 @@ def read_csv_batches(spark: SparkSession, batches: Sequence[CsvBatch], multiline
     by_header = defaultdict(list)
     for batch in batches:
         if batch.has_rows:
+            if batch.missing_titles:
+                raise ValueError(f"{batch.location} lacks the columns {', '.join(batch.missing_titles)}")
             by_header[batch.header].append(batch.location)
 
     rows = no_rows(spark, text_schema(["file_name", *CSV_HEADER]))
     for header, locations in by_header.items():
         names = column_names(header)
-        missing = [title for column, title in CSV_HEADER.items() if column not in names]
-        if missing:
-            raise ValueError(f"{locations[0]} lacks the columns {', '.join(missing)}")
         # Spark checks the header of every part against the schema, if the titles can serve as one.
         checkable = len({title.lower() for title in header if title}) == len(header)
         reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, recursiveFileLookup=True)
@@ -121,15 +132,28 @@ def read_csv_batches(spark: SparkSession, batches: Sequence[CsvBatch], multiline
     return rows
 
 
-def stream_csv_batches(
-    spark: SparkSession, location: str, multiline: bool = False, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """Watch a folder tree for new batches. A file with another header fails the stream instead of being misread."""
-    reader = spark.readStream.options(**CSV_DIALECT, multiLine=multiline, recursiveFileLookup=True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    scan = reader.csv(literal_path(location), schema=text_schema(CSV_HEADER.values()), enforceSchema=False)
-    return _named_rows(scan, CSV_HEADER)
+def stream_file_paths(spark: SparkSession, location: str, max_batch_bytes: int) -> DataFrame:
+    """Watch a folder tree and give the ``path`` of each new file, without opening it."""
+    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return reader.schema(_FILE_LISTING).load(literal_path(location)).select("path")
+
+
+def describe_files(paths: DataFrame) -> list[CsvBatch]:
+    """The CSV files and parts in one batch of :func:`stream_file_paths`, each with its own header."""
+    by_folder = defaultdict(list)
+    for row in paths.collect():
+        location, _, name = unquote(row.path).rpartition("/")
+        by_folder[location].append(name)
+    batches = []
+    for location, names in sorted(by_folder.items()):
+        folder, parent = Folder(paths.sparkSession, location), location.rpartition("/")[2]
+        in_parts = parent.startswith("file_name=")
+        batches += [
+            _batch_from(parent if in_parts else name, f"{location}/{name}", folder.first_lines(name, 2))
+            for name in sorted(names)
+            if in_parts or _CSV_FILE.fullmatch(name)
+        ]
+    return batches
 
 
 def write_csv_batches(rows: DataFrame, location: str, group_by: Sequence[str] = ()) -> None:

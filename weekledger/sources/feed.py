@@ -9,16 +9,23 @@ from weekledger.functions.casts import integer_from_text
 from weekledger.sources.datasets import SCHEMAS
 from weekledger.sources.storage import literal_path
 
+MAX_BATCH_BYTES = 8 << 30
+# A broker limits a batch by its number of messages, which are reckoned at this size.
+_BYTES_PER_MESSAGE = 256
 
-def stream_feed_files(spark: SparkSession, location: str) -> DataFrame:
+
+def stream_feed_files(spark: SparkSession, location: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Watch a folder tree for Parquet files of messages."""
     reader = spark.readStream.schema(SCHEMAS["feed_messages"]).option("recursiveFileLookup", True)
-    return reader.parquet(literal_path(location))
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(literal_path(location))
 
 
-def stream_feed_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def stream_feed_topic(
+    spark: SparkSession, servers: str, topic: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Read a Kafka topic from its beginning. Spark's Kafka connector has to be on the class path."""
     reader = spark.readStream.options(subscribe=topic, startingOffsets="earliest", includeHeaders=True)
+    reader = reader.option("maxOffsetsPerTrigger", max(1, max_batch_bytes // _BYTES_PER_MESSAGE))
     return messages_from_records(reader.format("kafka").option("kafka.bootstrap.servers", servers).load())
 
 

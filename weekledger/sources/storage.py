@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 _HIDDEN = re.compile(r"(^|/)[._]")
+# File systems on which only one of two writers can create a name.
+_EXCLUSIVE_SCHEMES = ("file", "hdfs", "webhdfs", "swebhdfs", "viewfs", "abfs", "abfss", "ofs")
 
 
 def literal_path(path: str) -> str:
@@ -46,6 +48,11 @@ class Folder:
     def _codecs(self):
         return self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
 
+    @property
+    def settles_races(self) -> bool:
+        """Whether :meth:`write_once` is known to have exactly one winner here."""
+        return self.uri.partition(":")[0] in _EXCLUSIVE_SCHEMES
+
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._path(name))
 

@@ -6,12 +6,17 @@ The folder is named after the file's month, not the row's, so a stray row can ne
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from weekledger.session import no_rows
+from weekledger.operators.screening import name_extras, screen_upserts
+from weekledger.session import no_rows, run_together
 from weekledger.sources.paths import with_folder_value
 from weekledger.sources.storage import literal_path
 from weekledger.spec import TableSpec
@@ -41,3 +46,32 @@ def read_typed_batches(spark: SparkSession, location: str, spec: TableSpec) -> D
     """``src_month`` and the spec's columns from every Parquet file below a folder, however deep it lies."""
     scan = spark.read.schema(spec.schema).option("recursiveFileLookup", True).parquet(literal_path(location))
     return with_folder_value(scan, "src_month").withColumn("src_month", F.nullif("src_month", F.lit("")))
+
+
+def read_batches_as_found(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
+    """The rows of every folder below a location, with the columns that its files really have.
+
+    A folder that lacks one of the spec's required columns is refused. Further columns come under their
+    ``spec.extra_name``, and are null in the rows of folders without them. Folders with equal schemas share a scan.
+    """
+    required = spec.limited_to(())
+    listing = spark.read.schema(required.schema).option("recursiveFileLookup", True).parquet(literal_path(location))
+    folders = defaultdict(list)
+    for path in sorted(map(unquote, listing.inputFiles())):
+        folders[path.rpartition("/")[0]].append(literal_path(path))
+
+    def schema_in(files: list[str]) -> StructType:
+        return spark.read.option("mergeSchema", True).parquet(*files).schema
+
+    by_schema = defaultdict(list)
+    for folder, schema in zip(folders, run_together(spark, *(partial(schema_in, own) for own in folders.values()))):
+        found = {name.lower() for name in schema.fieldNames()}
+        if missing := [name for name in required.columns if name.lower() not in found]:
+            raise ValueError(f"{folder} lacks the columns {', '.join(missing)}")
+        by_schema[schema] += folders[folder]
+
+    scans = [name_extras(spark.read.schema(schema).parquet(*files), spec) for schema, files in by_schema.items()]
+    if len({str(scan.select(*required.columns).dtypes) for scan in scans}) > 1:
+        # Folders that disagree on a type are cast first, since a union would cast by stricter rules, or fail.
+        scans = [scan.withColumns(dict(screen_upserts(scan, required).casts)) for scan in scans]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans or [listing])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType
@@ -17,7 +17,12 @@ DELETE = "D"
 WRITE_ID = "write_id"
 WRITE_PART = "write_part"
 
-_PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+_RESERVED_NAMES = (COMMIT_TIME, OP, WRITE_ID, WRITE_PART)
+
+
+def usable_name(title: str) -> str:
+    """A title as a column name: without the dots and backticks that Spark would parse, or a helper's underscore."""
+    return re.sub(r"[.`]", "_", title).lstrip("_") or "column"
 
 
 def schema_of(**types: DataType) -> StructType:
@@ -35,19 +40,21 @@ class TableSpec:
 
     A row is identified by its ``record_key`` within its ``partition``, so one record filed under two
     partitions is two rows. When a batch repeats a key, the row with the greatest ``ordering`` values wins;
-    the remaining columns break ties, which makes the winner independent of row order.
+    the remaining columns break ties, which makes the winner independent of row order. ``extras`` are columns
+    that the table gained from its sources, and that a batch may lack.
     """
 
     schema: StructType
     record_key: tuple[str, ...]
     partition: str
     ordering: tuple[str, ...] = ()
+    extras: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         for name in self.columns:
-            if not _PLAIN_NAME.fullmatch(name) or name.lower() in (COMMIT_TIME, OP, WRITE_ID, WRITE_PART):
+            if name != usable_name(name) or name.lower() in _RESERVED_NAMES:
                 raise ValueError(f"{name!r} cannot be used as a column name")
-        unknown = [name for name in (*self.key, *self.ordering) if name not in self.columns]
+        unknown = [name for name in (*self.key, *self.ordering, *self.extras) if name not in self.columns]
         if unknown:
             raise ValueError(f"not in the schema: {', '.join(unknown)}")
         if not self.record_key or self.partition in self.record_key:
@@ -81,14 +88,19 @@ class TableSpec:
     @property
     def precedence(self) -> list[str]:
         """The columns that rank rows of one key, most significant first."""
-        return [*self.version_columns, *(name for name in self.values if name not in self.ordering)]
+        return [*self.version_columns, *(name for name in self.values if name not in self.optional), *sorted(self.extras)]
+
+    @property
+    def optional(self) -> list[str]:
+        """The columns that are null in rows from a source that lacks them."""
+        return [*self.version_columns, *self.extras]
 
     @property
     def history_schema(self) -> StructType:
         """The table's columns, the commit that wrote the row, and whether it was an upsert or a delete."""
         return schema_of(**self.types, **{COMMIT_TIME: StringType(), OP: StringType()})
 
-    def with_columns(self, **types: DataType) -> TableSpec:
+    def with_columns(self, /, **types: DataType) -> TableSpec:
         """This spec with columns added at the end, or retyped in place."""
         return replace(self, schema=schema_of(**{**self.types, **types}))
 
@@ -96,9 +108,35 @@ class TableSpec:
         """This spec with further columns that say which of two rows of a key is the newer one."""
         return replace(self.with_columns(**types), ordering=tuple(dict.fromkeys([*self.ordering, *types])))
 
+    def with_extras(self, types: Mapping[str, DataType]) -> TableSpec:
+        """This spec with those of the given columns that it lacks added as extras, in the order of their names."""
+        added = {name: types[name] for name in sorted(types) if name not in self.columns}
+        return replace(self.with_columns(**added), extras=(*self.extras, *added))
+
+    def extra_name(self, title: str) -> str:
+        """The name in lower case under which a source's further column is kept, clear of the table's own columns."""
+        name = usable_name(title.lower())
+        own = {column.lower() for column in self.columns if column not in self.extras}
+        return f"extra_{name}" if name in own or name in _RESERVED_NAMES else name
+
+    def limited_to(self, present: Iterable[str]) -> TableSpec:
+        """This spec without the optional columns that are not among the given names."""
+        absent = {name.lower() for name in self.optional} - {name.lower() for name in present}
+
+        def kept(names: Iterable[str]) -> tuple[str, ...]:
+            return tuple(name for name in names if name.lower() not in absent)
+
+        schema = StructType([self.schema[name] for name in kept(self.columns)])
+        return replace(self, schema=schema, ordering=kept(self.ordering), extras=kept(self.extras))
+
+    @property
+    def content(self) -> TableSpec:
+        """This spec without its version columns, which say where a row came from and not what it holds."""
+        return self.limited_to(self.extras)
+
     def extends(self, other: TableSpec) -> bool:
         """Whether this spec has the key and all the columns of another, so that it can read that one's rows."""
-        return self.key == other.key and self.schema.fields[: len(other.schema)] == other.schema.fields
+        return self.key == other.key and all(field in self.schema.fields for field in other.schema)
 
     def to_dict(self) -> dict:
         return {
@@ -106,9 +144,10 @@ class TableSpec:
             "record_key": self.record_key,
             "partition": self.partition,
             "ordering": self.ordering,
+            "extras": self.extras,
         }
 
     @classmethod
     def from_dict(cls, stored: dict) -> TableSpec:
-        schema = StructType.fromJson(stored["schema"])
-        return cls(schema, tuple(stored["record_key"]), stored["partition"], tuple(stored["ordering"]))
+        schema, extras = StructType.fromJson(stored["schema"]), tuple(stored.get("extras", ()))
+        return cls(schema, tuple(stored["record_key"]), stored["partition"], tuple(stored["ordering"]), extras)

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
 
+from weekledger.functions.instants import BEFORE_ALL_COMMITS
 from weekledger.functions.values import month_of
-from weekledger.operators.conversion import keyless_rows, type_rows_keeping_keyless
+from weekledger.operators.conversion import rejects_among, type_rows_keeping_keyless
 from weekledger.operators.feed import decode_messages, is_ok
 from weekledger.operators.history import newest_versions
 from weekledger.operators.keyed import as_upserts
+from weekledger.operators.screening import name_extras, screen_upserts
 from weekledger.session import cached, run_together
+from weekledger.sources.csv_batches import describe_files, read_csv_batches, stream_file_paths
 from weekledger.sources.quarantine import Quarantine
 from weekledger.sources.storage import literal_path
 from weekledger.spec import COMMIT_TIME, OP, TableSpec, schema_of
 from weekledger.store_weeks import STORE_WEEKS
 from weekledger.streaming.runner import StreamOptions, start_stream
-from weekledger.streaming.sinks import append_unseen, commit_batch, newer_than_stored
+from weekledger.streaming.sinks import append_unseen, commit_newer
 from weekledger.table.keyed_table import KeyedTable
 from weekledger.table.manifest import MANIFESTS, Mark
-from weekledger.table.writes import commit_with_rejects
+from weekledger.table.writes import quarantine_of_write
+
+log = logging.getLogger(__name__)
 
 SOURCE_COMMIT_TIME = "source_commit_time"
 
@@ -63,10 +70,11 @@ def land_feed(
 
     def land(batch: DataFrame, mark: Mark) -> None:
         with cached(batch):
+            good = batch.where(is_ok()).withColumnRenamed(OP, "message_op")
             run_together(
                 batch.sparkSession,
-                lambda: append_unseen(landing, batch.where(is_ok()).withColumnRenamed(OP, "message_op"), mark),
-                lambda: append_unseen(quarantine, _bad_messages(batch), mark),
+                lambda: append_unseen(landing, good, mark, rising="sent_at"),
+                lambda: append_unseen(quarantine, _bad_messages(batch), mark, rising="sent_at"),
             )
 
     return start_stream(_decode_for_caching(messages), land, options)
@@ -83,30 +91,41 @@ def apply_feed(
     table.add_version_columns(sent_at=TimestampNTZType(), message_id=LongType())
 
     def apply(batch: DataFrame, mark: Mark) -> None:
+        rejects = quarantine_of_write(quarantine, mark)
         with cached(batch):
-            changes = newer_than_stored(batch.where(is_ok()), table)
-            commit_with_rejects(table, changes, _bad_messages(batch), quarantine, mark)
+            commit_newer(table, batch.where(is_ok()), mark, lambda: rejects.write(_bad_messages(batch)))
 
     return start_stream(_decode_for_caching(messages), apply, options)
 
 
 def load_arrivals(
-    text_rows: DataFrame, table: KeyedTable, quarantine: Quarantine, options: StreamOptions
+    csv_location: str, table: KeyedTable, quarantine: Quarantine, options: StreamOptions, multiline: bool = False
 ) -> StreamingQuery:
-    """Type and upsert a stream of CSV rows into a table of store weeks, one commit per batch.
+    """Watch a folder tree, and type and upsert its new CSV files into a table of store weeks, one commit per batch.
 
-    The table gains the column ``file_name``, and the row from the file with the greatest name wins, so a month that
-    is delivered late cannot undo a later one.
+    Each file is read by its own header, and the table gains its further columns. A file that lacks a column is not
+    loaded but named in a warning and in the batch's quarantine, under ``files``. The table also gains the column
+    ``file_name``, and the row from the file with the greatest name wins, so a month that is delivered late cannot undo
+    a later one.
     """
+    spark = table.spark
     table.add_version_columns(file_name=StringType())
 
-    def load(batch: DataFrame, mark: Mark) -> None:
-        with cached(batch):
-            rows = as_upserts(batch.where("keyless IS NULL"), STORE_WEEKS, keep=["file_name"])
-            rejected = keyless_rows(batch.where("keyless IS NOT NULL").select("keyless.*"))
-            commit_with_rejects(table, newer_than_stored(rows, table), rejected, quarantine, mark)
+    def load(paths: DataFrame, mark: Mark) -> None:
+        files, rejects = describe_files(paths), quarantine_of_write(quarantine, mark)
+        if refused := [(each.location, each.missing_titles) for each in files if each.has_rows and each.missing_titles]:
+            log.warning("not loading files that lack columns: %s", refused)
+            rejects.below("files").write(spark.createDataFrame(refused, "path string, missing_columns array<string>"))
+        text_rows = read_csv_batches(spark, [each for each in files if not each.missing_titles], multiline)
+        text_rows = name_extras(text_rows, table.spec, keep=["file_name"])
+        known = table.spec.columns
+        table.add_extra_columns({name: StringType() for name in text_rows.columns if name not in known})
+        with cached(type_rows_keeping_keyless(text_rows)) as typed:
+            spec = table.spec.limited_to(text_rows.columns)
+            rows = as_upserts(screen_upserts(typed, spec).valid, spec)
+            commit_newer(table, rows, mark, lambda: rejects.write(rejects_among(typed)))
 
-    return start_stream(type_rows_keeping_keyless(text_rows), load, options)
+    return start_stream(stream_file_paths(spark, csv_location, options.max_batch_bytes), load, options)
 
 
 def _remember_source_commits(replica: KeyedTable) -> None:
@@ -119,11 +138,8 @@ def replicate(history: DataFrame, replica: KeyedTable, options: StreamOptions) -
     The replica gains the column ``source_commit_time``.
     """
     _remember_source_commits(replica)
-
-    def apply(batch: DataFrame, mark: Mark) -> None:
-        commit_batch(replica, newer_than_stored(batch, replica), mark)
-
-    return start_stream(history.withColumnRenamed(COMMIT_TIME, SOURCE_COMMIT_TIME), apply, options)
+    changes = history.withColumnRenamed(COMMIT_TIME, SOURCE_COMMIT_TIME)
+    return start_stream(changes, lambda batch, mark: commit_newer(replica, batch, mark), options)
 
 
 def follow_table(source: KeyedTable, replica: KeyedTable, options: StreamOptions) -> StreamingQuery:
@@ -131,14 +147,18 @@ def follow_table(source: KeyedTable, replica: KeyedTable, options: StreamOptions
 
     Each new manifest of the source triggers a batch that copies the net changes since the replica's last one, so
     only the folders of those commits are read. A replica that retention has left behind fails with
-    ``HistoryExpired`` instead of missing deletes.
+    ``HistoryExpired``, before anything is written, instead of missing deletes. The replica gains the source's extras.
     """
+    source.check_readable(replica.position(SOURCE_COMMIT_TIME))
     _remember_source_commits(replica)
 
     def catch_up(*_batch) -> None:
         since, until = replica.position(SOURCE_COMMIT_TIME), source.last_commit()
-        changes = newest_versions(source.history(since, until), source.spec)
-        replica.commit(changes.withColumn(SOURCE_COMMIT_TIME, F.col(COMMIT_TIME)), Mark(SOURCE_COMMIT_TIME, until))
+        if until != (since or BEFORE_ALL_COMMITS):
+            spec = source.spec
+            changes = newest_versions(source.history(since, until), spec)
+            replica.add_extra_columns({name: spec.types[name] for name in spec.extras})
+            replica.commit(changes.withColumn(SOURCE_COMMIT_TIME, F.col(COMMIT_TIME)), Mark(SOURCE_COMMIT_TIME, until))
 
     manifests = source.spark.readStream.text(literal_path(f"{source.location}/{MANIFESTS}"))
     return start_stream(manifests, catch_up, options)

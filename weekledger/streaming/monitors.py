@@ -17,6 +17,7 @@ from weekledger.functions.vectors import vector_sum
 from weekledger.operators.feed import decode_messages, is_ok
 from weekledger.operators.history import is_upsert
 from weekledger.operators.keyed import as_upserts, in_partitions_of, rows_per_partition
+from weekledger.operators.skew import join_spread
 from weekledger.session import cached, materialize
 from weekledger.spec import DELETE, OP, UPSERT, TableSpec, schema_of
 from weekledger.store_weeks import STORE_WEEKS
@@ -189,7 +190,8 @@ def large_revisions(messages: DataFrame, stored_sales: DataFrame, tolerance: flo
         .when(new.isNull(), "blanked")
         .when(F.abs(new - stored) > tolerance * F.abs(stored), "moved")
     )
-    compared = messages.join(stored_sales, STORE_WEEKS.key).withColumns({"reason": reason, "new_sales_amount": new})
+    paired = join_spread(messages, stored_sales, STORE_WEEKS.key, spread_by="message_id")
+    compared = paired.withColumns({"reason": reason, "new_sales_amount": new})
     return compared.where(F.col("reason").isNotNull()).select(*REVISION_ALERTS.columns)
 
 
@@ -211,6 +213,6 @@ def alert_on_revisions(
         with cached(batch):
             found = large_revisions(batch, in_partitions_of(baseline, batch, STORE_WEEKS), tolerance)
             with cached(found):
-                append_unseen(alerts, found, mark)
+                append_unseen(alerts, found, mark, rising="message_id")
 
     return start_stream(_sales_messages(messages), raise_alerts, options)

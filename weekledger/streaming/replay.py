@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weekledger.session import new_workspace
-from weekledger.sources.csv_batches import stream_csv_batches, write_csv_batches
+from weekledger.sources.csv_batches import write_csv_batches
+from weekledger.sources.feed import MAX_BATCH_BYTES
 from weekledger.sources.storage import Folder
 from weekledger.streaming.runner import StreamOptions
 
@@ -24,28 +25,47 @@ def _in_waves(rows: DataFrame, arrival: Column, ends: Sequence) -> DataFrame:
     return rows.withColumn("wave", sum(passed, F.lit(0)))
 
 
-def _deliver(folder: Folder, inbox: DataFrame, job: StreamJob, waves: int) -> None:
+def _deliver(folder: Folder, inbox: DataFrame | str, job: Callable[..., StreamingQuery], waves: Iterable[int]) -> None:
     """Move one wave at a time into the inbox; the job resumes from its checkpoint, catches up and stops."""
-    for wave in range(waves):
+    for wave in waves:
         if folder.exists(f"waiting/wave={wave}"):
             folder.move(f"waiting/wave={wave}", f"inbox/{wave}")
         job(inbox, StreamOptions(f"{folder.uri}/checkpoint")).awaitTermination()
 
 
-def replay_rows(rows: DataFrame, arrival: Column, job: StreamJob, waves: int = WAVES) -> None:
-    """Run a job over all rows, as a stream of Parquet files that come in the order of the number ``arrival``."""
+def _wave_ends(rows: DataFrame, arrival: Column, waves: int) -> list:
+    shares = [number / waves for number in range(1, waves + 1)]
+    return rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+
+
+def _line_up(rows: DataFrame, arrival: Column, ends: Sequence) -> tuple[Folder, DataFrame]:
+    """Write the waves to a new folder; return that and the stream over its inbox."""
     spark = rows.sparkSession
     folder = Folder(spark, new_workspace(spark, "replay"))
     folder.create("inbox")
-    shares = [number / waves for number in range(1, waves + 1)]
-    ends = rows.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     _in_waves(rows, arrival, ends).write.partitionBy("wave").parquet(f"{folder.uri}/waiting")
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    _deliver(folder, reader.parquet(f"{folder.uri}/inbox"), job, waves)
+    reader = spark.readStream.schema(rows.schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    return folder, reader.parquet(f"{folder.uri}/inbox")
+
+
+def replay_rows(rows: DataFrame, arrival: Column, job: StreamJob, waves: int = WAVES) -> None:
+    """Run a job over all rows, as a stream of Parquet files that come in the order of the number ``arrival``."""
+    _deliver(*_line_up(rows, arrival, _wave_ends(rows, arrival, waves)), job, range(waves))
+
+
+def replay_with_pauses(rows: DataFrame, arrival: Column, job: StreamJob, pauses: Collection[int]) -> Iterator[int]:
+    """Like :func:`replay_rows`, but yield each of ``pauses`` once exactly the rows that arrive up to it are through."""
+    ends = [*sorted({*pauses, *_wave_ends(rows, arrival, 2)[:1]}), None]
+    folder, inbox = _line_up(rows, arrival, ends)
+    for wave, end in enumerate(ends):
+        if end is None or folder.exists(f"waiting/wave={wave}"):
+            _deliver(folder, inbox, job, [wave])
+        if end in pauses:
+            yield end
 
 
-def replay_csv(text_rows: DataFrame, job: StreamJob, waves: int = WAVES) -> None:
-    """Run a job over all text rows, as a stream of CSV batches that come in the order of their names."""
+def replay_csv(text_rows: DataFrame, job: Callable[[str, StreamOptions], StreamingQuery], waves: int = WAVES) -> None:
+    """Have a job watch a folder that gets all text rows, as CSV batches that come in the order of their names."""
     spark = text_rows.sparkSession
     folder = Folder(spark, new_workspace(spark, "replay"))
     folder.create("inbox")
@@ -53,4 +73,4 @@ def replay_csv(text_rows: DataFrame, job: StreamJob, waves: int = WAVES) -> None
     files = text_rows.select(name).distinct().withColumn("wave", F.ntile(waves).over(Window.orderBy(name)))
     ends = sorted(last_name for _, last_name in files.groupBy("wave").agg(F.max(name)).collect())
     write_csv_batches(_in_waves(text_rows, name, ends), f"{folder.uri}/waiting", group_by=["wave"])
-    _deliver(folder, stream_csv_batches(spark, f"{folder.uri}/inbox", multiline=True), job, waves)
+    _deliver(folder, f"{folder.uri}/inbox", job, range(waves))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weekledger.session import unique_name
+from weekledger.sources.feed import MAX_BATCH_BYTES
 from weekledger.sources.storage import Folder
 from weekledger.table.manifest import Mark
 
@@ -32,10 +33,12 @@ class StreamOptions:
     """Where a stream keeps its checkpoint, and how it is triggered.
 
     With an ``interval`` such as '1 minute' it runs until stopped. Without one it ends when it has caught up.
+    A batch takes about ``max_batch_bytes`` of its source at most; the rest waits for the next batch.
     """
 
     checkpoint: str
     interval: str | None = None
+    max_batch_bytes: int = MAX_BATCH_BYTES
 
 
 @contextmanager

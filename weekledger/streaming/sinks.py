@@ -6,12 +6,17 @@ out of date, however late they come. Each batch is reduced to one row per key be
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from weekledger.functions.instants import epoch_microseconds
 from weekledger.operators.keyed import MAX_BROADCAST_KEYS, as_upserts, greatest_per_key
+from weekledger.session import run_together
 from weekledger.table.keyed_table import KeyedTable
-from weekledger.table.manifest import Mark
+from weekledger.table.manifest import Mark, Segment
 
 
 def commit_batch(table: KeyedTable, changes: DataFrame, mark: Mark) -> None:
@@ -23,30 +28,55 @@ def commit_batch(table: KeyedTable, changes: DataFrame, mark: Mark) -> None:
     table.publish(table.stage(changes), mark)
 
 
-def _stored_rivals(batch: DataFrame, table: KeyedTable, rising: str) -> DataFrame:
-    """The stored rows that may share a key with the batch, and are not below all of it in the column ``rising``.
+class _Extent:
+    """A batch's lowest and highest value, per partition, of a column that rises as the stream goes on.
 
-    The batch's partitions and its lowest value reach the scan, so the cost follows how late the batch is, not how
-    large the table is. The keys of a small batch are broadcast, so that only rows with those keys go on.
+    The highest is stored with the folders that the batch writes. Later batches open only the folders that reach their
+    lowest, so their cost follows how late they are in each partition, and not how large the table is.
     """
-    spec = table.spec
-    extent = F.collect_set(spec.partition), F.min(rising).cast("string"), F.count("*")
-    partitions, lowest, row_count = batch.agg(*extent).first()
-    recent = table.history(partitions=partitions).where(F.col(rising) >= F.lit(lowest).cast(spec.types[rising]))
-    if row_count > MAX_BROADCAST_KEYS:
-        return recent
-    return recent.join(F.broadcast(batch.select(*spec.key)), spec.key, "left_semi")
-
 
-def append_unseen(table: KeyedTable, rows: DataFrame, mark: Mark) -> None:
-    """Commit one copy of each row whose key the table lacks. ``rows`` is read several times and should be cached."""
-    spec = table.spec
-    seen = _stored_rivals(rows, table, spec.record_key[0])
-    commit_batch(table, as_upserts(rows.dropDuplicates(spec.key).join(seen, spec.key, "left_anti"), spec), mark)
+    def __init__(self, batch: DataFrame, table: KeyedTable, rising: str) -> None:
+        self._batch, self._table, self._rising = batch, table, rising
+        value = epoch_microseconds(rising) if table.spec.types[rising] == TimestampNTZType() else F.col(rising)
+        lowest = F.when(F.bool_and(value.isNotNull()), F.min(value))
+        found = batch.groupBy(table.spec.partition).agg(lowest, F.max(value), F.count("*")).collect()
+        self._lowest = {str(partition): low for partition, low, _, _ in found}
+        self._highest = {str(partition): high for partition, _, high, _ in found}
+        self._row_count = sum(count for *_, count in found)
+
+    def _concerns(self, segment: Segment) -> bool:
+        if segment.partition not in self._lowest:
+            return False
+        lowest = self._lowest[segment.partition]
+        return lowest is None or segment.may_reach(self._rising, lowest)
+
+    def stored_rivals(self) -> DataFrame:
+        """At least the stored rows that share a key with the batch and are not below it. Few keys are broadcast."""
+        manifest = self._table.manifest()
+        rivals = self._table.scan(list(filter(self._concerns, (*manifest.segments, *manifest.superseded))))
+        if self._row_count > MAX_BROADCAST_KEYS:
+            return rivals
+        return rivals.join(F.broadcast(self._batch.select(*manifest.spec.key)), manifest.spec.key, "left_semi")
+
+    def commit(self, changes: DataFrame, mark: Mark, *side_writes: Callable[[], object]) -> None:
+        """Commit some of the batch's rows, once ``side_writes``, which run meanwhile, have succeeded too."""
+        table = self._table
+        staged, *_ = run_together(table.spark, lambda: table.stage(changes), *side_writes)
+        table.publish([segment.under({self._rising: self._highest[segment.partition]}) for segment in staged], mark)
+
+
+def append_unseen(table: KeyedTable, rows: DataFrame, mark: Mark, rising: str) -> None:
+    """Commit one copy of each row whose key the table lacks. Copies must agree in the column ``rising``.
+
+    ``rows`` is read several times and should be cached.
+    """
+    spec, extent = table.spec, _Extent(rows, table, rising)
+    unseen = rows.dropDuplicates(spec.key).join(extent.stored_rivals(), spec.key, "left_anti")
+    extent.commit(as_upserts(unseen, spec), mark)
 
 
-def newer_than_stored(changes: DataFrame, table: KeyedTable) -> DataFrame:
-    """The winner of each key, unless the table has seen a row or a delete that ranks at least as high.
+def commit_newer(table: KeyedTable, changes: DataFrame, mark: Mark, *side_writes: Callable[[], object]) -> None:
+    """Commit the winner of each key, unless the table has seen a row or a delete that ranks at least as high.
 
     Rows are ranked by those of the table's version columns that ``changes`` has, so a row from another source never
     stands in the way. ``changes`` is read several times and should be cached if it is costly.
@@ -56,9 +86,9 @@ def newer_than_stored(changes: DataFrame, table: KeyedTable) -> DataFrame:
     if ranked_by[0] not in spec.version_columns:
         raise ValueError(f"the changes have none of the version columns of the table at {table.location}")
 
-    rank = F.struct(*ranked_by)
+    rank, extent = F.struct(*ranked_by), _Extent(changes, table, ranked_by[0])
     stored_key = [F.col(name).alias(f"_stored_{name}") for name in spec.key]
-    stored = _stored_rivals(changes, table, ranked_by[0]).select(*stored_key, rank.alias("_stored_rank"))
+    stored = extent.stored_rivals().select(*stored_key, rank.alias("_stored_rank"))
     same_key = [F.col(name) == F.col(f"_stored_{name}") for name in spec.key]
     winners = greatest_per_key(changes, spec.key, ranked_by)
-    return winners.join(stored, [*same_key, F.col("_stored_rank") >= rank], "left_anti")
+    extent.commit(winners.join(stored, [*same_key, F.col("_stored_rank") >= rank], "left_anti"), mark, *side_writes)

@@ -114,27 +114,49 @@ def _define_files(spark: SparkSession, name: str, spec: TableSpec, data_location
         spark.sql(f"ALTER TABLE {files} ADD COLUMNS ({_declared(added)})")
 
 
-def _add_folders(spark: SparkSession, manifest: Manifest) -> None:
-    files, column = f"{manifest.catalog_name}_files", manifest.spec.partition
-    live = {(segment.write_id, str(segment.part), segment.partition) for segment in manifest.segments}
-    additions = [
-        f"PARTITION ({WRITE_ID} = '{write_id}', {WRITE_PART} = '{part}', `{column}` = '{partition}')"
-        for write_id, part, partition in sorted(live - registered_partitions(spark, files))
+def _live_folders(manifest: Manifest) -> set[tuple[str, ...]]:
+    return {segment.folder for segment in manifest.segments}
+
+
+def _partition_clauses(folders: Iterable[tuple[str, ...]], spec: TableSpec) -> list[str]:
+    return [
+        f"PARTITION ({WRITE_ID} = '{write_id}', {WRITE_PART} = '{part}', `{spec.partition}` = '{partition}')"
+        for write_id, part, partition in sorted(folders)
     ]
-    if additions:
+
+
+def _add_folders(spark: SparkSession, manifest: Manifest) -> None:
+    files = f"{manifest.catalog_name}_files"
+    if additions := _partition_clauses(_live_folders(manifest) - registered_partitions(spark, files), manifest.spec):
         spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(additions)}")
 
 
+def drop_folders(spark: SparkSession, manifest: Manifest, registered: set[tuple[str, ...]]) -> None:
+    """Take those of the registered folders out of the catalog that the manifest does not name."""
+    if removals := _partition_clauses(registered - _live_folders(manifest), manifest.spec):
+        spark.sql(f"ALTER TABLE {manifest.catalog_name}_files DROP IF EXISTS {', '.join(removals)}")
+
+
 def _layers_sql(manifest: Manifest) -> str:
-    """All change rows, each with the ``_layer`` of its folder. The conditions are on folder names only."""
+    """All change rows, each with the ``_layer`` of its folder.
+
+    The conditions are on folder names only. A metastore can evaluate the plain ones; the last names the exact folders.
+    """
     spec = manifest.spec
 
+    def one_of(values: Iterable[str]) -> str:
+        return ", ".join(dict.fromkeys(values)) or "NULL"
+
     def rows_of(segments: Sequence[Segment], commit_time: str, layer: str) -> str:
-        folders = ", ".join(f"'{each.write_id}/{each.part}/{each.partition}'" for each in segments) or "NULL"
+        writes = one_of(sql_text(each.write_id) for each in segments)
+        partition_type = spec.types[spec.partition].simpleString()
+        partitions = one_of(f"CAST('{each.partition}' AS {partition_type})" for each in segments)
+        folders = one_of(f"'{each.write_id}/{each.part}/{each.partition}'" for each in segments)
         return f"""
             SELECT {_listed(spec.columns)}, {commit_time} AS {COMMIT_TIME}, {OP}, '{layer}' AS _layer
             FROM {manifest.catalog_name}_files
-            WHERE concat({WRITE_ID}, '/', {WRITE_PART}, '/', `{spec.partition}`) IN ({folders})"""
+            WHERE {WRITE_ID} IN ({writes}) AND `{spec.partition}` IN ({partitions})
+              AND concat({WRITE_ID}, '/', {WRITE_PART}, '/', `{spec.partition}`) IN ({folders})"""
 
     branches = []
     for layer, segments in Layers.of(manifest.segments)._asdict().items():

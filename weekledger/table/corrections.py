@@ -30,9 +30,9 @@ from weekledger.table.writes import quarantine_of_write
 
 
 class Correction(NamedTuple):
-    """A finished commit, and a stored account of what it did."""
+    """A finished commit, or None if nothing needed changing, and a stored account of what it did."""
 
-    commit_time: str
+    commit_time: str | None
     report: DataFrame
 
 
@@ -44,7 +44,7 @@ def _store_plan(plan: DataFrame, rejected: DataFrame, quarantine: Quarantine) ->
 
 def upsert_table_wide(table: KeyedTable, batch: DataFrame, quarantine: Quarantine) -> Correction:
     """Upsert by record key alone: a record sent with another partition moves there instead of doubling."""
-    spec, seen = table.spec, table.last_commit()
+    spec, seen = table.spec.limited_to(batch.columns), table.last_commit()
     screened = screen_upserts(batch, spec)
     plan = plan_table_wide_upsert(screened.valid, table.history(up_to=seen), spec)
     winners = _store_plan(plan, screened.rejected, quarantine)
@@ -59,7 +59,7 @@ def delete_table_wide(table: KeyedTable, keys: DataFrame, quarantine: Quarantine
     screened = screen_deletes(keys, spec, table_wide=True)
     plan = plan_table_wide_delete(screened.valid, table.history(up_to=seen), spec)
     doomed = _store_plan(plan, screened.rejected, quarantine)
-    return Correction(table.commit(as_deletes(doomed, spec), based_on=seen), doomed)
+    return Correction(table.commit(as_deletes(doomed, spec.content), based_on=seen), doomed)
 
 
 def refile(table: KeyedTable, right_partition: Column) -> Correction:
@@ -74,19 +74,19 @@ def refile(table: KeyedTable, right_partition: Column) -> Correction:
 def sync_to(table: KeyedTable, wanted: DataFrame) -> Correction:
     """Make the partitions that ``wanted`` has rows for equal to it. Rows that already agree keep their stamps.
 
-    ``wanted`` holds typed rows with whole keys, which may repeat. The report has ``old``, ``new`` and
-    ``difference`` for each key that was changed.
+    ``wanted`` holds typed rows with whole keys, which may repeat. Version columns, and extras that ``wanted`` lacks,
+    are not compared. The report has ``old``, ``new`` and ``difference`` for each key that was changed.
     """
-    spec, seen = table.spec, table.last_commit()
+    spec, seen = table.spec.content.limited_to(wanted.columns), table.last_commit()
     wanted = screen_upserts(wanted, spec).valid.select(*spec.columns)
     pairs = side_by_side(in_partitions_of(table.snapshot(seen), wanted, spec), precombine(wanted, spec), spec)
     differences = materialize(pairs.where("difference != 'equal'"), "plan")
     return Correction(table.commit(changes_from_differences(differences, spec), based_on=seen), differences)
 
 
-def restore(table: KeyedTable, instant: str) -> str:
-    """Bring back the state at an instant with one new commit. The commits that it undoes stay readable."""
-    spec, seen = table.spec, table.last_commit()
+def restore(table: KeyedTable, instant: str) -> str | None:
+    """Bring back the state at an instant with one new commit, if it differs. The commits it undoes stay readable."""
+    spec, seen = table.spec.content, table.last_commit()
     instant = min(checked_instant(instant), seen)
     history = table.history(up_to=seen, partitions=table.partitions_changed(instant, seen))
     differences = compare_instants(history, spec, old=seen, new=instant)

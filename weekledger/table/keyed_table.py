@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -91,6 +91,10 @@ class KeyedTable:
     def scan(self, segments: Sequence[Segment]) -> DataFrame:
         return scan_segments(self.spark, self._folder, self.spec, segments)
 
+    def check_readable(self, instant: str | None) -> None:
+        """Raise ``HistoryExpired`` if the changes since an instant can no longer be read."""
+        self._readable(instant, None, ())
+
     def _readable(self, after: str | None, up_to: str | None, partitions: Iterable | None) -> list[Segment]:
         check_range(after, up_to)
         manifest = self.manifest()
@@ -117,12 +121,12 @@ class KeyedTable:
             parts.append(rows_of(layers.bottom).join(rows_of(layers.top), spec.key, "left_anti"))
         return reduce(DataFrame.unionByName, parts).where(is_upsert()).drop(OP)
 
-    def commit(self, changes: DataFrame, mark: Mark | None = None, based_on: str | None = None) -> str:
+    def commit(self, changes: DataFrame, mark: Mark | None = None, based_on: str | None = None) -> str | None:
         """Apply change rows, at most one for each key, all or nothing, and return the commit time.
 
         If ``mark`` was reached before, nothing is written and the time of that earlier commit is returned.
         Changes that were worked out from the table's content name the commit they saw as ``based_on``, and are
-        refused if another commit has come since.
+        refused if another commit has come since. Without rows and without a mark there is no commit and no time.
         """
         return self.resume(mark) or self.publish(self.stage(changes), mark, based_on)
 
@@ -139,12 +143,21 @@ class KeyedTable:
         kind: Kind = Kind.COMMIT,
         part: Column | None = None,
         max_rows_per_file: int | None = None,
+        extras: Mapping[str, DataType] | None = None,
     ) -> list[Segment]:
         """Write change rows without making them visible. ``part`` lets one job prepare several commits."""
-        return write_segments(changes, self._folder, self.spec, kind, part, max_rows_per_file)
+        return write_segments(changes, self._folder, self.spec.with_extras(extras or {}), kind, part, max_rows_per_file)
 
-    def publish(self, staged: Sequence[Segment], mark: Mark | None = None, based_on: str | None = None) -> str:
-        """Make staged rows visible as one commit, stamped later than every commit before it."""
+    def publish(
+        self,
+        staged: Sequence[Segment],
+        mark: Mark | None = None,
+        based_on: str | None = None,
+        extras: Mapping[str, DataType] | None = None,
+    ) -> str | None:
+        """Make staged rows, and the ``extras`` they were staged with, visible as one commit that is later than all."""
+        if not (staged or mark):
+            return None
 
         def add_commit(manifest: Manifest) -> Manifest:
             if manifest.commit_reaching(mark):
@@ -154,6 +167,7 @@ class KeyedTable:
             stamp = next_commit_time(manifest.last_commit)
             return replace(
                 manifest,
+                spec=self._widened(manifest.spec, extras or {}),
                 segments=(*manifest.segments, *(segment.spanning(stamp, stamp) for segment in staged)),
                 commits=(*manifest.commits, Commit(stamp, *(mark or ()))),
                 last_commit=stamp,
@@ -180,10 +194,22 @@ class KeyedTable:
             spec = manifest.spec.ordered_by(**types)
             if not spec.extends(manifest.spec):
                 raise ValueError(f"the table at {self.location} has other types for {', '.join(types)}")
-            return replace(manifest, spec=spec)
+            added = {name: None for name in types if name not in manifest.spec.columns}
+            return replace(manifest, spec=spec, segments=tuple(segment.under(added) for segment in manifest.segments))
 
         self.update_manifest(extended)
 
+    def add_extra_columns(self, types: Mapping[str, DataType]) -> None:
+        """Add, unless they exist, columns that are null in stored rows and in later batches that lack them."""
+        if types:
+            self.update_manifest(lambda manifest: replace(manifest, spec=self._widened(manifest.spec, types)))
+
+    def _widened(self, spec: TableSpec, extras: Mapping[str, DataType]) -> TableSpec:
+        wider = spec.with_extras(extras)
+        if clashing := [name for name in extras if wider.types[name] != extras[name]]:
+            raise ValueError(f"the table at {self.location} has other types for {', '.join(clashing)}")
+        return wider
+
     def register(self, name: str) -> None:
         """Make the table readable in SQL under a name; see :mod:`weekledger.table.catalog`.
 
@@ -198,6 +224,15 @@ class KeyedTable:
         catalog.check_name_is_free(self.spark, name, f"{self.location}/{DATA}")
         self.update_manifest(named)
 
+    def prune_catalog(self) -> None:
+        """Have the catalog forget the folders that were folded away. Their files stay."""
+        if name := self.manifest().catalog_name:
+            # A folder is registered only once it is published, so one that a later manifest lacks is gone for good.
+            registered = catalog.registered_partitions(self.spark, f"{name}_files")
+            manifest = self.manifest()
+            self._sync_catalog()
+            catalog.drop_folders(self.spark, manifest, registered)
+
     def _sync_catalog(self) -> None:
         """Repeat until the catalog has the latest manifest, since a slow writer may overwrite a faster one."""
         synced = None

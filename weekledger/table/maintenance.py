@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from weekledger.functions.instants import checked_instant
+from weekledger.functions.instants import BEFORE_ALL_COMMITS, checked_instant
 from weekledger.operators.history import committed_between, is_upsert, latest_commits, newest_in_key_order
 from weekledger.session import run_together
 from weekledger.sources.storage import Folder
+from weekledger.spec import COMMIT_TIME, DELETE, OP
 from weekledger.table.keyed_table import ConflictingCommit, KeyedTable
 from weekledger.table.manifest import Commit, Kind, Layers, Manifest, Segment
 from weekledger.table.segments import DATA, segment_folder
@@ -39,11 +41,15 @@ def _file_count(manifest: Manifest) -> int:
     return sum(segment.file_count for segment in manifest.segments)
 
 
-def compact(table: KeyedTable, up_to: str | None = None, max_rows_per_file: int = ROWS_PER_FILE) -> Compaction:
+def compact(
+    table: KeyedTable, up_to: str | None = None, max_rows_per_file: int = ROWS_PER_FILE, prune_catalog: bool = True
+) -> Compaction:
     """Fold the history up to an instant, by default all of it, into one base row per key.
 
     Rows keep their commit times, and every state from that instant on stays the same. Partitions that have not
-    changed since they were last folded are not rewritten. Writers may go on committing meanwhile.
+    changed since they were last folded are not rewritten. Writers may go on committing meanwhile. If SQL queries
+    that were analysed before the compaction may start only after it, turn ``prune_catalog`` off and call
+    ``table.prune_catalog()`` once they have started, or they would miss the folded folders.
     """
     before = table.manifest()
     floor = min(checked_instant(up_to), before.last_commit) if up_to is not None else before.last_commit
@@ -54,42 +60,80 @@ def compact(table: KeyedTable, up_to: str | None = None, max_rows_per_file: int
     old = before.select(up_to=floor)
     unchanged = {segment for segment in Layers.of(old).alone if segment.kind is Kind.BASE}
     folded = [segment for segment in old if segment not in unchanged]
-    base, rest = run_together(
+    partitions = {segment.partition for segment in folded}
+    remembered = [segment for segment in before.superseded if segment.partition in partitions]
+    written = run_together(
         table.spark,
         lambda: _write_base(table, folded, floor, max_rows_per_file),
         lambda: _write_rest(table, folded, floor, max_rows_per_file),
+        lambda: _write_superseded(table, folded + remembered, floor),
     )
+    base, rest, superseded = (_with_ceilings_of(folded + remembered, staged) for staged in written)
 
     def switch(manifest: Manifest) -> Manifest:
         if manifest.floor != before.floor:
             raise ConflictingCommit(f"the table at {table.location} was compacted by another job")
-        gone = set(folded)
-        kept = [segment for segment in manifest.segments if segment not in gone]
-        commits = _commits_to_remember(manifest.commits, floor)
-        return replace(manifest, segments=(*base, *rest, *kept), commits=commits, floor=floor)
+        gone = {segment.folder for segment in folded + remembered}
+        return replace(
+            manifest,
+            segments=(*base, *rest, *(segment for segment in manifest.segments if segment.folder not in gone)),
+            superseded=(*superseded, *(segment for segment in manifest.superseded if segment.folder not in gone)),
+            commits=_commits_to_remember(manifest.commits, floor),
+            floor=floor,
+        )
 
     result = Compaction(floor, files_before, _file_count(table.update_manifest(switch)))
+    if prune_catalog:
+        table.prune_catalog()
     log.info("folded %s up to %s: %d files before, %d after", table.location, *result)
     return result
 
 
 def _commits_to_remember(commits: Sequence[Commit], floor: str) -> tuple[Commit, ...]:
-    """The readable commits, and the last one of each writer, which it needs in order to resume."""
-    last_of_writer = {commit.writer: commit for commit in commits if commit.writer}
-    return tuple(each for each in commits if each.commit_time >= floor or each == last_of_writer.get(each.writer))
+    """The readable commits, those with lasting marks, and the last of each writer, which it needs in order to resume."""
+    latest = {commit.writer: commit for commit in commits if commit.writer}
+    return tuple(each for each in commits if each.commit_time >= floor or each.lasting or each == latest.get(each.writer))
+
+
+def _with_ceilings_of(sources: Sequence[Segment], staged: Sequence[Segment]) -> list[Segment]:
+    """Rewritten rows stay under the ceilings that all sources in their partition have."""
+
+    def inherited(partition: str) -> dict:
+        known = [dict(source.ceilings) for source in sources if source.partition == partition]
+        names = sorted(set.intersection(*map(set, known)))
+        return {name: max((each[name] for each in known if each[name] is not None), default=None) for name in names}
+
+    return [segment.under(inherited(segment.partition)) for segment in staged]
 
 
 def _write_base(table: KeyedTable, folded: Sequence[Segment], floor: str, max_rows_per_file: int) -> list[Segment]:
-    """A delete that carries a version is kept, because it is what stops a late, older row from coming back."""
-    spec = table.spec
-    needed = is_upsert()
-    for name in spec.version_columns:
-        needed |= F.col(name).isNotNull()
-    rows = newest_in_key_order(committed_between(table.scan(folded), up_to=floor), spec).where(needed)
+    rows = newest_in_key_order(committed_between(table.scan(folded), up_to=floor), table.spec).where(is_upsert())
     staged = table.stage(rows, Kind.BASE, max_rows_per_file=max_rows_per_file)
     return [segment._replace(last_commit=floor) for segment in staged]
 
 
+def _write_superseded(table: KeyedTable, folded: Sequence[Segment], floor: str) -> list[Segment]:
+    """Keep each key's greatest versions that the base lacks, as they stop a repeated or older row from coming back.
+
+    They are kept as deletes, so that the next compaction cannot take one for a row of its base.
+    """
+    spec = table.spec
+    unversioned = {(name, None) for name in spec.version_columns}
+    partitions = {segment.partition for segment in folded if not unversioned <= set(segment.ceilings)}
+    if not partitions:
+        return []
+    rows = committed_between(table.scan([each for each in folded if each.partition in partitions]), up_to=floor)
+
+    def leads_in(order: Sequence[str]) -> Column:
+        return F.row_number().over(Window.partitionBy(*spec.key).orderBy(*map(F.desc, [*order, COMMIT_TIME]))) == 1
+
+    greatest = F.lit(False)
+    for position, name in enumerate(spec.version_columns):
+        greatest |= F.col(name).isNotNull() & leads_in(spec.precedence[position:])
+    needed = rows.withColumn("_needed", greatest & ~(is_upsert() & leads_in([]))).where("_needed")
+    return table.stage(needed.withColumn(OP, F.lit(DELETE)), Kind.HISTORY)
+
+
 def _write_rest(table: KeyedTable, folded: Sequence[Segment], floor: str, max_rows_per_file: int) -> list[Segment]:
     """Copy the later rows out of folders that hold commits from both sides of the floor."""
     straddling = [segment for segment in folded if segment.last_commit > floor]
@@ -102,13 +146,12 @@ def _write_rest(table: KeyedTable, folded: Sequence[Segment], floor: str, max_ro
 
 
 def retain_commits(table: KeyedTable, count: int = RETAINED_COMMITS) -> Compaction:
-    """Keep only the states of the latest ``count`` commits readable."""
+    """Keep only the states of the latest ``count`` commits readable. A commit that only stored a mark is none."""
     if count < 1:
         raise ValueError("at least one commit must be kept")
     manifest = table.manifest()
-    commit_times = {commit.commit_time for commit in manifest.commits}
-    # Imported commits are known only from their folders and rows, and a base stands for the commits it folded.
-    commit_times.update(segment.last_commit for segment in manifest.segments)
+    # The floor stands for the commits that were folded, and imported ones are known only from their rows.
+    commit_times = {manifest.floor, *(segment.last_commit for segment in manifest.segments)} - {BEFORE_ALL_COMMITS}
     if packed := [segment for segment in manifest.segments if segment.kind is Kind.HISTORY]:
         commit_times.update(latest_commits(table.scan(packed), count))
     return compact(table, min(sorted(commit_times)[-count:], default=manifest.floor))
@@ -121,5 +164,5 @@ def unused_folders(table: KeyedTable) -> list[str]:
     """
     stored = list(Folder(table.spark, table.location).find(f"{DATA}/*/*/*=*"))
     manifest = table.manifest()
-    used = {segment_folder(segment, manifest.spec) for segment in manifest.segments}
+    used = {segment_folder(segment, manifest.spec) for segment in (*manifest.segments, *manifest.superseded)}
     return [f"{table.location}/{name}" for name in stored if name not in used]

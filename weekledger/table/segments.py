@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from weekledger.spec import COMMIT_TIME, DELETE, OP, UPSERT, WRITE_ID, WRITE_PAR
 from weekledger.table.manifest import Kind, Segment
 
 DATA = "data"
+_STAMPS_PER_MAP = 4
 
 
 def file_schema(spec: TableSpec) -> StructType:
@@ -29,10 +31,18 @@ def segment_folder(segment: Segment, spec: TableSpec) -> str:
 
 
 def commit_time_sql(segments: Sequence[Segment]) -> str:
-    """An expression that gives the rows of single-commit segments their commit time."""
+    """An expression that gives the rows of single-commit segments their commit time.
+
+    Spark searches a map from its start, so the times are hashed into many short maps, and a row costs the same however
+    many commits there are. Unlike a join, an expression on folder names lets a filter on the time skip folders.
+    """
     stamps = {f"{segment.write_id}/{segment.part}": segment.last_commit for segment in segments}
-    entries = ", ".join(f"'{write}', '{stamp}'" for write, stamp in stamps.items())
-    return f"try_element_at(map({entries}), concat({WRITE_ID}, '/', {WRITE_PART}))"
+    buckets = [[] for _ in range(len(stamps) // _STAMPS_PER_MAP + 1)]
+    for write, stamp in stamps.items():
+        buckets[crc32(write.encode()) % len(buckets)].append(f"{write}:{stamp}")
+    maps = ", ".join(f"str_to_map('{','.join(entries)}')" for entries in buckets)
+    write = f"concat({WRITE_ID}, '/', {WRITE_PART})"
+    return f"try_element_at(get(array({maps}), int(crc32({write}) % {len(buckets)})), {write})"
 
 
 def write_segments(
@@ -56,7 +66,8 @@ def write_segments(
 
     well_formed = all_present(spec.key) & F.col(OP).isin(UPSERT, DELETE)
     refusal = F.raise_error(f"a change row needs a whole key and the op '{UPSERT}' or '{DELETE}'")
-    rows = rows.withColumns({name: F.lit(None) for name in spec.version_columns if name not in rows.columns})
+    unversioned = {name: None for name in spec.version_columns if name not in rows.columns}
+    rows = rows.withColumns({name: F.lit(None) for name in spec.optional if name not in rows.columns})
     columns = [F.col(name).cast(data_type).alias(name) for name, data_type in spec.types.items()]
     columns.append(F.when(well_formed, F.col(OP)).otherwise(refusal).alias(OP))
     if kind is not Kind.COMMIT:
@@ -75,7 +86,7 @@ def write_segments(
     segments = []
     for name in folder.find(f"{root}/*=*/*=*"):
         number, partition = (level.partition("=")[2] for level in name.split("/")[-2:])
-        segments.append(Segment(write_id, int(number), partition, kind, *folder.measure(name)))
+        segments.append(Segment(write_id, int(number), partition, kind, *folder.measure(name)).under(unversioned))
     return segments
 
 

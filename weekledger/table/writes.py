@@ -1,14 +1,15 @@
-"""Upserts and deletes on a stored table, and filling a new table from an exported history."""
+"""Upserts and deletes on a stored table, and filling a table from an exported history."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.functions.instants import BEFORE_ALL_COMMITS, instant_of_number
+from weekledger.functions.instants import instant_of_number
 from weekledger.operators.history import stamp_number
 from weekledger.operators.keyed import as_deletes, as_upserts, precombine
 from weekledger.operators.screening import screen_deletes, screen_upserts
@@ -20,25 +21,30 @@ from weekledger.table.manifest import Kind, Manifest, Mark, Segment
 log = logging.getLogger(__name__)
 
 
-def upsert_batch(table: KeyedTable, batch: DataFrame, quarantine: Quarantine, mark: Mark | None = None) -> str:
-    """Insert or replace whole rows as one commit, and return its time.
+def upsert_batch(
+    table: KeyedTable, batch: DataFrame, quarantine: Quarantine, mark: Mark | None = None, extras: Sequence[str] = ()
+) -> str | None:
+    """Insert or replace whole rows as one commit, and return its time; None if there was nothing to commit.
 
     The batch is cast to the table's types, and rows left without a key go to the quarantine. The batch's winner
-    for a key always replaces the stored row, even with equal, smaller or null values.
+    for a key always replaces the stored row, even with equal, smaller or null values. The table gains the batch's
+    columns ``extras`` in the same commit.
     """
-    spec = table.spec
-    log.info("upserting a batch of %s into a table of %s", batch.schema.simpleString(), spec.schema.simpleString())
+    stored = table.spec
+    added = {name: batch.schema[name].dataType for name in extras if name not in stored.columns}
+    spec = stored.with_extras(added).limited_to(batch.columns)
+    log.info("upserting a batch of %s into a table of %s", batch.schema.simpleString(), stored.schema.simpleString())
     screened = screen_upserts(batch, spec)
     changes = as_upserts(precombine(screened.valid, spec), spec)
-    return table.resume(mark) or commit_with_rejects(table, changes, screened.rejected, quarantine, mark)
+    return table.resume(mark) or _commit_with_rejects(table, changes, screened.rejected, quarantine, mark, added)
 
 
-def delete_batch(table: KeyedTable, keys: DataFrame, quarantine: Quarantine, mark: Mark | None = None) -> str:
+def delete_batch(table: KeyedTable, keys: DataFrame, quarantine: Quarantine, mark: Mark | None = None) -> str | None:
     """Delete rows by key as one commit, and return its time. Absent keys do nothing; unusable ones are quarantined."""
-    spec = table.spec
+    spec = table.spec.content
     screened = screen_deletes(keys, spec)
     changes = as_deletes(screened.valid.select(*spec.key).distinct(), spec)
-    return table.resume(mark) or commit_with_rejects(table, changes, screened.rejected, quarantine, mark)
+    return table.resume(mark) or _commit_with_rejects(table, changes, screened.rejected, quarantine, mark, {})
 
 
 def quarantine_of_write(quarantine: Quarantine, mark: Mark | None = None) -> Quarantine:
@@ -46,17 +52,17 @@ def quarantine_of_write(quarantine: Quarantine, mark: Mark | None = None) -> Qua
     return quarantine.below(f"{mark.writer}/{mark.position}" if mark else unique_name("write"))
 
 
-def commit_with_rejects(
-    table: KeyedTable, changes: DataFrame, rejected: DataFrame, quarantine: Quarantine, mark: Mark | None
-) -> str:
+def _commit_with_rejects(
+    table: KeyedTable, changes: DataFrame, rejected: DataFrame, quarantine: Quarantine, mark: Mark | None, extras: dict
+) -> str | None:
     """Write changes and rejects side by side. The commit is published last, so it implies that both are stored."""
     rejects = quarantine_of_write(quarantine, mark)
-    staged, _ = run_together(table.spark, lambda: table.stage(changes), lambda: rejects.write(rejected))
-    return table.publish(staged, mark)
+    staged, _ = run_together(table.spark, lambda: table.stage(changes, extras=extras), lambda: rejects.write(rejected))
+    return table.publish(staged, mark, extras=extras)
 
 
 def import_history(table: KeyedTable, history: DataFrame, packed: bool = True) -> None:
-    """Fill an empty table from change rows that keep their commit times, in one pass over the rows.
+    """Add change rows that keep their commit times, which must all lie after the table's last commit.
 
     ``packed`` puts all versions of a partition together, in few files. Otherwise each commit gets its own folders,
     exactly as if it had been made on this table, which suits commits that are large by themselves.
@@ -64,10 +70,10 @@ def import_history(table: KeyedTable, history: DataFrame, packed: bool = True) -
     segments = _stage_by_partition(table, history) if packed else _stage_by_commit(table, history)
 
     def fill(manifest: Manifest) -> Manifest:
-        if manifest.last_commit != BEFORE_ALL_COMMITS:
-            raise ConflictingCommit(f"the table at {table.location} already has commits")
-        last_commit = max((segment.last_commit for segment in segments), default=BEFORE_ALL_COMMITS)
-        return replace(manifest, segments=tuple(segments), last_commit=last_commit)
+        if any(segment.first_commit <= manifest.last_commit for segment in segments):
+            raise ConflictingCommit(f"the table at {table.location} already has commits up to {manifest.last_commit}")
+        last_commit = max((segment.last_commit for segment in segments), default=manifest.last_commit)
+        return replace(manifest, segments=(*manifest.segments, *segments), last_commit=last_commit)
 
     table.update_manifest(fill)
 
