@@ -8,21 +8,16 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weekledger.operators.skew import join_spread
 from weekledger.session import scratch_folder, store, unique_name
 
 Save = Callable[[DataFrame], DataFrame]
 
 MOST_BROADCAST_ITEMS = 2_000_000
-MOST_HOT_KEYS = 100_000
-ROWS_PER_SALT = 128
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Save]:
     """Yield a function that computes a DataFrame once, into shared storage, for the length of the block.
@@ -72,18 +67,8 @@ def broadcast_if_small(rows: DataFrame, items: int) -> DataFrame:
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Give each row the columns of its group, spreading large groups over many tasks.
-
-    ``groups`` is a stored step with one row per key, whose ``size`` counts the group's rows. The ``MOST_HOT_KEYS``
-    largest are salted by the column ``spread_by``; any other holds less than one in that many of all rows.
-    """
-    salts = F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows)))
-    largest = groups.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), *on).limit(MOST_HOT_KEYS)
-    hot = F.broadcast(largest.select(*on, salts.alias("salt")))
-    count = F.coalesce("salt", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), count))
-    copied = groups.join(hot, on, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted.join(copied, [*on, "salt"], how).drop("salt")
+    """Give each row the columns of its group. Large groups, by the stored ``size``, are salted by ``spread_by``."""
+    return join_spread(rows, groups, on, spread_by, how, sizes=groups)
 
 
 def each_below(count: Column) -> Column:

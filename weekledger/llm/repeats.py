@@ -26,10 +26,10 @@ from weekledger.llm.frames import (
     ids_and_texts,
     join_groups,
     one_row_per_id,
-    shuffle_partitions,
     stored_steps,
 )
 from weekledger.llm.texts import Words, map_slices, sliced_udf
+from weekledger.operators.skew import shuffle_partitions
 from weekledger.session import materialize, unique_name
 
 SUFFIXES_PER_SORT = 20_000

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.llm.arrays import Ragged, mix, run_offsets, run_starts
-from weekledger.llm.frames import Save, join_groups, shuffle_partitions
+from weekledger.llm.frames import Save, join_groups
 from weekledger.llm.shingles import Segments, Stays, shingle_sets
 from weekledger.llm.texts import map_slices, text_bytes
+from weekledger.operators.skew import shuffle_partitions
 
 _SHINGLES_PER_BUCKET = 2_000_000
 _SHINGLES_PER_SLICE = 100_000
