@@ -41,7 +41,8 @@ class RandomnessModel:
     def score(self, token: Column) -> Column:
         """The mean log-likelihood ratio of the steps in a token of two or more characters of ``LONG_TOKEN``."""
         table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step]) / (F.length(token) - 1)
+        total = _once(table, lambda ratios: F.aggregate(_steps(token), F.lit(0.0), lambda so_far, at: so_far + ratios[at]))
+        return total / (F.length(token) - 1)
 
 
 def train_randomness(samples: DataFrame) -> RandomnessModel:
