@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from weekledger.llm.arrays import Ragged, offsets_of, ranges
 from weekledger.llm.frames import valid_text
+from weekledger.llm.merges import NO_PIECE, neighbour_test
 from weekledger.llm.texts import code_points, sliced_udf, text_bytes
 from weekledger.llm.vocabulary import Vocabulary, spaced_pretokens, utf8_lengths
 
@@ -23,7 +24,7 @@ _BATCH_BYTES = 6 << 20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``piece_ids``: the ids of the best way to cut each whole text into pieces.
+    """Add ``piece_ids``: the ids that SentencePiece gives each whole text.
 
     Characters without a piece, and the sign U+2581 itself, become their bytes, so ``decode`` restores every text
     exactly. An empty text has no ids and a null text gives null. Every input row is returned.
@@ -63,24 +64,23 @@ def best_pieces(words: Ragged, vocabulary: Vocabulary) -> Ragged:
     bounds = words.offsets + np.arange(len(words.offsets))
     depth = ranges(np.zeros_like(words.lengths), words.lengths + 1).astype(np.min_scalar_type(words.lengths.max()))
 
-    # One more piece stands for any single character that the vocabulary lacks.
-    unknown = len(vocabulary.ids)
+    # One more entry, at the end, where NO_PIECE points, stands for any single character that the vocabulary lacks.
     lengths = np.append(vocabulary.pieces.lengths, 1).astype(np.int32)
     scores = np.append(vocabulary.scores, vocabulary.unknown_score)
     starts, pieces = _occurrences(text, vocabulary)
     uncovered = text != 0
     uncovered[starts[lengths[pieces] == 1]] = False
     starts = np.concatenate([starts, np.flatnonzero(uncovered)], dtype=np.int32)
-    pieces = np.concatenate([pieces, np.full(uncovered.sum(), unknown)], dtype=np.int32)
+    pieces = np.concatenate([pieces, np.full(uncovered.sum(), NO_PIECE)], dtype=np.int32)
 
     # The edges that start at the same depth of their words end in different places, so they are relaxed together.
     order = np.argsort(depth[starts], kind="stable")
     best = np.where(depth == 0, 0.0, -np.inf)
-    last_piece = np.zeros(len(text), dtype=np.int32)
+    last_piece, may_follow = np.full(len(text), NO_PIECE, dtype=np.int32), neighbour_test(vocabulary.merges)
     for low, high in pairwise(offsets_of(np.bincount(depth[starts])).tolist()):
         start, piece = starts[order[low:high]], pieces[order[low:high]]
         end, score = start + lengths[piece], best[start] + scores[piece]
-        better = score > best[end]
+        better = (score > best[end]) & ((piece == NO_PIECE) | may_follow(last_piece[start], piece))
         best[end[better]], last_piece[end[better]] = score[better], piece[better]
 
     chosen = np.zeros(len(text), dtype=bool)
@@ -90,7 +90,7 @@ def best_pieces(words: Ragged, vocabulary: Vocabulary) -> Ragged:
         ends = ends - lengths[last_piece[ends]]
 
     ends = np.flatnonzero(chosen)
-    as_bytes = last_piece[ends] == unknown
+    as_bytes = last_piece[ends] == NO_PIECE
     points = text[ends[as_bytes] - 1] - 1
     counts = np.ones(len(ends), dtype=np.int64)
     counts[as_bytes] = utf8_lengths(points)

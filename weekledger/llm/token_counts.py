@@ -1,7 +1,7 @@
-"""Counting the tokens of a unigram model by dynamic programming over a trie of pre-tokens.
+"""Counting SentencePiece tokens by dynamic programming over a trie of pre-tokens.
 
-A task inserts the distinct pre-tokens of its batch into a trie. The forward score of a prefix, and the number of tokens
-on the way to it, are computed once at its node, however many pre-tokens share it. A text's count is the sum of the
+A task inserts the distinct pre-tokens of its batch into a trie. The unigram forward score of a prefix, and the number of
+tokens on the way to it, are computed once at its node, however many pre-tokens share it. A text's count is the sum of the
 counts at the terminal nodes of its pre-tokens. Nothing is shuffled.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from weekledger.llm.arrays import Ragged
 from weekledger.llm.frames import valid_text
+from weekledger.llm.merges import NO_PIECE, neighbour_test
 from weekledger.llm.sentence_pieces import best_pieces
 from weekledger.llm.texts import code_points, sliced_udf
 from weekledger.llm.vocabulary import Vocabulary, spaced_pretokens, utf8_lengths
@@ -33,14 +34,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts have none. Every input row is returned. A pre-token of over ``DEEPEST_TRIE`` characters, such
     as an encoded file, would be one long unshared branch; the encoder's lattice gives the same count sooner.
     """
-    pieces = _PieceTrie.of(vocabulary)
+    trie = _PieceTrie.of(vocabulary)
 
     def count_texts(texts: pa.Array) -> pa.Array:
         distinct, numbers = spaced_pretokens(texts)
         words = code_points(distinct)
         short, long = np.flatnonzero(words.lengths <= DEEPEST_TRIE), np.flatnonzero(words.lengths > DEEPEST_TRIE)
         counts = np.zeros(len(distinct), dtype=np.int64)
-        counts[short] = _terminal_counts(words.take(short), pieces, vocabulary)
+        counts[short] = _terminal_counts(words.take(short), trie, vocabulary)
         counts[long] = best_pieces(words.take(long), vocabulary).lengths
         return pa.array(Ragged(counts[numbers.values], numbers.offsets).sums())
 
@@ -69,21 +70,21 @@ def _trie_levels(words: Ragged) -> Iterator[_Level]:
 
 
 class _PieceTrie(NamedTuple):
-    """The vocabulary's own trie: for each state the edge that leads to it, in rising order, and its piece's score."""
+    """The vocabulary's own trie: for each state the edge that leads to it, in rising order, and the piece it spells."""
 
     edges: np.ndarray
-    scores: np.ndarray
+    pieces: np.ndarray
 
     @classmethod
     def of(cls, vocabulary: Vocabulary) -> _PieceTrie:
-        edges, scores = [np.array([-2, -1])], [np.full(2, -np.inf)]
+        edges, pieces = [np.array([-2, -1])], [np.full(2, NO_PIECE)]
         first_parent, n_parents = _ROOT, 1
         for level in _trie_levels(vocabulary.pieces):
             edges.append((first_parent + level.parents) * _CODE_POINTS + level.points)
-            scores.append(np.full(len(level.points), -np.inf))
-            scores[-1][level.terminals] = vocabulary.scores[level.words]
+            pieces.append(np.full(len(level.points), NO_PIECE))
+            pieces[-1][level.terminals] = level.words
             first_parent, n_parents = first_parent + n_parents, len(level.points)
-        return cls(np.concatenate(edges), np.concatenate(scores))
+        return cls(np.concatenate(edges), np.concatenate(pieces, dtype=np.int32))
 
     def advance(self, states: np.ndarray, points: np.ndarray) -> None:
         """Move each row of states on by that row's character."""
@@ -93,27 +94,28 @@ class _PieceTrie(NamedTuple):
         states[rows, columns] = np.where(self.edges.take(found, mode="clip") == wanted, found, _NO_MATCH)
 
 
-def _terminal_counts(words: Ragged, pieces: _PieceTrie, vocabulary: Vocabulary) -> np.ndarray:
+def _terminal_counts(words: Ragged, trie: _PieceTrie, vocabulary: Vocabulary) -> np.ndarray:
     """The number of tokens of each word, computed a level of the trie at a time.
 
-    A node has one column for each ancestor at which its last piece could begin: that ancestor's forward score and
-    count, and how far the characters since then have led in the vocabulary.
+    A node has one column for each ancestor at which its last piece could begin: how far the characters since then have
+    led in the vocabulary, and that ancestor's forward score, count and own last piece.
     """
-    reach, unknown_score = vocabulary.longest, vocabulary.unknown_score
+    reach, unknown_score, may_follow = vocabulary.longest, vocabulary.unknown_score, neighbour_test(vocabulary.merges)
     result = np.zeros(len(words.lengths), dtype=np.int64)
-    states, scores, counts = np.full((1, 1), _ROOT, dtype=np.int32), np.zeros((1, 1)), np.zeros((1, 1), dtype=np.int32)
+    tables = [np.array([[start]]) for start in (np.int32(_ROOT), 0.0, np.int32(0), np.int32(NO_PIECE))]
     for level in _trie_levels(words):
-        states, scores, counts = (table[level.parents, -reach:] for table in (states, scores, counts))
-        pieces.advance(states, level.points)
-        totals = pieces.scores[states]
-        unknown = np.isneginf(totals[:, -1])
-        totals[unknown, -1] = unknown_score
+        states, scores, counts, previous = tables = [table[level.parents, -reach:] for table in tables]
+        trie.advance(states, level.points)
+        pieces = trie.pieces[states]
+        usable = pieces != NO_PIECE
+        usable[usable.copy()] = may_follow(previous[usable], pieces[usable])
+        totals = np.where(usable, vocabulary.scores[pieces], -np.inf)
+        totals[pieces[:, -1] == NO_PIECE, -1] = unknown_score
         totals += scores
-        nodes, start = np.arange(len(totals)), totals.argmax(axis=1)
-        as_bytes = unknown & (start == totals.shape[1] - 1)
-        count = counts[nodes, start] + 1
+        best = np.arange(len(totals)), totals.argmax(axis=1)
+        count, as_bytes = counts[best] + 1, pieces[best] == NO_PIECE
         count[as_bytes] += utf8_lengths(level.points[as_bytes]) - 1
         result[level.words] = count[level.terminals]
-        states = np.column_stack([states, np.full(len(nodes), _ROOT, dtype=np.int32)])
-        scores, counts = np.column_stack([scores, totals[nodes, start]]), np.column_stack([counts, count])
+        own = np.full_like(count, _ROOT), totals[best], count, pieces[best]
+        tables = [np.column_stack(both) for both in zip(tables, own)]
     return result

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import sentencepiece
 
 from weekledger.llm.arrays import Ragged
+from weekledger.llm.merges import Merges
 from weekledger.llm.texts import Pretokens, code_points
 
 # SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
@@ -21,8 +22,8 @@ _UNKNOWN_PENALTY = 10.0
 class Vocabulary(NamedTuple):
     """The ordinary pieces with their ids and scores, the ids of the 256 bytes, and the bytes that each id stands for.
 
-    The scores are read as those of a unigram model: the best way to cut a text is that with the greatest sum, and of
-    equal ones that with the longest last piece. For a model trained by BPE this can differ from applying its merges.
+    The best way to cut a text is that with the greatest sum of unigram scores, and of equal ones that with the longest
+    last piece. A model trained by BPE also has ``merges``, which rule out the neighbours that it would never leave.
     """
 
     pieces: Ragged
@@ -30,6 +31,7 @@ class Vocabulary(NamedTuple):
     scores: np.ndarray
     byte_ids: np.ndarray
     spellings: pa.Array
+    merges: Merges | None
 
     @property
     def longest(self) -> int:
@@ -41,7 +43,10 @@ class Vocabulary(NamedTuple):
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
-    """Read a model that has byte fallback and whose pieces stay within words. Its normalisation rules are not used."""
+    """Read a model that has byte fallback and whose pieces stay within words. Its normalisation rules are not used.
+
+    A BPE model is known by its scores, which are negated ranks and so whole numbers.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ordinary, byte_ids, spellings = {}, {}, []
     for number in range(model.get_piece_size()):
@@ -58,12 +63,14 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             ordinary[number] = piece
     if len(byte_ids) != 256 or any(re.search("[^ ] ", piece) for piece in ordinary.values()):
         raise ValueError(f"{model_file} lacks byte fallback, or has pieces that reach across words")
+    scores = [model.get_score(number) for number in ordinary]
     return Vocabulary(
         pieces=code_points(pa.array(list(ordinary.values()))),
         ids=np.array(list(ordinary), dtype=np.int32),
-        scores=np.array([model.get_score(number) for number in ordinary]),
+        scores=np.array(scores),
         byte_ids=np.array([byte_ids[byte] for byte in range(256)], dtype=np.int32),
         spellings=pa.array(spellings, pa.large_binary()),
+        merges=Merges.of(list(ordinary.values()), scores) if all(map(float.is_integer, scores)) else None,
     )
 
 
