@@ -49,8 +49,8 @@ def test_a_part_with_another_header_fails_instead_of_being_misread(spark, tmp_pa
 
 
 def test_extra_titles_never_take_the_place_of_a_known_column():
-    names = column_names(["sale_date", "DATE", "Date", "a.b", "a b", ""])
-    assert names == ["sale_date_1", "sale_date", "Date", "a_b", "a_b_5", "column"]
+    names = column_names(["sale_date", "DATE", "Date", "a.b", "a`b", "", "a b"])
+    assert names == ["sale_date_1", "sale_date", "Date", "a_b", "a_b_5", "column", "a b"]
 
 
 def test_change_files_may_use_the_titles_of_the_monthly_files(spark, tmp_path):

@@ -116,4 +116,4 @@ def seasonal_segments(sales: DataFrame, count: int = 4) -> DataFrame:
     profiles = materialize(seasonal_profiles(sales), "profiles")
     assigning, means = _refine(profiles, _starting_centres(profiles, count), count)
     distance = F.sqrt(_distances(_literal(means))[F.col("segment")]).alias("distance")
-    return _with_nearest(profiles, assigning, "segment").select("store", "profile", "segment", distance)
+    return _with_nearest(profiles, _literal(assigning), "segment").select("store", "profile", "segment", distance)

@@ -53,7 +53,9 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
     The rows are read once and reduced to their versions, each with the set of its files. Both figures come from that.
     """
     key, sales, first = ["store", "sale_date"], finite(F.col("sales_amount")), F.col("position") == 0
-    versions = rows.groupBy(*key, *MEASURES).agg(F.count("*").alias("copies"), F.collect_set("file_name").alias("files"))
+    versions = rows.groupBy(*key, *MEASURES).agg(
+        F.count("*").alias("copies"), F.collect_set("file_name").alias("files")
+    )
     per_key = versions.select("*", F.posexplode_outer("files").alias("position", "file_name")).groupBy(*key).agg(
         F.sum(F.when(first, F.col("copies"))).alias("row_count"),
         F.count_if(first).alias("version_count"),

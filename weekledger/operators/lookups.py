@@ -21,7 +21,8 @@ def lookup_as_of(probes: DataFrame, history: DataFrame, spec: TableSpec, probe_i
     """
     probes = materialize(probes.dropDuplicates([probe_id]), "probes")
     version = F.struct(COMMIT_TIME, *(name for name in history.columns if name not in (*spec.key, COMMIT_TIME)))
-    versions = in_partitions_of(history, probes, spec).groupBy(*spec.key).agg(F.collect_list(version).alias("_versions"))
+    named = in_partitions_of(history, probes, spec)
+    versions = named.groupBy(*spec.key).agg(F.collect_list(version).alias("_versions"))
     held = F.array_max(F.filter("_versions", lambda each: each[COMMIT_TIME] <= F.col(instant)))
     paired = join_spread(probes, versions, spec.key, spread_by=probe_id, how="left")
     return paired.withColumn("_held", held).select(*probes.columns, "_held.*")

@@ -49,7 +49,7 @@ def _casts(
 
 
 def name_extras(batch: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Give the columns that the spec does not require, and that are not to be kept as they are, their names as extras."""
+    """Give the columns that the spec does not require, except those in ``keep``, their names as extras."""
     known = {name.lower() for name in (*spec.limited_to(()).columns, *keep)}
     return batch.toDF(*(name if name.lower() in known else spec.extra_name(name) for name in batch.columns))
 

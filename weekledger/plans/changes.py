@@ -96,8 +96,8 @@ def apply_backlog(
 def _set_aside(rows: Screened, keys: Screened, rejects: Quarantine) -> None:
     """Quarantine the batches that were passed over. One without a valid row had no commit coming, and is not late."""
     for kind, screened in (("upsert", rows), ("delete", keys)):
-        is_valid = all_present(screened.required)
-        batches = dict(screened.batch.withColumns(dict(screened.casts)).groupBy("batch_id").agg(F.max(is_valid)).collect())
+        cast = screened.batch.withColumns(dict(screened.casts))
+        batches = dict(cast.groupBy("batch_id").agg(F.bool_or(all_present(screened.required))).collect())
         if not all(batches.values()):
             rejects.below(kind).write(screened.rejected, by="batch_id", keep_other_groups=True)
         if late := sorted(batch for batch, has_valid_rows in batches.items() if has_valid_rows):

@@ -15,9 +15,11 @@ from weekledger.queries.common_sql import (
 from weekledger.queries.ingest_sql import ACCEPTED_DELIVERIES
 
 ROWS_WITH_EXTRA_COLUMNS = f"""{ACCEPTED_DELIVERIES},
-extra_names AS (SELECT list_sort(list_distinct(flatten(list([lower(header[n]) FOR n IN extras])))) AS names FROM accepted),
+extra_names AS (
+    SELECT list_sort(list_distinct(flatten(list([lower(header[n]) FOR n IN extras])))) AS names FROM accepted),
 delivered AS (
-    SELECT {TYPED_COLUMNS}, [coalesce(fields[list_position([lower(h) FOR h IN header], n)], '') FOR n IN names] AS further
+    SELECT {TYPED_COLUMNS},
+           [coalesce(fields[list_position([lower(h) FOR h IN header], n)], '') FOR n IN names] AS further
     FROM delivered_rows t JOIN accepted USING (file_id) JOIN split_lines USING (line_id), extra_names),
 batch_rows AS (
     SELECT {COLUMNS}, ['' FOR n IN names] AS further FROM extra_names, staged_weeks ANTI JOIN accepted USING (src_month)
@@ -33,7 +35,8 @@ def _outcomes(stage: str, batch: str, before: str, after: str, hit: str, miss: s
     values = ", ".join(f"{side}.{name} AS {side}_{name}" for side in ("old", "new") for name in MEASURE_NAMES)
     return f"""
         SELECT '{stage}' AS stage, {KEY}, request_count,
-               CASE WHEN NOT ({HAS_KEY}) THEN 'rejected' WHEN old.store IS NULL THEN '{miss}' ELSE '{hit}' END AS outcome,
+               CASE WHEN NOT ({HAS_KEY}) THEN 'rejected'
+                    WHEN old.store IS NULL THEN '{miss}' ELSE '{hit}' END AS outcome,
                {values}
         FROM (SELECT {KEY}, count(*) AS request_count FROM {batch} GROUP BY ALL)
         LEFT JOIN {before} old USING ({KEY}) LEFT JOIN {after} new USING ({KEY})"""
@@ -53,10 +56,11 @@ corrections AS (
     SELECT *, 'U' AS op FROM valid_upserts JOIN due USING (batch_id)
     UNION ALL BY NAME SELECT *, 'D' AS op FROM valid_deletes JOIN due USING (batch_id)),
 arrivals AS (SELECT DISTINCT message_id, arrived_at AS moment FROM feed_messages),
+deciding AS {winners("good_messages JOIN arrivals USING (message_id)", order="sent_at DESC, message_id DESC")},
 events AS (
     SELECT {COLUMNS}, 'U' AS op FROM current_rows
     UNION ALL BY NAME {winners("corrections", order=f"batch_id DESC, op, {GREATEST_MEASURES}")}
-    UNION ALL BY NAME {winners("good_messages JOIN arrivals USING (message_id)", order="sent_at DESC, message_id DESC")})
+    UNION ALL BY NAME SELECT * FROM deciding)
 SELECT {COLUMNS}, message_id, batch_id
 FROM {winners("events", order="moment DESC NULLS LAST, batch_id NULLS LAST")} WHERE op = 'U'"""
 

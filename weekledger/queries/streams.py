@@ -44,8 +44,11 @@ def stream_apply_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the monthly CSV files as they arrive in a folder; return the table's rows with their files."""
     work = Workspace(spark, data_dir)
-    table, files = work.empty_table(CSV_WEEKS), work.source("export_rows")
-    replay_csv(files, lambda inbox, options: ingest.load_arrivals(inbox, table, work.quarantine, options, multiline=True))
+    table = work.empty_table(CSV_WEEKS)
+    replay_csv(
+        work.source("export_rows"),
+        lambda inbox, options: ingest.load_arrivals(inbox, table, work.quarantine, options, multiline=True),
+    )
     return table.snapshot().drop(COMMIT_TIME)
 
 

@@ -142,7 +142,7 @@ def describe_files(paths: DataFrame) -> list[CsvBatch]:
     """The CSV files and parts in one batch of :func:`stream_file_paths`, each with its own header."""
     by_folder = defaultdict(list)
     for row in paths.collect():
-        location, _, name = unquote(row.path).rpartition("/")
+        location, _, name = row.path.rpartition("/")
         by_folder[location].append(name)
     batches = []
     for location, names in sorted(by_folder.items()):

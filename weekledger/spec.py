@@ -88,7 +88,8 @@ class TableSpec:
     @property
     def precedence(self) -> list[str]:
         """The columns that rank rows of one key, most significant first."""
-        return [*self.version_columns, *(name for name in self.values if name not in self.optional), *sorted(self.extras)]
+        required = (name for name in self.values if name not in self.optional)
+        return [*self.version_columns, *required, *sorted(self.extras)]
 
     @property
     def optional(self) -> list[str]:

@@ -90,9 +90,9 @@ def compact(
 
 
 def _commits_to_remember(commits: Sequence[Commit], floor: str) -> tuple[Commit, ...]:
-    """The readable commits, those with lasting marks, and the last of each writer, which it needs in order to resume."""
-    latest = {commit.writer: commit for commit in commits if commit.writer}
-    return tuple(each for each in commits if each.commit_time >= floor or each.lasting or each == latest.get(each.writer))
+    """The readable commits, those with lasting marks, and the last of each writer, which it needs to resume."""
+    latest = set({commit.writer: commit for commit in commits if commit.writer}.values())
+    return tuple(each for each in commits if each.commit_time >= floor or each.lasting or each in latest)
 
 
 def _with_ceilings_of(sources: Sequence[Segment], staged: Sequence[Segment]) -> list[Segment]:
