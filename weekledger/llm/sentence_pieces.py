@@ -14,13 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from weekledger.llm.arrays import Ragged, offsets_of, ranges
+from weekledger.llm.arrays import Ragged, bounded_slices, offsets_of, ranges
 from weekledger.llm.frames import valid_text
 from weekledger.llm.merges import NO_PIECE, neighbour_test
-from weekledger.llm.texts import code_points, sliced_udf, text_bytes
+from weekledger.llm.texts import BATCH_BYTES, code_points, sliced_udf, text_bytes
 from weekledger.llm.vocabulary import Vocabulary, spaced_pretokens, utf8_lengths
 
-_BATCH_BYTES = 6 << 20
+_CHARACTERS_PER_INDEX = 1 << 19
+_IDS_PER_SLICE = 1 << 18
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -34,7 +35,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         pretokens = spaced_pretokens(texts)
         return pretokens.expand(best_pieces(code_points(pretokens.distinct), vocabulary)).to_arrow(texts.is_null())
 
-    return docs.withColumn("piece_ids", sliced_udf(encode_texts, "array<int>", _BATCH_BYTES)(valid_text()))
+    return docs.withColumn("piece_ids", sliced_udf(encode_texts, "array<int>", BATCH_BYTES)(valid_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -52,13 +53,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         texts = [text.decode(errors="replace").removeprefix(" ") for text in Ragged(data, bounds).to_binary().tolist()]
         return pa.array(texts, pa.string(), mask=lists.is_null())
 
-    return rows.withColumn("decoded", sliced_udf(decode_lists, "string")("piece_ids"))
+    return rows.withColumn("decoded", sliced_udf(decode_lists, "string", _IDS_PER_SLICE)("piece_ids"))
 
 
 def best_pieces(words: Ragged, vocabulary: Vocabulary) -> Ragged:
-    """The ids of each word, which is given by its code points."""
-    if not len(words.values):
-        return Ragged(np.zeros(0, dtype=np.int32), words.offsets)
+    """The ids of each word, which is given by its code points and is not empty. A bounded number share an index."""
+    lists = words.to_arrow()
+    parts = (Ragged.from_arrow(lists[part]) for part in bounded_slices(words.lengths, _CHARACTERS_PER_INDEX))
+    found = [_best_paths(part, vocabulary).to_arrow() for part in parts]
+    return Ragged.from_arrow(pa.chunked_array(found, pa.list_(pa.int32())))
+
+
+def _best_paths(words: Ragged, vocabulary: Vocabulary) -> Ragged:
     # Code points are raised by one, so that zero can follow each word as a separator that no piece matches.
     text = np.insert(words.values + 1, words.offsets[1:], 0)
     bounds = words.offsets + np.arange(len(words.offsets))

@@ -8,13 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekledger.llm.arrays import Ragged, bounded_slices, contiguous, mix, offsets_of, ranges
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = 0x20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _ODD_BASE = 0xD1342543DE82EF95
@@ -22,6 +24,16 @@ _ODD_BASE = 0xD1342543DE82EF95
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about ``BATCH_BYTES`` at a time, unless the user has chosen a size.
+
+    A batch and its result exist several times over, outside the heap and in the worker, so the default costs each task
+    hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def _slices(column: pa.Array, limit: int) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return bounded_slices(measure(column).fill_null(0).to_numpy(), limit)
@@ -37,6 +49,7 @@ def sliced_udf(function: Callable[..., pa.Array], result_type: str, limit: int =
         parts = list(_slices(columns[0], limit)) or [slice(0, 0)]
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
@@ -50,6 +63,7 @@ def map_slices(
             for part in _slices(batch[column], limit):
                 yield pa.record_batch(function(batch[part]))
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 

@@ -18,12 +18,11 @@ from weekledger.llm.arrays import Ragged
 from weekledger.llm.frames import valid_text
 from weekledger.llm.merges import NO_PIECE, neighbour_test
 from weekledger.llm.sentence_pieces import best_pieces
-from weekledger.llm.texts import code_points, sliced_udf
+from weekledger.llm.texts import BATCH_BYTES, code_points, sliced_udf
 from weekledger.llm.vocabulary import Vocabulary, spaced_pretokens, utf8_lengths
 
 DEEPEST_TRIE = 4096
 
-_BATCH_BYTES = 12 << 20
 _CODE_POINTS = 0x110000
 _NO_MATCH, _ROOT = 0, 1
 
@@ -45,7 +44,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         counts[long] = best_pieces(words.take(long), vocabulary).lengths
         return pa.array(Ragged(counts[numbers.values], numbers.offsets).sums())
 
-    return docs.withColumn("n_tokens", sliced_udf(count_texts, "long", _BATCH_BYTES)(valid_text()))
+    return docs.withColumn("n_tokens", sliced_udf(count_texts, "long", BATCH_BYTES)(valid_text()))
 
 
 class _Level(NamedTuple):
