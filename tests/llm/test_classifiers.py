@@ -47,7 +47,8 @@ def test_unknown_scripts_and_texts_without_letters_are_rejected(spark):
     random = Random(10)
     labelled = [(number, prose(random, 80, own), name) for number in range(20) for name, own in SYLLABLES.items()]
     labelled += [(None, "ignored", None), (1, None, "dd"), (2, "123", "ee")]
-    dictionaries = train_dictionaries(with_clashing_columns(frame(spark, labelled, "doc_id long, text string, lang string")))
+    known = frame(spark, labelled, "doc_id long, text string, lang string")
+    dictionaries = train_dictionaries(with_clashing_columns(known))
     assert list(dictionaries) == list(SYLLABLES)
 
     late_switch = f"{prose(random, 60, SYLLABLES['aa'])} {prose(random, 50_000, SYLLABLES['bb'])}"
@@ -68,7 +69,8 @@ def test_without_training_no_language_is_known_and_only_letterless_texts_are_rej
 def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["go go Go! 12\ngo go go", *ODD_TEXTS]
     together = text_statistics(pa.array(texts))
-    np.testing.assert_array_equal(together, np.vstack([text_statistics(pa.array([text], pa.string())) for text in texts]))
+    apart = [text_statistics(pa.array([text], pa.string())) for text in texts]
+    np.testing.assert_array_equal(together, np.vstack(apart))
     first = dict(zip(STATISTICS, together[0]))
     shares = {"capitals": 1 / 21, "digits": 2 / 21, "symbols": 1 / 21, "repeated_words": 4 / 7, "doubled_words": 3 / 7}
     assert {name: first[name] ** 2 for name in shares} == pytest.approx(shares)
@@ -80,7 +82,8 @@ def test_scores_are_those_of_a_dense_quadratic_discriminant(spark):
     marks = np.array([int(random.random() < 0.3 + 0.5 * (len(text or "") > 500)) for text in texts])
     labels = [*enumerate(marks.tolist()), (0, int(marks[0])), (1, None), (2, 7), (None, 1), (9999, 0)]
     docs = with_clashing_columns(documents(spark, texts))
-    model = train_quality(docs.union(docs), frame(spark, labels, "doc_id long, quality int"), pooling=0.2, shrinkage=0.1)
+    marked = frame(spark, labels, "doc_id long, quality int")
+    model = train_quality(docs.union(docs), marked, pooling=0.2, shrinkage=0.1)
 
     x = text_statistics(pa.array(texts))
     own = [np.cov(x[marks == label].T, bias=True) for label in (0, 1)]

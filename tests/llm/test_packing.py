@@ -34,7 +34,8 @@ def ends_without_gaps(pieces: list, group: str, position: str) -> dict[int, int]
 
 def test_every_id_lies_in_exactly_one_piece(spark, tokenizer_file):
     random = Random(12)
-    texts = [*ODD_TEXTS, prose(random, 30_000), "x" * 20_000, *(prose(random, random.randrange(300)) for _ in range(200))]
+    texts = [*ODD_TEXTS, prose(random, 30_000), "x" * 20_000]
+    texts += [prose(random, random.randrange(300)) for _ in range(200)]
     parts = ["a", "é", " ", "  ", "\n", " ", " ", " ", " ", "\x1c", "'s", "1", ".", "—", "<|endoftext|>"]
     texts += ["".join(random.choices(parts, k=30)) for _ in range(500)]
     docs = with_clashing_columns(documents(spark, texts))

@@ -31,7 +31,8 @@ def vocabulary(model_file):
 def test_ids_and_counts_are_those_of_sentencepiece_and_decode_to_the_text(spark, vocabulary, model_file):
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     random = Random(6)
-    texts = [*ODD_TEXTS, " " * 40, "=" * 70, "ab" * (DEEPEST_TRIE // 3), "".join(words(random, 3000)), prose(random, 9000)]
+    texts = [*ODD_TEXTS, " " * 40, "=" * 70, "ab" * (DEEPEST_TRIE // 3)]
+    texts += ["".join(words(random, 3000)), prose(random, 9000)]
     texts += ["".join(random.choices("ab eth\n.é漢🧬", k=random.randrange(60))) for _ in range(200)]
     texts += [model.decode(random.choices(range(259, len(model)), k=200)).replace(" ", "", 80) for _ in range(200)]
     texts += ["".join(random.choice(" -=.a*\n") * random.randrange(40) for _ in range(20)) for _ in range(100)]
@@ -48,7 +49,8 @@ def test_ids_and_counts_agree_with_sentencepiece_in_unigram_mode(spark, vocabula
     """The texts are short, because SentencePiece adds scores in single precision."""
     model = sentencepiece.SentencePieceProcessor(model_proto=Path(model_file).read_bytes() + AS_UNIGRAM)
     random = Random(7)
-    texts = ["The quick brown fox jumps over the lazy dog.", "Größere Übungen", *(prose(random, 12) for _ in range(200))]
+    texts = ["The quick brown fox jumps over the lazy dog.", "Größere Übungen"]
+    texts += [prose(random, 12) for _ in range(200)]
     unigram = vocabulary._replace(merges=None)
     result = count_tokens(encode(documents(spark, texts), unigram), unigram).orderBy("doc_id")
     assert result.select("piece_ids", "n_tokens").collect() == [(ids, len(ids)) for ids in model.encode(texts)]
@@ -60,7 +62,8 @@ def test_even_the_sign_for_a_space_survives_a_round_trip(spark, vocabulary):
 
 def test_decoding_takes_ids_from_sentencepiece_and_broken_ones(spark, vocabulary, model_file):
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    lists = [model.encode("Hello,  wörld 🧬", add_bos=True, add_eos=True), [-1, None, 99_999, 0, model["<0xFF>"]], [], None]
+    framed = model.encode("Hello,  wörld 🧬", add_bos=True, add_eos=True)
+    lists = [framed, [-1, None, 99_999, 0, model["<0xFF>"]], [], None]
     rows = frame(spark, list(enumerate(lists)), "doc_id long, piece_ids array<int>")
     assert column_by_id(decode(rows, vocabulary), "decoded") == ["Hello,  wörld 🧬", "�" * 5, "", None]
 
@@ -77,4 +80,5 @@ def test_every_row_is_kept_and_broken_bytes_are_replaced(spark, vocabulary):
 def test_the_queries_agree_with_each_other(spark, sample_dir):
     pieces = queries.document_pieces(spark, sample_dir)
     assert pieces.where("NOT round_trip").isEmpty()
-    assert column_by_id(pieces, "n_pieces") == column_by_id(queries.document_token_counts(spark, sample_dir), "n_tokens")
+    counts = queries.document_token_counts(spark, sample_dir)
+    assert column_by_id(pieces, "n_pieces") == column_by_id(counts, "n_tokens")

@@ -28,8 +28,10 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark, tm
         36: None,
         None: prose(random, 100),
     }
-    rows = [(number, text, "en" if number != 5 else None, None, len(text or "")) for number, text in (clean | planted).items()]
-    docs = with_clashing_columns(frame(spark, rows + rows[:2], "doc_id long, text string, lang string, source string, n_chars long"))
+    texts = clean | planted
+    rows = [(number, text, "en" if number != 5 else None, None, len(text or "")) for number, text in texts.items()]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = with_clashing_columns(frame(spark, rows + rows[:2], schema))
 
     kept, columns = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -38,12 +40,14 @@ def test_each_stage_acts_on_its_cases_and_leaves_clean_documents_alone(spark, tm
         kept[name] = {row.doc_id for row in docs.collect()} - set(clean)
     assert list(kept.values()) == [{30, 31, 32, 33, 34, None}, {32, 33, 34}, {32, 34}, {32, 34}]
     expected = clean | {32: f"{before} {after}", 34: f'{clean[3][:90]} token = "[SECRET]"'}
-    assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(*row, len(row[1])) for row in expected.items()]
+    remaining = sorted(docs.select("doc_id", "text", "n_chars").collect())
+    assert remaining == [(number, text, len(text)) for number, text in expected.items()]
 
     tokenizer, ids = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_TOKENIZER)), dict.fromkeys(expected, b"")
     for piece in sorted(corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()):
         ids[piece.doc_id] += piece.token_ids
-    assert {number: tokenizer.decode(np.frombuffer(own, "<u4")[:-1].tolist()) for number, own in ids.items()} == expected
+    decoded = {number: tokenizer.decode(np.frombuffer(own, "<u4")[:-1].tolist()) for number, own in ids.items()}
+    assert decoded == expected
 
 
 @pytest.fixture(scope="module")

@@ -35,7 +35,7 @@ def by_brute_force(texts: list[str | None], length: int) -> list[tuple]:
 
 
 def overlapping_texts() -> list[str | None]:
-    """Excerpts of a few passages, around the length that counts, in new surroundings; and texts that repeat in themselves."""
+    """Excerpts of about the length that counts in new surroundings, and texts that repeat within themselves."""
     random = Random(4)
     passages = [words(random, size) for size in (49, 50, 51, 70, 200)]
     texts = [*ODD_TEXTS, " ".join(passages[3]), "  " + "\n".join(passages[3]) + " é", "la " * 300, "a b c " * 80]

@@ -136,7 +136,7 @@ class _Search:
         )
 
     def verify(self, probing: DataFrame, listed: DataFrame, report: Callable[..., dict], schema: str) -> DataFrame:
-        """Compare both sides of each ``leader`` and ``part``, a block of each at a time, and report each tile's links."""
+        """Compare both sides of each ``leader`` and ``part``, block by block, and report each tile's links."""
         cell, threshold, side = ["leader", "part"], self.threshold, F.col("side")
         sides = probing.select(*cell, "doc_id", F.lit(0).alias("side")).union(listed.select(*cell, "doc_id", F.lit(1)))
         share = F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCS_PER_BLOCK))
@@ -174,7 +174,8 @@ def _summaries(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def summarise(batch: pa.RecordBatch) -> dict:
         sets = shingle_sets(batch["text"], width)
         stays = Stays.of(sets.lengths, threshold)
-        fields = pa.StructArray.from_arrays([stay_ids(sets, stays), stays.n_segments - stays.reach - 1], ["stay", "spare"])
+        spare = stays.n_segments - stays.reach - 1
+        fields = pa.StructArray.from_arrays([stay_ids(sets, stays), spare], ["stay", "spare"])
         return {
             "doc_id": batch["doc_id"],
             "n_shingles": sets.lengths,

@@ -28,7 +28,7 @@ _WORD = r"[a-z\x{80}-\x{10FFFF}]{1,32}"
 _VERDICT = pa.struct({"lang_pred": pa.string(), "lang_margin": pa.float64(), "lang_rejected": pa.bool_()})
 
 
-def train_dictionaries(labelled: DataFrame, sample_docs: int = 500, dictionary_bytes: int = 1 << 16) -> dict[str, bytes]:
+def train_dictionaries(labelled: DataFrame, sample_docs: int = 500, dictionary_bytes: int = 65_536) -> dict[str, bytes]:
     """Build each language's dictionary from rows of ``doc_id``, ``text`` and ``lang``.
 
     About ``sample_docs`` texts per language are drawn by hash. The dictionary holds the words that most of them use, up

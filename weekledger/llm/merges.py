@@ -23,8 +23,8 @@ _REMEMBERED_BITS = 20
 class Merges(NamedTuple):
     """How each piece grows from its characters, and which pairs of pieces merge.
 
-    The stages of piece ``i`` begin at ``first_stage[i]``, which is negative if BPE never makes it. A stage has its first
-    and last part, and the score of the merge that ends it. ``pairs`` numbers the pairs that merge, in rising order.
+    The stages of piece ``i`` begin at ``first_stage[i]``, which is negative if BPE never makes it. A stage has its
+    first and last part, and the score of the merge that ends it. ``pairs`` numbers the pairs that merge, in order.
     """
 
     first_stage: np.ndarray

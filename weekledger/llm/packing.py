@@ -123,14 +123,14 @@ def _load_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer, and the number of bytes that each of its ids stands for."""
     definition = Path(path).read_text(encoding="utf-8")
     settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    odd_tokens = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+    odd_tokens = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     if not plain or odd_tokens or any(settings[step] for step in ("normalizer", "truncation", "padding")):
         raise ValueError(f"{path} is not a plain byte-level BPE")
     tokenizer = Tokenizer.from_str(definition)
     widths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    widths |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    widths |= {token["id"]: len(token["content"].encode()) for token in added}
     return tokenizer, np.array([widths.get(number, 0) for number in range(max(widths) + 1)], dtype=np.int32)
 
 

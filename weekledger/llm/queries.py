@@ -124,7 +124,9 @@ def pack_with_checksums(docs: DataFrame) -> DataFrame:
     """Pack documents with the usual tokenizer and settings, and add the CRC-32 of each piece's ids."""
     pieces = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "token_ids")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "token_ids"
+    )
 
 
 def _fold(folds: int) -> Column:

@@ -36,20 +36,26 @@ SUFFIXES_PER_SORT = 20_000
 
 _SPANS = "doc_id long, start int, end int, later boolean"
 _SUFFIXES = "doc_id long, start int, anchor int, end int, key long, context long"
-_CUT = "text string, n_words long, n_repeated_words long, n_removed_words long, removed array<struct<start: long, end: long>>"
+_CUT = {
+    "text": "string",
+    "n_words": "long",
+    "n_repeated_words": "long",
+    "n_removed_words": "long",
+    "removed": "array<struct<start: long, end: long>>",
+}
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 18) -> DataFrame:
     """Cut from ``text`` every run of ``min_words`` words that occurs earlier: in a smaller id, or in the same text.
 
     Adds ``n_words`` (before the cut), ``n_repeated_words`` (in runs that occur twice or more, the first time included),
-    ``n_removed_words`` and ``removed``, the cut ranges as word positions from zero with exclusive ends. A word goes with
-    the white space after it; all else stays, so a whole copy becomes an empty text. Null and short texts stay as they
-    are. Rows without an id are left out, rows that share one count once, and other columns are kept. The result does not
-    depend on ``anchor_words``: fewer give fewer suffixes, but more that agree without a repeat.
+    ``n_removed_words`` and ``removed``, the cut ranges as word positions from zero with exclusive ends. A word goes
+    with the white space after it; all else stays, so a whole copy becomes an empty text. Null and short texts stay as
+    they are. Rows without an id are left out, rows that share one count once, and other columns are kept. The result
+    does not depend on ``anchor_words``: fewer give fewer suffixes, but more that agree without a repeat.
     """
     result = unique_name("cut")
-    fields = {name: F.col(result)[name] for name in ("text", "n_words", "n_repeated_words", "n_removed_words", "removed")}
+    fields = {name: F.col(result)[name] for name in _CUT}
     return _with_cut(docs, result, min_words, anchor_words).withColumns(fields).drop(result)
 
 
@@ -69,13 +75,15 @@ def _with_cut(docs: DataFrame, result: str, min_words: int, anchor_words: int) -
         spans = _repeated_spans(ids_and_texts(docs), min_words, min(anchor_words, min_words), save)
         spans = materialize(spans, "repeats")
     owner, found = unique_name("owner"), unique_name("spans")
-    by_doc = spans.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_list(F.struct("start", "end", "later")).alias(found))
+    listed = F.collect_list(F.struct("start", "end", "later")).alias(found)
+    by_doc = spans.groupBy(F.col("doc_id").alias(owner)).agg(listed)
     joined = docs.join(broadcast_if_small(by_doc, spans.count()), F.col("doc_id") == F.col(owner), "left")
-    return joined.withColumn(result, sliced_udf(_cut, _CUT)(F.col("text").cast("string"), found)).drop(owner, found)
+    cut = sliced_udf(_cut, ", ".join(map(" ".join, _CUT.items())))
+    return joined.withColumn(result, cut(F.col("text").cast("string"), found)).drop(owner, found)
 
 
 def _repeated_spans(texts: DataFrame, min_words: int, anchor_words: int, save: Save) -> DataFrame:
-    """Spans that cover all windows which occur more than once. Those marked ``later`` cover all but the first of each."""
+    """Spans that cover all windows which occur more than once. The ``later`` ones cover all but the first of each."""
     suffixes = save(map_slices(texts, "text", lambda batch: _minimisers(batch, min_words, anchor_words), _SUFFIXES))
     varied = F.min("context") != F.max("context")
     keys = suffixes.groupBy("key").agg(F.count("*").alias("size"), varied.alias("varied"))
@@ -103,7 +111,8 @@ def _repeated_spans(texts: DataFrame, min_words: int, anchor_words: int, save: S
             F.xxhash64(F.slice("words", F.col("shift").cast("int") + 1, min_words)).alias("context"),
         )
         spans.append(_mark_equal(windows, save).where("size > 1"))
-    return _without_overlaps(reduce(DataFrame.union, (part.select("doc_id", "start", "end", "later") for part in spans)))
+    parts = (part.select("doc_id", "start", "end", "later") for part in spans)
+    return _without_overlaps(reduce(DataFrame.union, parts))
 
 
 def _without_overlaps(spans: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekledger.functions.vectors import vector_literal, vector_mean
+
 # The kinds of secrets, in the order in which spans with the same start are listed, and what each looks like.
 KINDS = ("assign", "access", "hex", "random")
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -40,9 +42,9 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The mean log-likelihood ratio of the steps in a token of two or more characters of ``LONG_TOKEN``."""
-        table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
-        total = _once(table, lambda ratios: F.aggregate(_steps(token), F.lit(0.0), lambda so_far, at: so_far + ratios[at]))
-        return total / (F.length(token) - 1)
+        table = vector_literal(round(ratio, 4) for ratio in self.log_ratios)
+        ratios = _once(table, lambda known: F.transform(_steps(token), lambda step: known[step]))
+        return vector_mean(ratios)
 
 
 def train_randomness(samples: DataFrame) -> RandomnessModel:
@@ -118,7 +120,7 @@ def hide_secrets(docs: DataFrame, model: RandomnessModel, min_score: float = 0.5
 
 
 def _log_chances(counts: Counter) -> list[float]:
-    """A chain's log-probabilities, blended with those of a chain over character classes for the sake of unseen words."""
+    """A chain's log-probabilities, blended with a chain over character classes for the sake of unseen words."""
     pairs = list(product(_ALPHABET, repeat=2))
     leaving, class_steps = Counter(), Counter(product(_CLASSES, repeat=2))
     for step, (first, second) in enumerate(pairs):
@@ -139,7 +141,7 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sums or maxima of positive numbers. Doubling the stride takes n log n steps; appending would take n²."""
+    """The running sums or maxima of positive numbers. Doubling the stride takes n log n steps, appending n²."""
 
     def widen(partial: Column, power: Column) -> Column:
         stride = F.pow(F.lit(2), power).cast("int")

@@ -48,7 +48,7 @@ def shared_segment_counts(texts: DataFrame, n_shingles: int, width: int, thresho
         segments = Segments.of(sets, stays)
         order = np.argsort(segments.key)
         keys, holders = segments.key[order], stay_ids(sets, stays)[segments.stay[order]]
-        # Keys that repeat here are salted, which spreads hot ones. One posting of each stays, for other batches to meet.
+        # Keys that repeat here are salted, which spreads hot ones. One posting of each stays for other batches.
         first = run_starts(keys)
         repeated = ~(first & np.roll(first, -1))
         salted = mix(keys[repeated] + keys.sum())
@@ -91,7 +91,8 @@ def candidate_cells(sets: DataFrame, threshold: Fraction, save: Save) -> DataFra
     matches = save(join_groups(entries, lists, ["key"], "doc_id"))
     probes = save(_cheapest_probes(matches))
     probed = save(probes.select("key", "whole", "size").distinct())
-    listed = join_groups(matches.where(home).select("key", "whole", "leader", "doc_id"), probed, ["key", "whole"], "doc_id")
+    residents = matches.where(home).select("key", "whole", "leader", "doc_id")
+    listed = join_groups(residents, probed, ["key", "whole"], "doc_id")
     roles = probes.select("leader", "doc_id", F.lit(True).alias("probes")).union(
         listed.select("leader", "doc_id", F.lit(False))
     )
@@ -145,7 +146,8 @@ def _cheapest_probes(matches: DataFrame) -> DataFrame:
     first, second = (F.sum(F.when(step == number, F.col("found")).otherwise(0)).over(in_segment) for number in (1, 2))
     costed = looks.repartition("doc_id", "band").withColumns({"first": first, "second": second})
     # A second step that finds nobody has no row. It is skipped just before its first step, whose row counts for both.
-    costed = costed.withColumn("rank_as", F.explode(F.when(F.col("second") == 0, F.lit([1, 2])).otherwise(F.array(step))))
+    stands_for = F.when(F.col("second") == 0, F.lit([1, 2])).otherwise(F.array(step))
+    costed = costed.withColumn("rank_as", F.explode(stands_for))
     cost = F.when(F.col("rank_as") == 1, F.col("first")).otherwise(F.greatest("first", "second"))
     dearest_first = Window.partitionBy("doc_id", "band").orderBy(cost.desc(), F.desc("rank_as"), "segment")
     taken = costed.withColumn("rank", F.dense_rank().over(dearest_first)).where("rank > skips AND rank_as = step")

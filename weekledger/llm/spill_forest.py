@@ -23,13 +23,14 @@ from weekledger.llm.vectors import unit_rows
 SAMPLE_PER_NODE = 8192
 ROWS_PER_SLICE = 16_384
 
-# How far from the cut a vector spills, in standard deviations of the gap between the projections of a barely linked pair.
+# How far from the cut a vector spills, in standard deviations of the projected gap of a barely linked pair.
 _SPILL = 0.3
 _FEWEST_TO_CUT = 32
 _CUT_QUANTILES = np.linspace(0.1, 0.9, 9)
 _DIRECTIONS_TRIED = 4
 # A cut must lower the number of pairs in a node to this share. A tight cluster has no such cut and stays whole.
 _MOST_PAIRS_LEFT = 0.9
+_PLANS = "node long, size long, cuts array<struct<node: long, direction: long, at: double>>"
 
 
 def trees_needed(n_vectors: int, threshold: float, leaf_size: int, miss_rate: float) -> int:
@@ -105,7 +106,7 @@ def _descend(members: DataFrame, vectors: DataFrame, threshold: float, leaf_size
 
     draw = F.pmod(F.xxhash64("vec_id", "node"), F.col("size"))
     samples = members.where(draw < SAMPLE_PER_NODE).join(vectors, "vec_id").groupBy("node")
-    plans = samples.applyInArrow(plan, "node long, size long, cuts array<struct<node: long, direction: long, at: double>>")
+    plans = samples.applyInArrow(plan, _PLANS)
     n_slices = F.ceil(F.col("size") / ROWS_PER_SLICE)
     slices = members.select("vec_id", "node", F.pmod(draw, n_slices).alias("slice")).join(vectors, "vec_id")
     copies = plans.withColumn("slice", each_below(n_slices))

@@ -1,8 +1,8 @@
 """Counting SentencePiece tokens by dynamic programming over a trie of pre-tokens.
 
-A task inserts the distinct pre-tokens of its batch into a trie. The unigram forward score of a prefix, and the number of
-tokens on the way to it, are computed once at its node, however many pre-tokens share it. A text's count is the sum of the
-counts at the terminal nodes of its pre-tokens. Nothing is shuffled.
+A task inserts the distinct pre-tokens of its batch into a trie. The unigram forward score of a prefix, and the number
+of tokens on the way to it, are computed once at its node, however many pre-tokens share it. A text's count is the sum
+of the counts at the terminal nodes of its pre-tokens. Nothing is shuffled.
 """
 
 from __future__ import annotations
