@@ -68,7 +68,9 @@ def shared_segment_counts(texts: DataFrame, n_shingles: int, width: int, thresho
         postings = _with_repeated_keys(postings[run_starts(postings["key"], postings["stay"])])
         return pa.table({"stay": postings["stay"].copy()})
 
-    buckets = map_slices(texts.select("text"), "text", post, "bucket long, postings binary").groupBy("bucket")
+    # Salts depend on a batch's rows. In a fixed order, a task that is run again sends just what it sent before.
+    in_order = texts.sortWithinPartitions("doc_id").select("text")
+    buckets = map_slices(in_order, "text", post, "bucket long, postings binary").groupBy("bucket")
     return buckets.applyInArrow(sharing, "stay long").groupBy("stay").agg(F.count("*").alias("n_shared"))
 
 
