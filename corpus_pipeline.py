@@ -6,6 +6,8 @@ columns that they were given, with ``n_chars`` following any change to the text.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from weekledger.llm.language import drop_rejected, train_dictionaries
 from weekledger.llm.queries import pack_with_checksums, read_table
 from weekledger.llm.repeats import drop_repeats
 from weekledger.llm.secret_scan import corpus_samples, hide_secrets, train_randomness
-from weekledger.session import materialize
+from weekledger.session import new_workspace, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +56,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written to shared storage and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to shared storage and read by the next stage. The last goes to ``output`` if that is given.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        location = output if output and number == len(STAGES) else new_workspace(spark, name)
+        docs = store(stage(spark, docs, sf_dir), location)
     return docs
 
 
@@ -66,3 +72,16 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces, as Parquet")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False).getOrCreate()
+    run(spark, arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
