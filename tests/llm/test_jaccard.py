@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -56,9 +57,11 @@ def test_the_join_finds_exactly_the_links_between_different_sets(spark, threshol
     texts = families()
     sets = [shingles(text, width) for text in texts]
     first = [sets.index(own) if own else number for number, own in enumerate(sets)]
-    expected = {(i, j): value for (i, j), value in all_links(sets, threshold).items() if (first[i], first[j]) == (i, j)}
+    links = all_links(sets, threshold)
+    n_links = Counter(end for link in links for end in link)
+    expected = {(i, j): value for (i, j), value in links.items() if (first[i], first[j]) == (i, j)}
     members, pairs = jaccard.jaccard_join(documents(spark, texts).repartition(5), threshold, width)
-    assert sorted(members.collect()) == [(number, len(own), first[number]) for number, own in enumerate(sets)]
+    assert sorted(members.collect()) == [(i, len(own), first[i], n_links[i]) for i, own in enumerate(sets)]
     assert sorted(pairs.collect()) == sorted((*pair, value) for pair, value in expected.items())
     assert threshold in expected.values()
 
@@ -76,6 +79,22 @@ def test_groups_follow_chains_through_a_crowd_of_near_copies_and_very_long_texts
     assert sorted(found.collect()) == [(number, len(own), roots[number]) for number, own in enumerate(sets)]
 
 
+def test_close_copies_are_not_compared_in_pairs_even_if_strangers_lead_their_cells(spark, monkeypatch):
+    random, verify, outside_stars = Random(19), jaccard._Search.verify, set()
+    base = words(random, 300)
+    strangers = [base[:start] + words(random, 60) + base[start + 60 :] for start in (0, 30)]
+    copies = [base[:at] + words(random, 1) + base[at + 1 :] for at in range(300)]
+
+    def watched(search, probing, *others):
+        outside_stars.update(row.doc_id for row in probing.where("part = 0").collect())
+        return verify(search, probing, *others)
+
+    monkeypatch.setattr(jaccard._Search, "verify", watched)
+    found = jaccard.near_duplicate_groups(documents(spark, map(" ".join, strangers + copies)))
+    assert Counter(row.component_id for row in found.collect()) == {0: 1, 1: 1, 2: 300}
+    assert len(outside_stars) < 20
+
+
 def test_a_set_visits_the_band_of_every_smaller_set_that_can_be_similar():
     sizes = np.arange(1, 3000)
     stays = Stays.of(sizes, Fraction(4, 5))

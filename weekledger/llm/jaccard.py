@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekledger.llm.arrays import Ragged, mix, offsets_of, overlaps
@@ -43,8 +43,9 @@ _SUMMARIES = "doc_id long, n_shingles long, sum_a long, sum_b long, stays array<
 
 
 class JaccardJoin(NamedTuple):
-    """``members`` has ``doc_id``, ``n_shingles`` and ``representative``, the smallest id with an equal set.
+    """The links between distinct sets, and the documents that have each set.
 
+    ``members`` has ``doc_id``, ``n_shingles``, ``representative`` (the smallest id with an equal set) and ``n_links``.
     ``pairs`` has ``smaller_id``, ``larger_id`` and ``similarity`` for every two representatives that are linked.
     """
 
@@ -62,16 +63,16 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Jac
         search = _Search(docs, threshold, width, save)
         cells = search.cells.withColumn("part", F.lit(0))
         schema = "smaller_id long, larger_id long, similarity double"
-        links = search.verify(cells.where("probes"), cells.where("listed"), pairs, schema)
-        members = search.members.select("doc_id", "n_shingles", "representative")
-        return JaccardJoin(materialize(members, "members"), materialize(links.distinct(), "pairs"))
+        found = search.verify(cells.where("probes"), cells.where("listed"), pairs, schema)
+        links = materialize(found.distinct(), "pairs")
+        return JaccardJoin(materialize(search.count_links(links), "members"), links)
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
-    The members of a cell are first compared with its leader. Two that are both linked with it are connected already
-    and need no comparison, so a group of close copies costs time in proportion to its size.
+    The members of each cell are first compared with its leader. Two that are linked with the same leader are connected
+    already and need no comparison, so a group of close copies costs time in proportion to its size.
     """
 
     def spanning(left: np.ndarray, right: np.ndarray, _: np.ndarray) -> dict:
@@ -79,13 +80,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
 
     with stored_steps(docs.sparkSession) as save:
         search = _Search(docs, threshold, width, save)
-        cells = save(search.compare_with_leaders())
-        near = F.col("near")
-        # Part 0 of a cell sets those that probe from afar against all, part 1 those near the leader against the rest.
-        probing = cells.where("probes").withColumn("part", near.cast("int"))
-        listed = cells.where("listed").withColumn("part", F.explode(F.when(near, F.lit([0])).otherwise(F.lit([0, 1]))))
+        compared = save(search.compare_with_leaders())
+        cells, settled = save(_mark_largest_stars(compared, save)), F.col("settled")
+        # Part 0 of a cell sets those that probe from outside its star against all, part 1 the star against the rest.
+        probing = cells.where("probes").withColumn("part", settled.cast("int"))
+        listed = cells.where("listed").withColumn("part", F.explode(F.sequence(F.lit(0), (~settled).cast("int"))))
         links = search.verify(probing, listed, spanning, "doc_id long, leader long")
-        roots = connected_components(links.union(cells.where(near).select("doc_id", "leader")), save)
+        roots = connected_components(links.union(compared.where("near").select("doc_id", "leader")), save)
         merged = save(search.groups.join(roots, F.col("representative") == F.col("id")).select("id", "root", "size"))
         members = search.members.select("doc_id", "n_shingles", F.col("representative").alias("id"))
         labelled = join_groups(members, merged, ["id"], "doc_id", "left")
@@ -123,6 +124,18 @@ class _Search:
         self.sets = save(_sets(texts.join(broadcast_if_small(unsettled, unsettled.count()), "doc_id"), width))
         self.cells = save(candidate_cells(self.sets, self.threshold, save))
 
+    def count_links(self, links: DataFrame) -> DataFrame:
+        """The members, each with the number of its copies and of the documents that have a linked set."""
+        ends = links.select("smaller_id", "larger_id").union(links.select("larger_id", "smaller_id"))
+        partners = self.groups.select(F.col("representative").alias("partner"), "size")
+        reached = ends.toDF("representative", "partner").join(partners, "partner").groupBy("representative")
+        totals = self.save(reached.agg(F.sum("size").alias("others")).join(self.groups, "representative"))
+        copies = F.when(F.col("n_shingles") > 0, F.col("size") - 1).otherwise(0)
+        members = self.members.select("doc_id", "n_shingles", "representative", copies.alias("copies"))
+        n_links = F.col("copies") + F.coalesce("others", F.lit(0))
+        counted = join_groups(members, totals, ["representative"], "doc_id", "left")
+        return counted.select("doc_id", "n_shingles", "representative", n_links.alias("n_links"))
+
     def compare_with_leaders(self) -> DataFrame:
         """The cells, with ``near``: whether the member is linked with the leader, or is the leader."""
         sizes = self.cells.groupBy("leader").agg(F.count("*").alias("size"))
@@ -163,6 +176,21 @@ class _Search:
         return tiles.groupBy(*cell, "row", "column").applyInArrow(compare, schema)
 
 
+def _mark_largest_stars(cells: DataFrame, save: Save) -> DataFrame:
+    """Add ``settled`` for the most members of each cell that are linked with one hub.
+
+    A member offers two hubs: the cell's leader, and the first of all leaders that it is near. The second serves where
+    a cell of close copies happens to be led by a stranger.
+    """
+    own = F.when(F.col("near"), F.col("leader"))
+    offering = cells.withColumn("hubs", F.array_distinct(F.array(own, F.min(own).over(Window.partitionBy("doc_id")))))
+    stars = offering.select("leader", F.explode("hubs").alias("hub")).groupBy("leader", "hub").count()
+    hub = F.max_by("hub", F.when(F.col("hub").isNotNull(), F.col("count")))
+    largest = save(stars.groupBy("leader").agg(hub.alias("hub"), F.sum("count").alias("size")))
+    settled = F.coalesce(F.array_contains("hubs", F.col("hub")), F.lit(False))
+    return join_groups(offering, largest, ["leader"], "doc_id").select(*cells.columns, settled.alias("settled"))
+
+
 def _linked(common, both_sizes, threshold: Fraction):
     """Whether intersection over union reaches the threshold, in whole numbers; for columns and arrays alike."""
     return common * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator
