@@ -54,8 +54,8 @@ class Merges(NamedTuple):
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether two pieces both grow to their end without a merge across the border. Ties merge leftmost first."""
-        result = self.first_stage[right] >= 0
-        rows = np.flatnonzero(result & (left != NO_PIECE))
+        result = (right == NO_PIECE) | (self.first_stage[right] >= 0)
+        rows = np.flatnonzero(result & (left != NO_PIECE) & (right != NO_PIECE))
         one, other = self.first_stage[left[rows]], self.first_stage[right[rows]]
         while len(rows):
             pair = self.last_part[one] * len(self.first_stage) + self.first_part[other]

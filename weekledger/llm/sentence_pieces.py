@@ -7,6 +7,7 @@ and relaxed. Nothing is shuffled.
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,7 @@ from weekledger.llm.vocabulary import Vocabulary, spaced_pretokens, utf8_lengths
 
 _CHARACTERS_PER_INDEX = 1 << 19
 _IDS_PER_SLICE = 1 << 18
+_FEW_WORDS = 4
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -72,22 +74,14 @@ def _best_paths(words: Ragged, vocabulary: Vocabulary) -> Ragged:
 
     # One more entry, at the end, where NO_PIECE points, stands for any single character that the vocabulary lacks.
     lengths = np.append(vocabulary.pieces.lengths, 1).astype(np.int32)
-    scores = np.append(vocabulary.scores, vocabulary.unknown_score)
     starts, pieces = _occurrences(text, vocabulary)
     uncovered = text != 0
     uncovered[starts[lengths[pieces] == 1]] = False
     starts = np.concatenate([starts, np.flatnonzero(uncovered)], dtype=np.int32)
     pieces = np.concatenate([pieces, np.full(uncovered.sum(), NO_PIECE)], dtype=np.int32)
 
-    # The edges that start at the same depth of their words end in different places, so they are relaxed together.
     order = np.argsort(depth[starts], kind="stable")
-    best = np.where(depth == 0, 0.0, -np.inf)
-    last_piece, may_follow = np.full(len(text), NO_PIECE, dtype=np.int32), neighbour_test(vocabulary.merges)
-    for low, high in pairwise(offsets_of(np.bincount(depth[starts])).tolist()):
-        start, piece = starts[order[low:high]], pieces[order[low:high]]
-        end, score = start + lengths[piece], best[start] + scores[piece]
-        better = (score > best[end]) & ((piece == NO_PIECE) | may_follow(last_piece[start], piece))
-        best[end[better]], last_piece[end[better]] = score[better], piece[better]
+    last_piece = _relax(starts[order], pieces[order], depth, lengths, vocabulary)
 
     chosen = np.zeros(len(text), dtype=bool)
     ends = bounds[1:] - 1
@@ -106,6 +100,32 @@ def _best_paths(words: Ragged, vocabulary: Vocabulary) -> Ragged:
     return Ragged(ids, offsets_of(counts)[np.searchsorted(ends, bounds)])
 
 
+def _relax(
+    starts: np.ndarray, pieces: np.ndarray, depth: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary
+) -> np.ndarray:
+    """The last piece on the best path to each position, from edges sorted by their depth in their word.
+
+    Edges of one depth end in different places and are relaxed together, until only a few long words are left.
+    """
+    scores = np.append(vocabulary.scores, vocabulary.unknown_score)
+    best, last_piece = np.where(depth == 0, 0.0, -np.inf), np.full(len(depth), NO_PIECE, dtype=np.int32)
+    may_follow = neighbour_test(vocabulary.merges)
+    levels = offsets_of(np.bincount(depth[starts])[: np.count_nonzero(np.bincount(depth) > _FEW_WORDS)]).tolist()
+    for low, high in pairwise(levels):
+        start, piece = starts[low:high], pieces[low:high]
+        end, score = start + lengths[piece], best[start] + scores[piece]
+        better = (score > best[end]) & may_follow(last_piece[start], piece)
+        best[end[better]], last_piece[end[better]] = score[better], piece[better]
+
+    one_may_follow = cache(lambda left, right: may_follow(np.array([left]), np.array([right]))[0])
+    best, last, lengths, scores = map(memoryview, (best, last_piece, lengths, scores))
+    for start, piece in zip(starts[levels[-1] :].data, pieces[levels[-1] :].data):
+        end, score = start + lengths[piece], best[start] + scores[piece]
+        if score > best[end] and one_may_follow(last[start], piece):
+            best[end], last[end] = score, piece
+    return last_piece
+
+
 def _suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions of a text in the order of their next ``depth`` symbols at least, by prefix doubling."""
     keys = np.cumsum(np.bincount(text) > 0)[text] - 1
