@@ -23,6 +23,8 @@ MIN_MARGIN = 0.02
 _LEVEL = 6
 # Long texts are compressed in blocks, or their own earlier words would come to matter more than the dictionary.
 _BLOCK_BYTES = 4096
+# Zstandard stores a block as it is unless it gains a few bytes, which would make all dictionaries tie on short texts.
+_EASY_GAIN = bytes(24)
 _ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _WORD = r"[a-z\x{80}-\x{10FFFF}]{1,32}"
 _VERDICT = pa.struct({"lang_pred": pa.string(), "lang_margin": pa.float64(), "lang_rejected": pa.bool_()})
@@ -33,7 +35,7 @@ def train_dictionaries(labelled: DataFrame, sample_docs: int = 500, dictionary_b
 
     About ``sample_docs`` texts per language are drawn by hash. The dictionary holds the words that most of them use, up
     to ``dictionary_bytes``, with the most common last, where references to them are cheapest. Rows with a null language
-    or without a letter teach nothing.
+    or without a letter teach nothing. The languages with the most texts come first.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "text", "lang")
     sizes = rows.groupBy("lang").count().take(MOST_LANGUAGES + 1)
@@ -49,14 +51,16 @@ def train_dictionaries(labelled: DataFrame, sample_docs: int = 500, dictionary_b
     placed = usage.withColumn("reach", F.sum(F.octet_length("word") + 1).over(by_usage))
     content = F.array_join(F.sort_array(F.collect_list(F.struct("reach", "word")), asc=False)["word"], " ")
     contents = placed.where(F.col("reach") < dictionary_bytes).groupBy("lang").agg(content).collect()
-    return {language: f" {text} ".encode() for language, text in sorted(contents)}
+    n_texts = dict(sizes)
+    contents.sort(key=lambda row: (-n_texts[row.lang], row.lang))
+    return {language: f" {text} ".encode() for language, text in contents}
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Add ``lang_pred``, ``lang_margin`` and ``lang_rejected``, from the whole text and nothing else.
 
     Case, digits, ASCII punctuation and repeats of a word are ignored. The margin, from 0 to 1, is the share of bytes
-    that the best dictionary saves over the next best, or over none; ties go to the first language in the alphabet. A
+    that the best dictionary saves over the next best, or over none; ties go to the language that is listed first. A
     margin under ``min_margin`` rejects the text, whose best guess is still given. A text that is null or has no letter
     is 'und' and rejected. Without any dictionary the other texts are 'und' too, but not rejected. Every input row is
     returned.
@@ -70,15 +74,14 @@ def drop_rejected(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin
 
 
 def _verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
-    languages = sorted(dictionaries)
-    contents = [dictionaries[language] for language in languages]
+    languages, contents = list(dictionaries), list(dictionaries.values())
 
     def identify(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> tuple[str, float, bool]:
         has_letter = any(map(str.isalpha, text or ""))
         if not (has_letter and languages):
             return UNDETERMINED, 0.0, not has_letter
         words = b" %b " % b" ".join(dict.fromkeys(text.lower().encode().translate(_ONLY_LETTERS).split()))
-        blocks = [words[start : start + _BLOCK_BYTES] for start in range(0, len(words), _BLOCK_BYTES)]
+        blocks = [words[start : start + _BLOCK_BYTES] + _EASY_GAIN for start in range(0, len(words), _BLOCK_BYTES)]
         sizes = [sum(len(compressor.compress(block)) for block in blocks) for compressor in compressors]
         best = min(range(len(languages)), key=sizes.__getitem__)
         smallest = sizes.pop(best)
