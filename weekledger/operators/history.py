@@ -180,7 +180,7 @@ def changed_columns(spec: TableSpec) -> Column:
     """For a compared pair, the names of the values that differ; empty unless the key is on both sides."""
     changed = F.col("difference") == "changed"
     differing = [
-        F.when(changed & ~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in spec.values
+        F.when(changed & ~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in spec.content.values
     ]
     return F.array_compact(F.array(*differing))
 

@@ -37,7 +37,8 @@ class _Extent:
 
     def __init__(self, batch: DataFrame, table: KeyedTable, rising: str) -> None:
         self._batch, self._table, self._rising = batch, table, rising
-        value = epoch_microseconds(rising) if table.spec.types[rising] == TimestampNTZType() else F.col(rising)
+        is_time = table.spec.types[rising] == TimestampNTZType()
+        value = self._value = epoch_microseconds(rising) if is_time else F.col(rising)
         lowest = F.when(F.bool_and(value.isNotNull()), F.min(value))
         found = batch.groupBy(table.spec.partition).agg(lowest, F.max(value), F.count("*")).collect()
         self._lowest = {str(partition): low for partition, low, _, _ in found}
@@ -54,6 +55,8 @@ class _Extent:
         """At least the stored rows that share a key with the batch and are not below it. Few keys are broadcast."""
         manifest = self._table.manifest()
         rivals = self._table.scan(list(filter(self._concerns, (*manifest.segments, *manifest.superseded))))
+        if self._lowest and None not in self._lowest.values():
+            rivals = rivals.where(self._value >= min(self._lowest.values()))
         if self._row_count > MAX_BROADCAST_KEYS:
             return rivals
         return rivals.join(F.broadcast(self._batch.select(*manifest.spec.key)), manifest.spec.key, "left_semi")
