@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import math
+import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -22,7 +24,7 @@ from tokenizers import Tokenizer
 
 from weekledger.llm.arrays import Ragged, bounded_slices, offsets_of
 from weekledger.llm.frames import ids_and_texts, one_row_per_id, valid_text
-from weekledger.llm.texts import Pretokens, pretoken_starts, text_bytes
+from weekledger.llm.texts import Pretokens, limit_batches, pretoken_starts, text_bytes
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, "
@@ -31,7 +33,8 @@ PIECES = (
 
 _BYTES_PER_ROW = 64
 _PRETOKENS_PER_CALL = 2048
-_BYTES_PER_CALL = 1 << 18
+_BYTES_PER_CALL = 1 << 16
+_TOKENS_PER_BATCH = 1 << 19
 
 
 class CostModel(NamedTuple):
@@ -70,24 +73,30 @@ def pack_documents(
     total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 1
     pool = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(total / pool_bytes)))
 
-    def pack_pool(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("doc_id")
-        ids, bounds = _tokenize(rows["text"], *tokenizer.value)
-        ids, doc_tokens = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-        doc, start, length, sequence, offset = np.array(sorted(assign_pieces(doc_tokens.tolist(), capacity, cost))).T
-        return pa.table(
-            {
-                "doc_id": rows["doc_id"].take(doc),
-                "start": start,
-                "length": length,
-                "doc_tokens": doc_tokens[doc],
-                "sequence_id": (key[0].as_py() << 32) + sequence,
-                "offset": offset,
-                "cost": cost.of(length.astype(np.float64)),
-                "token_ids": Ragged(ids, offsets_of(length)).to_binary(),
-            }
-        )
-
+    def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, pretokens = _read_pool(batches)
+        pa.default_memory_pool().release_unused()
+        tokens = _tokenize(pretokens.distinct, *tokenizer.value)
+        doc_tokens = pretokens.totals(tokens.lengths) + 1
+        pieces = np.array(sorted(assign_pieces(doc_tokens.tolist(), capacity, cost))).T
+        for part in bounded_slices(doc_tokens, _TOKENS_PER_BATCH):
+            first, last = np.searchsorted(pieces[0], [part.start, part.stop])
+            doc, start, length, sequence, offset = pieces[:, first:last]
+            ids, bounds = pretokens.expand(tokens, part)
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids[doc],
+                    "start": start,
+                    "length": length,
+                    "doc_tokens": doc_tokens[doc],
+                    "sequence_id": (key[0].as_py() << 32) + sequence,
+                    "offset": offset,
+                    "cost": cost.of(length.astype(np.float64)),
+                    "token_ids": Ragged(np.insert(ids, bounds[1:], end_id), offsets_of(length)).to_binary(),
+                }
+            )
+
+    limit_batches(docs.sparkSession)
     pools = texts.select(pool.alias("pool"), "doc_id", valid_text().alias("text")).groupBy("pool")
     return pools.applyInArrow(pack_pool, PIECES)
 
@@ -134,21 +143,29 @@ def _load_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray]:
     return tokenizer, np.array([widths.get(number, 0) for number in range(max(widths) + 1)], dtype=np.int32)
 
 
-def _tokenize(texts: pa.ChunkedArray, tokenizer: Tokenizer, widths: np.ndarray) -> Ragged:
-    """The ids of each text. The tokenizer sees each distinct pre-token once.
+def _read_pool(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, Pretokens]:
+    """A pool's ids and pre-tokens in the order of the ids. Its texts are never all in memory at once."""
+    ids, parts = zip(*((batch["doc_id"].to_pylist(), Pretokens.of(batch["text"])) for batch in batches))
+    ids, (distinct, numbers) = np.concatenate(ids), Pretokens.joined(parts)
+    order = np.argsort(ids)
+    return ids[order], Pretokens(distinct, numbers.take(order))
+
+
+def _tokenize(pretokens: pa.Array, tokenizer: Tokenizer, widths: np.ndarray) -> Ragged:
+    """The ids of each pre-token.
 
-    It is given many in a row wherever it would cut between them anyway, and the widths of the ids tell them apart.
+    The tokenizer gets many in a row wherever it would cut between them anyway, and the widths of the ids tell them
+    apart. It runs on the task's own core, since each further thread would keep memory of its own.
     """
-    pretokens = Pretokens.of(texts)
-    data, bounds = text_bytes(pretokens.distinct)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    data, bounds = text_bytes(pretokens)
     breaks = ~pretoken_starts(data)[bounds]
     breaks[::_PRETOKENS_PER_CALL] = True
     runs = Ragged(data, bounds[breaks])
     strings = runs.to_binary().cast(pa.string())
-    encoded = (
-        encoding.ids
-        for part in bounded_slices(runs.lengths, _BYTES_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(strings[part].to_pylist(), add_special_tokens=False)
-    )
-    ids = pa.array(encoded, pa.list_(pa.uint32())).flatten().to_numpy()
-    return pretokens.expand(Ragged(ids, np.searchsorted(offsets_of(widths[ids]), bounds)))
+    ids = array("I")
+    for part in bounded_slices(runs.lengths, _BYTES_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(strings[part].to_pylist(), add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+    ids = np.asarray(ids, dtype="<u4")
+    return Ragged(ids, np.searchsorted(offsets_of(widths[ids]), bounds))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -142,7 +142,7 @@ class Pretokens(NamedTuple):
     numbers: Ragged
 
     @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray) -> Pretokens:
+    def of(cls, texts: pa.Array) -> Pretokens:
         data, bounds = text_bytes(texts)
         marks = pretoken_starts(data)
         marks[bounds] = True
@@ -150,7 +150,21 @@ class Pretokens(NamedTuple):
         parts = Ragged(data, cuts).to_binary().dictionary_encode()
         return cls(parts.dictionary, Ragged(parts.indices.to_numpy(), np.searchsorted(cuts, bounds)))
 
-    def expand(self, tokens: Ragged) -> Ragged:
-        """The tokens of each text, given those of each distinct pre-token."""
-        values, offsets = tokens.take(self.numbers.values)
-        return Ragged(values, offsets[self.numbers.offsets])
+    @classmethod
+    def joined(cls, parts: Sequence[Pretokens]) -> Pretokens:
+        """The texts of several batches, one after the other."""
+        merged = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+        renumbered = np.split(merged.indices.to_numpy(), np.cumsum([len(part.distinct) for part in parts]))
+        numbers = np.concatenate([new[part.numbers.values] for new, part in zip(renumbered, parts)])
+        lengths = np.concatenate([part.numbers.lengths for part in parts])
+        return cls(merged.dictionary, Ragged(numbers, offsets_of(lengths)))
+
+    def totals(self, counts: np.ndarray) -> np.ndarray:
+        """The count of each text, given that of each distinct pre-token."""
+        return Ragged(counts[self.numbers.values], self.numbers.offsets).sums()
+
+    def expand(self, tokens: Ragged, texts: slice = slice(None)) -> Ragged:
+        """The tokens of some or all texts, given those of each distinct pre-token."""
+        numbers = Ragged.from_arrow(self.numbers.to_arrow()[texts])
+        values, offsets = tokens.take(numbers.values)
+        return Ragged(values, offsets[numbers.offsets])

@@ -36,13 +36,13 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     trie = _PieceTrie.of(vocabulary)
 
     def count_texts(texts: pa.Array) -> pa.Array:
-        distinct, numbers = spaced_pretokens(texts)
-        words = code_points(distinct)
+        pretokens = spaced_pretokens(texts)
+        words = code_points(pretokens.distinct)
         short, long = np.flatnonzero(words.lengths <= DEEPEST_TRIE), np.flatnonzero(words.lengths > DEEPEST_TRIE)
-        counts = np.zeros(len(distinct), dtype=np.int64)
+        counts = np.zeros(len(pretokens.distinct), dtype=np.int64)
         counts[short] = _terminal_counts(words.take(short), trie, vocabulary)
         counts[long] = best_pieces(words.take(long), vocabulary).lengths
-        return pa.array(Ragged(counts[numbers.values], numbers.offsets).sums())
+        return pa.array(pretokens.totals(counts))
 
     return docs.withColumn("n_tokens", sliced_udf(count_texts, "long", BATCH_BYTES)(valid_text()))
 
