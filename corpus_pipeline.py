@@ -59,13 +59,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
-    Each result is written to shared storage and read by the next stage. The last goes to ``output`` if that is given.
+    Each result is written to shared storage and read by the next stage. Only the last is kept, at ``output`` if given.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for number, (name, stage) in enumerate(STAGES, 1):
-        location = output if output and number == len(STAGES) else new_workspace(spark, name)
-        docs = store(stage(spark, docs, sf_dir), location)
-    return docs
+    *cleaning, (_, last_stage) = STAGES
+    with scratch_folder(spark, "pipeline") as folder:
+        for name, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        return store(last_stage(spark, docs, sf_dir), output or new_workspace(spark, "sequences"))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
