@@ -12,7 +12,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weekledger.functions.vectors import squared_distance, vector_literal, vector_mean
+from weekledger.functions.vectors import squared_distance, vector_mean
 from weekledger.session import materialize
 
 MONTHS = range(1, 13)
