@@ -151,7 +151,7 @@ def _minimisers(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> dic
 
 
 def _mark_equal(stretches: DataFrame, save: Save) -> DataFrame:
-    """Add ``size``, the number of equal stretches if there are several, and ``later`` for all but the first of those."""
+    """Add ``size``, the number of equal stretches if there are several, and ``later`` for all but their first."""
     on, place = ["key", "context"], F.struct("doc_id", "start")
     equal = stretches.groupBy(*on).agg(F.min(place).alias("first"), F.count("*").alias("size"))
     marked = join_groups(stretches, save(equal.where("size > 1")), on, "doc_id", "left")
