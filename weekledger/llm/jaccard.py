@@ -37,7 +37,7 @@ from weekledger.llm.texts import map_slices
 from weekledger.session import materialize
 
 SHINGLES_PER_BLOCK = 400_000
-DOCS_PER_BLOCK = 1000
+DOCS_PER_BLOCK = 256
 
 _SUMMARIES = "doc_id long, n_shingles long, sum_a long, sum_b long, stays array<struct<stay: long, spare: long>>"
 
