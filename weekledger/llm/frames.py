@@ -13,7 +13,7 @@ from weekledger.session import scratch_folder, store, unique_name
 
 Save = Callable[[DataFrame], DataFrame]
 
-MOST_BROADCAST_ITEMS = 2_000_000
+MOST_BROADCAST_ITEMS = 500_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
