@@ -16,7 +16,7 @@ from weekledger.llm.language import drop_rejected, train_dictionaries
 from weekledger.llm.queries import pack_with_checksums, read_table
 from weekledger.llm.repeats import drop_repeats
 from weekledger.llm.secret_scan import corpus_samples, hide_secrets, train_randomness
-from weekledger.session import new_workspace, store
+from weekledger.session import new_workspace, scratch_folder, store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
