@@ -61,7 +61,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> Jac
 
     with stored_steps(docs.sparkSession) as save:
         search = _Search(docs, threshold, width, save)
-        cells = search.cells.withColumn("part", F.lit(0))
+        cells = search.cells.join(search.members.select("doc_id", "n_shingles"), "doc_id").withColumn("part", F.lit(0))
         schema = "smaller_id long, larger_id long, similarity double"
         found = search.verify(cells.where("probes"), cells.where("listed"), pairs, schema)
         links = materialize(found.distinct(), "pairs")
@@ -137,25 +137,22 @@ class _Search:
         return counted.select("doc_id", "n_shingles", "representative", n_links.alias("n_links"))
 
     def compare_with_leaders(self) -> DataFrame:
-        """The cells, with ``near``: whether the member is linked with the leader, or is the leader."""
+        """The cells, with each member's ``n_shingles`` and ``near``: whether it is the leader or linked with it."""
         sizes = self.cells.groupBy("leader").agg(F.count("*").alias("size"))
         leaders = self.save(sizes.join(self.sets.toDF("leader", "theirs"), "leader"))
-        is_leader = F.col("doc_id") == F.col("leader")
-        pairs = join_groups(self.cells.where(~is_leader), leaders, ["leader"], "doc_id").join(self.sets, "doc_id")
-        common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
-        near = _linked(common, F.size("shingles").cast("long") + F.size("theirs"), self.threshold)
-        return pairs.select(*self.cells.columns, near.alias("near")).union(
-            self.cells.where(is_leader).withColumn("near", F.lit(True))
-        )
+        pairs = join_groups(self.cells, leaders, ["leader"], "doc_id").join(self.sets, "doc_id")
+        common, own = F.size(F.array_intersect("shingles", "theirs")).cast("long"), F.size("shingles").cast("long")
+        near = _linked(common, own + F.size("theirs"), self.threshold)
+        return pairs.select(*self.cells.columns, own.alias("n_shingles"), near.alias("near"))
 
     def verify(self, probing: DataFrame, listed: DataFrame, report: Callable[..., dict], schema: str) -> DataFrame:
         """Compare both sides of each ``leader`` and ``part``, block by block, and report each tile's links."""
         cell, threshold, side = ["leader", "part"], self.threshold, F.col("side")
-        sides = probing.select(*cell, "doc_id", F.lit(0).alias("side")).union(listed.select(*cell, "doc_id", F.lit(1)))
+        member = [*cell, "doc_id", "n_shingles"]
+        sides = probing.select(*member, F.lit(0).alias("side")).union(listed.select(*member, F.lit(1)))
         share = F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCS_PER_BLOCK))
         n_blocks = F.array(*(F.ceil(F.sum(F.when(side == own, F.least(share, F.lit(1))))) for own in (0, 1)))
-        weighed = sides.join(self.members.select("doc_id", "n_shingles"), "doc_id").groupBy(*cell)
-        shapes = weighed.agg(n_blocks.alias("n_blocks"), F.count("*").alias("size"))
+        shapes = sides.groupBy(*cell).agg(n_blocks.alias("n_blocks"), F.count("*").alias("size"))
         shapes = self.save(shapes.where("n_blocks[0] > 0 AND n_blocks[1] > 0"))
 
         block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")[side])
