@@ -92,10 +92,8 @@ def _repeated_spans(texts: DataFrame, min_words: int, anchor_words: int, save: S
     merged = save(_mark_equal(shared, save))
     spans = [merged.where("size > 1")]
 
-    wanted = merged.where("varied AND NOT later")
-    n_wanted = wanted.count()
-    contexts = save(_with_words(texts, wanted, n_wanted))
-    n_sorts = max(shuffle_partitions(texts), n_wanted // SUFFIXES_PER_SORT)
+    contexts = save(_with_words(texts, merged.where("varied AND NOT later")))
+    n_sorts = max(shuffle_partitions(texts), contexts.count() // SUFFIXES_PER_SORT)
     sorts = contexts.where("NOT crowded").withColumn("sort", F.pmod("key", F.lit(n_sorts))).groupBy("sort")
     spans.append(sorts.applyInArrow(lambda rows: _compare_neighbours(rows, min_words), _SPANS))
 
@@ -158,7 +156,7 @@ def _mark_equal(stretches: DataFrame, save: Save) -> DataFrame:
     return marked.withColumn("later", F.coalesce(place != F.col("first"), F.lit(False))).drop("first")
 
 
-def _with_words(texts: DataFrame, contexts: DataFrame, n_contexts: int) -> DataFrame:
+def _with_words(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     """The contexts with the hashes of their words."""
     fields = ("key", "crowded", "start", "anchor", "end")
     by_doc = contexts.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("contexts"))
@@ -175,7 +173,7 @@ def _with_words(texts: DataFrame, contexts: DataFrame, n_contexts: int) -> DataF
         }
 
     schema = "doc_id long, key long, crowded boolean, start int, anchor int, end int, words array<long>"
-    return map_slices(texts.join(broadcast_if_small(by_doc, n_contexts), "doc_id"), "text", look_up, schema)
+    return map_slices(texts.join(by_doc, "doc_id"), "text", look_up, schema)
 
 
 def _compare_neighbours(contexts: pa.Table, min_words: int) -> pa.Table:
