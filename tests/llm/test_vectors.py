@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import smallest_reachable, vectors, with_clashing_columns
-from weekledger.llm import embedding_dedup, queries, spill_forest
+from weekledger.llm import embedding_dedup, neighbours, queries, spill_forest
 from weekledger.llm.embedding_dedup import near_duplicate_vectors
 from weekledger.llm.frames import stored_steps
-from weekledger.llm.neighbours import Forest, nearest_neighbours
+from weekledger.llm.neighbours import nearest_neighbours
+from weekledger.llm.search_forest import Forest
 
 UNUSABLE = [None, [], [0.0] * 32, [None] + [1.0] * 31, [np.nan] + [1.0] * 31, [-np.inf] + [1.0] * 31]
 
@@ -77,6 +78,28 @@ def test_recall_over_several_shards_and_blocks_with_a_third_of_the_rows_equal(sp
     assert_mostly_nearest(found, points, range(0, 3000, 4))
 
 
+def test_queries_among_clustered_vectors_visit_few_cells_and_copies_crowd_none(spark, monkeypatch):
+    random, tiles, figures = np.random.default_rng(22), neighbours._tiles, {}
+    points = np.repeat(random.standard_normal((400, 32)), 20, axis=0) + 0.05 * random.standard_normal((8000, 32))
+    points = np.vstack([points, np.tile(points[0], (4000, 1))]).astype(np.float32)
+
+    def watched(visits, placed, *others):
+        figures.update(visits=visits.count(), sizes=[size for _, size in placed.groupBy("cell").count().collect()])
+        return tiles(visits, placed, *others)
+
+    monkeypatch.setattr(neighbours, "_tiles", watched)
+    rows = vectors(spark, enumerate(points.tolist()))
+    found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows, shard_size=150, sample_size=4000).collect()
+    assert_mostly_nearest(found, points, range(0, 12_000, 20))
+    assert figures["visits"] / 600 < len(figures["sizes"]) / 10 and max(figures["sizes"]) < 300
+
+
+def test_a_length_that_the_sample_lacks_is_searched_all_the_same(spark):
+    rows = vectors(spark, [(number, [number + 1.0] * (1 + number // 2)) for number in range(12)])
+    found = nearest_neighbours(rows, rows, sample_size=1).select("query_id", "vec_id")
+    assert sorted(found.collect()) == [(number, number ^ 1) for number in range(12)]
+
+
 def test_the_query_reaches_its_recall(spark, sample_dir):
     stored = queries.read_table(spark, sample_dir, "embeddings").orderBy("vec_id").collect()
     found = queries.embedding_neighbours(spark, sample_dir).collect()
@@ -87,7 +110,7 @@ def test_a_search_among_clustered_vectors_ranks_few_of_them():
     random = np.random.default_rng(17)
     points = np.repeat(random.standard_normal((200, 32)), 40, axis=0) + 0.2 * random.standard_normal((8000, 32))
     forest = Forest(points, trees=16, leaf_size=64)
-    assert len(forest.candidates(points[0], forest.leaves_needed(10, 0.98), 10)) < len(points) / 8
+    assert len(forest.candidates(points[0], forest.leaves_needed(points, 10, 0.98), 10)) < len(points) / 8
 
 
 def test_few_unusable_repeated_and_tied_vectors(spark):

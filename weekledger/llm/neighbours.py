@@ -1,27 +1,25 @@
-"""Approximate nearest neighbours from forests of random-projection trees.
+"""Approximate nearest neighbours from a forest of random-projection trees.
 
-The vectors are dealt by the hash of their id into shards of bounded size, so copies and clusters cannot overload one.
-Each shard has its own forest, and meets the queries a block at a time. A query walks all trees of a forest through one
-priority queue, and the vectors in the leaves that it reaches first are ranked by their exact distance. Spark then keeps
-each query's best of all shards.
+The trees share a trunk, which cuts the vectors into cells, and a query is sent only to its nearest cells. A crowded
+cell is dealt by the hash of its ids into shards of bounded size, and its queries into blocks. Each shard grows its own
+trees. A query walks them all through one priority queue, and the vectors in the leaves that it reaches first are ranked
+by their exact distance. Spark then keeps each query's best of all shards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from heapq import heappop, heappush
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from weekledger.llm.frames import each_below
+from weekledger.llm.frames import Save, broadcast_if_small, each_below, stored_steps
+from weekledger.llm.search_forest import Forest, nearest
+from weekledger.llm.trunk import Trunk
 from weekledger.llm.vectors import as_matrix, ids_and_vectors, is_usable
-
-CALIBRATION_QUERIES = 64
+from weekledger.session import materialize
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -34,19 +32,24 @@ def nearest_neighbours(
     trees: int = 16,
     leaf_size: int = 64,
     shard_size: int = 16_384,
+    sample_size: int = 32_768,
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the Euclidean distance in double precision, and ties go to the smaller id. A candidate with the query's
-    own id, or of another length, is none. Each shard measures its recall against brute force for a sample of
-    ``CALIBRATION_QUERIES`` of its vectors, and lets a query visit as many leaves as it takes to reach ``recall``.
-    Vectors that are null or zero, or hold a null or non-finite component, take no part. Rows without an id are left
-    out, rows that share one count once, and other columns are ignored.
+    own id, or of another length, is none. The trunk is fitted to at most ``sample_size`` candidates and then takes all.
+    It and every shard measure their recall against brute force for a few vectors, and let a query visit as many cells
+    and leaves as it takes to reach ``recall`` together. Vectors that are null or zero, or hold a null or non-finite
+    component, take no part. Rows without an id are left out, rows that share one count once, and other columns are
+    ignored.
     """
-    if min(k, trees, leaf_size, shard_size) < 1 or not 0 < recall <= 1:
+    if min(k, trees, leaf_size, shard_size, sample_size) < 1 or not 0 < recall <= 1:
         raise ValueError("counts must be positive, and the recall must lie in (0, 1]")
-    queries, candidates = (ids_and_vectors(rows).where(is_usable()) for rows in (queries, candidates))
-    n_blocks, n_shards = (F.lit(max(1, math.ceil(rows.count() / shard_size))) for rows in (queries, candidates))
+    queries, candidates = (
+        ids_and_vectors(rows).where(is_usable()).withColumn("length", F.size("embedding"))
+        for rows in (queries, candidates)
+    )
+    recall_per_level = math.sqrt(recall)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not (len(block) and len(shard)):
@@ -54,87 +57,44 @@ def nearest_neighbours(
         shard = shard.sort_by("vec_id")
         ids, points = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
         forest = Forest(points, trees, leaf_size)
-        budget = forest.leaves_needed(k, recall)
+        budget = forest.leaves_needed(points, k, recall_per_level)
         found = []
         for query_id, query in zip(block["vec_id"].to_pylist(), as_matrix(block["embedding"])):
             rows = forest.candidates(query, budget, k + 1)
-            rows, distances = _nearest(points, rows[ids[rows] != query_id], query, k)
+            rows, distances = nearest(points, rows[ids[rows] != query_id], query, k)
             found.append((np.full(len(rows), query_id), ids[rows], distances))
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
-    def dealt(rows: DataFrame, shard: Column, block: Column):
-        keys = F.size("embedding").alias("length"), shard.alias("shard"), block.alias("block")
-        own = (F.col(name).alias(name) for name in rows.columns)
-        return rows.select(*keys, *own).groupBy("length", "shard", "block")
-
-    draw = F.xxhash64("vec_id")
-    blocks = dealt(queries, each_below(n_shards), F.pmod(draw, n_blocks))
-    shards = dealt(candidates, F.pmod(draw, n_shards), each_below(n_blocks))
-    found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-class Forest:
-    """Trees over the rows of a matrix. A node is a leaf's rows, or a unit normal, the median on it and two children."""
-
-    def __init__(self, points: np.ndarray, trees: int, leaf_size: int) -> None:
-        self._points, self._leaf_size = points, leaf_size
-        self._random = np.random.default_rng(0)
-        self._nodes: list[np.ndarray | tuple] = []
-        self._roots = [self._grow(np.arange(len(points))) for _ in range(trees)]
-
-    def _grow(self, rows: np.ndarray) -> int:
-        node = rows
-        if len(rows) > self._leaf_size:
-            normal = self._random.standard_normal(self._points.shape[1])
-            normal /= np.linalg.norm(normal)
-            heights, half = self._points[rows] @ normal, len(rows) // 2
-            order = np.argpartition(heights, half)
-            node = normal, heights[order[half]], self._grow(rows[order[:half]]), self._grow(rows[order[half:]])
-        self._nodes.append(node)
-        return len(self._nodes) - 1
-
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, by the summed squares of the query's distances to the cuts crossed on the way."""
-        queue = [(0.0, root) for root in self._roots]
-        while queue:
-            crossed, number = heappop(queue)
-            while isinstance(node := self._nodes[number], tuple):
-                normal, median, lower, upper = node
-                height = float(normal.dot(query) - median)
-                number, other = (lower, upper) if height < 0 else (upper, lower)
-                heappush(queue, (crossed + height * height, other))
-            yield node
-
-    def candidates(self, query: np.ndarray, n_leaves: int, at_least: int) -> np.ndarray:
-        """The rows in the first leaves, in rising order; and in more leaves while there are fewer than ``at_least``."""
-        seen, leaves = np.zeros(len(self._points), dtype=bool), self.leaves(query)
-        seen[np.concatenate(list(islice(leaves, n_leaves)))] = True
-        while np.count_nonzero(seen) < min(at_least, len(seen)):
-            seen[next(leaves)] = True
-        return np.flatnonzero(seen)
-
-    def leaves_needed(self, k: int, recall: float) -> int:
-        """The number of leaves within which that share of the true neighbours of some sample rows turns up."""
-        everyone, waits = np.arange(len(self._points)), []
-        for row in self._random.permutation(everyone)[:CALIBRATION_QUERIES]:
-            query = self._points[row]
-            missing = set(_nearest(self._points, np.delete(everyone, row), query, k)[0].tolist())
-            for count, leaf in enumerate(self.leaves(query), 1):
-                hits = missing.intersection(leaf.tolist())
-                waits += [count] * len(hits)
-                missing -= hits
-                if not missing:
-                    break
-        return math.ceil(np.quantile(waits or [1], recall))
-
-
-def _nearest(points: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` nearest of some rows, which are in rising order, and their distances."""
-    gaps = points[rows]
-    gaps -= query
-    distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-    close = np.flatnonzero(distances <= np.partition(distances, k)[k]) if len(rows) > k else np.arange(len(rows))
-    best = close[np.argsort(distances[close], kind="stable")[:k]]
-    return rows[best], distances[best]
+    with stored_steps(queries.sparkSession) as save:
+        trunk = Trunk(candidates, shard_size, sample_size)
+        placed = save(trunk.place(_merge_copies(candidates, k)))
+        routed = save(trunk.route(queries, placed, k, recall_per_level))
+        blocks, shards = _tiles(routed.withColumn("cell", F.explode("cells")), placed, shard_size, save)
+        found = blocks.cogroup(shards).applyInArrow(search, "query_id long, vec_id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return materialize(best, "neighbours")
+
+
+def _merge_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Let the smallest ``k + 1`` ids of equal vectors stand for all. They win every tie, even if one is the query."""
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return candidates.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
+def _tiles(visits: DataFrame, placed: DataFrame, size: int, save: Save) -> tuple[GroupedData, GroupedData]:
+    """Group both sides so that each block of a cell's queries meets each shard of its vectors."""
+    cell, draw, n_blocks, n_shards = ["length", "cell"], F.xxhash64("vec_id"), F.col("n_blocks"), F.col("n_shards")
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*cell).agg(F.ceil(F.count("*") / size).alias(name))
+
+    shapes = save(parts(visits, "n_blocks").join(parts(placed, "n_shards"), cell))
+    shapes = broadcast_if_small(shapes, shapes.count())
+
+    def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        keyed = rows.join(shapes, cell).select(*cell, shard.alias("shard"), block.alias("block"), "vec_id", "embedding")
+        return keyed.groupBy(*cell, "shard", "block")
+
+    blocks = dealt(visits, each_below(n_shards), F.pmod(draw, n_blocks))
+    return blocks, dealt(placed, F.pmod(draw, n_shards), each_below(n_blocks))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,19 @@ def is_usable() -> Column:
     return finite & F.exists("embedding", lambda value: value != 0)
 
 
+def hashed_sample(vectors: DataFrame, n_vectors: int, size: int) -> pa.Table:
+    """At most ``size`` of so many vectors, drawn and ordered by the hash of their id."""
+    draw = F.xxhash64("vec_id")
+    drawn = vectors.select("vec_id", "embedding").where(F.pmod(draw, F.lit(max(n_vectors, 1))) < size)
+    return drawn.orderBy(draw, "vec_id").limit(size).toArrow()
+
+
+def by_length(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length that occurs, and the rows that have it."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    return ((length, np.flatnonzero(lengths == length)) for length in np.unique(lengths).tolist())
+
+
 def as_matrix(embeddings: pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of the same length as the rows of a matrix, in double precision."""
     return Ragged.from_arrow(embeddings).values.astype(np.float64).reshape(len(embeddings), -1)
