@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import smallest_reachable, vectors, with_clashing_columns
-from weekledger.llm import embedding_dedup, neighbours, queries, spill_forest
+from weekledger.llm import crowds, embedding_dedup, neighbours, queries, spill_forest
 from weekledger.llm.embedding_dedup import near_duplicate_vectors
 from weekledger.llm.frames import stored_steps
 from weekledger.llm.neighbours import nearest_neighbours
@@ -24,7 +24,15 @@ def at_cosine(points: np.ndarray, cosine: float, random: np.random.Generator) ->
     return cosine * points + np.sqrt(1 - cosine**2) * aside
 
 
-def test_links_and_groups_match_all_pairs_with_crowds_copies_and_borderline_pairs(spark, monkeypatch):
+def by_all_pairs(points: np.ndarray) -> list[tuple]:
+    linked = (unit(points) @ unit(points).T >= 0.9) & ~np.eye(len(points), dtype=bool)
+    roots = smallest_reachable(range(len(points)), zip(*np.nonzero(linked)))
+    return [(number, int(linked[number].sum()), root, root == number) for number, root in roots.items()]
+
+
+@pytest.mark.parametrize("sample_size", [crowds.SAMPLE_SIZE, 1], ids=["crowd noticed", "crowd unnoticed"])
+def test_links_and_groups_match_all_pairs_with_crowds_copies_and_borderline_pairs(spark, sample_size, monkeypatch):
+    monkeypatch.setattr(crowds, "SAMPLE_SIZE", sample_size)
     monkeypatch.setattr(embedding_dedup, "VECTORS_PER_BLOCK", 150)
     random = np.random.default_rng(14)
     spread = random.standard_normal((700, 32))
@@ -32,10 +40,7 @@ def test_links_and_groups_match_all_pairs_with_crowds_copies_and_borderline_pair
     crowd = at_cosine(np.tile(spread[300], (500, 1)), 0.99, random)
     parts = [spread, inside, at_cosine(inside[:30], 0.92, random), at_cosine(spread[150:300], 0.8999, random), crowd]
     points = np.vstack([*parts, np.tile(spread[0], (200, 1)), 1e30 * spread[:3]]).astype(np.float32)
-    linked = (unit(points) @ unit(points).T >= 0.9) & ~np.eye(len(points), dtype=bool)
-    roots = smallest_reachable(range(len(points)), zip(*np.nonzero(linked)))
-    expected = [(number, int(linked[number].sum()), root, root == number) for number, root in roots.items()]
-    others = [*UNUSABLE, *UNUSABLE, [1.0, 2.0]]
+    expected, others = by_all_pairs(points), [*UNUSABLE, *UNUSABLE, [1.0, 2.0]]
     expected += [(number, 0, number, True) for number in range(len(points), len(points) + len(others))]
 
     rows = [*enumerate([*points.tolist(), *others]), (None, points[0].tolist()), (1, points[1].tolist())]
@@ -43,6 +48,35 @@ def test_links_and_groups_match_all_pairs_with_crowds_copies_and_borderline_pair
     assert sorted(found.collect()) == expected
 
 
+def test_crowds_that_touch_each_other_and_their_bystanders_lose_no_link_and_count_none_twice(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VECTORS_PER_BLOCK", 150)
+    random = np.random.default_rng(20)
+    centre = random.standard_normal((1, 8))
+    centres = np.vstack([centre, at_cosine(centre, 0.8, random), -centre])
+    tight = at_cosine(np.repeat(centres, 300, axis=0), 0.985, random)
+    around = at_cosine(np.repeat(centres, 150, axis=0), random.uniform(0.7, 0.99, (450, 1)), random)
+    points = random.permutation(np.vstack([tight, around, tight[:40], around[:40]])).astype(np.float32)
+    rows = vectors(spark, enumerate(points.tolist()))
+    with stored_steps(spark) as save:
+        marked = crowds.mark_crowds(save(rows), 0.9, 64, save)
+        assert not marked.where("crowd IS NOT NULL AND size(beside) > 0").isEmpty()
+    assert sorted(near_duplicate_vectors(rows, leaf_size=64, miss_rate=1e-7).collect()) == by_all_pairs(points)
+
+
+def test_the_members_of_a_crowd_are_not_compared_in_pairs(spark, monkeypatch):
+    random, compare, compared = np.random.default_rng(21), embedding_dedup._compare, set()
+    points = random.standard_normal((2100, 32))
+    points[::3] = at_cosine(np.tile(points[0], (700, 1)), 0.99, random)
+
+    def watched(blocks, threshold):
+        compared.update(row.vec_id for row in blocks.select("vec_id").collect())
+        return compare(blocks, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", watched)
+    assert sorted(near_duplicate_vectors(vectors(spark, enumerate(points.tolist()))).collect()) == by_all_pairs(points)
+    assert compared == {number for number in range(2100) if number % 3}
+
+
 def test_trees_grow_deeper_than_one_sample_reaches_and_still_find_the_pairs(spark, monkeypatch):
     monkeypatch.setattr(spill_forest, "SAMPLE_PER_NODE", 200)
     monkeypatch.setattr(spill_forest, "ROWS_PER_SLICE", 1000)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weekledger.llm.arrays import Ragged, overlaps
 from weekledger.llm.components import connected_components, local_components
+from weekledger.llm.crowds import links_in_crowds, mark_crowds
 from weekledger.llm.frames import each_below, join_groups, stored_steps
 from weekledger.llm.spill_forest import grow_forest
 from weekledger.llm.vectors import ids_and_vectors, is_usable, unit_rows
@@ -16,6 +17,8 @@ from weekledger.session import materialize
 
 VECTORS_PER_BLOCK = 1024
 
+_VECTOR = ("vec_id", "embedding", "copies")
+
 
 def near_duplicate_vectors(
     rows: DataFrame, threshold: float = 0.9, leaf_size: int = 512, miss_rate: float = 0.001
@@ -24,9 +27,9 @@ def near_duplicate_vectors(
 
     Every link has a cosine of ``threshold`` or more in double precision. The number of trees follows their depth, so
     that a pair at just the threshold is missed at about ``miss_rate``. Equal vectors are always linked, and take part
-    in the search once. Vectors that are null or zero, or hold a null or non-finite component, link with nothing, and
-    neither do vectors of different lengths. Rows without an id are left out, rows that share one count once, and other
-    columns are ignored.
+    in the search once. Large ``crowds`` of near-equal ones are set aside before it and lose no link. Vectors that are
+    null or zero, or hold a null or non-finite component, link with nothing, and neither do vectors of different
+    lengths. Rows without an id are left out, rows that share one count once, and other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and leaf_size > 1):
         raise ValueError("the threshold must lie in (0, 1], the miss rate in (0, 1), and a leaf must hold a pair")
@@ -37,8 +40,11 @@ def near_duplicate_vectors(
         firsts = F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")
         distinct = save(usable.groupBy("digest").agg(*firsts))
 
-        leaves = grow_forest(distinct.select("vec_id", "embedding"), threshold, leaf_size, miss_rate, save)
-        found = save(_compare_in_leaves(leaves, distinct.drop("digest"), threshold))
+        marked = mark_crowds(distinct.select(*_VECTOR), threshold, leaf_size, save)
+        scattered = marked.where("crowd IS NULL").select(*_VECTOR)
+        leaves = grow_forest(scattered.drop("copies"), threshold, leaf_size, miss_rate, save)
+        blocks = _leaf_blocks(leaves, scattered).unionByName(_crowd_blocks(marked))
+        found = save(_compare(blocks, threshold).unionByName(links_in_crowds(marked)))
         roots = connected_components(found.select("vec_id", "root"), save).withColumnRenamed("id", "vec_id")
         degrees = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         groups = distinct.join(degrees, "vec_id", "left").join(roots, "vec_id", "left")
@@ -55,22 +61,43 @@ def near_duplicate_vectors(
         return materialize(result.withColumn("kept", F.col("vec_id") == F.col("component_id")), "near_vectors")
 
 
-def _compare_in_leaves(leaves: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """For each tile of a leaf, its linked vectors: ``vec_id``, ``n_links`` there, and ``root``, the least id reached.
-
-    A large leaf is dealt into blocks, and each two blocks are a tile. A pair counts only in the first leaf that both
-    share, which the tile can tell from the vectors' lists of leaves, so no pair is ever written out.
-    """
+def _leaf_blocks(leaves: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Deal the vectors of each leaf into blocks, of which each meets itself and every other."""
     homes = leaves.groupBy("vec_id").agg(F.sort_array(F.collect_list(F.struct("node", "size"))).alias("homes"))
     placed = vectors.join(homes, "vec_id").select("*", F.posexplode("homes").alias("number", "home"))
     n_blocks = F.ceil(F.col("home")["size"] / VECTORS_PER_BLOCK)
-    blocks = placed.select(
-        *vectors.columns,
+    return placed.select(
+        *_VECTOR,
         F.col("home")["node"].alias("node"),
         F.slice(F.col("homes")["node"], 1, F.col("number")).alias("earlier"),
         F.pmod(F.xxhash64("vec_id"), n_blocks).alias("block"),
         each_below(n_blocks).alias("other"),
     )
+
+
+def _crowd_blocks(marked: DataFrame) -> DataFrame:
+    """Deal the members of each crowd into even blocks and its bystanders into odd ones. Only unlike blocks meet."""
+    side = F.col("side")
+    members = marked.where("crowd IS NOT NULL").select(*_VECTOR, F.col("crowd").alias("node"), F.lit(0).alias("side"))
+    sides = members.union(marked.select(*_VECTOR, F.explode("beside"), F.lit(1)))
+    n_blocks = F.array(*(F.ceil(F.count_if(side == own) / VECTORS_PER_BLOCK) for own in (0, 1)))
+    crowds = sides.groupBy("node").agg(n_blocks.alias("n_blocks")).where("n_blocks[0] > 0 AND n_blocks[1] > 0")
+    placed = sides.join(F.broadcast(crowds), "node").withColumn("other", each_below(F.col("n_blocks")[1 - side]))
+    return placed.select(
+        *_VECTOR,
+        "node",
+        F.array().cast("array<long>").alias("earlier"),
+        (2 * F.pmod(F.xxhash64("vec_id"), F.col("n_blocks")[side]) + side).alias("block"),
+        (2 * F.col("other") + 1 - side).alias("other"),
+    )
+
+
+def _compare(blocks: DataFrame, threshold: float) -> DataFrame:
+    """For each tile, its linked vectors: ``vec_id``, ``n_links`` there, and ``root``, the least id reached.
+
+    A tile is a ``block`` of a ``node`` and the ``other`` that it meets. A pair counts only in the first leaf that both
+    share, which the tile can tell from the vectors' ``earlier`` leaves, so no pair is ever written out.
+    """
     tiles = blocks.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
