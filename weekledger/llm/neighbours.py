@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from weekledger.llm.frames import Save, broadcast_if_small, each_below, stored_steps
 from weekledger.llm.search_forest import Forest, nearest
 from weekledger.llm.trunk import Trunk
-from weekledger.llm.vectors import as_matrix, ids_and_vectors, is_usable
+from weekledger.llm.vectors import as_matrix, ids_and_vectors, is_usable, vector_digest
 from weekledger.session import materialize
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -58,11 +58,13 @@ def nearest_neighbours(
         ids, points = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
         forest = Forest(points, trees, leaf_size)
         budget = forest.leaves_needed(points, k, recall_per_level)
-        found = []
-        for query_id, query in zip(block["vec_id"].to_pylist(), as_matrix(block["embedding"])):
-            rows = forest.candidates(query, budget, k + 1)
-            rows, distances = nearest(points, rows[ids[rows] != query_id], query, k)
-            found.append((np.full(len(rows), query_id), ids[rows], distances))
+        query_ids, asked = block["vec_id"].to_pylist(), as_matrix(block["embedding"])
+        reached = (forest.candidates(query, budget, k + 1) for query in asked)
+        others = (rows[ids[rows] != query_id] for query_id, rows in zip(query_ids, reached))
+        found = [
+            (np.full(len(rows), query_id), ids[rows], distances)
+            for query_id, (rows, distances) in zip(query_ids, nearest(points, asked, others, k))
+        ]
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
     with stored_steps(queries.sparkSession) as save:
@@ -78,8 +80,9 @@ def nearest_neighbours(
 
 def _merge_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Let the smallest ``k + 1`` ids of equal vectors stand for all. They win every tie, even if one is the query."""
-    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return candidates.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    ranked = candidates.withColumn("digest", vector_digest()).withColumn("place", place)
+    return ranked.where(F.col("place") <= k + 1).drop("digest", "place")
 
 
 def _tiles(visits: DataFrame, placed: DataFrame, size: int, save: Save) -> tuple[GroupedData, GroupedData]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import islice
 
@@ -11,60 +11,71 @@ import numpy as np
 
 CALIBRATION_ROWS = 64
 
+_QUERIES_PER_PRODUCT = 32
+
 
 class Forest:
-    """Trees over the rows of a matrix. A node is a leaf's rows, or a unit normal, the median on it and two children."""
+    """Trees over the rows of a matrix.
+
+    A cut has a unit normal, the median on it and two children. Cuts and leaves are numbered apart, and a child or root
+    that is leaf ``n`` is written ``~n``.
+    """
 
     def __init__(self, points: np.ndarray, trees: int, leaf_size: int) -> None:
         self._n_rows, self._leaf_size = len(points), leaf_size
         self._random = np.random.default_rng(trees)
-        self._nodes: list[np.ndarray | tuple] = []
-        self._roots = [self._grow(points, np.arange(len(points))) for _ in range(trees)]
-
-    def _grow(self, points: np.ndarray, rows: np.ndarray) -> int:
-        node = rows
-        if len(rows) > self._leaf_size:
-            normal = self._random.standard_normal(points.shape[1])
-            normal /= np.linalg.norm(normal)
-            heights, half = points[rows] @ normal, len(rows) // 2
-            order = np.argpartition(heights, [half - 1, half])
-            children = (self._grow(points, rows[part]) for part in np.split(order, [half]))
-            node = normal, heights[order[half - 1 : half + 1]].mean(), *children
-        self._nodes.append(node)
-        return len(self._nodes) - 1
+        self._leaves: list[np.ndarray] = []
+        self._children: list[tuple[int, int]] = []
+        cuts = []
+        self._roots = sorted(self._grow(points, np.arange(len(points)), cuts) for _ in range(trees))
+        self._normals = np.reshape([normal for normal, _ in cuts], (-1, points.shape[1]))
+        self._medians = np.array([median for _, median in cuts])
+
+    def _grow(self, points: np.ndarray, rows: np.ndarray, cuts: list[tuple[np.ndarray, float]]) -> int:
+        if len(rows) <= self._leaf_size:
+            self._leaves.append(rows)
+            return ~(len(self._leaves) - 1)
+        normal = self._random.standard_normal(points.shape[1])
+        normal /= np.linalg.norm(normal)
+        heights, half = points[rows] @ normal, len(rows) // 2
+        order = np.argpartition(heights, [half - 1, half])
+        lower, upper = (self._grow(points, rows[part], cuts) for part in (order[:half], order[half:]))
+        self._children.append((lower, upper))
+        cuts.append((normal, heights[order[half - 1 : half + 1]].mean()))
+        return len(cuts) - 1
 
     @property
     def has_cuts(self) -> bool:
-        return self._n_rows > self._leaf_size
+        return bool(self._children)
 
     def homes(self, points: np.ndarray) -> np.ndarray:
         """The leaf of the first tree that each point falls into."""
         found, pending = np.zeros(len(points), dtype=np.int64), [(self._roots[0], np.arange(len(points)))]
         while pending:
-            number, rows = pending.pop()
-            if len(rows) and isinstance(node := self._nodes[number], tuple):
-                normal, median, lower, upper = node
-                below = points[rows] @ normal < median
-                pending += [(lower, rows[below]), (upper, rows[~below])]
-            else:
-                found[rows] = number
+            node, rows = pending.pop()
+            if node < 0:
+                found[rows] = ~node
+            elif len(rows):
+                below = points[rows] @ self._normals[node] < self._medians[node]
+                pending += zip(self._children[node], (rows[below], rows[~below]))
         return found
 
     def leaves(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, by the summed squares of the query's distances to the cuts crossed on the way."""
+        heights, children = (self._normals @ query - self._medians).tolist(), self._children
         queue = [(0.0, root) for root in self._roots]
         while queue:
-            crossed, number = heappop(queue)
-            while isinstance(node := self._nodes[number], tuple):
-                normal, median, lower, upper = node
-                height = float(normal.dot(query) - median)
-                number, other = (lower, upper) if height < 0 else (upper, lower)
+            crossed, node = heappop(queue)
+            while node >= 0:
+                height, (node, other) = heights[node], children[node]
+                if height >= 0:
+                    node, other = other, node
                 heappush(queue, (crossed + height * height, other))
-            yield number
+            yield ~node
 
     def candidates(self, query: np.ndarray, n_leaves: int, at_least: int) -> np.ndarray:
         """The rows in the first leaves, in rising order; and in more leaves while there are fewer than ``at_least``."""
-        seen, leaves = np.zeros(self._n_rows, dtype=bool), (self._nodes[leaf] for leaf in self.leaves(query))
+        seen, leaves = np.zeros(self._n_rows, dtype=bool), (self._leaves[leaf] for leaf in self.leaves(query))
         seen[np.concatenate(list(islice(leaves, n_leaves)))] = True
         while np.count_nonzero(seen) < min(at_least, len(seen)):
             seen[next(leaves)] = True
@@ -73,10 +84,12 @@ class Forest:
     def leaves_needed(self, points: np.ndarray, k: int, recall: float) -> int:
         """The number of leaves within which that share of the true neighbours of some of its own points turns up."""
         everyone, waits = np.arange(len(points)), []
-        for row in self._random.permutation(everyone)[:CALIBRATION_ROWS]:
-            missing = set(nearest(points, np.delete(everyone, row), points[row], k)[0].tolist())
+        asked = self._random.permutation(everyone)[:CALIBRATION_ROWS]
+        others = (np.delete(everyone, row) for row in asked)
+        for row, (neighbours, _) in zip(asked, nearest(points, points[asked], others, k)):
+            missing = set(neighbours.tolist())
             for count, leaf in enumerate(self.leaves(points[row]), 1):
-                hits = missing.intersection(self._nodes[leaf].tolist())
+                hits = missing.intersection(self._leaves[leaf].tolist())
                 waits += [count] * len(hits)
                 missing -= hits
                 if not missing:
@@ -84,11 +97,28 @@ class Forest:
         return math.ceil(np.quantile(waits or [1], recall))
 
 
-def nearest(points: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` nearest of some rows, which are in rising order, and their distances."""
-    gaps = points[rows]
-    gaps -= query
-    distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-    close = np.flatnonzero(distances <= np.partition(distances, k)[k]) if len(rows) > k else np.arange(len(rows))
-    best = close[np.argsort(distances[close], kind="stable")[:k]]
-    return rows[best], distances[best]
+def nearest(
+    points: np.ndarray, queries: np.ndarray, candidates: Iterable[np.ndarray], k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the ``k`` nearest of its candidate rows, which are in rising order, and their exact distances.
+
+    One matrix product estimates the distances to the candidates of several queries. Only those that rounding leaves a
+    chance to be among the nearest are then measured component by component.
+    """
+    squares, candidates = np.einsum("ij,ij->i", points, points), iter(candidates)
+    rounding = 4 * (points.shape[1] + 4) * np.finfo(np.float64).eps
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        block = queries[start : start + _QUERIES_PER_PRODUCT]
+        own_rows, wanted = list(islice(candidates, len(block))), np.zeros(len(points), dtype=bool)
+        for rows in own_rows:
+            wanted[rows] = True
+        column = np.cumsum(wanted) - 1
+        for query, rows, products in zip(block, own_rows, block @ points[wanted].T):
+            if len(rows) > k:
+                both = squares[rows] + query @ query
+                estimates, slack = both - 2 * products[column[rows]], rounding * both
+                rows = rows[~(estimates - slack > np.partition(estimates + slack, k - 1)[k - 1])]
+            gaps = points[rows] - query
+            distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+            best = np.argsort(distances, kind="stable")[:k]
+            yield rows[best], distances[best]

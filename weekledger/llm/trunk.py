@@ -92,10 +92,11 @@ def _true_neighbours(asked: list[tuple[int, np.ndarray]], placed: DataFrame, k:
         for length, rows in by_length(batch["embedding"]):
             ids, cells = (batch[name].to_numpy()[rows] for name in ("vec_id", "cell"))
             points = as_matrix(batch["embedding"].take(rows))
-            for number, (query_id, query) in enumerate(asked):
-                if len(query) == length:
-                    best, distances = nearest(points, np.flatnonzero(ids != query_id), query, k)
-                    found += [(number, *hit) for hit in zip(ids[best], cells[best], distances)]
+            numbers = [number for number, (_, query) in enumerate(asked) if len(query) == length]
+            queries = np.array([asked[number][1] for number in numbers])
+            others = (np.flatnonzero(ids != asked[number][0]) for number in numbers)
+            for number, (best, distances) in zip(numbers, nearest(points, queries, others, k)):
+                found += [(number, *hit) for hit in zip(ids[best], cells[best], distances)]
         hits = np.array(found, _NEIGHBOUR)
         return {name: hits[name] for name in _NEIGHBOUR.names}
 

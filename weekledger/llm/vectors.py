@@ -25,6 +25,11 @@ def is_usable() -> Column:
     return finite & F.exists("embedding", lambda value: value != 0)
 
 
+def vector_digest() -> Column:
+    """128 bits that stand for ``embedding`` as a key. Spark sorts and groups them far faster than arrays of floats."""
+    return F.struct(F.xxhash64("embedding"), F.xxhash64(F.reverse("embedding"), F.lit(1)))
+
+
 def hashed_sample(vectors: DataFrame, n_vectors: int, size: int) -> pa.Table:
     """At most ``size`` of so many vectors, drawn and ordered by the hash of their id."""
     draw = F.xxhash64("vec_id")
