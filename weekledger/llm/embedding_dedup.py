@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from weekledger.llm.arrays import Ragged, overlaps
 from weekledger.llm.components import connected_components, local_components
 from weekledger.llm.crowds import links_in_crowds, mark_crowds
-from weekledger.llm.frames import each_below, join_groups, stored_steps
-from weekledger.llm.spill_forest import grow_forest
-from weekledger.llm.vectors import ids_and_vectors, is_usable, unit_rows
+from weekledger.llm.frames import Save, each_below, join_groups, stored_steps
+from weekledger.llm.spill_forest import grow_forest, in_turns
+from weekledger.llm.vectors import ids_and_vectors, is_usable, unit_rows, vector_digest
 from weekledger.session import materialize
 
 VECTORS_PER_BLOCK = 1024
@@ -26,16 +26,16 @@ def near_duplicate_vectors(
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable by links) and ``kept``.
 
     Every link has a cosine of ``threshold`` or more in double precision. The number of trees follows their depth, so
-    that a pair at just the threshold is missed at about ``miss_rate``. Equal vectors are always linked, and take part
-    in the search once. Large ``crowds`` of near-equal ones are set aside before it and lose no link. Vectors that are
-    null or zero, or hold a null or non-finite component, link with nothing, and neither do vectors of different
-    lengths. Rows without an id are left out, rows that share one count once, and other columns are ignored.
+    that among evenly spread vectors a pair at just the threshold is missed at about ``miss_rate``. More are added while
+    a greater share of the links within a sample is missed. Equal vectors are always linked, and take part in the
+    search once. Large ``crowds`` of near-equal ones are set aside before it and lose no link. Vectors that are null or
+    zero, or hold a null or non-finite component, link with nothing, and neither do vectors of different lengths. Rows
+    without an id are left out, rows that share one count once, and other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1 and leaf_size > 1):
         raise ValueError("the threshold must lie in (0, 1], the miss rate in (0, 1), and a leaf must hold a pair")
     with stored_steps(rows.sparkSession) as save:
-        digest = F.when(is_usable(), F.struct(F.xxhash64("embedding"), F.xxhash64(F.reverse("embedding"), F.lit(1))))
-        vectors = ids_and_vectors(rows).withColumn("digest", digest)
+        vectors = ids_and_vectors(rows).withColumn("digest", F.when(is_usable(), vector_digest()))
         usable = vectors.where(F.col("digest").isNotNull())
         firsts = F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")
         distinct = save(usable.groupBy("digest").agg(*firsts))
@@ -43,8 +43,10 @@ def near_duplicate_vectors(
         marked = mark_crowds(distinct.select(*_VECTOR), threshold, leaf_size, save)
         scattered = marked.where("crowd IS NULL").select(*_VECTOR)
         leaves = grow_forest(scattered.drop("copies"), threshold, leaf_size, miss_rate, save)
-        blocks = _leaf_blocks(leaves, scattered).unionByName(_crowd_blocks(marked))
-        found = save(_compare(blocks, threshold).unionByName(links_in_crowds(marked)))
+        blocks, per_vector = _leaf_blocks(leaves, scattered, save), leaves.count() / max(distinct.count(), 1)
+        in_leaves = in_turns(blocks, per_vector, lambda share: _compare(share, threshold), save)
+        at_crowds = save(_compare(_crowd_blocks(marked), threshold).unionByName(links_in_crowds(marked)))
+        found = in_leaves.unionByName(at_crowds)
         roots = connected_components(found.select("vec_id", "root"), save).withColumnRenamed("id", "vec_id")
         degrees = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         groups = distinct.join(degrees, "vec_id", "left").join(roots, "vec_id", "left")
@@ -61,10 +63,10 @@ def near_duplicate_vectors(
         return materialize(result.withColumn("kept", F.col("vec_id") == F.col("component_id")), "near_vectors")
 
 
-def _leaf_blocks(leaves: DataFrame, vectors: DataFrame) -> DataFrame:
+def _leaf_blocks(leaves: DataFrame, vectors: DataFrame, save: Save) -> DataFrame:
     """Deal the vectors of each leaf into blocks, of which each meets itself and every other."""
     homes = leaves.groupBy("vec_id").agg(F.sort_array(F.collect_list(F.struct("node", "size"))).alias("homes"))
-    placed = vectors.join(homes, "vec_id").select("*", F.posexplode("homes").alias("number", "home"))
+    placed = save(vectors.join(homes, "vec_id")).select("*", F.posexplode("homes").alias("number", "home"))
     n_blocks = F.ceil(F.col("home")["size"] / VECTORS_PER_BLOCK)
     return placed.select(
         *_VECTOR,

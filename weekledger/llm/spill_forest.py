@@ -3,13 +3,15 @@
 A node projects its vectors on a random direction and cuts near the middle. Vectors close to the cut spill into both
 children. In one pass, every crowded node chooses the cuts for several levels from a bounded sample of its vectors, and
 all its vectors are then sent down those levels in slices. Passes repeat until no node is crowded, so neither a tree nor
-a node's vectors ever meet in one place.
+a node's vectors ever meet in one place. The first pass sends each slice down all trees, so it shuffles a vector once.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,9 @@ from weekledger.llm.frames import Save, each_below, join_groups
 from weekledger.llm.vectors import unit_rows
 
 SAMPLE_PER_NODE = 8192
+VECTORS_PER_TRIAL = 2048
 ROWS_PER_SLICE = 16_384
+COPIES_PER_TURN = 3
 
 # How far from the cut a vector spills, in standard deviations of the projected gap of a barely linked pair.
 _SPILL = 0.3
@@ -30,7 +34,11 @@ _CUT_QUANTILES = np.linspace(0.1, 0.9, 9)
 _DIRECTIONS_TRIED = 4
 # A cut must lower the number of pairs in a node to this share. A tight cluster has no such cut and stays whole.
 _MOST_PAIRS_LEFT = 0.9
-_PLANS = "node long, size long, cuts array<struct<node: long, direction: long, at: double>>"
+_CUTS = pa.list_(pa.struct({"node": pa.int64(), "direction": pa.int64(), "at": pa.float64()}))
+_PLANS = "node long, size long, trees long, cuts array<struct<node: long, direction: long, at: double>>"
+
+Cuts = dict[int, tuple[int, float]]
+Leaves = dict[int, np.ndarray]
 
 
 def trees_needed(n_vectors: int, threshold: float, leaf_size: int, miss_rate: float) -> int:
@@ -50,26 +58,62 @@ def trees_needed(n_vectors: int, threshold: float, leaf_size: int, miss_rate: fl
 def grow_forest(vectors: DataFrame, threshold: float, leaf_size: int, miss_rate: float, save: Save) -> DataFrame:
     """Rows of ``vec_id``, ``node`` and the node's ``size``, for each leaf that holds a vector.
 
-    ``vectors`` is a stored step of usable vectors. Those of each length have trees of their own.
+    ``vectors`` is a stored step of usable vectors. Those of each length have trees of their own: ``trees_needed``, and
+    more if those miss too many of the links among at most ``VECTORS_PER_TRIAL`` of the vectors.
     """
-    trees = trees_needed(vectors.count(), threshold, leaf_size, miss_rate)
-    roots = vectors.select("vec_id", F.size("embedding").alias("length"), each_below(F.lit(trees)).alias("tree"))
-    placed = roots.select("vec_id", F.xxhash64("length", "tree").alias("node"), F.lit(True).alias("new"))
+    n_vectors = vectors.count()
+    trees = trees_needed(n_vectors, threshold, leaf_size, miss_rate)
+    placed = vectors.select("vec_id", F.xxhash64(F.size("embedding")).alias("node"), F.lit(True).alias("new"))
+    descend = partial(_descend, vectors=vectors, threshold=threshold, leaf_size=leaf_size, miss_rate=miss_rate)
     leaves, limit = [], leaf_size
     while True:
         sizes = save(placed.groupBy("node").agg(F.count("*").alias("size")))
         sized = save(join_groups(placed, sizes, ["node"], "vec_id"))
         is_crowded = F.col("new") & (F.col("size") > limit)
         leaves.append(sized.where(~is_crowded).drop("new"))
-        if sized.where(is_crowded).isEmpty():
+        if not (n_crowded := sized.where(is_crowded).count()):
             return reduce(DataFrame.unionByName, leaves)
-        placed = save(_descend(sized.where(is_crowded), vectors, threshold, leaf_size))
+        placed = in_turns(sized.where(is_crowded), n_crowded / n_vectors, partial(descend, trees=trees), save)
         # Sizes below a root are planned from a sample, so a leaf may turn out somewhat larger without another pass.
-        limit = 2 * leaf_size
+        limit, trees = 2 * leaf_size, 1
+
+
+def in_turns(members: DataFrame, per_vector: float, step: Callable[[DataFrame], DataFrame], save: Save) -> DataFrame:
+    """Apply ``step`` to the members of all nodes, of which there are ``per_vector`` times as many as vectors.
+
+    Trees and spill multiply the vectors, the more so the deeper the forest. The nodes therefore take turns, and as each
+    turn is stored before the next, the shuffle files hold only about ``COPIES_PER_TURN`` copies at any time.
+    """
+    n_turns = max(math.ceil(per_vector / COPIES_PER_TURN), 1)
+    shares = (members.where(F.pmod("node", F.lit(n_turns)) == turn) for turn in range(n_turns))
+    return reduce(DataFrame.unionByName, (save(step(share)) for share in shares))
+
 
+class _Trial:
+    """Counts the trees that find each link among a few points. Cuts through a loose cluster part very many of them."""
 
-def _descend(members: DataFrame, vectors: DataFrame, threshold: float, leaf_size: int) -> DataFrame:
-    """Send the members of crowded nodes some levels down. ``new`` is false where a node could not be cut."""
+    def __init__(self, points: np.ndarray, threshold: float) -> None:
+        self.points, self._linked = points, np.triu(points @ points.T >= threshold, 1)
+        self._finds, self._n_trees = np.zeros(np.count_nonzero(self._linked), dtype=np.int64), 0
+
+    def add_tree(self, leaves: Leaves) -> None:
+        together = np.zeros_like(self._linked)
+        for rows in leaves.values():
+            together[np.ix_(rows, rows)] = True
+        self._finds += together[self._linked]
+        self._n_trees += 1
+
+    @property
+    def miss_rate(self) -> float:
+        """The mean share of the links that is missed with one tree left out, so that a lucky find counts for less."""
+        missed = np.count_nonzero(self._finds == 0) + np.count_nonzero(self._finds == 1) / self._n_trees
+        return missed / max(len(self._finds), 1)
+
+
+def _descend(
+    members: DataFrame, vectors: DataFrame, threshold: float, leaf_size: int, miss_rate: float, trees: int
+) -> DataFrame:
+    """Send each crowded node's members some levels down ``trees`` or more trees. ``new`` is false where none cut it."""
 
     def margin(points: np.ndarray) -> float:
         return _SPILL * math.sqrt((2 - 2 * threshold) / points.shape[1]) + 1e-9
@@ -78,31 +122,28 @@ def _descend(members: DataFrame, vectors: DataFrame, threshold: float, leaf_size
         top, size = sample["node"][0].as_py(), sample["size"][0].as_py()
         points = unit_rows(sample.sort_by("vec_id")["embedding"])
         most = leaf_size if len(points) >= size else max(leaf_size * len(points) / size, _FEWEST_TO_CUT)
-        cuts, pending = [], [(top, points)]
-        while pending:
-            node, held = pending.pop()
-            if len(held) > most and (found := _best_cut(node, held, margin(points))):
-                cuts.append((node, *found))
-                pending += [(child, held[side]) for child, side in _split(node, *found, held, margin(points))]
-        cut_type = pa.list_(pa.struct({"node": pa.int64(), "direction": pa.int64(), "at": pa.float64()}))
-        return pa.table({"node": [top], "size": [size], "cuts": pa.array([cuts], cut_type)})
+        if trees == 1:
+            cuts, enough = _choose_cuts(top, points, most, margin(points)), 1
+        else:
+            cuts, trial = {}, _Trial(points[:: math.ceil(len(points) / VECTORS_PER_TRIAL)], threshold)
+            for enough, root in enumerate(_roots(top), 1):
+                cuts |= _choose_cuts(root, points, most, margin(points))
+                trial.add_tree(_reach_leaves([root], cuts, trial.points, margin(points)))
+                if enough >= trees and trial.miss_rate <= miss_rate:
+                    break
+        listed = pa.array([[(node, *cut) for node, cut in cuts.items()]], _CUTS)
+        return pa.table({"node": [top], "size": [size], "trees": [enough], "cuts": listed})
 
     def route(rows: pa.Table, plans: pa.Table) -> pa.Table:
         if not len(rows):
             return pa.schema({"vec_id": pa.int64(), "node": pa.int64(), "new": pa.bool_()}).empty_table()
         cuts = {cut["node"]: (cut["direction"], cut["at"]) for own in plans["cuts"].to_pylist() for cut in own}
-        top, points = rows["node"][0].as_py(), unit_rows(rows["embedding"])
-        reached, pending = {}, [(top, np.arange(len(points)))]
-        while pending:
-            node, held = pending.pop()
-            if node in cuts:
-                sides = _split(node, *cuts[node], points[held], margin(points))
-                pending += [(child, held[side]) for child, side in sides]
-            else:
-                reached[node] = held
+        roots = list(islice(_roots(rows["node"][0].as_py()), max(plans["trees"].to_pylist(), default=trees)))
+        points = unit_rows(rows["embedding"])
+        reached = _reach_leaves(roots, cuts, points, margin(points))
         nodes = np.repeat(list(reached), [len(held) for held in reached.values()])
         ids = rows["vec_id"].take(np.concatenate(list(reached.values())))
-        return pa.table({"vec_id": ids, "node": nodes, "new": nodes != top})
+        return pa.table({"vec_id": ids, "node": nodes, "new": ~np.isin(nodes, roots)})
 
     draw = F.pmod(F.xxhash64("vec_id", "node"), F.col("size"))
     samples = members.where(draw < SAMPLE_PER_NODE).join(vectors, "vec_id").groupBy("node")
@@ -114,6 +155,34 @@ def _descend(members: DataFrame, vectors: DataFrame, threshold: float, leaf_size
     return both.applyInArrow(route, "vec_id long, node long, new boolean")
 
 
+def _roots(node: int) -> Iterator[int]:
+    """The roots of any number of trees over a node's members. The first is the node itself."""
+    return (node ^ number for number in count())
+
+
+def _choose_cuts(root: int, points: np.ndarray, most: float, margin: float) -> Cuts:
+    """The direction and place of the cut for each node of a tree that holds over ``most`` points."""
+    cuts, pending = {}, [(root, points)]
+    while pending:
+        node, held = pending.pop()
+        if len(held) > most and (found := _best_cut(node, held, margin)):
+            cuts[node] = found
+            pending += [(child, held[side]) for child, side in _split(node, *found, held, margin)]
+    return cuts
+
+
+def _reach_leaves(roots: list[int], cuts: Cuts, points: np.ndarray, margin: float) -> Leaves:
+    """The rows of the points in each node below the roots that has no cut."""
+    reached, pending = {}, [(root, np.arange(len(points))) for root in roots]
+    while pending:
+        node, held = pending.pop()
+        if node in cuts:
+            pending += [(child, held[side]) for child, side in _split(node, *cuts[node], points[held], margin)]
+        else:
+            reached[node] = held
+    return reached
+
+
 def _project(node: int, direction: int, points: np.ndarray) -> np.ndarray:
     normal = np.random.default_rng([node % (1 << 64), direction]).standard_normal(points.shape[1])
     return points @ (normal / np.linalg.norm(normal))
