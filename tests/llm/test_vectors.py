@@ -8,7 +8,7 @@ from weekledger.llm import crowds, embedding_dedup, neighbours, queries, spill_f
 from weekledger.llm.embedding_dedup import near_duplicate_vectors
 from weekledger.llm.frames import stored_steps
 from weekledger.llm.neighbours import nearest_neighbours
-from weekledger.llm.search_forest import Forest
+from weekledger.llm.search_forest import Forest, nearest
 
 UNUSABLE = [None, [], [0.0] * 32, [None] + [1.0] * 31, [np.nan] + [1.0] * 31, [-np.inf] + [1.0] * 31]
 
@@ -90,6 +90,29 @@ def test_trees_grow_deeper_than_one_sample_reaches_and_still_find_the_pairs(spar
     assert np.mean([bool(homes[number] & homes[number + 1500]) for number in range(1500)]) >= 0.98
 
 
+def test_trees_are_added_until_the_miss_rate_holds_in_loose_clusters_beyond_the_trial(spark, monkeypatch):
+    monkeypatch.setattr(spill_forest, "VECTORS_PER_TRIAL", 500)
+    random = np.random.default_rng(24)
+    points = at_cosine(np.repeat(random.standard_normal((2, 32)), 1000, axis=0), 0.92, random).astype(np.float32)
+    with stored_steps(spark) as save:
+        rows = save(vectors(spark, enumerate(points.tolist())))
+        homes = spill_forest.grow_forest(rows, 0.9, 200, 0.01, save).toArrow().to_pandas().groupby("vec_id").node
+    homes, links = homes.apply(set).tolist(), np.nonzero(np.triu(unit(points) @ unit(points).T >= 0.9, 1))
+    assert np.mean([homes[one].isdisjoint(homes[other]) for one, other in zip(*links)]) <= 0.015
+
+
+def test_nodes_take_turns_whole_and_no_turn_holds_many_copies_of_the_vectors(spark):
+    members, turns = spark.range(12_000).selectExpr("id % 1000 AS vec_id", "xxhash64(id DIV 20) AS node"), []
+
+    def sizes(share):
+        turns.append(share.count())
+        return share.groupBy("node").count()
+
+    with stored_steps(spark) as save:
+        assert [size for _, size in spill_forest.in_turns(members, 12, sizes, save).collect()] == [20] * 600
+    assert max(turns) < 1.25 * spill_forest.COPIES_PER_TURN * 1000
+
+
 def assert_mostly_nearest(found: list, points: np.ndarray, query_ids: range) -> None:
     hits = 0
     for query in query_ids:
@@ -147,6 +170,16 @@ def test_a_search_among_clustered_vectors_ranks_few_of_them():
     assert len(forest.candidates(points[0], forest.leaves_needed(points, 10, 0.98), 10)) < len(points) / 8
 
 
+@pytest.mark.parametrize("offset", [0.0, 1e9], ids=["near the origin", "where products lose every digit"])
+def test_reranking_is_exact_and_keeps_to_each_query_s_own_candidates(offset):
+    random = np.random.default_rng(23)
+    points = offset + random.integers(0, 3, (500, 8))
+    candidates = [np.sort(random.choice(500, 7 * number, replace=False)) for number in range(70)]
+    found = nearest(points, points[:70], candidates, 10)
+    for query, rows, (best, scores) in zip(points[:70], candidates, found, strict=True):
+        assert list(zip(scores, best)) == sorted(zip(np.linalg.norm(points[rows] - query, axis=1), rows))[:10]
+
+
 def test_few_unusable_repeated_and_tied_vectors(spark):
     usable = [(3, [1.0, 0.0]), (2, [1.0, 2.0]), (1, [1.0, -2.0]), (1, [1.0, -2.0]), (None, [1.0, 0.0]), (4, [5.0])]
     rows = vectors(spark, [*usable, *enumerate(UNUSABLE, 10)])
